@@ -1,0 +1,29 @@
+"""A table that a stream appends to: one Parquet folder per batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter import workspace
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """Rows with the number of the ``batch`` that brought them. A replay overwrites its folder."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the rows of one batch and return them as stored."""
+        stored = workspace.store(rows, f"{self.path}/batch={batch}")
+        return stored.withColumn("batch", F.lit(batch).cast("bigint"))
+
+    def read(self) -> DataFrame:
+        return workspace.read_if_present(self.spark, self.path, f"{self.schema}, batch bigint")
+
+    def before(self, batch: int) -> DataFrame:
+        """The rows of the earlier batches, without anything an earlier try of this one left."""
+        return self.read().filter(F.col("batch") < batch)
