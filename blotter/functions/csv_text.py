@@ -36,10 +36,10 @@ MISSING_TOKENS = (
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*'
 # A quote opens quoted text only at the start of a field; anywhere else it is a plain character.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n|\z))++'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_QUOTED_TEXT}"?|"|\r(?!\n|\z))++'
 
 
 def split_records(content: Column) -> Column:
@@ -68,6 +68,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
+def null_if_missing(name: str) -> Column:
+    """The named column's value, or null if it is one of the tokens that mean "missing"."""
+    return F.expr(f"if({name} IN {MISSING_TOKENS}, NULL, {name})")
+
+
 def field_values(record: Column) -> Column:
     """The values of all fields of a complete record."""
     return F.transform(split_fields(record), unquote)

@@ -43,7 +43,9 @@ def link_copies(
         .withColumn("evidence", evidence)
         .filter("evidence IS NOT NULL AND crime_id IS DISTINCT FROM original.crime_id")
     )
-    confidence = copy_rate / (copy_rate * F.col("original.rivals") + F.col("lookalikes"))
+    # A suspect that was filed together with the original is not its own rival.
+    rivals = F.expr("original.rivals - int(filed = original.filed AND crime_id IS NOT NULL)")
+    confidence = copy_rate / (copy_rate * rivals + F.col("lookalikes"))
     links = _with_lookalikes(suspects, records).select(
         "crime_id",
         F.col("original.crime_id").alias("original_id"),

@@ -24,12 +24,18 @@ _RECORDS_PER_BLOCK = 10_000
 
 @dataclass(frozen=True)
 class IngestRules:
-    """What a file must satisfy to be staged."""
+    """What a file must satisfy to be staged, and what a delivery must satisfy as a whole.
+
+    A ``strict`` ingest refuses a delivery with any damaged archive, misnamed month or malformed
+    CSV. Without ``allow_empty`` it refuses one in which no file can be staged.
+    """
 
     month_pattern: str = MONTH_FOLDER
     min_rows: int = MIN_FILE_ROWS
     leaves_only: bool = True
     kinds: tuple[str, ...] = (INCIDENT, OUTCOME)
+    strict: bool = False
+    allow_empty: bool = True
 
 
 def with_records(files: DataFrame, content: Column) -> DataFrame:
@@ -81,7 +87,7 @@ def decode_records(files: DataFrame, rules: IngestRules = IngestRules()) -> Data
             *(f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(columns)),
         )
         .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
-        .replace(list(csv_text.MISSING_TOKENS), None, subset=columns)
+        .withColumns({name: csv_text.null_if_missing(name) for name in columns})
     )
     longitude_ok, latitude_ok = (matches_fully(name, csv_text.DECIMAL_NUMBER) for name in COORDINATES)
     return values.withColumns(

@@ -44,8 +44,8 @@ def distinct_crimes_by_year(sketches: DataFrame) -> DataFrame:
 def frequent_ids(raw_incidents: DataFrame, share: float = 0.0002) -> DataFrame:
     """Every id with at least the given share of the keyed rows, and none with under half of it.
 
-    It takes one scan with a frequent-items sketch, which overcounts by at most 2.7 rows in as
-    many as it has counters: here 0.3 of the share. The sketches are merged in two levels.
+    It takes one scan with frequent-items sketches, merged in two levels. They have enough counters
+    to overcount an id by at most 0.3 of that share of the rows.
     """
     counters, most_ids = math.ceil(9 / share), math.ceil(2 / share)
     partial = (
@@ -56,9 +56,10 @@ def frequent_ids(raw_incidents: DataFrame, share: float = 0.0002) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_ids}) AS leaders",
-        "sum(rows) AS rows",
+    # Grouping by a constant spares empty partitions a buffer, which the sketch can't serialise.
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_ids})"
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(leaders).alias("leaders"), F.sum("rows").alias("rows")
     )
     return (
         merged.selectExpr("inline_outer(leaders) AS (crime_id, estimated_rows)", "rows")

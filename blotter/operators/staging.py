@@ -30,8 +30,10 @@ def fill_missing(
     rows: DataFrame, text: str = MISSING_TEXT, coordinate: float = MISSING_COORDINATE
 ) -> DataFrame:
     """Replace null text and null or NaN coordinates, so that they group and count like values."""
-    coordinates = [name for name, data_type in rows.dtypes if data_type == "double"]
-    return rows.fillna(text).fillna(coordinate, subset=coordinates)
+    fillers = {"string": text, "double": coordinate}
+    # The key is left as it is, so that a filter on it still reaches the scan.
+    columns = rows.drop("crime_id").dtypes
+    return rows.fillna({name: fillers[kind] for name, kind in columns if kind in fillers})
 
 
 def clean(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
-from blotter.operators.csv_files import IngestRules, audit_files, decode_records, rejections
+from blotter.operators.csv_files import STAGED, IngestRules, audit_files, decode_records, rejections
 from blotter.operators.joins import lookup_join
 from blotter.operators.members import with_checksum
 from blotter.operators.staging import clean
@@ -14,6 +14,13 @@ from blotter.schemas import REQUIRED_HEADERS
 from blotter.sources.stores import Layout, staged_table
 from blotter.workspace import scratch_copy, store
 
+# Files with these statuses are passed over even by a strict ingest.
+_HARMLESS = ("not_leaf", "not_csv", "too_few_rows")
+
+
+class DeliveryRefused(ValueError):
+    """The delivery breaks the ingest rules. Its audit is written, the staged tables are not."""
+
 
 def ingest(
     files: DataFrame, output: str, rules: IngestRules = IngestRules(), subfolder: str = ""
@@ -26,6 +33,7 @@ def ingest(
     spark, layout = files.sparkSession, Layout(output)
     with scratch_copy(decode_records(files, rules)) as records:
         audit = store(audit_files(records, rules), f"{layout.file_audit}/{subfolder}")
+        _check_delivery(audit, rules)
         rejected = _with_file_key(rejections(audit)).select("file_key")
         keyed = clean(_with_file_key(records))
         accepted = lookup_join(keyed, rejected, ["file_key"], "left_anti")
@@ -70,6 +78,13 @@ def store_members(members: DataFrame, output: str) -> DataFrame:
     return stored.filter("problem IS NULL").drop("problem")
 
 
+def _check_delivery(audit: DataFrame, rules: IngestRules) -> None:
+    if rules.strict and (fault := rejections(audit).filter(~F.col("status").isin(*_HARMLESS)).first()):
+        raise DeliveryRefused(f"{fault.file_path or f'Archive {fault.archive_id}'}: {fault.status}")
+    if not rules.allow_empty and audit.filter(F.col("status") == STAGED).isEmpty():
+        raise DeliveryRefused("The delivery has no file that can be staged")
+
+
 def _with_file_key(rows: DataFrame) -> DataFrame:
     archive = "archive_id" if "archive_id" in rows.columns else "NULL"
     return rows.selectExpr("*", f"concat_ws(':', string({archive}), file_path) AS file_key")

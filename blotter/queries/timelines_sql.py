@@ -10,7 +10,7 @@ from blotter.queries.inputs_sql import (
     source_month,
 )
 
-_WITH_DATES = f"""{WITH_INPUTS}, dated AS (
+WITH_DATES = f"""{WITH_INPUTS}, dated AS (
     SELECT crime_id, {month_number("outcome_month")} AS m, min(outcome_type) AS outcome_type
     FROM outcomes WHERE outcome_type != 'null' AND {is_month("outcome_month")} GROUP BY ALL
 ), spell_starts AS (
@@ -30,7 +30,7 @@ _WITH_DATES = f"""{WITH_INPUTS}, dated AS (
     FROM crimes
 )"""
 
-MONTHLY_CRIME_TREND = f"""{_WITH_DATES}, monthly AS (
+MONTHLY_CRIME_TREND = f"""{WITH_DATES}, monthly AS (
     SELECT reported_by, crime_type, m, count(*) AS n FROM crimes GROUP BY ALL
 )
 SELECT reported_by, crime_type, {month_text("a.m")} AS crime_month, a.n AS crimes,
@@ -56,25 +56,25 @@ QUALIFY row_number() OVER (
     PARTITION BY crime_id ORDER BY preference, as_of DESC NULLS LAST, latest_outcome
 ) = 1"""
 
-OUTCOME_HISTORY = f"""{_WITH_DATES}
+OUTCOME_HISTORY = f"""{WITH_DATES}
 SELECT crime_id, CAST(spell_number AS INTEGER) AS spell_number, outcome_type,
        {month_text("m")} AS valid_from, {month_text("next_m")} AS valid_to
 FROM spells"""
 
-OUTCOME_TRANSITIONS = f"""{_WITH_DATES}
+OUTCOME_TRANSITIONS = f"""{WITH_DATES}
 SELECT outcome_type AS from_outcome, next_type AS to_outcome, count(*) AS moves,
        count(*) / sum(count(*)) OVER (PARTITION BY outcome_type) AS share,
        avg(next_m - m) AS mean_months
 FROM spells WHERE next_type IS NOT NULL GROUP BY outcome_type, next_type"""
 
-MONTHS_TO_FIRST_OUTCOME = f"""{_WITH_DATES}
+MONTHS_TO_FIRST_OUTCOME = f"""{WITH_DATES}
 SELECT reported_by, crime_type, count(*) AS crimes, count(delay) AS resolved,
        avg(delay) AS mean_months,
        list(delay ORDER BY delay NULLS LAST)[(count(delay) + 1) // 2] AS median_months,
        list(delay ORDER BY delay NULLS LAST)[(9 * count(delay) + 9) // 10] AS p90_months
 FROM delays GROUP BY reported_by, crime_type"""
 
-OPEN_CRIME_BACKLOG = f"""{_WITH_DATES}, calendar AS (
+OPEN_CRIME_BACKLOG = f"""{WITH_DATES}, calendar AS (
     SELECT reported_by,
            unnest(generate_series(first_m, (SELECT max(m + coalesce(delay, 0)) FROM delays))) AS shown
     FROM (SELECT reported_by, min(m) AS first_m FROM delays GROUP BY ALL)
