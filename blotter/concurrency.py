@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,6 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions at once, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_job_group = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [action.result() for action in running]

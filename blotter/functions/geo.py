@@ -1,4 +1,4 @@
-"""Points on the globe. The functions read the ``longitude`` and ``latitude`` columns, in degrees."""
+"""Points on the globe, given by the ``longitude`` and ``latitude`` columns, in degrees."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,6 +1,6 @@
 """Calendar months: ``YYYY-MM`` text, and a running number that makes month arithmetic plain."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import matches_fully
@@ -15,8 +15,12 @@ def is_month(text: Column | str) -> Column:
 
 def month_number(text: Column | str) -> Column:
     """Months since January of the year 0, or null if the text isn't a calendar month."""
-    year, month = F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int")
-    return F.when(is_month(text), year * 12 + month - 1)
+    return F.when(is_month(text), _unchecked_number(text))
+
+
+def with_calendar_month(rows: DataFrame, text: Column | str) -> DataFrame:
+    """The rows in which the text is a calendar month, with its number as ``month``."""
+    return rows.filter(is_month(text)).withColumn("month", _unchecked_number(text))
 
 
 def month_text(number: Column | str) -> Column:
@@ -24,3 +28,8 @@ def month_text(number: Column | str) -> Column:
     number = F.col(number) if isinstance(number, str) else number
     year, month = F.floor(number / 12).cast("string"), (number % 12 + 1).cast("string")
     return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(month, 2, "0"))
+
+
+def _unchecked_number(text: Column | str) -> Column:
+    year, month = F.substring(text, 1, 4).try_cast("int"), F.substring(text, 6, 2).try_cast("int")
+    return year * 12 + month - 1

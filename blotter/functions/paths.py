@@ -18,7 +18,7 @@ def folder_of(path: Column | str) -> Column:
 
 def source_month(path: Column | str) -> Column:
     """The name of the file's folder, which by convention is the month of the delivery."""
-    return F.split_part(path, F.lit("/"), F.lit(-2))
+    return F.substring_index(F.substring_index(F.concat(F.lit("/"), path), "/", -2), "/", 1)
 
 
 def folders_above(folder: Column | str) -> Column:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from blotter.operators.grid import located
 from blotter.schemas import COORDINATES
-from blotter.workspace import materialize
+from blotter.workspace import materialize, no_rows
 
 CENTRES = 40
 # How far, in degrees, a finished centre may lie from the mean of its crimes.
 TOLERANCE = 0.008
 
 _MAX_STEPS = 200
-_SCHEMA = "centre_number int, longitude double, latitude double, crimes bigint, squared_error double"
+_SCHEMA = (
+    "centre_number int, longitude double, latitude double, crimes bigint, squared_error double"
+)
 
 Point = tuple[float, float]
 
@@ -38,9 +40,8 @@ def settle(points: DataFrame, centres: list[Point], k: int) -> DataFrame:
     k-means may end with fewer than ``k`` centres, or with one that no crime is nearest to. The
     points that are worst served then become centres of their own.
     """
-    spark = points.sparkSession
     if not centres:
-        return spark.createDataFrame([], _SCHEMA)
+        return no_rows(points.sparkSession, _SCHEMA)
     while True:
         assigned = _assign(points, centres)
         summary = assigned.groupBy("centre_number").agg(
@@ -82,5 +83,6 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
 def _worst_served(assigned: DataFrame, count: int) -> list[Point]:
     if count <= 0:
         return []
-    apart = assigned.filter("distance > 0").orderBy(F.expr("crimes * distance").desc(), *COORDINATES)
+    error = F.expr("crimes * distance")
+    apart = assigned.filter(error > 0).orderBy(error.desc(), *COORDINATES)
     return [tuple(point) for point in apart.select(COORDINATES).limit(count).collect()]

@@ -1,4 +1,4 @@
-"""Guesses an incident's crime type from its district, its kind of street and its outcome category."""
+"""Guesses an incident's crime type from its district, kind of street and outcome category."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,14 @@ from blotter.operators.staging import drop_missing_keys
 
 FEATURES = ("reported_by", "street_kind", "last_outcome_category")
 
-_INCIDENT = ["crime_id", "crime_month", "reported_by", "street", "last_outcome_category", "crime_type"]
+_INCIDENT = [
+    "crime_id",
+    "crime_month",
+    "reported_by",
+    "street",
+    "last_outcome_category",
+    "crime_type",
+]
 
 
 def infer_types(raw_incidents: DataFrame, cutoff: str, model_path: str) -> DataFrame:

@@ -16,20 +16,23 @@ _FINEST_CELLS_PER_DEGREE = 256
 # A cell of level n is 2^n finest cells wide. The last level has one cell for the whole globe.
 _LEVELS = (0, 2, 3, 4, 5, 6, 8, 11, 17)
 _CELL = ["level", "cell_x", "cell_y"]
+_INCIDENT = ["crime_id", "crime_month", *COORDINATES, "reported_by"]
 
 
 def learn_map(incidents: DataFrame) -> DataFrame:
     """The ``district`` of every cell, on every level, that holds one of the incidents."""
     finest = _with_finest_cell(incidents).groupBy("x", "y", "reported_by").count()
     votes = _on_all_levels(finest).groupBy(*_CELL, "reported_by").agg(F.sum("count").alias("votes"))
-    return votes.groupBy(_CELL).agg(F.expr("min(struct(-votes, reported_by)).reported_by AS district"))
+    winner = F.expr("min(struct(-votes, reported_by)).reported_by AS district")
+    return votes.groupBy(_CELL).agg(winner)
 
 
 def locate(incidents: DataFrame, district_map: DataFrame) -> DataFrame:
     """Add each incident's ``predicted_district``. It is null only if the map is empty."""
     placed = _with_finest_cell(incidents)
-    candidates = lookup_join(_on_all_levels(placed.select("x", "y").distinct()), district_map, _CELL)
-    best = candidates.groupBy("x", "y").agg(F.min_by("district", "level").alias("predicted_district"))
+    cells = _on_all_levels(placed.select("x", "y").distinct())
+    finest = F.min_by("district", "level").alias("predicted_district")
+    best = lookup_join(cells, district_map, _CELL).groupBy("x", "y").agg(finest)
     return lookup_join(placed, best, ["x", "y"], "left").drop("x", "y")
 
 
@@ -38,7 +41,7 @@ def infer_districts(raw_incidents: DataFrame, cutoff: str) -> DataFrame:
 
     Where a returned row names a district, it tests the map.
     """
-    incidents = located(raw_incidents).select("crime_id", "crime_month", *COORDINATES, "reported_by")
+    incidents = located(raw_incidents).select(_INCIDENT)
     known, unknown = split_by_month(incidents, "reported_by", cutoff)
     return locate(unknown.distinct(), learn_map(known.distinct()))
 

@@ -5,11 +5,10 @@ count is the series' level, times the country's season, times the district's tre
 which a district's delivery was plainly missing or repeated are left out of the fit.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.months import month_number, month_text
-from blotter.operators.series import earliest_month, fill_gaps
 from blotter.operators.trends import SERIES, monthly_crimes
 
 HORIZON_MONTHS = 6
@@ -25,14 +24,19 @@ def forecast(incidents: DataFrame, cutoff: str, horizon: int = HORIZON_MONTHS) -
     """
     first = month_number(F.lit(cutoff))
     last = first + (horizon - 1)
-    observed = (
+    # A month without a crime in the whole country was not observed, and doesn't count as a zero.
+    calendar = F.array_union(F.expr("collect_set(month) OVER ()"), F.sequence(first, last))
+    series = (
         monthly_crimes(incidents)
         .filter(F.col("month") <= last)
-        .withColumn("begins", F.min("month").over(Window.partitionBy(SERIES)))
-        .filter(F.col("begins") < first)
-        .drop("begins")
+        .withColumn("calendar", calendar)
+        .groupBy(*SERIES, "calendar")
+        .agg(F.expr("map_from_entries(collect_list(struct(month, crimes))) AS counts"))
+        .filter(F.array_min(F.map_keys("counts")) < first)
+    )
+    months = series.withColumn("month", F.explode("calendar")).selectExpr(
+        *SERIES, "month", "coalesce(counts[month], 0) AS crimes"
     )
-    months = fill_gaps(observed, SERIES, first=earliest_month(), last=last)
     fitted = _with_expectation(months.withColumn("is_past", F.col("month") < first))
     # The median of a Poisson count, by the usual approximation.
     median = "double(greatest(floor(expected + 1 / 3 - try_divide(0.02D, expected)), 0))"
@@ -48,8 +52,7 @@ def _with_expectation(months: DataFrame) -> DataFrame:
     """Add the ``expected`` crimes of every month, fitted on those for which ``is_past`` holds."""
     district = "OVER (PARTITION BY reported_by)"
     steps = {
-        # A month without a crime in the whole country was not observed.
-        "known": "if(is_past AND sum(crimes) OVER (PARTITION BY month) > 0, crimes, NULL)",
+        "known": "if(is_past, crimes, NULL)",
         "season": "coalesce(avg(known) OVER (PARTITION BY month % 12) / avg(known) OVER (), 1)",
         "volume": "sum(known / season) OVER (PARTITION BY reported_by, month)",
         "usual": f"median(volume) {district}",

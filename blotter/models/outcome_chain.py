@@ -66,4 +66,5 @@ def _solve_by_joins(chain: DataFrame) -> DataFrame:
         )
         walks = chain.filter("ended").unionByName(onward).groupBy("origin", "target", "ended")
         chain, steps = materialize(walks.agg(F.sum("chance").alias("chance"))), 2 * steps
-    return chain.filter("ended").selectExpr("origin AS from_outcome", "target AS final_outcome", "chance")
+    ends = chain.filter("ended")
+    return ends.selectExpr("origin AS from_outcome", "target AS final_outcome", "chance")

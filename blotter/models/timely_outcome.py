@@ -10,7 +10,9 @@ FEATURES = ("reported_by", "crime_type")
 TIMELY_MONTHS = 6
 
 
-def label_crimes(incidents: DataFrame, outcomes: DataFrame, months: int = TIMELY_MONTHS) -> DataFrame:
+def label_crimes(
+    incidents: DataFrame, outcomes: DataFrame, months: int = TIMELY_MONTHS
+) -> DataFrame:
     """Each distinct dated crime, and whether it was ``resolved`` within the given months."""
     resolved = F.expr(f"(delay <= {months}) IS TRUE").alias("resolved")
     return first_outcome_delays(incidents, outcomes).select(*CRIME_COLUMNS, resolved)

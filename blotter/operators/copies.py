@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import shuffle_partitions
+from blotter.operators.sizing import shuffle_partitions
 
 _COPIES_PER_BLOCK = 1 << 18
 _DRAW_RANGE = 1 << 40

@@ -13,6 +13,7 @@ from blotter.functions.text import matches_fully
 from blotter.operators.staging import MIN_FILE_ROWS
 from blotter.operators.trees import MONTH_FOLDER, mark_leaves
 from blotter.schemas import COORDINATES, INCIDENT, OUTCOME, REQUIRED_HEADERS
+from blotter.workspace import materialize
 
 STAGED = "staged"
 SKIPPED = "skipped"
@@ -73,7 +74,8 @@ def decode_records(files: DataFrame, rules: IngestRules = IngestRules()) -> Data
 
     A file that gives no records has one row on which ``is_record`` is false, and ``problem`` says
     if its name or header was at fault. ``bad_number`` marks a record with a coordinate that isn't
-    a number. Large files are cut into blocks of records that are decoded in different tasks.
+    a number. Large files are cut into blocks of records that are decoded in different tasks, and
+    the result is clustered by kind and month.
     """
     blocks = _record_blocks(files, rules).hint("rebalance", "kind", "source_month", "block")
     records = blocks.select("*", F.explode_outer("records").alias("record"))
@@ -89,25 +91,21 @@ def decode_records(files: DataFrame, rules: IngestRules = IngestRules()) -> Data
         .withColumns({name: csv_text.unquote(F.col(name)) for name in columns})
         .withColumns({name: csv_text.null_if_missing(name) for name in columns})
     )
-    longitude_ok, latitude_ok = (matches_fully(name, csv_text.DECIMAL_NUMBER) for name in COORDINATES)
+    east_ok, north_ok = (matches_fully(name, csv_text.DECIMAL_NUMBER) for name in COORDINATES)
     return values.withColumns(
         {
-            "bad_number": F.coalesce(~(longitude_ok & latitude_ok), F.lit(False)),
+            "bad_number": F.coalesce(~(east_ok & north_ok), F.lit(False)),
             **{name: F.col(name).try_cast("double") for name in COORDINATES},
         }
     )
 
 
-def audit_files(
-    records: DataFrame, rules: IngestRules = IngestRules(), listing: DataFrame | None = None
-) -> DataFrame:
+def audit_files(records: DataFrame, rules: IngestRules = IngestRules()) -> DataFrame:
     """One row per file of `decode_records`, whose ``status`` is "staged" or the first objection.
 
     The objections are, in order: not_leaf, bad_month, not_csv, skipped (a kind that wasn't asked
     for), unreadable, missing_columns, bad_number and too_few_rows. A rejected archive has one row
     without a path. Records are counted only for files that could be read to the end.
-
-    Pass the files as ``listing`` unless the records are stored, so that they are decoded once.
     """
     files = records.groupBy(*_FILE, "problem").agg(
         F.count_if("is_record").alias("record_count"),
@@ -116,7 +114,7 @@ def audit_files(
     )
     problem = F.expr("coalesce(problem, if(bad_number, 'bad_number', NULL))")
     if rules.leaves_only:
-        files = mark_leaves(files, records if listing is None else listing)
+        files = mark_leaves(materialize(files))
         problem = F.when(F.col("in_leaf"), problem).otherwise("not_leaf")
     enough = F.when(F.col("keyed_records") >= rules.min_rows, STAGED).otherwise("too_few_rows")
     return files.withColumn("problem", problem).select(

@@ -1,11 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter import settings
+from blotter.operators.sizing import input_bytes, reads_little, shuffle_partitions
 from blotter.workspace import materialize
 
 # A key beyond the heaviest thousand holds under 0.1% of the rows, and joins as usual.
@@ -15,23 +17,6 @@ _DRAWS_PER_HOT_KEY = 100
 _LANES_PER_PARTITION = 4
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that the rows are computed from. It runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).computeStats().sizeInBytes() for index in range(leaves.size()))
-    return max(int(str(size)) for size in sizes)
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the input is so small that measuring it would cost more than any bad plan."""
-    return input_bytes(rows) <= settings.SMALL_INPUT_BYTES.get(rows.sparkSession)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys with more rows than one task should take, for `salted_join`.
 
@@ -69,24 +54,38 @@ def salted_join(
     )
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join many rows to a table that is usually, but not always, small.
+class Lookup:
+    """A table that many rows are joined to, and that is usually but not always small.
 
-    The lookup is computed and measured first. If it is within the broadcast limits the rows are
-    not shuffled at all; otherwise they go through a salted shuffle join.
+    Before its first large join it is computed and measured. If it is within the broadcast limits
+    the rows are not shuffled at all; otherwise they go through a salted shuffle join.
     """
-    if reads_little(rows):
-        return rows.join(lookup, list(keys), how)
-    lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, hot_keys(rows, keys))
-
-
-def _fits_broadcast(stored: DataFrame) -> bool:
-    spark = stored.sparkSession
-    if input_bytes(stored) > settings.BROADCAST_BYTES.get(spark):
-        return False
-    return stored.count() <= settings.BROADCAST_ROWS.get(spark)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._table, self._keys = table, list(keys)
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows, on the left, joined to the table."""
+        if reads_little(rows):
+            return rows.join(self._table, self._keys, how)
+        if self._fits_broadcast:
+            return rows.join(F.broadcast(self._stored), self._keys, how)
+        return salted_join(rows, self._stored, self._keys, how, hot_keys(rows, self._keys))
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self._table)
+
+    @cached_property
+    def _fits_broadcast(self) -> bool:
+        spark = self._table.sparkSession
+        if input_bytes(self._stored) > settings.BROADCAST_BYTES.get(spark):
+            return False
+        return self._stored.count() <= settings.BROADCAST_ROWS.get(spark)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A single join to a `Lookup`."""
+    return Lookup(table, keys).join(rows, how)

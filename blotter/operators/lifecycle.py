@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.months import is_month, month_number, month_text
+from blotter.functions.months import month_number, month_text, with_calendar_month
 from blotter.schemas import MISSING_TEXT
 
 CRIME_COLUMNS = ["crime_id", "crime_month", "reported_by", "crime_type"]
@@ -14,8 +14,8 @@ _ORIGINS = ["outcome", "incident", "none"]
 
 def dated_outcomes(outcomes: DataFrame) -> DataFrame:
     """The outcomes with a type and a calendar month, whose number is in ``month``."""
-    usable = outcomes.filter((F.col("outcome_type") != MISSING_TEXT) & is_month("outcome_month"))
-    return usable.select("crime_id", month_number("outcome_month").alias("month"), "outcome_type")
+    typed = outcomes.filter(F.col("outcome_type") != MISSING_TEXT)
+    return with_calendar_month(typed, "outcome_month").select("crime_id", "month", "outcome_type")
 
 
 def latest_outcomes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -106,11 +106,10 @@ def first_outcome_delays(incidents: DataFrame, outcomes: DataFrame) -> DataFrame
     Outcomes dated before the crime don't count, and the delay is null without any other. However
     often an id is reused, it brings one row per month and labels, and meets one set of months.
     """
-    crimes = incidents.filter(is_month("crime_month")).select(CRIME_COLUMNS).distinct()
-    months = dated_outcomes(outcomes).groupBy("crime_id").agg(F.collect_set("month").alias("months"))
+    crimes = with_calendar_month(incidents.select(CRIME_COLUMNS).distinct(), "crime_month")
+    decided = dated_outcomes(outcomes).groupBy("crime_id")
     return (
-        crimes.withColumn("month", month_number("crime_month"))
-        .join(months, "crime_id", "left")
+        crimes.join(decided.agg(F.collect_set("month").alias("months")), "crime_id", "left")
         .withColumn("delay", F.expr("array_min(filter(months, other -> other >= month)) - month"))
         .drop("months")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, position_km
-from blotter.functions.months import is_month, month_number, month_text
+from blotter.functions.months import month_text, with_calendar_month
 from blotter.operators.grid import located
 from blotter.operators.joins import hot_keys, lookup_join, salted_join
 from blotter.schemas import COORDINATES
@@ -38,13 +38,13 @@ def near_repeat_counts(
 ) -> DataFrame:
     """Per crime type and month, the distinct ``crimes`` and how many are ``near_repeats``."""
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    # Once the crimes are distinct, an id only has to be told from its neighbours': a hash will do.
     crimes = materialize(
-        located(raw_incidents)
-        .filter(F.isnotnull("crime_type") & is_month("crime_month"))
-        .withColumn("month", month_number("crime_month"))
+        with_calendar_month(located(raw_incidents), "crime_month")
+        .filter("crime_type IS NOT NULL")
         .select(_CRIME)
         .distinct()
-        .withColumns(position_km())
+        .withColumns({"crime_id": F.xxhash64("crime_id"), **position_km()})
     )
     earlier = crimes.selectExpr(
         "crime_type", "month + 1 AS month", *_AXES, "crime_id AS low_id", "crime_id AS high_id"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.merge import counted_cases, distinct_cases, joined_rows, last_outcome
 from blotter.schemas import (
+    CASE_COLUMNS,
     COORDINATES,
     INCIDENT_COLUMNS,
     MISSING_COORDINATE,
@@ -33,11 +34,9 @@ def missing_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def key_multiplicity(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each incident id's ``incident_rows`` and ``outcome_rows``, and its joined rows as ``counted``."""
-    sides = incidents.selectExpr("crime_id", "1 AS incident_rows", "0 AS outcome_rows").unionByName(
-        outcomes.selectExpr("crime_id", "0 AS incident_rows", "1 AS outcome_rows")
-    )
-    return _sum_per_crime(sides).filter("incident_rows > 0")
+    """Each incident id's rows in the two tables, and its joined rows as ``counted``."""
+    sides = (rows.selectExpr("crime_id", "1 AS count") for rows in (incidents, outcomes))
+    return _sum_per_crime(*sides).filter("incident_rows > 0")
 
 
 def top_repeated(incidents: DataFrame, outcomes: DataFrame, top: int = TOP_CRIMES) -> DataFrame:
@@ -55,7 +54,8 @@ def stage_counts(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
 def duplicate_groups(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The joined rows that occur more than once, with their ``count``, most frequent first."""
     repeated = counted_cases(incidents, outcomes).filter("copies > 1")
-    return repeated.withColumnRenamed("copies", "count").orderBy(F.desc("count"), "crime_id")
+    # Sorting by every column lets the sort split a long run of equal counts over many tasks.
+    return repeated.withColumnRenamed("copies", "count").orderBy(F.desc("count"), *CASE_COLUMNS)
 
 
 def rows_of_crime(incidents: DataFrame, outcomes: DataFrame, crime_id: str) -> DataFrame:
@@ -86,12 +86,14 @@ def full_profile(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
         .limit(TOP_CRIMES)
         .selectExpr("'repeated_ids' AS section", "crime_id AS item", "counted")
     )
+    of_incidents = _table_profile(incidents, "incidents", INCIDENT_COLUMNS, "last_outcome_category")
+    of_outcomes = _table_profile(outcomes, "outcomes", OUTCOME_COLUMNS, "outcome_type")
     return (
         _totals(crimes)
         .select(F.inline(F.array(*_entries("rows", totals))))
         .unionByName(leaders)
-        .unionByName(_table_profile(incidents, "incidents", INCIDENT_COLUMNS, "last_outcome_category"))
-        .unionByName(_table_profile(outcomes, "outcomes", OUTCOME_COLUMNS, "outcome_type"))
+        .unionByName(of_incidents)
+        .unionByName(of_outcomes)
     )
 
 
@@ -134,15 +136,16 @@ def _crime_sizes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Like `key_multiplicity` for the ids of both tables, with their cases as ``merged_rows``."""
     variants = incidents.groupBy(INCIDENT_COLUMNS).count()
     steps = outcomes.groupBy(OUTCOME_COLUMNS).count()
-    sides = variants.selectExpr("crime_id", "count AS incident_rows", "0 AS outcome_rows").unionByName(
-        steps.selectExpr("crime_id", "0 AS incident_rows", "count AS outcome_rows")
-    )
-    cases = "count_if(incident_rows > 0) * greatest(count_if(outcome_rows > 0), 1) AS merged_rows"
-    return _sum_per_crime(sides, F.expr(cases))
+    cases = "count(incident_rows) * greatest(count(outcome_rows), 1) AS merged_rows"
+    return _sum_per_crime(variants, steps, F.expr(cases))
 
 
-def _sum_per_crime(sides: DataFrame, *further: Column) -> DataFrame:
-    sums = (F.sum(side).alias(side) for side in ("incident_rows", "outcome_rows"))
+def _sum_per_crime(incidents: DataFrame, outcomes: DataFrame, *further: Column) -> DataFrame:
+    """Add up each id's ``count`` in both tables with one aggregation, in place of a join."""
+    sides = incidents.selectExpr("crime_id", "count AS incident_rows").unionByName(
+        outcomes.selectExpr("crime_id", "count AS outcome_rows"), allowMissingColumns=True
+    )
+    sums = (F.zeroifnull(F.sum(side)).alias(side) for side in ("incident_rows", "outcome_rows"))
     crimes = sides.groupBy("crime_id").agg(*sums, *further)
     return crimes.withColumn("counted", F.expr("incident_rows * greatest(outcome_rows, 1)"))
 

@@ -24,7 +24,7 @@ def fill_gaps(
     A series begins at ``first``, or at its own earliest month if that isn't given. Its rows must
     lie within these bounds.
     """
-    counts = series.drop(*keys, "month").columns
+    counts = [f"if(filled = month, {n}, 0) AS {n}" for n in series.drop(*keys, "month").columns]
     in_order = Window.partitionBy(*keys).orderBy("month")
     month = F.col("month")
     start = month if first is None else F.when(F.rank().over(in_order) == 1, first).otherwise(month)
@@ -32,5 +32,5 @@ def fill_gaps(
     return (
         series.withColumns({"span_start": start, "span_end": end})
         .withColumn("filled", F.explode(F.sequence("span_start", "span_end")))
-        .selectExpr(*keys, "filled AS month", *(f"if(filled = month, {n}, 0) AS {n}" for n in counts))
+        .selectExpr(*keys, "filled AS month", *counts)
     )

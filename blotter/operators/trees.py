@@ -18,12 +18,9 @@ MONTH_FOLDER = r"[0-3]{4}-[0-9]{2}"
 _FOLDER = ["tree", "folder"]
 
 
-def mark_leaves(files: DataFrame, listing: DataFrame | None = None) -> DataFrame:
-    """Add each file's ``folder``, and whether that is a leaf as ``in_leaf``.
-
-    ``listing`` may give the same paths from a table that is cheaper to scan than ``files``.
-    """
-    folders = _with_folder(files if listing is None else listing).select(_FOLDER).distinct()
+def mark_leaves(files: DataFrame) -> DataFrame:
+    """Add each file's ``folder``, and whether that is a leaf as ``in_leaf``."""
+    folders = _with_folder(files).select(_FOLDER).distinct()
     own = F.array(F.struct("folder", F.lit(True).alias("holds_files")))
     above = F.transform(
         paths.folders_above("folder"),

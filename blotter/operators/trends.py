@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.months import is_month, month_number, month_text
+from blotter.functions.months import month_text, with_calendar_month
 from blotter.functions.paths import source_month
 from blotter.operators.joins import hot_keys, salted_join
 from blotter.operators.merge import last_outcome
@@ -17,8 +17,8 @@ SERIES = ["reported_by", "crime_type"]
 def monthly_crimes(incidents: DataFrame) -> DataFrame:
     """The distinct ids, as ``crimes``, of each district, crime type and month number."""
     return (
-        incidents.filter(is_month("crime_month"))
-        .groupBy(*SERIES, month_number("crime_month").alias("month"))
+        with_calendar_month(incidents, "crime_month")
+        .groupBy(*SERIES, "month")
         .agg(F.count_distinct("crime_id").alias("crimes"))
     )
 
@@ -69,7 +69,8 @@ def report_revisions(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     The tables are merged once, not once per month. Each case counts from the month in which both
     its halves had arrived, and a running total of these changes gives every month's report.
     """
-    incidents, outcomes = _by_delivery(incidents), _by_delivery(outcomes)
+    incidents = with_calendar_month(incidents, source_month("source_file"))
+    outcomes = with_calendar_month(outcomes, source_month("source_file"))
     deliveries = incidents.select("month").union(outcomes.select("month")).distinct()
     # Delivery months ride along as a series without a label, to mark the months that get a report.
     changes = _case_changes(incidents, outcomes).unionByName(
@@ -87,11 +88,6 @@ def report_revisions(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _by_delivery(rows: DataFrame) -> DataFrame:
-    delivery = source_month("source_file")
-    return rows.filter(is_month(delivery)).withColumn("month", month_number(delivery))
-
-
 def _case_changes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """By how many cases each ``lastOutcome`` grows or shrinks in each month."""
     variants = incidents.groupBy(INCIDENT_COLUMNS).agg(F.min("month").alias("reported"))
@@ -109,7 +105,8 @@ def _case_changes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
         resolved, if(step IS NOT NULL, matched, NULL), 1
     ) AS (lastOutcome, month, change)"""
     return (
-        pairs.withColumns({"resolved": last_outcome(), "matched": F.greatest("reported", "decided")})
+        pairs.withColumn("resolved", last_outcome())
+        .withColumn("matched", F.greatest("reported", "decided"))
         .selectExpr(events)
         .filter("month IS NOT NULL")
         .groupBy("lastOutcome", "month")

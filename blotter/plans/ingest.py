@@ -12,7 +12,7 @@ from blotter.operators.members import with_checksum
 from blotter.operators.staging import clean
 from blotter.schemas import REQUIRED_HEADERS
 from blotter.sources.stores import Layout, staged_table
-from blotter.workspace import scratch_copy, store
+from blotter.workspace import materialize, scratch_space, store
 
 # Files with these statuses are passed over even by a strict ingest.
 _HARMLESS = ("not_leaf", "not_csv", "too_few_rows")
@@ -31,7 +31,8 @@ def ingest(
     beside the staged tables and returned. ``subfolder`` confines the writes to one part of each.
     """
     spark, layout = files.sparkSession, Layout(output)
-    with scratch_copy(decode_records(files, rules)) as records:
+    with scratch_space(spark):
+        records = materialize(decode_records(files, rules))
         audit = store(audit_files(records, rules), f"{layout.file_audit}/{subfolder}")
         _check_delivery(audit, rules)
         rejected = _with_file_key(rejections(audit)).select("file_key")
@@ -45,7 +46,8 @@ def ingest(
                 "file_path AS source_file",
                 "source_month",
             )
-            staged_table(spark, f"{layout.staged(kind)}/{subfolder}", kind).overwrite(rows)
+            table = staged_table(spark, f"{layout.staged(kind)}/{subfolder}", kind)
+            table.overwrite(rows, clustered=True)
 
         run_together(spark, [partial(write, kind) for kind in rules.kinds])
     return audit
@@ -54,8 +56,9 @@ def ingest(
 def audit_delivery(files: DataFrame, output: str, rules: IngestRules = IngestRules()) -> DataFrame:
     """Write and return the audit that `ingest` would give, and quarantine the rejected files."""
     layout = Layout(output)
-    audit = store(audit_files(decode_records(files, rules), rules, files), layout.file_audit)
-    quarantine(files, audit, layout.quarantine)
+    with scratch_space(files.sparkSession):
+        audit = store(audit_files(decode_records(files, rules), rules), layout.file_audit)
+        quarantine(files, audit, layout.quarantine)
     return audit
 
 
@@ -79,8 +82,10 @@ def store_members(members: DataFrame, output: str) -> DataFrame:
 
 
 def _check_delivery(audit: DataFrame, rules: IngestRules) -> None:
-    if rules.strict and (fault := rejections(audit).filter(~F.col("status").isin(*_HARMLESS)).first()):
-        raise DeliveryRefused(f"{fault.file_path or f'Archive {fault.archive_id}'}: {fault.status}")
+    faults = rejections(audit).filter(~F.col("status").isin(*_HARMLESS))
+    if rules.strict and (fault := faults.first()):
+        culprit = fault.file_path or f"Archive {fault.archive_id}"
+        raise DeliveryRefused(f"{culprit}: {fault.status}")
     if not rules.allow_empty and audit.filter(F.col("status") == STAGED).isEmpty():
         raise DeliveryRefused("The delivery has no file that can be staged")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.csv_files import IngestRules
 from blotter.operators.reports import PERCENT_TOLERANCE
-from blotter.plans.ingest import ingest
+from blotter.plans.ingest import DeliveryRefused, ingest
 from blotter.plans.merging import merge_output, stage_tables
 from blotter.plans.publishing import Publication, publish
 from blotter.schemas import INCIDENT, OUTCOME
@@ -114,6 +114,8 @@ class Run:
         for _ in range(self.retries):
             try:
                 return action()
+            except DeliveryRefused:
+                raise
             except Exception:
                 logger.exception("Stage %s failed and is tried again", stage)
         return action()

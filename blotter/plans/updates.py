@@ -1,17 +1,19 @@
 """Jobs that bring stored tables up to date without rebuilding them. Each is safe to repeat."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
 from blotter.functions.paths import source_month
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import Lookup, lookup_join
 from blotter.operators.merge import merge
 from blotter.operators.reissues import VERSION, newest_versions
 from blotter.operators.staging import stage
 from blotter.schemas import INCIDENT, INCIDENT_COLUMNS, OUTCOME, OUTCOME_COLUMNS
 from blotter.sources.stores import Layout, merged_table, read_staged, staged_table
-from blotter.workspace import materialize
+from blotter.workspace import materialize, scratch_space
 
 
 def apply_reissues(reissued: DataFrame, staged_path: str) -> None:
@@ -22,17 +24,17 @@ def apply_reissues(reissued: DataFrame, staged_path: str) -> None:
     """
     table = staged_table(reissued.sparkSession, staged_path, INCIDENT)
     table.recover()
-    month = {"source_month": source_month("source_file")}
-    offered = newest_versions(reissued).withColumns(month)
-    applied = table.read().filter("crime_id IS NULL").selectExpr("source_file", "reissued_at AS held")
+    offered = newest_versions(reissued).withColumn("source_month", source_month("source_file"))
+    applied = table.read().filter("crime_id IS NULL").select(VERSION)
     newer = (
-        offered.join(applied, "source_file", "left")
+        offered.join(applied.withColumnRenamed("reissued_at", "held"), "source_file", "left")
         .filter("held IS NULL OR held < reissued_at")
         .drop("held")
     )
-    rows = lookup_join(reissued.select(*INCIDENT_COLUMNS, *VERSION), newer, VERSION)
-    fresh = stage(rows).unionByName(newer, allowMissingColumns=True)
-    table.upsert(materialize(fresh), ["source_file"])
+    with scratch_space(reissued.sparkSession):
+        newer = materialize(newer)
+        rows = lookup_join(reissued.select(*INCIDENT_COLUMNS, *VERSION), newer, VERSION)
+        table.upsert(stage(rows).unionByName(newer, allowMissingColumns=True), ["source_file"])
 
 
 def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
@@ -49,19 +51,14 @@ def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
 
     late = stage(late_outcomes.select(*OUTCOME_COLUMNS, "source_file"))
     late = materialize(late.withColumn("source_month", source_month("source_file")))
-    touched = late.select("crime_id").distinct()
-
-    def of_touched(rows: DataFrame, key: str = "crime_id") -> DataFrame:
-        return lookup_join(rows, touched.toDF(key), [key], "left_semi")
-
-    incidents = of_touched(read_staged(spark, layout.staged(INCIDENT), INCIDENT))
-    outcomes = of_touched(staged.read()).unionByName(late, allowMissingColumns=True)
+    touched = Lookup(late.select("crime_id").distinct(), ["crime_id"])
+    incidents = touched.join(read_staged(spark, layout.staged(INCIDENT), INCIDENT), "left_semi")
+    outcomes = touched.join(staged.read(), "left_semi").unionByName(late, allowMissingColumns=True)
+    before = touched.join(merged.read().withColumn("crime_id", F.col("crimeId")), "left_semi")
     after = materialize(merge(incidents, outcomes))
-    changes = materialize(_copy_changes(of_touched(merged.read(), "crimeId"), after))
-    run_together(
-        spark,
-        [lambda: staged.upsert(late, ["source_file"]), lambda: merged.upsert(after, ["crimeId"])],
-    )
+    changes = materialize(_copy_changes(before.drop("crime_id"), after))
+    stage_late = partial(staged.upsert, late, ["source_file", *OUTCOME_COLUMNS])
+    run_together(spark, [stage_late, partial(merged.upsert, after, ["crimeId"])])
     return changes
 
 

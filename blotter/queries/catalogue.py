@@ -20,7 +20,18 @@ from blotter.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (jobs, deliveries, reports, profiling, quality, timelines, maps, estimates, learning, streams)
+TOPICS = (
+    jobs,
+    deliveries,
+    reports,
+    profiling,
+    quality,
+    timelines,
+    maps,
+    estimates,
+    learning,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

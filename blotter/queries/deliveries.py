@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import trees
-from blotter.operators.csv_files import IngestRules, header_verdicts
+from blotter.operators.csv_files import IngestRules, audit_files, decode_records, header_verdicts
 from blotter.operators.members import repeated_members
 from blotter.plans.convert import convert_to_parquet, converted_columns
 from blotter.plans.ingest import audit_delivery, ingest, store_members
@@ -52,6 +52,12 @@ def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.drop("archive_id", "source_month")
 
 
+def archive_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every download and member whether a full run would stage it, or why not."""
+    members = archives.unzip(RAW_ARCHIVES.read(spark, data_dir), archives.MIN_ARCHIVE_BYTES)
+    return audit_files(decode_records(members)).drop("source_month")
+
+
 def convert_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every well-formed CSV to Parquet, and list the column types inferred for each."""
     files = RAW_FILES.read(spark, data_dir)

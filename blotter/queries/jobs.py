@@ -21,7 +21,7 @@ EXAMPLE_DISTRICT = "Tarn & Ossel/East Police"
 
 
 def archives_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check and ingest the downloads, merge, and publish. Returns all reports with their verdicts."""
+    """Check and ingest the downloads, merge and publish. Returns the reports and their verdicts."""
     run = Run(spark, new_folder(spark, "run"))
     return run.from_archives(RAW_ARCHIVES.read(spark, data_dir)).publication.rows
 
@@ -61,7 +61,7 @@ def report_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run after staging and start it again. Returns each output's rows and if it was kept."""
+    """Stop a run after staging and resume it. Returns each output's rows and if it was reused."""
     tables = raw_tables(spark, data_dir)
     run = Run(spark, new_folder(spark, "run"), tolerance=math.inf)
     run.from_tables(*tables, until="staging")
@@ -69,7 +69,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_after_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run, then run again over the same outputs with the reissued files. Returns the merged table."""
+    """Run twice into one folder, the second time with the reissues. Returns the merged table."""
     incidents, outcomes = raw_tables(spark, data_dir)
     output = new_folder(spark, "run")
     Run(spark, output).from_tables(incidents, outcomes, until="merge")

@@ -6,7 +6,8 @@ from blotter.queries.quality_sql import NEWEST_REISSUES
 from blotter.queries.reports_sql import WITH_REPORTS
 
 _WITH_REISSUED_INPUTS = with_inputs(f"""(
-    SELECT * FROM raw_incidents WHERE source_file NOT IN (SELECT source_file FROM reissued_incidents)
+    SELECT * FROM raw_incidents
+    WHERE source_file NOT IN (SELECT source_file FROM reissued_incidents)
     UNION ALL BY NAME SELECT * FROM {NEWEST_REISSUES}
 )""")
 

@@ -32,7 +32,7 @@ def crime_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_timely_outcome(
     spark: SparkSession, data_dir: str, cutoff: str = "2023-01", last_month: str = "2023-06"
 ) -> DataFrame:
-    """The chance of an outcome within six months for the crimes from ``cutoff`` to ``last_month``."""
+    """The chance of an outcome within six months, for each crime in the given range of months."""
     incidents, outcomes = staged_tables(spark, data_dir)
     crimes = timely_outcome.label_crimes(incidents, outcomes)
     crimes = materialize(crimes.filter(F.col("crime_month") <= last_month))

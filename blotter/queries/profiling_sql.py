@@ -30,7 +30,8 @@ UNION ALL SELECT 'rows', 'merged', count(*) FROM merged
 UNION ALL SELECT 'missing_incidents', * FROM (UNPIVOT ({_MISSING_INCIDENTS}) ON COLUMNS(*))
 UNION ALL SELECT 'missing_outcomes', * FROM (UNPIVOT ({_MISSING_OUTCOMES}) ON COLUMNS(*))
 UNION ALL SELECT 'outcome_type', outcome_type, count(*) FROM outcomes GROUP BY ALL
-UNION ALL SELECT 'last_outcome_category', last_outcome_category, count(*) FROM incidents GROUP BY ALL
+UNION ALL
+SELECT 'last_outcome_category', last_outcome_category, count(*) FROM incidents GROUP BY ALL
 UNION ALL (
     SELECT 'repeated_ids', crime_id, count(*) FROM joined GROUP BY crime_id
     ORDER BY count(*) DESC, crime_id LIMIT 20

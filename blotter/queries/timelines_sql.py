@@ -25,7 +25,8 @@ WITH_DATES = f"""{WITH_INPUTS}, dated AS (
     FROM incidents WHERE {is_month("crime_month")}
 ), delays AS (
     SELECT *, (
-        SELECT min(dated.m) FROM dated WHERE dated.crime_id = crimes.crime_id AND dated.m >= crimes.m
+        SELECT min(dated.m) FROM dated
+        WHERE dated.crime_id = crimes.crime_id AND dated.m >= crimes.m
     ) - m AS delay
     FROM crimes
 )"""
@@ -75,8 +76,9 @@ SELECT reported_by, crime_type, count(*) AS crimes, count(delay) AS resolved,
 FROM delays GROUP BY reported_by, crime_type"""
 
 OPEN_CRIME_BACKLOG = f"""{WITH_DATES}, calendar AS (
-    SELECT reported_by,
-           unnest(generate_series(first_m, (SELECT max(m + coalesce(delay, 0)) FROM delays))) AS shown
+    SELECT reported_by, unnest(
+        generate_series(first_m, (SELECT max(m + coalesce(delay, 0)) FROM delays))
+    ) AS shown
     FROM (SELECT reported_by, min(m) AS first_m FROM delays GROUP BY ALL)
 )
 SELECT reported_by, {month_text("shown")} AS report_month,

@@ -17,11 +17,11 @@ class Limit:
 
 
 # Inputs up to this size can't overload a task, so their joins are planned without measuring.
-SMALL_INPUT_BYTES = Limit("spark.blotter.smallInputBytes", 32 << 20)
+SMALL_INPUT_BYTES = Limit("spark.blotter.smallInputBytes", 64 << 20)
 
 # A lookup table is broadcast only if it is within both of these.
-BROADCAST_ROWS = Limit("spark.blotter.broadcastRows", 1_000_000)
-BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 32 << 20)
+BROADCAST_ROWS = Limit("spark.blotter.broadcastRows", 2_000_000)
+BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 128 << 20)
 
 # A join key with about this many rows, or more, is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.blotter.hotKeyRows", 200_000)

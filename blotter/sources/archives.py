@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.operators.joins import lookup_join, shuffle_partitions
+from blotter.operators.joins import lookup_join
+from blotter.operators.sizing import shuffle_partitions, spread_small_input
 from blotter.sources import zip_tasks
 from blotter.workspace import materialize
 
@@ -40,7 +41,8 @@ def unzip(archives: DataFrame, min_bytes: int = 0) -> DataFrame:
         F.when(accepted, F.col("archive_bytes")).alias("archive_bytes"),
         F.when(~accepted, UNDERSIZED_ARCHIVE).alias("problem"),
     )
-    return checked.mapInArrow(zip_tasks.unzip_values, _MEMBER_SCHEMA)
+    spread = spread_small_input(checked, "archive_id")
+    return spread.mapInArrow(zip_tasks.unzip_values, _MEMBER_SCHEMA)
 
 
 def list_archive_files(spark: SparkSession, location: str) -> DataFrame:

@@ -11,12 +11,17 @@ from blotter import workspace
 from blotter.operators.joins import lookup_join
 
 
+class UnfinishedTable(RuntimeError):
+    """The table is missing, or the job that was writing it stopped halfway."""
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """Plain Hive-style Parquet, readable by any tool.
 
     The schema is declared, so an empty table is readable and a partition named ``01`` stays text.
-    Reading a folder that doesn't exist is an error unless the table ``starts_empty``.
+    A table that ``starts_empty`` has no rows until its first write has finished; reading any other
+    before then is an error.
     """
 
     spark: SparkSession
@@ -25,23 +30,24 @@ class PartitionedTable:
     partition_by: tuple[str, ...]
     starts_empty: bool = False
 
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
     def read(self) -> DataFrame:
         """All rows. Spark files an empty text under the null partition; here it comes back."""
-        if self.starts_empty:
-            rows = workspace.read_if_present(self.spark, self.path, self.schema)
-        else:
+        if self._has_pending_update():
+            raise UnfinishedTable(f"An update of {self.path} was cut short and must be run again")
+        if workspace.is_complete(self.spark, self.path):
             rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows.fillna("", subset=list(self.partition_by)).select(self.columns)
+        elif self.starts_empty:
+            rows = workspace.no_rows(self.spark, self.schema)
+        else:
+            raise UnfinishedTable(f"{self.path} holds no completely written table")
+        columns = StructType.fromDDL(self.schema).names
+        return rows.fillna("", subset=list(self.partition_by)).select(columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that the given rows belong to."""
         partition = F.to_json(F.struct(*self.partition_by))
-        names = [name for (name,) in rows.select(partition).distinct().collect()]
-        return self.read().filter(partition.isin(names))
+        folders = rows.select(*self.partition_by).distinct().select(partition)
+        return self.read().filter(partition.isin([name for (name,) in folders.collect()]))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Large partitions are split over several tasks."""
@@ -50,29 +56,30 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table, also the partitions that the new rows lack."""
         self._write(rows if clustered else self.cluster(rows), "static")
+        workspace.mark_complete(self.spark, self.path)
 
     def upsert(self, fresh: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows of the keys that occur in ``fresh``, and add those of new keys.
 
         A key's fresh rows must cover every partition in which it is stored. No other partition is
-        read or written. ``fresh`` is scanned more than once, so it should be a stored result.
-
-        The new content is saved in full before any partition is swapped, which lets `recover`
-        finish an update that stopped halfway.
+        read or written. The new content is saved in full before any partition is swapped, which
+        lets `recover` finish an update that stopped halfway.
         """
-        if not workspace.exists(self.spark, self.path):
+        if self.starts_empty and not workspace.is_complete(self.spark, self.path):
             self.overwrite(fresh)
             return
-        touched = self.read_partitions_of(fresh)
-        kept = lookup_join(touched, fresh.select(*keys).distinct(), keys, "left_anti")
-        content = kept.unionByName(fresh, allowMissingColumns=True)
-        workspace.store(self.cluster(content), self._pending)
+        with workspace.scratch_space(self.spark):
+            fresh = workspace.materialize(fresh)
+            touched = self.read_partitions_of(fresh)
+            kept = lookup_join(touched, fresh.select(*keys).distinct(), keys, "left_anti")
+            content = kept.unionByName(fresh, allowMissingColumns=True)
+            workspace.store(self.cluster(content), self._pending)
         workspace.write_marker(self.spark, self._status, "saved")
         self.recover()
 
     def recover(self) -> None:
         """Finish the last `upsert` if it was cut short. Call it before preparing the next one."""
-        if workspace.read_marker(self.spark, self._status) == "saved":
+        if self._has_pending_update():
             self._write(self.spark.read.schema(self.schema).parquet(self._pending), "dynamic")
             workspace.write_marker(self.spark, self._status, "applied")
 
@@ -84,6 +91,9 @@ class PartitionedTable:
     def _status(self) -> str:
         return f"{self.path}/_update/status"
 
+    def _has_pending_update(self) -> bool:
+        return workspace.read_marker(self.spark, self._status) == "saved"
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.reports import DIMENSIONS, REPORT_KEYS, report_order
-from blotter.workspace import exists
+from blotter.workspace import is_complete, mark_complete
 
 _MEASURES = ["cases", "percent"]
 
@@ -16,6 +16,7 @@ def write_report(rows: DataFrame, folder: str, name: str) -> None:
     keys = REPORT_KEYS[name]
     ordered = rows.select(*keys, *_MEASURES).repartition(1).sortWithinPartitions(report_order(keys))
     ordered.write.mode("overwrite").parquet(f"{folder}/{name}")
+    mark_complete(rows.sparkSession, f"{folder}/{name}")
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,7 +26,7 @@ def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stored_reports(spark: SparkSession, folder: str) -> list[str]:
     """The names of the reports that have been published to the folder."""
-    return [name for name in REPORT_KEYS if exists(spark, f"{folder}/{name}")]
+    return [name for name in REPORT_KEYS if is_complete(spark, f"{folder}/{name}")]
 
 
 def write_documents(spark: SparkSession, folder: str, target: str) -> None:

@@ -1,7 +1,6 @@
 """Continuous ingest of CSV files as they land."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from blotter.plans.ingest import ingest
 from blotter.schemas import INCIDENT, OUTCOME
 from blotter.sources.stores import Layout, staged_table
 from blotter.streaming import runner
+from blotter.workspace import mark_complete
 
 
 def start_ingest(
@@ -25,6 +25,8 @@ def start_ingest(
 
     def append(arrived: DataFrame, batch: int) -> None:
         ingest(arrived, output, rules, subfolder=f"batch={batch}")
+        for kind in rules.kinds:
+            mark_complete(arrived.sparkSession, Layout(output).staged(kind))
 
     return runner.start(files, output, append, interval)
 
@@ -34,10 +36,11 @@ def staged_volumes(spark: SparkSession, output: str) -> DataFrame:
 
     def staged(kind: str) -> DataFrame:
         table = replace(staged_table(spark, Layout(output).staged(kind), kind), starts_empty=True)
-        return table.read().select(F.lit(kind).alias("kind"), "source_month", "source_file", "crime_id")
+        return table.read().withColumn("kind", F.lit(kind))
 
     return (
-        reduce(DataFrame.unionByName, map(staged, (INCIDENT, OUTCOME)))
+        staged(INCIDENT)
+        .unionByName(staged(OUTCOME), allowMissingColumns=True)
         .groupBy("kind", "source_month")
         .agg(
             F.count_distinct("source_file").alias("file_count"),

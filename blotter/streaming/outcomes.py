@@ -14,14 +14,15 @@ from blotter.operators.lifecycle import dated_outcomes
 from blotter.operators.staging import drop_missing_keys
 from blotter.sources.partitioned import PartitionedTable
 from blotter.streaming import runner
-from blotter.workspace import materialize
 
 _SCHEMA = (
     "crime_id string, latest_outcome string, first_month string, latest_month string, batch bigint"
 )
 
 
-def start_latest(raw_outcomes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_latest(
+    raw_outcomes: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert the crimes whose latest outcome or range of months a batch changes.
 
     A crime stays in the partition of the batch that first brought it, so the partitions of crimes
@@ -34,7 +35,7 @@ def start_latest(raw_outcomes: DataFrame, output: str, interval: str | None = No
         crimes = arrived.select("crime_id").distinct()
         stored = lookup_join(table.read(), crimes, ["crime_id"], "left_semi")
         changed = _combine(stored, arrived, batch).join(stored, stored.columns, "left_anti")
-        table.upsert(materialize(changed), ["crime_id"])
+        table.upsert(changed, ["crime_id"])
 
     return runner.start(dated_outcomes(drop_missing_keys(raw_outcomes)), output, update, interval)
 

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.workspace import scratch_space
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -26,8 +28,13 @@ def start(
     With an ``interval`` such as "5 minutes" it keeps running; without one it takes in what has
     arrived and stops. ``settings`` apply to this stream only.
     """
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        with scratch_space(rows.sparkSession):
+            handler(rows, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     with _configured(stream.sparkSession, settings or {}):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 

@@ -8,9 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may do without the setting."""
@@ -36,25 +39,41 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the planner knows to be empty, so that joins with it cost nothing."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A scan of the Parquet folder, or no rows if nothing has been written there yet."""
-    reader = spark.read.schema(schema)
-    return reader.parquet(path) if exists(spark, path) else reader.parquet().limit(0)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. Spark then also knows their true size."""
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    """Compute the rows once and cut their lineage. Spark then also knows their true size.
+
+    The copy lasts until the end of the enclosing `scratch_space`, if there is one. Rows that are
+    already a plain scan of files are not copied again.
+    """
+    if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        return rows
+    scratch = _scratch_folder.get()
+    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(rows.sparkSession, "step")
+    return store(rows, folder)
 
 
 @contextmanager
-def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed when the block ends."""
-    folder = new_folder(rows.sparkSession, "scratch")
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes in a new folder, and remove that folder when it ends."""
+    folder = new_folder(spark, "scratch")
+    outer = _scratch_folder.set(folder)
     try:
-        yield store(rows, folder)
+        yield
     finally:
-        filesystem, path = _locate(rows.sparkSession, folder)
+        _scratch_folder.reset(outer)
+        filesystem, path = _locate(spark, folder)
         filesystem.delete(path, True)
 
 
@@ -86,6 +105,17 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave Spark's usual sign of a finished write, also where the committer is set not to."""
+    if not is_complete(spark, folder):
+        write_marker(spark, f"{folder}/_SUCCESS", "")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the last overwrite of the folder finished."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

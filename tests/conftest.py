@@ -3,21 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from blotter import settings
-
-pytest.register_assert_rewrite("tests.support")
-
-# Limits so low that a few rows take the paths meant for large and skewed inputs.
-STRATEGIES = {
-    "small_input": {},
-    "broadcast": {settings.SMALL_INPUT_BYTES.key: "0"},
-    "salted": {
-        settings.SMALL_INPUT_BYTES.key: "0",
-        settings.BROADCAST_BYTES.key: "0",
-        settings.HOT_KEY_ROWS.key: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    },
-}
+from tests.support import STRATEGIES
 
 
 @pytest.fixture(scope="session")

@@ -44,7 +44,7 @@ def members(content):
         return {}
 
 
-def judge_tree(tree, leaves_only=True):
+def verdicts(tree, leaves_only=True):
     """The verdict on every file of a mapping from path to bytes."""
     folders = {path.rpartition("/")[0] for path in tree}
 
@@ -53,12 +53,12 @@ def judge_tree(tree, leaves_only=True):
         return not any(other != folder and other.startswith(below) for other in folders)
 
     return {
-        path: _judge(path, content, not leaves_only or is_leaf(path.rpartition("/")[0]))
+        path: _verdict(path, content, not leaves_only or is_leaf(path.rpartition("/")[0]))
         for path, content in tree.items()
     }
 
 
-def _judge(path, content, in_leaf):
+def _verdict(path, content, in_leaf):
     *_, month, name = f"/{path}".split("/")
     kind = "outcome" if "outcomes" in name else "incident"
     if not in_leaf:

@@ -12,8 +12,21 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from blotter import settings
 from blotter.sources import tables
 
+# Limits so low that a few rows take the paths meant for large and skewed inputs.
+STRATEGIES = {
+    "small_input": {},
+    "broadcast": {settings.SMALL_INPUT_BYTES.key: "0"},
+    "salted": {
+        settings.SMALL_INPUT_BYTES.key: "0",
+        settings.BROADCAST_BYTES.key: "0",
+        settings.HOT_KEY_ROWS.key: "10",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+}
+
 RAW_TABLES = {
     "incidents": tables.RAW_INCIDENTS,
     "outcomes": tables.RAW_OUTCOMES,
@@ -139,7 +152,7 @@ def bag(rows):
 
 def assert_matches_sql(result, data_dir, sql):
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert bag(result) == bag(expected)
 
 

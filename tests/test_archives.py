@@ -38,7 +38,8 @@ DAMAGED = [
 @pytest.mark.parametrize("held_bytes", [1 << 20, 0])
 def test_an_archive_gives_all_its_members_or_none(spark, tmp_path, monkeypatch, held_bytes):
     monkeypatch.setattr(zip_tasks, "_HELD_BYTES", held_bytes)
-    archives = frame(spark, tmp_path, "archives", archive_rows(zipped(ENTRIES), zipped([]), *DAMAGED))
+    rows = archive_rows(zipped(ENTRIES), zipped([]), *DAMAGED)
+    archives = frame(spark, tmp_path, "archives", rows)
     assert MEMBERS["folder/a.csv"] == b"second"
     expected = [(1, *member, None) for member in MEMBERS.items()]
     expected += [(number, None, None, "unreadable_archive") for number in range(3, 8)]
@@ -74,7 +75,11 @@ def test_stored_members_stay_inside_the_output(spark, tmp_path):
 
 
 def test_the_first_delivery_goes_by_time_then_archive_then_path(spark, tmp_path, strategy):
-    downloads = [{"a": "same"}, {"z": "same", "y": "same", "e": ""}, {"b": "same", "c": "same\n", "e": ""}]
+    downloads = [
+        {"a": "same"},
+        {"z": "same", "y": "same", "e": ""},
+        {"b": "same", "c": "same\n", "e": ""},
+    ]
     rows = archive_rows(*map(zipped, downloads))
     for row, fetched in zip(rows, (9, 1, 1)):
         row["fetched_at"] = day(fetched)

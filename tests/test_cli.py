@@ -81,7 +81,8 @@ def test_a_failed_download_leaves_the_earlier_outputs_alone(tmp_path, output):
 
 
 def test_a_strict_ingest_stops_at_a_misnamed_month(tmp_path, output, caplog, capsys):
-    folder = write_tree(tmp_path / "in", {**TREE, "2024-01/x.csv": TREE["2021-01/south-street.csv"]})
+    tree = {**TREE, "2024-01/x.csv": TREE["2021-01/south-street.csv"]}
+    folder = write_tree(tmp_path / "in", tree)
     assert main(["ingest", output, "--folder", folder, "--strict"]) == 1
     assert "2024-01/x.csv: bad_month" in caplog.text
     assert main(["ingest", output, "--folder", folder, "--strict", "--calendar-months"]) == 0

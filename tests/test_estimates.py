@@ -19,14 +19,16 @@ def tables_dir(request, larger_data_dir, tmp_path_factory):
 
 
 def exact(data_dir, sql):
-    return [tuple(row.values()) for row in run_sql(data_dir, f"{WITH_INPUTS} {sql}").to_pylist()]
+    rows = run_sql(data_dir, f"{WITH_INPUTS} {sql} ORDER BY 1").to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def test_distinct_crimes(spark, tables_dir):
     sql = f"""SELECT reported_by, y, count(DISTINCT crime_id)
         FROM (SELECT *, TRY_CAST(crime_month[1:4] AS INTEGER) AS y FROM incidents)
         WHERE {is_month("crime_month")} GROUP BY CUBE (reported_by, y)"""
-    found = {row[:2]: row[2] for row in estimates.approx_distinct_crimes(spark, tables_dir).collect()}
+    result = estimates.approx_distinct_crimes(spark, tables_dir)
+    found = {row[:2]: row[2] for row in result.collect()}
     expected = {row[:2]: row[2] for row in exact(tables_dir, sql)}
     assert found == pytest.approx(expected, rel=0.05, abs=2)
 
@@ -69,10 +71,10 @@ def test_ids_near_the_threshold_among_a_million_others(spark, configure, partiti
 
 
 def test_outcome_match_rate(spark, tables_dir):
-    sql = """SELECT reported_by, count(*), avg(CAST(crime_id IN (SELECT crime_id FROM outcomes) AS INT))
+    sql = """SELECT reported_by, count(*), avg((crime_id IN (SELECT crime_id FROM outcomes))::INT)
         FROM (SELECT DISTINCT reported_by, crime_id FROM incidents) GROUP BY ALL"""
     found = estimates.approx_outcome_match_rate(spark, tables_dir).collect()
-    for row, (district, crimes, rate) in zip(sorted(found), sorted(exact(tables_dir, sql)), strict=True):
+    for row, (district, crimes, rate) in zip(sorted(found), exact(tables_dir, sql), strict=True):
         assert row.reported_by == district
         assert row.crimes == pytest.approx(crimes, rel=0.05, abs=2)
         assert row.match_rate == pytest.approx(rate, abs=0.05)
@@ -88,10 +90,10 @@ def test_a_tiny_district_beside_a_huge_one_keeps_an_exact_match_rate(spark):
 
 
 def test_district_extent(spark, tables_dir):
-    sql = f"""SELECT reported_by, list(latitude ORDER BY latitude), list(longitude ORDER BY longitude)
+    sql = f"""SELECT reported_by, list_sort(list(latitude)), list_sort(list(longitude))
         FROM raw_incidents WHERE reported_by IS NOT NULL AND {USABLE_POINT} GROUP BY ALL"""
     found = estimates.approx_district_extent(spark, tables_dir).collect()
-    for row, (district, *axes) in zip(sorted(found), sorted(exact(tables_dir, sql)), strict=True):
+    for row, (district, *axes) in zip(sorted(found), exact(tables_dir, sql), strict=True):
         assert row[:2] == (district, len(axes[0]))
         for values, quantiles in zip(axes, (row[2:5], row[5:8])):
             for level, value in zip((0.01, 0.5, 0.99), quantiles):

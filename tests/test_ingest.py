@@ -40,7 +40,8 @@ def with_longitudes(*longitudes, crime_id="a"):
 FILES_AND_STATUSES = {
     "d/2021-01/digits-outcomes.csv": (f"{OUTCOME_HEADER}\n007,Fined\n007,Fined", "staged"),
     "d/2021-01/marked-outcomes.csv": (
-        '\ufeff\r\n"Outcome type",Crime ID,Crime ID\r\n"a,""b""\r\nc\\", x ,y\r\n\r\n"NA",z,,extra\r\n',
+        '\ufeff\r\n"Outcome type",Crime ID,Crime ID\r\n'
+        '"a,""b""\r\nc\\", x ,y\r\n\r\n"NA",z,,extra\r\n',
         "staged",
     ),
     "d/2021-01/short-outcomes.csv": (f"{OUTCOME_HEADER}\na\n \n", "staged"),
@@ -84,7 +85,8 @@ def tables_dir(request, data_dir, tmp_path_factory):
     # The second archive has a leaf where the first has an inner folder.
     trees = [ODD_TREE, {"d/2021-02/outcomes.csv": TWO_OUTCOMES}, {"outcomes.csv": TWO_OUTCOMES}]
     archives = archive_rows(*map(zipped, trees), zipped(TREE)[:-9])
-    return write_tables(tmp_path_factory.mktemp("odd"), files=file_rows(ODD_TREE), archives=archives)
+    folder = tmp_path_factory.mktemp("odd")
+    return write_tables(folder, files=file_rows(ODD_TREE), archives=archives)
 
 
 def tree_of(data_dir):
@@ -95,14 +97,14 @@ def staged_from_archives(data_dir, min_bytes=0):
     for archive in read_rows(data_dir, "archives"):
         if len(archive["archive_bytes"]) >= min_bytes:
             tree = plain_ingest.members(archive["archive_bytes"])
-            for path, verdict in plain_ingest.judge_tree(tree).items():
+            for path, verdict in plain_ingest.verdicts(tree).items():
                 yield from ((archive["archive_id"], path, verdict, row) for row in verdict.rows)
 
 
 def test_random_text_is_split_as_the_csv_module_splits_it(spark, tmp_path):
     draw = random.Random(0)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "é", " ", "\\", "\U0001f6b2", "\x85"]
-    tree = {str(n): "".join(draw.choices(pieces, k=draw.randrange(25))).encode() for n in range(4000)}
+    tree = {str(n): "".join(draw.choices(pieces, k=n % 25)).encode() for n in range(4000)}
     files = with_records(frame(spark, tmp_path, "files", file_rows(tree)), F.col("file_bytes"))
     parsed = F.concat(F.array("header"), F.transform("records", field_values))
     expected = {path: plain_ingest.parse_csv(content) for path, content in tree.items()}
@@ -118,11 +120,24 @@ def test_rejected_files_are_quarantined_with_their_reason(spark, tmp_path, outpu
 
 
 def test_file_ingest_audit(spark, tables_dir):
-    verdicts = plain_ingest.judge_tree(tree_of(tables_dir))
+    verdicts = plain_ingest.verdicts(tree_of(tables_dir))
     expected = ((p, v.kind, v.status, v.record_count, v.keyed_records) for p, v in verdicts.items())
     assert bag(deliveries.file_ingest_audit(spark, tables_dir)) == bag(expected)
 
 
+def test_archive_ingest_audit(spark, tmp_path):
+    padding = {"cover.txt": random.Random(0).randbytes(1_000_000)}
+    large = zipped(ODD_TREE | padding)
+    data_dir = write_tables(tmp_path, archives=archive_rows(large, large[:-9], zipped(TREE)))
+    expected = [
+        (1, path, verdict.kind, verdict.status, verdict.record_count, verdict.keyed_records)
+        for path, verdict in plain_ingest.verdicts(ODD_TREE | padding).items()
+    ]
+    expected.append((2, None, None, "unreadable_archive", None, None))
+    expected.append((3, None, None, "undersized_archive", None, None))
+    assert bag(deliveries.archive_ingest_audit(spark, data_dir)) == bag(expected)
+
+
 def test_check_required_columns(spark, tables_dir):
     expected = []
     for path, content in tree_of(tables_dir).items():
@@ -140,7 +155,7 @@ def test_check_required_columns(spark, tables_dir):
     [("incident", deliveries.stage_incident_files), ("outcome", deliveries.stage_outcome_files)],
 )
 def test_staging_a_tree(spark, tables_dir, kind, query):
-    verdicts = plain_ingest.judge_tree(tree_of(tables_dir))
+    verdicts = plain_ingest.verdicts(tree_of(tables_dir))
     expected = ((p, v.month, *row) for p, v in verdicts.items() if v.kind == kind for row in v.rows)
     assert bag(query(spark, tables_dir)) == bag(expected)
 
@@ -167,11 +182,12 @@ def test_archives_to_reports(spark, data_dir, tmp_path):
 
 def test_stream_file_ingest(spark, tables_dir):
     files = defaultdict(list)
-    for verdict in plain_ingest.judge_tree(tree_of(tables_dir), leaves_only=False).values():
+    for verdict in plain_ingest.verdicts(tree_of(tables_dir), leaves_only=False).values():
         if verdict.rows:
             files[verdict.kind, verdict.month].append([row[0] for row in verdict.rows])
     expected = (
-        (*group, len(ids), sum(map(len, ids)), len(set().union(*ids))) for group, ids in files.items()
+        (*group, len(ids), sum(map(len, ids)), len(set().union(*ids)))
+        for group, ids in files.items()
     )
     assert bag(streams.stream_file_ingest(spark, tables_dir)) == bag(expected)
 

@@ -39,7 +39,7 @@ def test_only_heavy_keys_are_hot(rows, salted):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("400", True), ("399", False)])
-def test_a_lookup_is_broadcast_only_within_the_limit(rows, partners, configure, limit, is_broadcast):
+def test_only_a_small_lookup_is_broadcast(rows, partners, configure, limit, is_broadcast):
     configure(
         {
             settings.SMALL_INPUT_BYTES.key: "0",

@@ -78,15 +78,16 @@ def test_near_repeats_equal_a_comparison_of_all_pairs(spark, tmp_path, max_cube_
     ]
     months = ["2021-11", "2021-12", "2022-01", "2022-02"]
     crimes = {
-        (draw.choice(["reused", str(n)]), draw.choice("AB"), draw.randrange(4), draw.choice(places)())
-        for n in range(1200)
+        (draw.choice(["reused", str(n)]), draw.choice("AB"), draw.randrange(4), place())
+        for n, place in enumerate(draw.choices(places, k=1200))
     }
     totals, repeats = Counter(), Counter()
     for crime_id, kind, month, point in crimes:
         totals[kind, months[month]] += 1
         repeats[kind, months[month]] += any(
-            other[0] != crime_id and other[1:3] == (kind, month - 1) and metres_apart(point, other[3]) <= 200
+            metres_apart(point, other[3]) <= 200
             for other in crimes
+            if other[0] != crime_id and other[1:3] == (kind, month - 1)
         )
     rows = [
         incident(crime_id, crime_type=kind, crime_month=months[month], longitude=x, latitude=y)
@@ -105,6 +106,6 @@ def test_medians_are_exact_when_groups_span_many_slices(spark, configure):
         for size in (1, 2, 3, 4, 10, 11, 1000, 1001)
     }
     rows = [(size, *pair) for size, pairs in groups.items() for pair in pairs]
-    medians = exact_medians(spark.createDataFrame(rows, "g int, a double, b double"), ["g"], ["a", "b"])
+    medians = exact_medians(spark.createDataFrame(rows, ["size", "a", "b"]), ["size"], ["a", "b"])
     expected = ((size, *map(statistics.median, zip(*pairs))) for size, pairs in groups.items())
     assert bag(medians) == bag(expected)

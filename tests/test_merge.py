@@ -24,13 +24,14 @@ def staged(spark, tmp_path):
 
 
 def test_a_file_needs_two_keyed_rows_even_if_they_are_equal(staged, strategy):
-    rows = [incident(crime_id, source_file=file) for crime_id, file in ("ax", "ax", "by", (None, "y"))]
-    incidents, _ = staged(rows, [])
+    sparse = [incident(crime_id, source_file="sparse.csv") for crime_id in ("b", None)]
+    incidents, _ = staged([incident("a"), incident("a"), *sparse], [])
     assert bag(incidents.select("crime_id")) == bag(["a", "a"])
 
 
 def test_missing_values_become_the_text_null_and_a_negative_zero(staged):
-    incidents, _ = staged(2 * [incident("a", crime_type=None, longitude=None, latitude=math.nan)], [])
+    gappy = incident("a", crime_type=None, longitude=None, latitude=math.nan)
+    incidents, _ = staged([gappy, gappy], [])
     row = incidents.first()
     assert (row.crime_type, str(row.longitude), str(row.latitude)) == ("null", "-0.0", "-0.0")
 

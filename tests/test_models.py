@@ -54,7 +54,8 @@ def test_a_walk_may_circle_before_it_ends(spark, tmp_path, max_matrix_moves):
     ]
     chances = final_chances(frame(spark, tmp_path, "outcomes", rows), max_matrix_moves)
     found = {row[0] + row[1]: row[2] for row in chances.collect()}
-    assert found == pytest.approx({"AC": 2 / 3, "AD": 1 / 3, "BC": 1 / 3, "BD": 2 / 3, "CC": 1, "DD": 1})
+    expected = {"AC": 2 / 3, "AD": 1 / 3, "BC": 1 / 3, "BD": 2 / 3, "CC": 1, "DD": 1}
+    assert found == pytest.approx(expected)
 
 
 def test_cluster_centres_describe_their_nearest_crimes(spark, tables_dir):
@@ -74,7 +75,9 @@ def test_cluster_centres_describe_their_nearest_crimes(spark, tables_dir):
 
 
 def test_centres_without_crimes_are_replaced(spark):
-    points = spark.range(6).selectExpr("double(id * id) AS longitude", "1D AS latitude", "2L AS crimes")
+    points = spark.range(6).selectExpr(
+        "double(id * id) AS longitude", "1D AS latitude", "2L AS crimes"
+    )
     found = settle(points, [(0.0, 1.0), (0.0, 1.0), (170.0, 80.0)], k=4).collect()
     assert sorted(row.centre_number for row in found) == [1, 2, 3, 4]
     assert sum(row.crimes for row in found) == 12
@@ -94,7 +97,8 @@ def test_timely_outcomes_are_predicted_better_than_by_the_overall_rate(spark, ta
     truth, chance = found["resolved"].to_numpy(), found["probability"].to_numpy()
     assert ((chance >= 0) & (chance <= 1)).all()
     if len(found) >= 1000:
-        rate = select(tables_dir, f"{resolved} FROM delays WHERE m < {JANUARY_2023}")[0].to_numpy().mean()
+        past = select(tables_dir, f"{resolved} FROM delays WHERE m < {JANUARY_2023}")
+        rate = past[0].to_numpy().mean()
         assert ((chance - truth) ** 2).mean() <= 0.95 * ((rate - truth) ** 2).mean()
 
 
@@ -103,7 +107,8 @@ def test_a_saved_model_scores_unseen_labels_at_the_overall_rate(spark, output):
         "string(id % 4) AS reported_by", "'Theft' AS crime_type", "id % 4 = 0 AS resolved"
     )
     timely_outcome.train(labelled, output)
-    crimes = spark.createDataFrame([(d, "Arson") for d in ("0", "1", "new")], timely_outcome.FEATURES)
+    rows = [(district, "Arson") for district in ("0", "1", "new")]
+    crimes = spark.createDataFrame(rows, timely_outcome.FEATURES)
     chances = {row[0]: row[2] for row in timely_outcome.score(crimes, output).collect()}
     assert chances["1"] < 0.1 < chances["new"] == pytest.approx(0.25)
     assert chances["0"] > 0.7
@@ -140,10 +145,13 @@ def test_crime_types_are_inferred_better_than_by_the_commonest(spark, tables_dir
     ],
 )
 def test_nothing_is_learned_from_the_returned_rows(spark, tmp_path, query, label):
+    def predictions_after_adding(rows):
+        return [row[-1] for row in query(spark, write_tables(tmp_path, incidents=rows)).collect()]
+
     recent = [incident(str(n), crime_month="2023-07", **{label: "Recent"}) for n in range(9)]
-    assert [row[-1] for row in query(spark, write_tables(tmp_path, incidents=recent)).collect()] == 9 * [None]
+    assert predictions_after_adding(recent) == 9 * [None]
     past = incident("p", crime_month="2023-06", longitude=179.0, latitude=-89.0, **{label: "Past"})
-    assert [row[-1] for row in query(spark, write_tables(tmp_path, incidents=[past])).collect()] == 9 * ["Past"]
+    assert predictions_after_adding([past]) == 9 * ["Past"]
 
 
 def test_forecasts_beat_repeating_the_year_before(spark, tables_dir):
@@ -160,13 +168,13 @@ def test_forecasts_beat_repeating_the_year_before(spark, tables_dir):
 
 
 def test_a_forecast_ignores_the_months_that_it_forecasts(spark, tmp_path):
-    def forecasts(counts):
-        rows = [incident(f"{m}/{n}", crime_month=m) for m, size in counts.items() for n in range(size)]
+    def forecasts_after_adding(counts):
+        rows = [incident(f"{m}/{n}", crime_month=m) for m in counts for n in range(counts[m])]
         result = learning.forecast_monthly_crimes(spark, write_tables(tmp_path, incidents=rows))
         return [row.forecast for row in result.collect()]
 
-    assert forecasts({"1901-01": 5, "2023-04": 5, "2023-05": 5}) == 6 * [5.0]
-    assert forecasts({"2023-07": 90, "2024-03": 90}) == 6 * [5.0]
+    assert forecasts_after_adding({"1901-01": 5, "2023-04": 5, "2023-05": 5}) == 6 * [5.0]
+    assert forecasts_after_adding({"2023-07": 90, "2024-03": 90}) == 6 * [5.0]
 
 
 def test_planted_copies_are_found_among_chance_lookalikes(spark, tmp_path):
@@ -190,9 +198,11 @@ def test_planted_copies_are_found_among_chance_lookalikes(spark, tmp_path):
     planted = Counter()
     for number in draw.sample(range(1, 9000, 3), 90):
         original, new_id = rows[number], None if number % 2 else f"copy {number}"
-        rows.append({**original, "crime_id": new_id, "source_file": filed_in(12), "reported_by": "NORTH "})
+        changes = {"crime_id": new_id, "source_file": filed_in(12), "reported_by": "NORTH "}
+        rows.append(original | changes)
         planted[new_id, original["crime_id"]] += 1
-    found = bag(link_copies(frame(spark, tmp_path, "incidents", rows)).select("crime_id", "original_id"))
+    links = link_copies(frame(spark, tmp_path, "incidents", rows))
+    found = bag(links.select("crime_id", "original_id"))
     assert (found & planted).total() >= 0.95 * max(planted.total(), found.total())
 
 
@@ -204,4 +214,5 @@ def test_remarks_link_two_ids_of_one_delivery_and_nothing_else_does(spark, tmp_p
         incident("d", latitude=50.0, remarks="rear  gate forced", last_outcome_category="Fined"),
     ]
     links = link_copies(frame(spark, tmp_path, "incidents", others + twins + noted))
-    assert bag(links.select("crime_id", "original_id", "evidence")) == bag([("d", "c", "same_remarks")])
+    (link,) = links.collect()
+    assert (link.crime_id, link.original_id, link.evidence) == ("d", "c", "same_remarks")

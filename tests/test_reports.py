@@ -1,6 +1,5 @@
 """Percentages, the publishing check and the stored reports."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.shares import percent_of
@@ -10,7 +9,7 @@ from blotter.plans.publishing import publish
 from blotter.queries import reports
 from blotter.sources.report_store import read_report, stored_reports
 from blotter.sources.stores import merged_table
-from tests.support import bag, final_plan
+from tests.support import final_plan
 
 
 def merged_rows(spark, cases, district="'North'", crime_type="'Theft'"):
@@ -40,12 +39,13 @@ def test_the_check_accepts_totals_from_99_5_to_100_5(spark):
 
 def test_failing_reports_are_named_and_left_unwritten(spark, output):
     # 3,000 groups of 0.03 percent each add up to 90.
-    merged_table(spark, f"{output}/merged").overwrite(merged_rows(spark, 3000, crime_type="string(id)"))
+    cases = merged_rows(spark, 3000, crime_type="string(id)")
+    merged_table(spark, f"{output}/merged").overwrite(cases)
     publication = publish(spark, f"{output}/merged", f"{output}/reports")
     assert publication.failed == ["crime_types", "crime_types_by_district"]
     assert publication.rows.filter("NOT passed").count() == 6000
     assert stored_reports(spark, f"{output}/reports") == list(REPORT_KEYS)[2:]
-    assert bag(read_report(spark, f"{output}/reports", "districts")) == bag([("North", 3000, 100.0)])
+    assert read_report(spark, f"{output}/reports", "districts").collect() == [("North", 3000, 100)]
 
 
 def test_all_reports_take_one_scan_of_three_columns(spark, output):

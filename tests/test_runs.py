@@ -4,20 +4,27 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter import workspace
+from blotter.concurrency import run_together
+from blotter.operators.merge import merge
 from blotter.plans import runs
 from blotter.plans.merging import merge_output
+from blotter.plans.publishing import publish
 from blotter.plans.runs import Run
+from blotter.sources.partitioned import UnfinishedTable
 from blotter.sources.stores import Layout, merged_table
 from tests.support import bag, data_files, frame, incident, outcome
 
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    incidents = [incident("a"), incident("b", reported_by="South")]
-    outcomes = [outcome("a", "Fined"), outcome("a", "Charged")]
-    return frame(spark, tmp_path, "incidents", incidents), frame(spark, tmp_path, "outcomes", outcomes)
+    rows = {
+        "incidents": [incident("a"), incident("b", reported_by="South")],
+        "outcomes": [outcome("a", "Fined"), outcome("a", "Charged")],
+    }
+    return [frame(spark, tmp_path, *table) for table in rows.items()]
 
 
 def break_merge(monkeypatch, times):
@@ -43,7 +50,7 @@ def test_a_stage_that_fails_once_is_tried_again(spark, tables, output, monkeypat
     assert merged_table(spark, Layout(output).merged).read().count() == 3
 
 
-def test_a_restart_keeps_finished_stages_and_redoes_a_partial_one(spark, tables, output, monkeypatch):
+def test_a_restart_redoes_only_the_unfinished_stages(spark, tables, output, monkeypatch):
     break_merge(monkeypatch, times=2)
     with pytest.raises(OSError, match="storage went away"):
         Run(spark, output, "nightly").from_tables(*tables)
@@ -67,11 +74,23 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_partial_one(spark, tables,
     )
 
 
+def test_nothing_is_published_from_a_table_whose_write_failed(spark, tables, output):
+    layout = Layout(output)
+    table = merged_table(spark, layout.merged)
+    table.overwrite(merge(*tables))
+    with pytest.raises(Exception, match="disk full"):
+        failing = merge(*tables).withColumn("crimeId", F.raise_error("disk full").cast("string"))
+        table.overwrite(failing, clustered=True)
+    with pytest.raises(UnfinishedTable):
+        publish(spark, layout.merged, layout.reports)
+
+
 def test_a_new_run_removes_months_and_districts_that_are_gone(spark, tables, tmp_path, output):
     first = Run(spark, output)
     first.from_tables(*tables, until="merge")
     moved = 2 * [incident("c", reported_by="West", source_file="feed/2021-05/west.csv")]
-    result = Run(spark, output).from_tables(frame(spark, tmp_path, "incidents", moved), tables[1], "merge")
+    incidents = frame(spark, tmp_path, "incidents", moved)
+    result = Run(spark, output).from_tables(incidents, tables[1], until="merge")
     assert result.reused == first.finished_stages() == ()
     folders = {str(Path(name).parent) for name in data_files(output)}
     assert folders == {
@@ -83,7 +102,8 @@ def test_a_new_run_removes_months_and_districts_that_are_gone(spark, tables, tmp
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     root = workspace.qualified(spark, workspace.shared_root(spark))
-    with workspace.scratch_copy(spark.range(3, numPartitions=1)) as copy:
+    with workspace.scratch_space(spark):
+        (copy,) = run_together(spark, [lambda: workspace.materialize(spark.range(3).coalesce(1))])
         (file,) = copy.inputFiles()
         assert workspace.qualified(spark, file).startswith(root)
         assert workspace.exists(spark, file)

@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from blotter.queries.catalogue import all_queries
 from tests import awkward
-from tests.support import assert_matches_sql, write_tables
+from tests.support import STRATEGIES, assert_matches_sql, write_tables
 
 
 def sql_of(name, query):
@@ -22,29 +23,39 @@ SQL = {name: sql for name, query in QUERIES.items() if (sql := sql_of(name, quer
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+def inputs(data_dir, tmp_path_factory):
+    """Each data folder, and the session options that the queries run with on it."""
+    awkward_dir = write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+    return {
+        "delivered": (data_dir, {}),
+        "awkward": (awkward_dir, STRATEGIES["salted"]),
+        "empty": (write_tables(tmp_path_factory.mktemp("empty")), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(request, spark, inputs):
+    """The selected queries' future results. They mostly wait on small jobs, so they overlap."""
 
+    def run(tables, name):
+        session, (data_dir, options) = spark.newSession(), inputs[tables]
+        for key, value in options.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_delivered_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
+    tests = (item.callspec.params for item in request.session.items if item.path == request.path)
+    cases = [(test["tables"], test["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows_with_salted_joins(spark, awkward_dir, salted, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
+@pytest.mark.parametrize("tables", ["delivered", "awkward", "empty"])
+def test_a_query_agrees_with_its_sql(inputs, results, tables, name):
+    assert_matches_sql(results[tables, name].result(), inputs[tables][0], SQL[name])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, empty_dir, SQL[name])
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("tables", "name"), [("empty", q) for q in QUERIES if q not in SQL])
+def test_any_other_query_gives_no_rows_for_none(results, tables, name):
+    assert results[tables, name].result().num_rows == 0

@@ -121,7 +121,8 @@ def test_outcomes_that_change_nothing_write_nothing(output, catch_up):
     steps = [outcome("a", outcome_month=month) for month in ("2021-01", "2021-05")]
     catch_up(outcomes.start_latest, outcomes=steps)
     before = data_files(f"{output}/latest")
-    catch_up(outcomes.start_latest, outcomes=[*steps, outcome("a", "Between", outcome_month="2021-03")])
+    between = outcome("a", "Fined", outcome_month="2021-03")
+    catch_up(outcomes.start_latest, outcomes=[*steps, between])
     assert data_files(f"{output}/latest") == before
 
 

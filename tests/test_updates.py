@@ -7,7 +7,7 @@ from blotter.operators.staging import stage
 from blotter.plans.merging import write_staged
 from blotter.plans.runs import Run
 from blotter.plans.updates import apply_late_outcomes, apply_reissues
-from blotter.sources.partitioned import PartitionedTable
+from blotter.sources.partitioned import PartitionedTable, UnfinishedTable
 from blotter.sources.stores import Layout, merged_table, read_staged
 from tests.support import bag, data_files, day, frame, incident, outcome
 
@@ -28,14 +28,16 @@ def reissue(spark, tmp_path, output):
 
     def apply(versions):
         apply_reissues(frame(spark, tmp_path, "reissued", versions), output)
-        return "".join(sorted(row.crime_id for row in read_staged(spark, output, "incident").collect()))
+        staged = read_staged(spark, output, "incident").collect()
+        return "".join(sorted(row.crime_id for row in staged))
 
     return apply
 
 
 def test_a_reissue_replaces_its_file_and_leaves_other_months_unwritten(reissue, output):
     march_files = {name for name in data_files(output) if "2021-03" in name}
-    assert reissue(version(JANUARY, "xx", 2) + version(JANUARY, "op", 1) + version(MAY, "yz")) == "cdefxxyz"
+    versions = version(JANUARY, "xx", 2) + version(JANUARY, "op", 1) + version(MAY, "yz")
+    assert reissue(versions) == "cdefxxyz"
     assert march_files and march_files < data_files(output)
 
 
@@ -92,6 +94,17 @@ def test_an_update_cut_short_while_swapping_partitions_is_recovered(spark, outpu
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(PartitionedTable, "_write", lose_a_partition)
         table.upsert(rows(("a", 2, "p")), ["key"])
-    assert table.read().count() == 1
+    with pytest.raises(UnfinishedTable):
+        table.read()
     table.recover()
     assert bag(table.read()) == bag([("a", 2, "p"), ("b", 1, "p"), ("c", 1, "q")])
+
+
+def test_an_upsert_does_not_read_the_partitions_that_it_leaves_alone(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "key string, part string", ("part",))
+    table.overwrite(spark.createDataFrame([("a", ""), ("b", "other")], table.schema))
+    # The test spoils one partition, so that reading it would fail.
+    for file in (tmp_path / "part=other").glob("*.parquet"):
+        file.write_bytes(b"spoilt")
+    table.upsert(spark.createDataFrame([("c", "")], table.schema), ["key"])
+    assert bag(table.read().filter("part = ''")) == bag([("a", ""), ("c", "")])
