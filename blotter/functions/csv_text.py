@@ -49,6 +49,11 @@ def split_records(content: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.regexp_extract_all(body, F.lit(_RECORD), 0))
 
 
+def join_records(header: Column, records: Column) -> Column:
+    """The bytes of a file that `split_records` cuts into exactly this header and these records."""
+    return F.concat_ws("\r\n", F.lit(_BYTE_ORDER_MARK), header, records, F.lit("")).cast("binary")
+
+
 def is_complete(record: Column) -> Column:
     """Whether the record closes all its quotes. Only the last record of a file can fail this."""
     return matches_fully(record, rf"{_FIELD}(?:,{_FIELD})*+")

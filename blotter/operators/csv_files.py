@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_text, paths
 from blotter.functions.text import matches_fully
+from blotter.operators.sizing import shuffle_partitions
 from blotter.operators.staging import MIN_FILE_ROWS
 from blotter.operators.trees import MONTH_FOLDER, mark_leaves
 from blotter.schemas import COORDINATES, INCIDENT, OUTCOME, REQUIRED_HEADERS
@@ -20,7 +21,8 @@ SKIPPED = "skipped"
 
 _FILE = ["archive_id", "file_path", "kind", "source_month"]
 _COLUMN_OF_HEADER = REQUIRED_HEADERS[INCIDENT] | REQUIRED_HEADERS[OUTCOME]
-_RECORDS_PER_BLOCK = 10_000
+_WHOLE_FILE_BYTES = 4 << 20
+_RECORDS_PER_PIECE = 20_000
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,11 @@ def decode_records(files: DataFrame, rules: IngestRules = IngestRules()) -> Data
 
     A file that gives no records has one row on which ``is_record`` is false, and ``problem`` says
     if its name or header was at fault. ``bad_number`` marks a record with a coordinate that isn't
-    a number. Large files are cut into blocks of records that are decoded in different tasks, and
-    the result is clustered by kind and month.
+    a number. The files are dealt out evenly first, however they were grouped in their source.
     """
-    blocks = _record_blocks(files, rules).hint("rebalance", "kind", "source_month", "block")
-    records = blocks.select("*", F.explode_outer("records").alias("record"))
+    pieces = _cut_into_pieces(_check_names(files, rules))
+    opened = _check_headers(pieces.repartition(shuffle_partitions(files), *_FILE, "piece"))
+    records = opened.withColumn("record", F.explode_outer("records"))
     fields = records.withColumn("fields", csv_text.split_fields(F.col("record")))
     columns = list(_COLUMN_OF_HEADER.values())
     values = (
@@ -107,7 +109,9 @@ def audit_files(records: DataFrame, rules: IngestRules = IngestRules()) -> DataF
     for), unreadable, missing_columns, bad_number and too_few_rows. A rejected archive has one row
     without a path. Records are counted only for files that could be read to the end.
     """
-    files = records.groupBy(*_FILE, "problem").agg(
+    files = records.groupBy(_FILE).agg(
+        # Pieces of one file differ only if the last is unreadable, and that sorts highest.
+        F.max("problem").alias("problem"),
         F.count_if("is_record").alias("record_count"),
         F.count("crime_id").alias("keyed_records"),
         F.bool_or("bad_number").alias("bad_number"),
@@ -130,26 +134,46 @@ def rejections(audit: DataFrame) -> DataFrame:
     return audit.filter(~F.col("status").isin(STAGED, SKIPPED))
 
 
-def _record_blocks(files: DataFrame, rules: IngestRules) -> DataFrame:
-    """Each file's records in blocks, with the ``positions`` of the required fields in them."""
+def _check_names(files: DataFrame, rules: IngestRules) -> DataFrame:
+    """Route each file, and drop the content of those whose path is already a ``problem``."""
     absent = {"archive_id": "bigint", "problem": "string"}
-    named = files.withColumns(
+    routed = files.withColumns(
         {
             "kind": F.when(F.isnotnull("file_path"), paths.file_kind("file_path")),
             "source_month": paths.source_month("file_path"),
             **{n: F.lit(None).cast(t) for n, t in absent.items() if n not in files.columns},
         }
     )
-    name_problem = (
+    problem = (
         F.when(~matches_fully("source_month", rules.month_pattern), "bad_month")
         .when(~paths.is_csv("file_path"), "not_csv")
         .when(~F.col("kind").isin(*rules.kinds), SKIPPED)
     )
-    named = named.withColumns(
-        {"problem": F.coalesce("problem", name_problem), "required": _required_headers()}
+    return routed.withColumn("problem", F.coalesce("problem", problem)).selectExpr(
+        *_FILE, "problem", "if(problem IS NULL, file_bytes, NULL) AS file_bytes"
     )
-    opened = with_records(named, F.expr("if(problem IS NULL, file_bytes, NULL)"))
-    header_problem = F.expr(
+
+
+def _cut_into_pieces(files: DataFrame) -> DataFrame:
+    """Turn a large file into numbered smaller CSVs, so that many tasks can share it."""
+    content = F.col("file_bytes")
+    lines = F.when(F.octet_length(content) > _WHOLE_FILE_BYTES, csv_text.split_records(content))
+    pieces = F.transform(
+        F.sequence(F.lit(2), F.size("lines"), F.lit(_RECORDS_PER_PIECE)),
+        lambda start: csv_text.join_records(
+            F.get("lines", 0), F.slice("lines", start, _RECORDS_PER_PIECE)
+        ),
+    )
+    pieces = F.when(F.size("lines") > 1, pieces).otherwise(F.array(content))
+    return files.withColumn("lines", lines).select(
+        *_FILE, "problem", F.posexplode_outer(pieces).alias("piece", "file_bytes")
+    )
+
+
+def _check_headers(files: DataFrame) -> DataFrame:
+    """Add the ``records`` of each sound file, and the ``positions`` of its required fields."""
+    opened = with_records(files.withColumn("required", _required_headers()), F.col("file_bytes"))
+    problem = F.expr(
         "CASE WHEN header IS NULL THEN 'unreadable'"
         " WHEN size(array_except(required, header)) > 0 THEN 'missing_columns' END"
     )
@@ -159,14 +183,9 @@ def _record_blocks(files: DataFrame, rules: IngestRules) -> DataFrame:
             F.array_contains("required", name), F.array_position("header", name).cast("int") - 1
         ),
     )
-    size = _RECORDS_PER_BLOCK
-    blocks = F.expr(
-        f"if(problem IS NULL AND size(records) > 0, transform(sequence(1, size(records), {size}),"
-        f" start -> slice(records, start, {size})), NULL)"
-    )
     return opened.withColumns(
-        {"problem": F.coalesce("problem", header_problem), "positions": positions}
-    ).select(*_FILE, "problem", "positions", F.posexplode_outer(blocks).alias("block", "records"))
+        {"problem": F.coalesce("problem", problem), "positions": positions}
+    ).withColumn("records", F.expr("if(problem IS NULL, records, NULL)"))
 
 
 def _required_headers() -> Column:

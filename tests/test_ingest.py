@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import MISSING_TOKENS, field_values
-from blotter.operators.csv_files import with_records
+from blotter.operators.csv_files import audit_files, decode_records, with_records
 from blotter.plans.ingest import audit_delivery, ingest
 from blotter.queries import deliveries, jobs, jobs_sql, streams
 from blotter.schemas import INCIDENT_COLUMNS, OUTCOME_COLUMNS, REQUIRED_HEADERS
@@ -48,8 +48,6 @@ FILES_AND_STATUSES = {
     "d/2021-01/long-outcomes.csv": (TWO_OUTCOMES + 'c,"' + 'é""\n,' * 50_000 + '"', "staged"),
     "d/2021-01/worded-outcomes.csv": (f"{OUTCOME_HEADER},Latitude\na,,north\nb,,", "staged"),
     "d/2021-01/numbers.csv": (with_longitudes("+1.", "-.5", "1E-2", '"3"', "NaN", ""), "staged"),
-    "d/2021-01/many.csv": (with_longitudes(*range(25_000)), "staged"),
-    "d/2021-01/many-then-bad.csv": (with_longitudes(*range(25_000), "x"), "bad_number"),
     "d/2021-01/spaced.csv": (with_longitudes("1", " 2"), "bad_number"),
     "d/2021-01/infinite.csv": (with_longitudes("1", "Infinity"), "bad_number"),
     "d/2021-01/suffixed.csv": (with_longitudes("1", "2d"), "bad_number"),
@@ -119,6 +117,23 @@ def test_rejected_files_are_quarantined_with_their_reason(spark, tmp_path, outpu
     assert bag(kept) == bag(rejected)
 
 
+def test_a_large_file_is_shared_by_tasks_but_accepted_or_rejected_whole(spark, tmp_path):
+    large = with_longitudes(*range(90_000), crime_id='"an id with a line break\r\n"')
+    tree = {
+        "2021-01/sound.csv": large,
+        "2021-01/worded.csv": large + "\na,2021-01,North,west",
+        "2021-01/cut.csv": large + '\n"a',
+        "2021-01/cut-and-misnamed.csv": large.replace("Month", "month") + '\n"a',
+    }
+    records = decode_records(frame(spark, tmp_path, "files", file_rows(tree)))
+    assert bag(audit_files(records).select("file_path", "status", "record_count")) == bag(
+        zip(tree, ["staged", "bad_number", "unreadable", "unreadable"], [90_000, *3 * [None]])
+    )
+    sound = records.filter("file_path LIKE '%sound.csv'").withColumn("task", F.spark_partition_id())
+    totals = sound.selectExpr("sum(longitude)", "count(DISTINCT task) > 1")
+    assert totals.first() == (sum(range(90_000)), True)
+
+
 def test_file_ingest_audit(spark, tables_dir):
     verdicts = plain_ingest.verdicts(tree_of(tables_dir))
     expected = ((p, v.kind, v.status, v.record_count, v.keyed_records) for p, v in verdicts.items())
