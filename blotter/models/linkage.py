@@ -16,7 +16,7 @@ from blotter.functions.paths import source_month
 from blotter.functions.text import loose_label
 from blotter.operators.joins import lookup_join
 from blotter.schemas import COORDINATES
-from blotter.workspace import materialize
+from blotter.workspace import keeps_only_result, materialize
 
 # The assumed share of crimes that are sent a second time under another id or none.
 COPY_RATE = 0.01
@@ -25,6 +25,7 @@ MIN_CONFIDENCE = 0.5
 _SHOWN = ["crime_month", "reported_by", *COORDINATES, "street", "crime_type"]
 
 
+@keeps_only_result
 def link_copies(
     raw_incidents: DataFrame, copy_rate: float = COPY_RATE, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:

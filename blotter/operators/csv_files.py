@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_text, paths
 from blotter.functions.text import matches_fully
-from blotter.operators.sizing import shuffle_partitions
+from blotter.operators.sizing import spread_files
 from blotter.operators.staging import MIN_FILE_ROWS
 from blotter.operators.trees import MONTH_FOLDER, mark_leaves
 from blotter.schemas import COORDINATES, INCIDENT, OUTCOME, REQUIRED_HEADERS
@@ -79,7 +79,7 @@ def decode_records(files: DataFrame, rules: IngestRules = IngestRules()) -> Data
     a number. The files are dealt out evenly first, however they were grouped in their source.
     """
     pieces = _cut_into_pieces(_check_names(files, rules))
-    opened = _check_headers(pieces.repartition(shuffle_partitions(files), *_FILE, "piece"))
+    opened = _check_headers(spread_files(pieces, *_FILE, "piece"))
     records = opened.withColumn("record", F.explode_outer("records"))
     fields = records.withColumn("fields", csv_text.split_fields(F.col("record")))
     columns = list(_COLUMN_OF_HEADER.values())

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.workspace import materialize
+from blotter.workspace import keeps_only_result, materialize
 
 # Whether the `count` rows that end at position `reached` include a middle one of `total`.
 _HOLDS_MIDDLE = "2 * reached >= total AND 2 * (reached - count) <= total"
 
 
+@keeps_only_result
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``median_<column>`` of each column per group. Keys and values must not be null.
 

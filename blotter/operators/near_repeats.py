@@ -22,7 +22,7 @@ from blotter.functions.months import month_text, with_calendar_month
 from blotter.operators.grid import located
 from blotter.operators.joins import hot_keys, lookup_join, salted_join
 from blotter.schemas import COORDINATES
-from blotter.workspace import materialize
+from blotter.workspace import keeps_only_result, materialize
 
 RADIUS_KM = 0.2
 MAX_CUBE_POINTS = 128
@@ -33,6 +33,7 @@ _CUBE = ["crime_type", "month", *(f"cube_{axis}" for axis in _AXES)]
 _OTHER_CRIME = "(low_id != crime_id OR high_id != crime_id)"
 
 
+@keeps_only_result
 def near_repeat_counts(
     raw_incidents: DataFrame, radius_km: float = RADIUS_KM, max_cube_points: int = MAX_CUBE_POINTS
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from blotter import settings
 
+_FILE_BYTES_PER_TASK = 16 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that the rows are computed from. It runs no job."""
@@ -22,7 +24,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_small_input(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out rows that are costly to decode, if their input is too small to split itself."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if reads_little(rows) else rows
+def spread_files(files: DataFrame, *keys: str) -> DataFrame:
+    """Deal out files that are costly to decode, unless the input is so large that it needs no help.
+
+    A file or archive is one value and so at most 2 GB: in a large enough input, none can hold up
+    the rest, and the scan's own splits balance the work without a shuffle.
+    """
+    spark, size = files.sparkSession, input_bytes(files)
+    if size > settings.EVEN_INPUT_BYTES.get(spark):
+        return files
+    tasks = max(spark.sparkContext.defaultParallelism, size // _FILE_BYTES_PER_TASK)
+    return files.repartition(tasks, *keys)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.operators.sizing import spread_small_input
+from blotter.operators.sizing import spread_files
 from blotter.operators.type_inference import typed_columns
 from blotter.sources import parquet_tasks
 from blotter.workspace import qualified, store
@@ -24,7 +24,7 @@ def convert_to_parquet(files: DataFrame, output: str) -> DataFrame:
     ``columns``, or to the ``problem`` for which it was skipped.
     """
     folder = quote(qualified(files.sparkSession, f"{output}/files"), safe=":/@")
-    typed = typed_columns(spread_small_input(files, "file_path")).withColumn(
+    typed = typed_columns(spread_files(files, "file_path")).withColumn(
         "parquet_file", F.expr("if(problem IS NULL, sha2(file_path, 256) || '.parquet', NULL)")
     )
     written = typed.mapInArrow(

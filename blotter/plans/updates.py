@@ -13,7 +13,7 @@ from blotter.operators.reissues import VERSION, newest_versions
 from blotter.operators.staging import stage
 from blotter.schemas import INCIDENT, INCIDENT_COLUMNS, OUTCOME, OUTCOME_COLUMNS
 from blotter.sources.stores import Layout, merged_table, read_staged, staged_table
-from blotter.workspace import materialize, scratch_space
+from blotter.workspace import keeps_only_result, materialize, scratch_space
 
 
 def apply_reissues(reissued: DataFrame, staged_path: str) -> None:
@@ -37,6 +37,7 @@ def apply_reissues(reissued: DataFrame, staged_path: str) -> None:
         table.upsert(stage(rows).unionByName(newer, allowMissingColumns=True), ["source_file"])
 
 
+@keeps_only_result
 def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
     """Add whole new outcome files to the staged outcomes and the merged table of an output folder.
 

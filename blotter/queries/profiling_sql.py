@@ -1,6 +1,6 @@
 """The results of `blotter.queries.profiling` in DuckDB SQL."""
 
-from blotter.queries.inputs_sql import WITH_INPUTS
+from blotter.queries.inputs_sql import INCIDENT, WITH_INPUTS
 from blotter.queries.profiling import EXAMPLE_CRIME_ID
 
 _MISSING_INCIDENTS = """
@@ -71,3 +71,8 @@ LOOKUP_CRIME = f"{WITH_INPUTS} SELECT * FROM joined WHERE crime_id = '{EXAMPLE_C
 
 OUTCOME_COMPARISON = f"""{WITH_INPUTS}
 SELECT crime_id, crime_type, last_outcome_category, outcome_type, lastOutcome FROM cases"""
+
+# The rows that the three samples are drawn from.
+JOINED_ROWS = f"{WITH_INPUTS} SELECT * FROM joined"
+STAGED_INCIDENTS = f"{WITH_INPUTS} SELECT {INCIDENT} FROM incidents"
+STAGED_OUTCOMES = f"{WITH_INPUTS} SELECT crime_id, outcome_type FROM outcomes"

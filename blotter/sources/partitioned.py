@@ -82,6 +82,7 @@ class PartitionedTable:
         if self._has_pending_update():
             self._write(self.spark.read.schema(self.schema).parquet(self._pending), "dynamic")
             workspace.write_marker(self.spark, self._status, "applied")
+            workspace.store(workspace.no_rows(self.spark, self.schema), self._pending)
 
     @property
     def _pending(self) -> str:

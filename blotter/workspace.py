@@ -6,9 +6,10 @@ executor that computed it.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,9 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
         return rows
-    scratch = _scratch_folder.get()
-    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(rows.sparkSession, "step")
-    return store(rows, folder)
+    return store(rows, _step_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -77,6 +76,21 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(path, True)
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator with large intermediate results, so that they go once it is done.
+
+    Its first argument must be a DataFrame. Its own result is materialized.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        result_folder = _step_folder(rows.sparkSession)
+        with scratch_space(rows.sparkSession):
+            return store(operator(rows, *args, **kwargs), result_folder)
+
+    return run
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     filesystem, path = _locate(spark, location)
@@ -116,6 +130,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def _step_folder(spark: SparkSession) -> str:
+    scratch = _scratch_folder.get()
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "step")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

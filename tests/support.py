@@ -21,6 +21,7 @@ STRATEGIES = {
     "broadcast": {settings.SMALL_INPUT_BYTES.key: "0"},
     "salted": {
         settings.SMALL_INPUT_BYTES.key: "0",
+        settings.EVEN_INPUT_BYTES.key: "0",
         settings.BROADCAST_BYTES.key: "0",
         settings.HOT_KEY_ROWS.key: "10",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,8 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from blotter.operators import sketches
-from blotter.queries import estimates
-from blotter.queries.inputs_sql import USABLE_POINT, WITH_INPUTS, is_month
+from blotter.queries import estimates, estimates_sql
 from tests import awkward
 from tests.support import run_sql, write_tables
 
@@ -19,14 +18,11 @@ def tables_dir(request, larger_data_dir, tmp_path_factory):
 
 
 def exact(data_dir, sql):
-    rows = run_sql(data_dir, f"{WITH_INPUTS} {sql} ORDER BY 1").to_pylist()
-    return [tuple(row.values()) for row in rows]
+    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
 
 
 def test_distinct_crimes(spark, tables_dir):
-    sql = f"""SELECT reported_by, y, count(DISTINCT crime_id)
-        FROM (SELECT *, TRY_CAST(crime_month[1:4] AS INTEGER) AS y FROM incidents)
-        WHERE {is_month("crime_month")} GROUP BY CUBE (reported_by, y)"""
+    sql = estimates_sql.EXACT_DISTINCT_CRIMES
     result = estimates.approx_distinct_crimes(spark, tables_dir)
     found = {row[:2]: row[2] for row in result.collect()}
     expected = {row[:2]: row[2] for row in exact(tables_dir, sql)}
@@ -55,7 +51,7 @@ def assert_frequent(found, counts):
 
 
 def test_frequent_crime_ids(spark, tables_dir):
-    sql = "SELECT crime_id, count(*) FROM raw_incidents WHERE crime_id IS NOT NULL GROUP BY ALL"
+    sql = estimates_sql.ROWS_PER_CRIME_ID
     found = dict(estimates.approx_frequent_crime_ids(spark, tables_dir).collect())
     assert_frequent(found, dict(exact(tables_dir, sql)))
 
@@ -71,8 +67,7 @@ def test_ids_near_the_threshold_among_a_million_others(spark, configure, partiti
 
 
 def test_outcome_match_rate(spark, tables_dir):
-    sql = """SELECT reported_by, count(*), avg((crime_id IN (SELECT crime_id FROM outcomes))::INT)
-        FROM (SELECT DISTINCT reported_by, crime_id FROM incidents) GROUP BY ALL"""
+    sql = estimates_sql.EXACT_MATCH_RATES
     found = estimates.approx_outcome_match_rate(spark, tables_dir).collect()
     for row, (district, crimes, rate) in zip(sorted(found), exact(tables_dir, sql), strict=True):
         assert row.reported_by == district
@@ -90,8 +85,7 @@ def test_a_tiny_district_beside_a_huge_one_keeps_an_exact_match_rate(spark):
 
 
 def test_district_extent(spark, tables_dir):
-    sql = f"""SELECT reported_by, list_sort(list(latitude)), list_sort(list(longitude))
-        FROM raw_incidents WHERE reported_by IS NOT NULL AND {USABLE_POINT} GROUP BY ALL"""
+    sql = estimates_sql.SORTED_COORDINATES
     found = estimates.approx_district_extent(spark, tables_dir).collect()
     for row, (district, *axes) in zip(sorted(found), exact(tables_dir, sql), strict=True):
         assert row[:2] == (district, len(axes[0]))

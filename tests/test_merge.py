@@ -9,8 +9,7 @@ from blotter.operators.copies import expand_copies, sample_copies
 from blotter.operators.merge import joined_rows, merge
 from blotter.operators.profiling import stage_counts
 from blotter.operators.staging import stage
-from blotter.queries import profiling
-from blotter.queries.inputs_sql import INCIDENT, WITH_INPUTS
+from blotter.queries import profiling, profiling_sql
 from tests.support import bag, final_plan, frame, incident, outcome, run_sql
 
 
@@ -68,14 +67,14 @@ def test_a_sample_depends_on_the_seed_and_not_on_partitioning(spark):
 @pytest.mark.parametrize(
     ("query", "population", "group"),
     [
-        (profiling.sample_joined_rows, "* FROM joined", 2),
-        (profiling.sample_staged_incidents, f"{INCIDENT} FROM incidents", 2),
-        (profiling.sample_staged_outcomes, "crime_id, outcome_type FROM outcomes", 1),
+        (profiling.sample_joined_rows, profiling_sql.JOINED_ROWS, 2),
+        (profiling.sample_staged_incidents, profiling_sql.STAGED_INCIDENTS, 2),
+        (profiling.sample_staged_outcomes, profiling_sql.STAGED_OUTCOMES, 1),
     ],
 )
 def test_samples_take_three_tenths_of_every_group(spark, data_dir, query, population, group):
     drawn = bag(query(spark, data_dir))
-    rows = bag(run_sql(data_dir, f"{WITH_INPUTS} SELECT {population}"))
+    rows = bag(run_sql(data_dir, population))
     assert drawn <= rows
     kept, sizes = (Counter(row[group] for row in part.elements()) for part in (drawn, rows))
     for taken, size in [(drawn.total(), rows.total()), *((kept[g], n) for g, n in sizes.items())]:

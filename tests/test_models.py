@@ -11,15 +11,10 @@ from blotter.models import timely_outcome
 from blotter.models.clusters import cluster_centres, settle
 from blotter.models.linkage import link_copies
 from blotter.models.outcome_chain import final_chances
-from blotter.queries import learning
-from blotter.queries.inputs_sql import USABLE_POINT, is_month, month_text
-from blotter.queries.timelines_sql import WITH_DATES
+from blotter.queries import learning, learning_sql
 from tests import awkward
 from tests.support import bag, frame, incident, outcome, run_sql, write_tables
 
-JANUARY_2023, JULY_2023 = 2023 * 12, 2023 * 12 + 6
-IS_PAST = f"coalesce({is_month('crime_month')} AND crime_month < '2023-07', false)"
-
 
 @pytest.fixture(scope="module", params=["delivered", "larger", "awkward"])
 def tables_dir(request, data_dir, larger_data_dir, tmp_path_factory):
@@ -28,12 +23,8 @@ def tables_dir(request, data_dir, larger_data_dir, tmp_path_factory):
     return data_dir if request.param == "delivered" else larger_data_dir
 
 
-def select(data_dir, sql):
-    return run_sql(data_dir, f"{WITH_DATES} SELECT {sql}")
-
-
 def test_final_outcome_chances_solve_the_chain(spark, tables_dir):
-    spells = select(tables_dir, "outcome_type, next_type FROM spells").to_pydict()
+    spells = run_sql(tables_dir, learning_sql.SPELLS_AND_SUCCESSORS).to_pydict()
     labels = sorted(set(spells["outcome_type"]))
     counts = np.zeros((len(labels), len(labels) + 1))
     for origin, target in zip(spells["outcome_type"], spells["next_type"]):
@@ -59,9 +50,7 @@ def test_a_walk_may_circle_before_it_ends(spark, tmp_path, max_matrix_moves):
 
 
 def test_cluster_centres_describe_their_nearest_crimes(spark, tables_dir):
-    sql = f"""longitude, latitude FROM (SELECT DISTINCT crime_id, longitude, latitude
-        FROM raw_incidents WHERE crime_id IS NOT NULL AND {USABLE_POINT})"""
-    points = select(tables_dir, sql).to_pandas().to_numpy()
+    points = run_sql(tables_dir, learning_sql.CRIME_POINTS).to_pandas().to_numpy()
     found = sorted(learning.crime_cluster_centres(spark, tables_dir).collect())
     expected_centres = min(40, len(set(map(tuple, points))))
     assert [row.centre_number for row in found] == list(range(1, expected_centres + 1))
@@ -89,16 +78,14 @@ def test_one_point_gives_one_centre(spark, tmp_path):
 
 
 def test_timely_outcomes_are_predicted_better_than_by_the_overall_rate(spark, tables_dir):
-    resolved = "coalesce(delay <= 6, false)"
     found = learning.predict_timely_outcome(spark, tables_dir).toArrow()
-    sql = f"""crime_id, {month_text("m")}, reported_by, crime_type, {resolved}
-        FROM delays WHERE m >= {JANUARY_2023} AND m < {JULY_2023}"""
-    assert bag(found.drop_columns("probability")) == bag(select(tables_dir, sql))
+    crimes = run_sql(tables_dir, learning_sql.LABELLED_CRIMES).to_pandas()
+    recent = crimes[crimes.crime_month.between("2023-01", "2023-06")]
+    assert bag(found.drop_columns("probability")) == bag(recent.itertuples(index=False))
     truth, chance = found["resolved"].to_numpy(), found["probability"].to_numpy()
     assert ((chance >= 0) & (chance <= 1)).all()
     if len(found) >= 1000:
-        past = select(tables_dir, f"{resolved} FROM delays WHERE m < {JANUARY_2023}")
-        rate = past[0].to_numpy().mean()
+        rate = crimes.resolved[crimes.crime_month < "2023-01"].mean()
         assert ((chance - truth) ** 2).mean() <= 0.95 * ((rate - truth) ** 2).mean()
 
 
@@ -116,9 +103,8 @@ def test_a_saved_model_scores_unseen_labels_at_the_overall_rate(spark, output):
 
 def test_districts_are_inferred_from_coordinates(spark, tables_dir):
     found = learning.infer_missing_district(spark, tables_dir).toArrow()
-    sql = f"""DISTINCT crime_id, crime_month, longitude, latitude, reported_by FROM raw_incidents
-        WHERE crime_id IS NOT NULL AND {USABLE_POINT} AND (reported_by IS NULL OR NOT {IS_PAST})"""
-    assert bag(found.drop_columns("predicted_district")) == bag(select(tables_dir, sql))
+    expected = run_sql(tables_dir, learning_sql.INCIDENTS_TO_LOCATE)
+    assert bag(found.drop_columns("predicted_district")) == bag(expected)
     assert found["predicted_district"].null_count == 0
     tested = found.to_pandas().dropna(subset="reported_by")
     if len(tested) >= 1000:
@@ -127,9 +113,8 @@ def test_districts_are_inferred_from_coordinates(spark, tables_dir):
 
 def test_crime_types_are_inferred_better_than_by_the_commonest(spark, tables_dir):
     found = learning.infer_missing_crime_type(spark, tables_dir).toArrow()
-    sql = f"""DISTINCT crime_id, crime_month, reported_by, street, last_outcome_category, crime_type
-        FROM raw_incidents WHERE crime_id IS NOT NULL AND (crime_type IS NULL OR NOT {IS_PAST})"""
-    assert bag(found.drop_columns("predicted_type")) == bag(select(tables_dir, sql))
+    expected = run_sql(tables_dir, learning_sql.INCIDENTS_TO_CLASSIFY)
+    assert bag(found.drop_columns("predicted_type")) == bag(expected)
     assert found["predicted_type"].null_count == 0
     tested = found.to_pandas().dropna(subset="crime_type")
     if len(tested) >= 1000:
@@ -155,15 +140,16 @@ def test_nothing_is_learned_from_the_returned_rows(spark, tmp_path, query, label
 
 
 def test_forecasts_beat_repeating_the_year_before(spark, tables_dir):
-    counts = bag(select(tables_dir, "reported_by, crime_type, m FROM crimes"))
-    series = {key[:2] for key in counts if key[2] < JULY_2023}
-    months = {f"2023-{7 + step:02d}": JULY_2023 + step for step in range(6)}
+    crimes = run_sql(tables_dir, learning_sql.LABELLED_CRIMES)
+    counts = bag(crimes.select(["reported_by", "crime_type", "crime_month"]))
+    series = {key[:2] for key in counts if key[2] < "2023-07"}
+    year_before = {f"2023-{month:02d}": f"2022-{month:02d}" for month in range(7, 13)}
     found = learning.forecast_monthly_crimes(spark, tables_dir).collect()
-    expected = ((*key, text, counts[*key, m]) for key in series for text, m in months.items())
+    expected = ((*key, month, counts[*key, month]) for key in series for month in year_before)
     assert bag(row[:4] for row in found) == bag(expected)
     assert all(0 <= row.forecast < math.inf for row in found)
     if sum(row.actual for row in found) >= 1000:
-        repeating = sum(abs(row.actual - counts[*row[:2], months[row[2]] - 12]) for row in found)
+        repeating = sum(abs(row.actual - counts[*row[:2], year_before[row[2]]]) for row in found)
         assert sum(abs(row.actual - row.forecast) for row in found) < 0.9 * repeating
 
 
