@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+import blotter
 from blotter.functions.months import CALENDAR_MONTH
 from blotter.operators.csv_files import IngestRules
 from blotter.operators.reports import PERCENT_TOLERANCE
@@ -20,8 +21,10 @@ from blotter.plans.runs import Run
 from blotter.queries.catalogue import all_queries
 from blotter.sources.archives import MIN_ARCHIVE_BYTES, list_archive_files, unzip_files
 from blotter.sources.folders import read_tree, stream_tree
+from blotter.sources.landing import BYTES_PER_BATCH
 from blotter.sources.report_store import write_documents
 from blotter.streaming.files import start_ingest
+from blotter.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("blotter").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("blotter").getOrCreate()
     try:
-        return args.command(spark, args) or 0
+        with scratch_space(spark):
+            return args.command(spark, args) or 0
     except DeliveryRefused as refusal:
         logger.error("Delivery refused. %s", refusal)
         return 1
@@ -117,7 +121,7 @@ def _print_counts(files: DataFrame, column: str) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
+    parser = argparse.ArgumentParser(prog="blotter", description=blotter.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *locations: str) -> argparse.ArgumentParser:
@@ -148,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     run.add_argument("--run-id", help="resume the run with this id, or start it if it is new")
     watch.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
-    watch.add_argument("--bytes-per-batch", type=int)
+    watch.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
 
     add(_merge, "outcomes", "incidents", "merged")
     for options in (run, add(_publish, "merged", "reports")):

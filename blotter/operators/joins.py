@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,28 +15,34 @@ from blotter.workspace import materialize
 _MAX_HOT_KEYS = 1000
 # How often a key of just the hot size is expected to be drawn when looking for hot keys.
 _DRAWS_PER_HOT_KEY = 100
-_LANES_PER_PARTITION = 4
+_DRAWS_PER_LANE = 20
+# Lanes reach tasks by their hash, so it takes several per task to load the tasks evenly.
+_LANES_PER_TASK = 8
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with more rows than one task should take, for `salted_join`.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys with more rows than one task should take, and the lanes each needs.
 
-    They are estimated from a thin sample. A wrong guess changes how the work is spread, never
-    the result.
+    They are estimated from a thin sample. A wrong guess changes how `salted_join` spreads its
+    work, never its result.
     """
     if reads_little(rows):
-        return []
+        return {}
     hot_rows = settings.HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / hot_rows)
     draws = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     heaviest = draws.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [key for key, _ in heaviest.limit(_MAX_HOT_KEYS).collect()]
+    most_lanes = _LANES_PER_TASK * shuffle_partitions(rows)
+    return {
+        key: min(math.ceil(drawn / _DRAWS_PER_LANE), most_lanes)
+        for key, drawn in heaviest.limit(_MAX_HOT_KEYS).collect()
+    }
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the rows of each hot key into many lanes.
+    """An inner, left, semi or anti join that deals the rows of each hot key into its lanes.
 
     Only the partners of hot keys are copied, once per lane, so each row still meets each of its
     partners exactly once. A lane depends on the row and on its input partition, which spreads
@@ -43,12 +50,13 @@ def salted_join(
     """
     if not hot:
         return rows.join(partners, list(keys), how)
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows)
-    lane_count = F.when(F.xxhash64(*keys).isin(*hot), lanes).otherwise(1)
-    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lane_count)
-    every_lane = F.explode(F.sequence(F.lit(0), lane_count - 1))
+    key = F.xxhash64(*keys)
+    lanes_of_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    lanes = F.when(key.isin(*hot), lanes_of_key[key]).otherwise(1)
+    own_lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     return (
-        rows.withColumn("_lane", lane)
+        rows.withColumn("_lane", own_lane)
         .join(partners.withColumn("_lane", every_lane), [*keys, "_lane"], how)
         .drop("_lane")
     )

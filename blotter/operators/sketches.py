@@ -16,8 +16,10 @@ _HLL_BITS = 14
 # A signature of this many ids has a standard error of 0.8% in counts and 0.4 points in rates.
 _SIGNATURE_IDS = 16_384
 _HASH_RANGE = float(1 << 63)
+# The tasks that share the first level of merging the frequent-items sketches.
 _MERGE_GROUPS = 256
-_QUANTILE_ACCURACY = 5000
+# A quantile is off by at most one row in this many.
+_QUANTILE_ACCURACY = 2000
 
 
 def monthly_id_sketches(incidents: DataFrame) -> DataFrame:

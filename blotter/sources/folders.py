@@ -6,6 +6,7 @@ As always in Spark, empty files and names that begin with ``_`` or ``.`` are not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.sources.landing import BYTES_PER_BATCH, landing_files
 from blotter.workspace import qualified
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -17,11 +18,11 @@ def read_tree(spark: SparkSession, folder: str) -> DataFrame:
     return _relative_to(reader.load(folder), folder)
 
 
-def stream_tree(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
+def stream_tree(
+    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The rows of `read_tree` as a stream that picks up files as they land."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = landing_files(spark, _LISTING_SCHEMA, bytes_per_batch).format("binaryFile")
     return _relative_to(reader.option("recursiveFileLookup", True).load(folder), folder)
 
 

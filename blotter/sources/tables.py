@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.landing import BYTES_PER_BATCH, landing_files
+
 
 @dataclass(frozen=True)
 class RawTable:
@@ -16,12 +18,10 @@ class RawTable:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(
-        self, spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None
+        self, spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
     ) -> DataFrame:
-        """The table as a stream that picks up new files, in batches of a bounded size if given."""
-        reader = spark.readStream.schema(self.schema)
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        """The table as a stream that picks up new files."""
+        reader = landing_files(spark, self.schema, bytes_per_batch)
         # The file source accepts a single file only when it is named by a pattern.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

@@ -55,11 +55,8 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Spark then also knows their true size.
 
-    The copy lasts until the end of the enclosing `scratch_space`, if there is one. Rows that are
-    already a plain scan of files are not copied again.
+    The copy lasts until the end of the enclosing `scratch_space`, if there is one.
     """
-    if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
-        return rows
     return store(rows, _step_folder(rows.sparkSession))
 
 

@@ -28,8 +28,8 @@ def test_lookup_join_equals_a_plain_join(rows, partners, strategy, how):
 
 
 def test_a_wrong_guess_at_the_hot_keys_does_no_harm(rows, partners):
-    guessed = [row[0] for row in rows.select(F.xxhash64("key")).limit(20).collect()]
-    joined = salted_join(rows, partners, ["key"], "left", guessed[1:])
+    light = rows.filter("key BETWEEN 1 AND 20").select(F.xxhash64("key"), "key")
+    joined = salted_join(rows, partners, ["key"], "left", dict(light.collect()))
     assert bag(joined) == bag(rows.join(partners, "key", "left"))
 
 

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order, the batches and the interruptions."""
 
+import os
 import random
 from functools import partial
 
@@ -140,6 +141,22 @@ def test_files_are_staged_once_across_restarts(spark, output, catch_up):
     assert spark.read.parquet(f"{output}/file_audit").count() == len(TREE)
 
 
+def test_files_with_old_dates_are_taken_in_batches_of_the_given_size(spark, tmp_path, output):
+    def land_and_run(*crime_ids, modified):
+        for crime_id in crime_ids:
+            write_tables(tmp_path, outcomes=[outcome(crime_id)])
+        for file in (tmp_path / "raw_outcomes.parquet").iterdir():
+            os.utime(file, (modified, modified))
+        stream = RAW_TABLES["outcomes"].stream(spark, str(tmp_path), bytes_per_batch=1)
+        outcomes.start_latest(stream, output).awaitTermination()
+
+    land_and_run("a", modified=1_700_000_000)
+    land_and_run("b", "c", modified=1_000_000_000)
+    stored = spark.read.parquet(f"{output}/latest").collect()
+    assert {row.crime_id for row in stored} == {"a", "b", "c"}
+    assert {row.batch for row in stored} == {0, 1, 2}
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, catch_up):
     before = spark.conf.getAll
     catch_up(incidents.start_quality, incidents=[incident("a")])
