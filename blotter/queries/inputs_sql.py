@@ -8,7 +8,7 @@ INCIDENT = (
 )
 USABLE_POINT = (
     "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
-    " AND NOT (longitude = 0 AND latitude = 0)"
+    " AND NOT isnan(longitude + latitude) AND NOT (longitude = 0 AND latitude = 0)"
 )
 
 
