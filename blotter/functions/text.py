@@ -13,14 +13,16 @@ def matches_fully(text: Column | str, pattern: str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower A to Z and leave every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # For plain ASCII the much faster built-in gives the same result.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def loose_id(crime_id: Column | str) -> Column:
     """An id without surrounding spaces and without regard to ASCII case."""
-    return ascii_lower(F.trim(crime_id))
+    return F.trim(ascii_lower(crime_id))
 
 
 def loose_label(label: Column | str) -> Column:
     """A label without regard to ASCII case or to the kind and amount of spacing."""
-    return ascii_lower(F.trim(F.regexp_replace(label, r"[ \t\xA0]+", " ")))
+    return F.trim(F.regexp_replace(ascii_lower(label), r"[ \t\xA0]+", " "))

@@ -5,8 +5,8 @@ that was filed first is the original. Another row may be a copy of it if it has
 a later month, or repeats its remarks. Two ids in one delivery are otherwise two crimes.
 
 Busy places produce such lookalikes by chance. Each link is therefore weighed against the number of
-lookalikes to expect if place, month and kind of record were independent. Links are not chained
-through ids, because a reused id would join unrelated crimes.
+lookalikes to expect if place, month and kind of record were independent, and against how common
+copies turn out to be. Links are not chained through ids, which unrelated crimes may share.
 """
 
 from pyspark.sql import DataFrame
@@ -18,17 +18,15 @@ from blotter.operators.joins import lookup_join
 from blotter.schemas import COORDINATES
 from blotter.workspace import keeps_only_result, materialize
 
-# The assumed share of crimes that are sent a second time under another id or none.
-COPY_RATE = 0.01
 MIN_CONFIDENCE = 0.5
 
 _SHOWN = ["crime_month", "reported_by", *COORDINATES, "street", "crime_type"]
+_CONFIDENCE = "copy_rate / (copy_rate * rivals + lookalikes)"
+_TRIAL_RATES = [2 ** (-step / 2) for step in range(80)]
 
 
 @keeps_only_result
-def link_copies(
-    raw_incidents: DataFrame, copy_rate: float = COPY_RATE, min_confidence: float = MIN_CONFIDENCE
-) -> DataFrame:
+def link_copies(raw_incidents: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per likely copy, with the ``original_id``, the ``evidence`` and a ``confidence``.
 
     The evidence is same_remarks, missing_id or filed_later. The confidence estimates the chance
@@ -39,21 +37,22 @@ def link_copies(
         "CASE WHEN has_remarks THEN 'same_remarks' WHEN crime_id IS NULL THEN 'missing_id'"
         " WHEN filed > original.filed THEN 'filed_later' END"
     )
+    # A suspect that was filed together with the original is not its own rival.
+    rivals = F.expr("original.rivals - int(filed = original.filed AND crime_id IS NOT NULL)")
     suspects = (
         lookup_join(records, _originals(records), ["description"])
-        .withColumn("evidence", evidence)
+        .withColumns({"evidence": evidence, "rivals": rivals})
         .filter("evidence IS NOT NULL AND crime_id IS DISTINCT FROM original.crime_id")
     )
-    # A suspect that was filed together with the original is not its own rival.
-    rivals = F.expr("original.rivals - int(filed = original.filed AND crime_id IS NOT NULL)")
-    confidence = copy_rate / (copy_rate * rivals + F.col("lookalikes"))
-    links = _with_lookalikes(suspects, records).select(
+    total = float(records.count())
+    weighed = _with_copy_rate(materialize(_with_lookalikes(suspects, records, total)), total)
+    links = weighed.select(
         "crime_id",
         F.col("original.crime_id").alias("original_id"),
         *_SHOWN,
         "source_file",
         "evidence",
-        confidence.alias("confidence"),
+        F.expr(_CONFIDENCE).alias("confidence"),
     )
     return links.filter(F.col("confidence") >= min_confidence)
 
@@ -101,13 +100,31 @@ def _originals(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_lookalikes(suspects: DataFrame, records: DataFrame) -> DataFrame:
+def _with_lookalikes(suspects: DataFrame, records: DataFrame, total: float) -> DataFrame:
     """Add the number of unrelated records that chance alone would make look like each suspect."""
     frequencies = records.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    traits = suspects.withColumn("trait", F.explode("traits"))
-    total = float(records.count())
+    traits = suspects.select("*", F.posexplode("traits").alias("index", "trait"))
+    # The pair's own records don't make its place, month or remarks common.
+    others = F.expr("CASE WHEN index < 2 THEN count - 1 ELSE count - 2 * int(has_remarks) END")
     return (
         lookup_join(traits, frequencies, ["trait"])
         .groupBy(suspects.drop("traits").columns)
-        .agg((F.product("count") / total**2).alias("lookalikes"))
+        .agg((F.product(F.greatest(others, F.lit(0))) / total**2).alias("lookalikes"))
+    )
+
+
+def _with_copy_rate(suspects: DataFrame, total: float) -> DataFrame:
+    """Add the share of all records that are copies with the suspect's kind of evidence.
+
+    The likeliest rate is the one at which the suspects' chances add up to as many copies as the
+    rate implies. Suspects whose kind of evidence is no more common than chance are left out.
+    """
+    rates = (
+        suspects.withColumn("copy_rate", F.explode(F.lit(_TRIAL_RATES)))
+        .groupBy("evidence", "copy_rate")
+        .agg(F.expr(f"sum(rivals * {_CONFIDENCE}) AS copies"))
+        .filter(F.col("copies") >= F.col("copy_rate") * total)
+        .groupBy("evidence")
+        .agg(F.max("copy_rate").alias("copy_rate"))
     )
+    return lookup_join(suspects, rates, ["evidence"])

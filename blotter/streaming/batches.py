@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import workspace
+from blotter.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,13 @@ class BatchLog:
         stored = workspace.store(rows, f"{self.path}/batch={batch}")
         return stored.withColumn("batch", F.lit(batch).cast("bigint"))
 
+    def write_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """`write` just the distinct rows that no earlier batch brought. They must hold no nulls."""
+        digest = F.xxhash64(*rows.columns).alias("digest")
+        earlier = self.before(batch).select("*", digest)
+        lookalikes = lookup_join(earlier, rows.select(digest).distinct(), ["digest"], "left_semi")
+        return self.write(rows.distinct().join(lookalikes, rows.columns, "left_anti"), batch)
+
     def read(self) -> DataFrame:
         return workspace.read_if_present(self.spark, self.path, f"{self.schema}, batch bigint")
 

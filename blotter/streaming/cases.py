@@ -3,7 +3,7 @@
 Either half of a case may come any time after the other, and an outcome withdraws the unmatched
 case that its incident had until then. A stream-to-stream join can do neither without expiring
 rows. So the distinct rows of both sides are logged as Parquet, and each batch merges again only
-the incidents that it affects. The logs are narrowed to the batch's ids before anything is shuffled.
+the incidents that it affects. The logs are narrowed to what it mentions before any shuffle.
 """
 
 from functools import partial
@@ -29,7 +29,7 @@ from blotter.sources.partitioned import PartitionedTable
 from blotter.sources.report_store import write_report
 from blotter.streaming import runner
 from blotter.streaming.batches import BatchLog
-from blotter.workspace import read_if_present, store
+from blotter.workspace import materialize, read_if_present, store
 
 
 class _Affected(NamedTuple):
@@ -107,26 +107,25 @@ def _take_in(arrived: DataFrame, batch: int, output: str) -> _Affected:
     spark = arrived.sparkSession
     incident_log = BatchLog(spark, f"{output}/incidents", INCIDENT_SCHEMA)
     outcome_log = BatchLog(spark, f"{output}/outcomes", OUTCOME_SCHEMA)
-    known_incidents, known_outcomes = incident_log.before(batch), outcome_log.before(batch)
-
-    def log_new(log: BatchLog, rows: DataFrame, known: DataFrame) -> DataFrame:
-        return log.write(rows.distinct().join(_of_crimes(known, rows), rows.columns, "anti"), batch)
-
     incidents = arrived.filter("outcome_type IS NULL").select(INCIDENT_COLUMNS)
     outcomes = arrived.filter("outcome_type IS NOT NULL").select(OUTCOME_COLUMNS)
     new_incidents, new_outcomes = run_together(
         spark,
         [
-            partial(log_new, incident_log, incidents, known_incidents),
-            partial(log_new, outcome_log, outcomes, known_outcomes),
+            partial(incident_log.write_unseen, incidents, batch),
+            partial(outcome_log.write_unseen, outcomes, batch),
         ],
     )
-    affected = _of_crimes(known_incidents, new_outcomes).unionByName(new_incidents)
-    return _Affected(affected, _of_crimes(known_outcomes, affected).unionByName(new_outcomes))
+    if batch == 0:
+        return _Affected(new_incidents, new_outcomes)
+    affected = _of_crimes(incident_log.before(batch), new_outcomes).unionByName(new_incidents)
+    partners = _of_crimes(outcome_log.before(batch), affected).unionByName(new_outcomes)
+    return _Affected(affected, partners)
 
 
-def _of_crimes(rows: DataFrame, mentions: DataFrame) -> DataFrame:
-    return lookup_join(rows, mentions.select("crime_id").distinct(), ["crime_id"], "left_semi")
+def _of_crimes(logged: DataFrame, mentions: DataFrame) -> DataFrame:
+    crimes = mentions.select("crime_id").distinct()
+    return materialize(lookup_join(logged, crimes, ["crime_id"], "left_semi"))
 
 
 def _merged_table(spark: SparkSession, output: str) -> PartitionedTable:

@@ -34,8 +34,7 @@ def start_latest(
         table.recover()
         crimes = arrived.select("crime_id").distinct()
         stored = lookup_join(table.read(), crimes, ["crime_id"], "left_semi")
-        changed = _combine(stored, arrived, batch).join(stored, stored.columns, "left_anti")
-        table.upsert(changed, ["crime_id"])
+        table.upsert(_changed_crimes(stored, arrived, batch), ["crime_id"])
 
     return runner.start(dated_outcomes(drop_missing_keys(raw_outcomes)), output, update, interval)
 
@@ -45,25 +44,33 @@ def read_latest(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read().drop("batch")
 
 
-def _combine(stored: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
+def _changed_crimes(stored: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
+    """The new table rows of the crimes for which an arrived row beats the stored one."""
     known = stored.select(
         "crime_id",
         month_number("latest_month").alias("month"),
         F.col("latest_outcome").alias("outcome_type"),
-        month_number("first_month").alias("first"),
+        month_number("first_month").alias("since"),
         "batch",
+        F.lit(False).alias("is_new"),
     )
+    new = arrived.selectExpr("*", "month AS since", f"{batch}L AS batch", "true AS is_new")
     crimes = (
-        known.unionByName(arrived.selectExpr("*", "month AS first", f"{batch}L AS batch"))
+        known.unionByName(new)
         .groupBy("crime_id")
         .agg(
-            F.expr("min(struct(-month, outcome_type)).outcome_type AS latest_outcome"),
-            F.min("first").alias("first_month"),
-            F.max("month").alias("latest_month"),
+            F.expr("min(struct(-month AS age, outcome_type, is_new)) AS latest"),
+            F.expr("min(struct(since, is_new)) AS earliest"),
             F.min("batch").alias("batch"),
         )
     )
-    return crimes.withColumns({name: month_text(name) for name in ("first_month", "latest_month")})
+    return crimes.filter("latest.is_new OR earliest.is_new").select(
+        "crime_id",
+        F.col("latest.outcome_type").alias("latest_outcome"),
+        month_text("earliest.since").alias("first_month"),
+        month_text(F.negate("latest.age")).alias("latest_month"),
+        "batch",
+    )
 
 
 def _table(spark: SparkSession, output: str) -> PartitionedTable:
