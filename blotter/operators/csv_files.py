@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_text, paths
 from blotter.functions.text import matches_fully
-from blotter.operators.sizing import spread_files
+from blotter.operators.csv_records import spread_in_pieces, with_records
 from blotter.operators.staging import MIN_FILE_ROWS
 from blotter.operators.trees import MONTH_FOLDER, mark_leaves
 from blotter.schemas import COORDINATES, INCIDENT, OUTCOME, REQUIRED_HEADERS
@@ -21,8 +21,6 @@ SKIPPED = "skipped"
 
 _FILE = ["archive_id", "file_path", "kind", "source_month"]
 _COLUMN_OF_HEADER = REQUIRED_HEADERS[INCIDENT] | REQUIRED_HEADERS[OUTCOME]
-_WHOLE_FILE_BYTES = 4 << 20
-_RECORDS_PER_PIECE = 20_000
 
 
 @dataclass(frozen=True)
@@ -41,25 +39,10 @@ class IngestRules:
     allow_empty: bool = True
 
 
-def with_records(files: DataFrame, content: Column) -> DataFrame:
-    """Add the ``header`` names and the unsplit ``records`` of each file's content.
-
-    Both are null unless the content is valid UTF-8, has a header and doesn't end inside quotes.
-    """
-    lines = F.col("lines")
-    readable = csv_text.is_complete(F.try_element_at(lines, F.lit(-1)))
-    return (
-        files.withColumn("lines", csv_text.split_records(content))
-        .withColumn("header", F.when(readable, csv_text.field_values(F.get(lines, 0))))
-        .withColumn("records", F.expr("if(header IS NULL, NULL, slice(lines, 2, size(lines)))"))
-        .drop("lines")
-    )
-
-
 def header_verdicts(files: DataFrame) -> DataFrame:
     """For each CSV, the required columns that its header lacks and the others that it has."""
     csvs = files.filter(paths.is_csv("file_path")).withColumn("kind", paths.file_kind("file_path"))
-    headers = with_records(csvs, F.col("file_bytes")).withColumns(
+    headers = with_records(csvs).withColumns(
         {"header": F.coalesce("header", F.array()), "required": _required_headers()}
     )
     verdicts = headers.selectExpr(
@@ -78,8 +61,7 @@ def decode_records(files: DataFrame, rules: IngestRules = IngestRules()) -> Data
     if its name or header was at fault. ``bad_number`` marks a record with a coordinate that isn't
     a number. The files are dealt out evenly first, however they were grouped in their source.
     """
-    pieces = _cut_into_pieces(_check_names(files, rules))
-    opened = _check_headers(spread_files(pieces, *_FILE, "piece"))
+    opened = _check_headers(spread_in_pieces(_check_names(files, rules)))
     records = opened.withColumn("record", F.explode_outer("records"))
     fields = records.withColumn("fields", csv_text.split_fields(F.col("record")))
     columns = list(_COLUMN_OF_HEADER.values())
@@ -154,25 +136,9 @@ def _check_names(files: DataFrame, rules: IngestRules) -> DataFrame:
     )
 
 
-def _cut_into_pieces(files: DataFrame) -> DataFrame:
-    """Turn a large file into numbered smaller CSVs, so that many tasks can share it."""
-    content = F.col("file_bytes")
-    lines = F.when(F.octet_length(content) > _WHOLE_FILE_BYTES, csv_text.split_records(content))
-    pieces = F.transform(
-        F.sequence(F.lit(2), F.size("lines"), F.lit(_RECORDS_PER_PIECE)),
-        lambda start: csv_text.join_records(
-            F.get("lines", 0), F.slice("lines", start, _RECORDS_PER_PIECE)
-        ),
-    )
-    pieces = F.when(F.size("lines") > 1, pieces).otherwise(F.array(content))
-    return files.withColumn("lines", lines).select(
-        *_FILE, "problem", F.posexplode_outer(pieces).alias("piece", "file_bytes")
-    )
-
-
 def _check_headers(files: DataFrame) -> DataFrame:
     """Add the ``records`` of each sound file, and the ``positions`` of its required fields."""
-    opened = with_records(files.withColumn("required", _required_headers()), F.col("file_bytes"))
+    opened = with_records(files.withColumn("required", _required_headers()))
     problem = F.expr(
         "CASE WHEN header IS NULL THEN 'unreadable'"
         " WHEN size(array_except(required, header)) > 0 THEN 'missing_columns' END"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_text, paths
 from blotter.functions.text import matches_fully
-from blotter.operators.csv_files import with_records
+from blotter.operators.csv_records import is_large, spread_in_pieces, with_records
+from blotter.operators.joins import lookup_join
 
 # Without a known layout, these two markers could be real values.
 _MISSING = tuple(token for token in csv_text.MISSING_TOKENS if token not in ("<NA>", "None"))
@@ -26,50 +27,88 @@ TYPE_PATTERNS = {
     "double": csv_text.DECIMAL_NUMBER,
 }
 
+# A set of types is a number in which each type has the bit of its position here.
+_TYPES = ["void", *TYPE_PATTERNS, "string"]
+
 
 def typed_columns(files: DataFrame) -> DataFrame:
-    """One row per file, with its ``row_count`` and its ``columns``, or else a ``problem``.
+    """One row per ``piece`` of each file, with its ``row_count`` and ``columns`` or a ``problem``.
 
     A column has a ``name``, a ``size``, an ``inferred_type`` and its values in the field of that
     type's name. The type is "void" if every field is missing and "string" if no other fits; a
     string column keeps every field as written. The problems are not_csv, unreadable and ragged.
+
+    Most files are one piece and are read once. Large ones are read twice, so that their pieces
+    agree on the types and the problem.
     """
-    csv = paths.is_csv("file_path")
-    opened = with_records(files, F.when(csv, F.col("file_bytes")))
+    content = F.when(paths.is_csv("file_path"), F.col("file_bytes"))
+    csvs = files.select("file_path", content.alias("file_bytes"))
+    pieces, large = _profile(spread_in_pieces(csvs)), csvs.filter(is_large())
+    if not large.isEmpty():
+        agreed = _agree(_profile(spread_in_pieces(large)))
+        pieces = lookup_join(pieces, agreed, ["file_path"], "left").withColumns(
+            {name: F.coalesce(f"file_{name}", name) for name in ("problem", "fits")}
+        )
+    columns = F.zip_with("columns", F.transform("fits", _first_type), _with_values)
+    return pieces.select(
+        "file_path",
+        "piece",
+        "problem",
+        F.size("rows").cast("bigint").alias("row_count"),
+        F.when(F.isnull("problem"), columns).alias("columns"),
+    )
+
+
+def _profile(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``problem``, or its ``columns`` and the set of types that each ``fits``."""
     problem = (
-        F.when(~csv, "not_csv")
+        F.when(~paths.is_csv("file_path"), "not_csv")
         .when(F.isnull("header"), "unreadable")
         .when(F.expr("exists(rows, row -> size(row) != size(header))"), "ragged")
     )
-    transposed = F.expr(
+    columns = F.expr(
         "if(problem IS NULL, transform(header, (name, index) ->"
         " named_struct('name', name, 'fields', transform(rows, row -> row[index]))), NULL)"
     )
+    present = F.transform("columns.fields", lambda f: F.array_except(f, F.lit(list(_MISSING))))
     return (
-        opened.withColumn("rows", F.transform("records", csv_text.field_values))
+        with_records(pieces)
+        .withColumn("rows", F.transform("records", csv_text.field_values))
         .withColumn("problem", problem)
-        .select(
-            "file_path",
-            "problem",
-            F.size("rows").cast("bigint").alias("row_count"),
-            F.transform(F.transform(transposed, _with_type), _with_values).alias("columns"),
+        .withColumn("columns", columns)
+        .withColumn("fits", F.transform(present, _fitting_types))
+    )
+
+
+def _agree(pieces: DataFrame) -> DataFrame:
+    """Each file's gravest problem, and the types that fit a column in all its pieces."""
+    return (
+        pieces.select("file_path", "problem", F.posexplode_outer("fits").alias("index", "fits"))
+        .groupBy("file_path", "index")
+        .agg(F.max("problem").alias("problem"), F.bit_and("fits").alias("fits"))
+        .groupBy("file_path")
+        .agg(
+            F.max("problem").alias("file_problem"),
+            F.expr("sort_array(collect_list(struct(index, fits))).fits AS file_fits"),
         )
     )
 
 
-def _with_type(column: Column) -> Column:
-    def all_fit(parse: Callable[[Column], Column]) -> Column:
-        return F.forall(present, lambda value: F.isnotnull(parse(value)))
+def _fitting_types(values: Column) -> Column:
+    def all_parse(type_name: str) -> Column:
+        return F.forall(values, lambda value: F.isnotnull(_parser(type_name)(value)))
+
+    fits = [F.size(values) == 0, *map(all_parse, TYPE_PATTERNS), F.lit(True)]
+    return sum(F.shiftleft(fit.cast("int"), position) for position, fit in enumerate(fits))
+
 
-    present = F.array_except(column["fields"], F.lit(list(_MISSING)))
-    inferred = F.when(F.size(present) == 0, "void")
-    for name in TYPE_PATTERNS:
-        inferred = inferred.when(all_fit(_parser(name)), name)
-    return column.withField("inferred_type", inferred.otherwise("string"))
+def _first_type(types: Column) -> Column:
+    bits_below_lowest = F.bitwise_not(types).bitwiseAND(types - 1)
+    return F.get(F.lit(_TYPES), F.bit_count(bits_below_lowest))
 
 
-def _with_values(column: Column) -> Column:
-    fields, inferred = column["fields"], column["inferred_type"]
+def _with_values(column: Column, inferred: Column) -> Column:
+    fields = column["fields"]
     values = {name: F.transform(fields, _parser(name)) for name in TYPE_PATTERNS}
     values["string"] = fields
     return F.struct(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.operators.sizing import spread_files
 from blotter.operators.type_inference import typed_columns
 from blotter.sources import parquet_tasks
 from blotter.workspace import qualified, store
@@ -19,14 +18,13 @@ cloudpickle.register_pickle_by_value(parquet_tasks)
 def convert_to_parquet(files: DataFrame, output: str) -> DataFrame:
     """Write each well-formed CSV as a Parquet file with its own inferred types.
 
-    The files go to ``<output>/files``, named by a checksum of their source path. The manifest,
-    which is stored beside them and returned, maps each source to its ``parquet_file`` and
-    ``columns``, or to the ``problem`` for which it was skipped.
+    The files go to ``<output>/files``, named by a checksum of their source path; a large CSV gives
+    several with one schema. The manifest, which is stored beside them and returned, maps each
+    source to a ``parquet_file`` and its ``columns``, or to the ``problem`` that got it skipped.
     """
     folder = quote(qualified(files.sparkSession, f"{output}/files"), safe=":/@")
-    typed = typed_columns(spread_files(files, "file_path")).withColumn(
-        "parquet_file", F.expr("if(problem IS NULL, sha2(file_path, 256) || '.parquet', NULL)")
-    )
+    name = F.format_string("%s-%05d.parquet", F.sha2("file_path", 256), "piece")
+    typed = typed_columns(files).withColumn("parquet_file", F.when(F.isnull("problem"), name))
     written = typed.mapInArrow(
         partial(parquet_tasks.write_typed_files, folder),
         from_arrow_schema(parquet_tasks.MANIFEST_SCHEMA),
@@ -36,11 +34,9 @@ def convert_to_parquet(files: DataFrame, output: str) -> DataFrame:
 
 def converted_columns(manifest: DataFrame) -> DataFrame:
     """One row per column of each converted file of a manifest."""
-    return manifest.select("file_path", "row_count", F.posexplode("columns")).selectExpr(
-        "file_path",
-        "pos + 1 AS column_number",
-        "col.column_name",
-        "col.inferred_type",
-        "row_count",
-        "col.null_count",
+    columns = manifest.select("file_path", "row_count", F.posexplode("columns"))
+    return (
+        columns.selectExpr("file_path", "row_count", "pos + 1 AS column_number", "col.*")
+        .groupBy("file_path", "column_number", "column_name", "inferred_type")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("null_count").alias("null_count"))
     )

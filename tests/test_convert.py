@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from blotter.plans.convert import convert_to_parquet, converted_columns
 from blotter.queries.deliveries import convert_csv_inferred
 from tests.plain_ingest import parse_csv
-from tests.support import bag, file_rows, frame, read_rows
+from tests.support import bag, data_files, file_rows, frame, read_rows
 
 # For each column: its two fields, and the type and values that they should be stored with.
 COLUMNS = {
@@ -58,6 +58,21 @@ def test_malformed_files_are_listed_and_skipped(spark, tmp_path, output):
     assert bag(converted_columns(manifest)) == bag(("e.csv", n, "x", "void", 0, 0) for n in (1, 2))
 
 
+def test_the_pieces_of_a_large_file_agree_on_its_types_and_its_faults(spark, tmp_path, output):
+    text = "a,b,c\n" + "".join(f"{number},,{'x' * 90}\n" for number in range(50_000))
+    files = file_rows({"sound.csv": text + "0.5,true,x", "ragged.csv": text + "1"})
+    manifest = convert_to_parquet(frame(spark, tmp_path, "files", files), output)
+    assert bag(converted_columns(manifest).drop("column_number")) == bag(
+        [
+            ("sound.csv", "a", "double", 50_001, 0),
+            ("sound.csv", "b", "boolean", 50_001, 50_000),
+            ("sound.csv", "c", "string", 50_001, 0),
+        ]
+    )
+    assert len(data_files(f"{output}/files")) == 3
+    assert pq.read_table(f"{output}/files")["a"].to_pylist() == [*range(50_000), 0.5]
+
+
 def test_delivered_files_get_the_types_that_arrow_infers(spark, data_dir):
     names = {pa.null(): "void", pa.int64(): "bigint", pa.bool_(): "boolean", pa.date32(): "date"}
     options, expected = pyarrow.csv.ParseOptions(newlines_in_values=True), []

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import MISSING_TOKENS, field_values
-from blotter.operators.csv_files import audit_files, decode_records, with_records
+from blotter.operators.csv_files import audit_files, decode_records
+from blotter.operators.csv_records import with_records
 from blotter.plans.ingest import audit_delivery, ingest
 from blotter.queries import deliveries, jobs, jobs_sql, streams
 from blotter.schemas import INCIDENT_COLUMNS, OUTCOME_COLUMNS, REQUIRED_HEADERS
@@ -103,7 +104,7 @@ def test_random_text_is_split_as_the_csv_module_splits_it(spark, tmp_path):
     draw = random.Random(0)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "é", " ", "\\", "\U0001f6b2", "\x85"]
     tree = {str(n): "".join(draw.choices(pieces, k=n % 25)).encode() for n in range(4000)}
-    files = with_records(frame(spark, tmp_path, "files", file_rows(tree)), F.col("file_bytes"))
+    files = with_records(frame(spark, tmp_path, "files", file_rows(tree)))
     parsed = F.concat(F.array("header"), F.transform("records", field_values))
     expected = {path: plain_ingest.parse_csv(content) for path, content in tree.items()}
     assert dict(files.select("file_path", parsed).collect()) == expected
