@@ -49,10 +49,13 @@ def orphans(raw_incidents: DataFrame, staged_outcomes: DataFrame) -> DataFrame:
         .filter("outcome_rows > 0 AND staged IS NOT TRUE")
         .withColumn("loose_id", loose_id("crime_id"))
     )
-    spellings = incidents.filter("dropped IS NULL").select(
-        loose_id("crime_id").alias("loose_id"), F.lit(True).alias("misspelt")
+    spellings = (
+        incidents.filter("dropped IS NULL")
+        .select(loose_id("crime_id").alias("loose_id"))
+        .distinct()
+        .withColumn("misspelt", F.lit(True))
     )
-    return lost.join(spellings.distinct(), "loose_id", "left").selectExpr(
+    return lost.join(spellings, "loose_id", "left").selectExpr(
         "crime_id",
         "outcome_rows",
         "CASE WHEN NOT staged THEN 'file_dropped' WHEN misspelt THEN 'id_spelling'"

@@ -27,7 +27,7 @@ MANIFEST_SCHEMA = pa.schema(
 
 def write_typed_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each row's typed ``columns`` to its ``parquet_file`` and describe what was written."""
-    filesystem, folder = FileSystem.from_uri(uri)
+    filesystem, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     filesystem.create_dir(folder)
     for batch in batches:
         described = [

@@ -64,7 +64,7 @@ def _whole_archive(archive: dict) -> Iterator[dict]:
 
 
 def _archive_range(part: dict) -> Iterator[dict]:
-    filesystem, path = FileSystem.from_uri(part["uri"])
+    filesystem, path = FileSystem.from_uri(part["uri"].replace("s3a://", "s3://", 1))
     # A storage error is not the archive's fault: it fails the task, and Spark tries again.
     with filesystem.open_input_file(path) as source:
         try:
