@@ -3,6 +3,8 @@
 Most series are too thin to show their own season or trend, so they borrow them: the expected
 count is the series' level, times the country's season, times the district's trend. Months in
 which a district's delivery was plainly missing or repeated are left out of the fit.
+
+Only the monthly counting sees the incidents. The fit works on one row per series and month.
 """
 
 from pyspark.sql import DataFrame

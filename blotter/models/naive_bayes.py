@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import lookup_join
 from blotter.workspace import store
 
+# Evidence is held as one number per label, so the labels must be few. More of them is an error.
 MAX_LABELS = 10_000
 # The evidence of a value is diluted with this many imaginary rows of the overall label mix.
 SMOOTHING_ROWS = 50.0

@@ -25,6 +25,7 @@ from blotter.schemas import COORDINATES
 from blotter.workspace import keeps_only_result, materialize
 
 RADIUS_KM = 0.2
+# A cube with more points than this is split rather than searched point by point.
 MAX_CUBE_POINTS = 128
 
 _AXES = "xyz"
@@ -57,6 +58,7 @@ def near_repeat_counts(
     def tally(rows: DataFrame, crime: int, repeat: int) -> DataFrame:
         return rows.selectExpr("crime_type", "month", f"{crime} AS crime", f"{repeat} AS repeat")
 
+    # Every crime counts as a repeat, less the unsettled ones, plus those that the search found.
     tallies = tally(crimes, 1, 1).union(tally(unsettled, 0, -1)).union(tally(found, 0, 1))
     counts = tallies.groupBy("crime_type", "month").agg(
         F.sum("crime").alias("crimes"), F.sum("repeat").alias("near_repeats")
@@ -69,8 +71,8 @@ def near_repeat_counts(
 def _without_close_company(crimes: DataFrame, earlier: DataFrame, side: float) -> DataFrame:
     """The crimes whose own cube held no other crime the month before."""
     company = _in_cubes(earlier, side).groupBy(_CUBE).agg(*_id_range())
-    judged = _join_cubes(_in_cubes(crimes, side), company, "left")
-    return materialize(judged.filter(f"{_OTHER_CRIME} IS NOT TRUE").select(crimes.columns))
+    accompanied = _join_cubes(_in_cubes(crimes, side), company, "left")
+    return materialize(accompanied.filter(f"{_OTHER_CRIME} IS NOT TRUE").select(crimes.columns))
 
 
 def _search(
@@ -135,5 +137,6 @@ def _id_range() -> list[Column]:
 
 
 def _within(gap_along_axis: str, chord: float) -> Column:
+    """Whether a gap, given along axis ``{a}``, is no longer than the chord."""
     squares = " + ".join(f"pow({gap_along_axis.format(a=axis)}, 2)" for axis in _AXES)
     return F.expr(squares) <= chord**2

@@ -1,4 +1,7 @@
-"""Monthly series. A series table has key columns, a month number in ``month``, and counts."""
+"""Monthly series. A series table has key columns, a month number in ``month``, and counts.
+
+It has one row per labels and month, so it stays small enough for a window over all of it.
+"""
 
 from collections.abc import Sequence
 

@@ -41,8 +41,8 @@ def apply_reissues(reissued: DataFrame, staged_path: str) -> None:
 def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
     """Add whole new outcome files to the staged outcomes and the merged table of an output folder.
 
-    Only the crimes that the files mention are merged again, and only the districts with such a
-    crime are rewritten. Returns the merged rows whose number of copies changed.
+    Only the crimes that the files mention are merged again, and only the districts in which a row
+    changes are rewritten. Returns the merged rows whose number of copies changed.
     """
     spark, layout = late_outcomes.sparkSession, Layout(output)
     staged = staged_table(spark, layout.staged(OUTCOME), OUTCOME)
@@ -58,8 +58,9 @@ def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
     before = touched.join(merged.read().withColumn("crime_id", F.col("crimeId")), "left_semi")
     after = materialize(merge(incidents, outcomes))
     changes = materialize(_copy_changes(before.drop("crime_id"), after))
+    revised = lookup_join(after, changes.select("crimeId").distinct(), ["crimeId"], "left_semi")
     stage_late = partial(staged.upsert, late, ["source_file", *OUTCOME_COLUMNS])
-    run_together(spark, [stage_late, partial(merged.upsert, after, ["crimeId"])])
+    run_together(spark, [stage_late, partial(merged.upsert, revised, ["crimeId"])])
     return changes
 
 

@@ -70,6 +70,8 @@ class PartitionedTable:
             return
         with workspace.scratch_space(self.spark):
             fresh = workspace.materialize(fresh)
+            if fresh.isEmpty():
+                return
             touched = self.read_partitions_of(fresh)
             kept = lookup_join(touched, fresh.select(*keys).distinct(), keys, "left_anti")
             content = kept.unionByName(fresh, allowMissingColumns=True)

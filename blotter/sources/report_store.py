@@ -1,4 +1,7 @@
-"""Stored reports: one Parquet file each, and the JSON documents that clients fetch."""
+"""Stored reports: one Parquet file each, and the JSON documents that clients fetch.
+
+A report has one row per combination of labels, however many cases there are, so one task writes it.
+"""
 
 from functools import reduce
 

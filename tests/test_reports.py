@@ -9,11 +9,11 @@ from blotter.plans.publishing import publish
 from blotter.queries import reports
 from blotter.sources.report_store import read_report, stored_reports
 from blotter.sources.stores import merged_table
-from tests.support import final_plan
+from tests.support import data_files, final_plan
 
 
 def merged_rows(spark, cases, district="'North'", crime_type="'Theft'"):
-    return spark.range(cases).selectExpr(
+    return spark.range(cases, numPartitions=4).selectExpr(
         "string(id) AS crimeId",
         f"{district} AS districtName",
         "1D AS latitude",
@@ -74,3 +74,10 @@ def test_a_district_is_read_from_its_own_partition_only(spark, tmp_path):
         rows = read_district(spark, str(tmp_path), district).collect()
         assert [row.districtName for row in rows] == [district, district]
     assert read_district(spark, str(tmp_path), "unknown").collect() == []
+
+
+def test_a_huge_district_is_written_by_several_tasks(spark, output, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    cases = merged_rows(spark, 100_000, district="if(id < 9, 'Small', 'Huge')")
+    merged_table(spark, output).overwrite(cases)
+    assert sum("Huge" in name for name in data_files(output)) > 1

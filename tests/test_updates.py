@@ -75,7 +75,9 @@ def test_late_outcomes_give_the_table_of_a_rebuild_and_apply_once(spark, tmp_pat
         [("a", "Open", 2, 0), ("a", "Fined", 0, 2), ("b", "Open", 0, 1)]
     )
     apply_late_outcomes(outcomes(later), output)
+    files = data_files(table.path)
     assert apply_late_outcomes(outcomes(late), output).collect() == []
+    assert data_files(table.path) == files
     assert bag(table.read()) == bag(merge(stage(incidents), stage(outcomes(early, late, later))))
     assert read_staged(spark, Layout(output).staged("outcome"), "outcome").count() == 6
     assert south_files and south_files < data_files(table.path)
