@@ -6,8 +6,8 @@ three-dimensional space, which needs no care at the poles or the date line.
 1. In a cube small enough for any two points to be in range, a summary of last month's ids settles
    every crime at once. That takes care of the busy places.
 2. Any other crime looks into the cubes that its radius reaches. It is compared point by point
-   only where a cube has few points. A crowded cube is judged by its bounding box, and is split
-   in eight for as long as the box lies partly in range.
+   only where a cube has few points or few such crimes. A crowded cube is judged by its bounding
+   box, and is split in eight for as long as that leaves many crimes undecided.
 """
 
 import math
@@ -86,9 +86,7 @@ def _search(
         points = _in_cubes(points, side)
         crowded = materialize(_boxes(points).filter(F.col("points") > max_points))
         sparse = lookup_join(points, crowded.select(_CUBE), _CUBE, "left_anti")
-        neighbours = sparse.withColumnsRenamed({axis: f"other_{axis}" for axis in _AXES})
-        pairs = _join_cubes(probes, neighbours).filter(_OTHER_CRIME)
-        yield pairs.filter(_within("{a} - other_{a}", chord)).select(_CRIME)
+        yield _in_range(_join_cubes(probes, _as_others(sparse)), chord)
         if crowded.isEmpty():
             return
 
@@ -99,14 +97,23 @@ def _search(
         settled = reached.filter(wholly_in_range).select(_CRIME)
         yield settled
 
-        undecided = reached.select(probes.columns).join(settled, _CRIME, "left_anti")
-        probes = materialize(_into_cubes(undecided, "array(2 * cube_{a}, 2 * cube_{a} + 1)"))
-        if probes.isEmpty():
-            return
         points = materialize(lookup_join(points, crowded.select(_CUBE), _CUBE, "left_semi"))
+        undecided = materialize(reached.select(probes.columns).join(settled, _CRIME, "left_anti"))
+        if undecided.groupBy(_CUBE).count().filter(F.col("count") > max_points).isEmpty():
+            yield _in_range(lookup_join(_as_others(points), undecided, _CUBE), chord)
+            return
+        probes = _into_cubes(undecided, "array(2 * cube_{a}, 2 * cube_{a} + 1)")
         side /= 2
 
 
+def _as_others(points: DataFrame) -> DataFrame:
+    return points.withColumnsRenamed({axis: f"other_{axis}" for axis in _AXES})
+
+
+def _in_range(candidates: DataFrame, chord: float) -> DataFrame:
+    return candidates.filter(_OTHER_CRIME).filter(_within("{a} - other_{a}", chord)).select(_CRIME)
+
+
 def _in_cubes(rows: DataFrame, side: float) -> DataFrame:
     return rows.withColumns({f"cube_{a}": F.expr(f"floor({a} / {side}D)") for a in _AXES})
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from blotter.operators import near_repeats
 from blotter.operators.hotspots import connect_regions, dense_cells
 from blotter.operators.medians import exact_medians
 from blotter.operators.near_repeats import near_repeat_counts
@@ -98,6 +99,33 @@ def test_near_repeats_equal_a_comparison_of_all_pairs(spark, tmp_path, max_cube_
     assert bag(counts) == bag((*group, total, repeats[group]) for group, total in totals.items())
 
 
+def test_two_crowds_at_the_edge_of_each_others_range(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    before, after = (
+        [(west + draw.random() / 1000, draw.random() / 1000) for _ in range(600)]
+        for west in (10.0, 10.0024)
+    )
+    rows = [
+        incident(f"{month}/{number}", crime_month=month, longitude=x, latitude=y)
+        for month, crowd in (("2021-01", before), ("2021-02", after))
+        for number, (x, y) in enumerate(crowd)
+    ]
+    in_range = sum(any(metres_apart(a, b) <= 200 for b in before) for a in after)
+    assert 100 < in_range < 500
+
+    compared, compare = [], near_repeats._in_range
+    monkeypatch.setattr(
+        near_repeats,
+        "_in_range",
+        lambda pairs, chord: compared.append(pairs.count()) or compare(pairs, chord),
+    )
+    counts = near_repeat_counts(frame(spark, tmp_path, "incidents", rows), max_cube_points=16)
+    assert bag(counts.drop("crime_type")) == bag([("2021-01", 600, 0), ("2021-02", 600, in_range)])
+    assert len(compared) > 3
+    # The work must grow with the points, at one full cube for each, and not with their pairs.
+    assert sum(compared) <= 16 * len(rows)
+
+
 def test_medians_are_exact_when_groups_span_many_slices(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(0)
