@@ -33,5 +33,6 @@ def spread_files(files: DataFrame, *keys: str) -> DataFrame:
     spark, size = files.sparkSession, input_bytes(files)
     if size > settings.EVEN_INPUT_BYTES.get(spark):
         return files
-    tasks = max(spark.sparkContext.defaultParallelism, size // _FILE_BYTES_PER_TASK)
-    return files.repartition(tasks, *keys)
+    cores = spark.sparkContext.defaultParallelism
+    waves = 1 + size // (cores * _FILE_BYTES_PER_TASK)
+    return files.repartition(waves * cores, *keys)

@@ -39,6 +39,7 @@ class Run:
 
     Each stage overwrites its outputs, and only then is recorded as finished in ``_progress``.
     Starting again with the same ``run_id`` skips the finished stages; any other id starts over.
+    The last stage stays unfinished while a report fails its check.
     """
 
     spark: SparkSession
@@ -73,11 +74,13 @@ class Run:
         reused = self.finished_stages()
         # This withdraws the record of any other run before its outputs are touched.
         self._record(reused)
-        results = {}
-        for stage in STAGES[len(reused) : STAGES.index(until) + 1]:
-            results[stage] = self._attempt(stage, actions[stage])
-            self._record((*reused, *results))
-        return RunResult(reused, results.get("reports"))
+        publication = None
+        for position in range(len(reused), STAGES.index(until) + 1):
+            result = self._attempt(STAGES[position], actions[STAGES[position]])
+            publication = result if isinstance(result, Publication) else None
+            if not (publication and publication.failed):
+                self._record(STAGES[: position + 1])
+        return RunResult(reused, publication)
 
     def finished_stages(self) -> tuple[str, ...]:
         """The stages whose outputs this run has completed."""

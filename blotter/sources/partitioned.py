@@ -98,5 +98,5 @@ class PartitionedTable:
         return workspace.read_marker(self.spark, self._status) == "saved"
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer = workspace.parquet_writer(rows).option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partition_by).save(self.path)

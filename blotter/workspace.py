@@ -11,7 +11,7 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -34,9 +34,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/blotter-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that overwrites. Unless the session names a codec it uses zstd, which halves ids."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.mode("overwrite").format("parquet").option("compression", codec)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with the rows as Parquet and return a scan of it."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

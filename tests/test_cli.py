@@ -8,7 +8,7 @@ import pytest
 
 from blotter.cli import main
 from blotter.sources.stores import merged_table
-from tests.sample_delivery import MERGED, REPORTS, ROW_COUNTS, TREE
+from tests.sample_delivery import INCIDENT_HEADER, MERGED, REPORTS, ROW_COUNTS, TREE
 from tests.support import bag, data_files, write_tree, zipped
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -89,6 +89,18 @@ def test_a_strict_ingest_stops_at_a_misnamed_month(tmp_path, output, caplog, cap
     assert printed(capsys)["staged"] == 6
 
 
+def test_a_run_with_a_failing_report_can_be_resumed_with_more_tolerance(tmp_path, output):
+    # 3,000 crime types of 0.03 percent each add up to 90.
+    records = (f"{number},2021-01,North,1,1,type {number},Open" for number in range(3000))
+    folder = write_tree(tmp_path / "in", {"2021-01/a.csv": "\n".join([INCIDENT_HEADER, *records])})
+    command = ["run", output, "--folder", folder, "--run-id", "january"]
+    assert main(command) == main(command) == 1
+    merged_files = data_files(f"{output}/merged")
+    assert main([*command, "--tolerance", "10"]) == 0
+    assert data_files(f"{output}/merged") == merged_files
+    assert len(pq.read_table(f"{output}/reports/crime_types")) == 3000
+
+
 def test_watch_stages_each_landed_file_once(spark, tmp_path, output):
     for month in ("2021-01", "2021-02"):
         landed = {path: text for path, text in TREE.items() if path.startswith(month)}
