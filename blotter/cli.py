@@ -94,7 +94,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert any CSV files to Parquet with inferred types."""
     manifest = convert_to_parquet(read_tree(spark, args.folder), args.output)
-    _print_counts(manifest.fillna("converted", subset="problem"), "problem")
+    _print_counts(manifest.select("file_path", "problem").distinct().fillna("converted"), "problem")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

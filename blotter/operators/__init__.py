@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Most are lazy. On a large input, those with a join first run a small job to measure its sides.
+"""

@@ -91,6 +91,7 @@ def report_revisions(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
 def _case_changes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """By how many cases each ``lastOutcome`` grows or shrinks in each month."""
     variants = incidents.groupBy(INCIDENT_COLUMNS).agg(F.min("month").alias("reported"))
+    # An id brings one row per outcome label to this window, however often it was sent.
     in_order = Window.partitionBy("crime_id").orderBy("decided", "outcome_type")
     steps = (
         outcomes.groupBy(OUTCOME_COLUMNS)

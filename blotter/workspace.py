@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that overwrites. Unless the session names a codec it uses zstd, which halves ids."""
+    """A writer that overwrites, with the session's codec or else zstd, which suits hex ids."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
     return rows.write.mode("overwrite").format("parquet").option("compression", codec)
 

@@ -114,11 +114,12 @@ def test_two_crowds_at_the_edge_of_each_others_range(spark, tmp_path, monkeypatc
     assert 100 < in_range < 500
 
     compared, compare = [], near_repeats._in_range
-    monkeypatch.setattr(
-        near_repeats,
-        "_in_range",
-        lambda pairs, chord: compared.append(pairs.count()) or compare(pairs, chord),
-    )
+
+    def count_and_compare(pairs, chord):
+        compared.append(pairs.count())
+        return compare(pairs, chord)
+
+    monkeypatch.setattr(near_repeats, "_in_range", count_and_compare)
     counts = near_repeat_counts(frame(spark, tmp_path, "incidents", rows), max_cube_points=16)
     assert bag(counts.drop("crime_type")) == bag([("2021-01", 600, 0), ("2021-02", 600, in_range)])
     assert len(compared) > 3
