@@ -13,6 +13,15 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Spark reads thousands of rows at once. Rows that hold whole files fit in memory only if their
+# row groups are small and are measured often while they fill.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -37,7 +46,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that overwrites, with the session's codec or else zstd, which suits hex ids."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
-    return rows.write.mode("overwrite").format("parquet").option("compression", codec)
+    writer = rows.write.mode("overwrite").format("parquet").option("compression", codec)
+    return writer.options(**_SMALL_ROW_GROUPS) if "file_bytes" in rows.columns else writer
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

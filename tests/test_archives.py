@@ -4,6 +4,7 @@ import hashlib
 import random
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from blotter.operators.members import repeated_members
@@ -74,6 +75,14 @@ def test_stored_members_stay_inside_the_output(spark, tmp_path):
     assert all(output in path.parents for path in written)
 
 
+def test_large_members_are_stored_in_small_row_groups(spark, tmp_path):
+    draw = random.Random(0)
+    archive = zipped({str(n): draw.randbytes(1 << 20) for n in range(20)}, zipfile.ZIP_STORED)
+    store_members(unzip(frame(spark, tmp_path, "archives", archive_rows(archive))), str(tmp_path))
+    files = (tmp_path / "members").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_row_groups for file in files) > 1
+
+
 def test_the_first_delivery_goes_by_time_then_archive_then_path(spark, tmp_path, strategy):
     downloads = [
         {"a": "same"},
