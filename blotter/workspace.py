@@ -9,12 +9,12 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import wraps
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# Spark reads thousands of rows at once. Rows that hold whole files fit in memory only if their
-# row groups are small and are measured often while they fill.
+# Spark reads thousands of rows at once. Rows of megabytes, such as whole files, fit in memory only
+# if their row groups are small and are measured often while they fill.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 8 << 20,
     "parquet.enable.dictionary": False,
@@ -33,8 +33,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_root().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -43,16 +42,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/blotter-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+def parquet_writer(rows: DataFrame, large_rows: bool = False) -> DataFrameWriter:
     """A writer that overwrites, with the session's codec or else zstd, which suits hex ids."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
     writer = rows.write.mode("overwrite").format("parquet").option("compression", codec)
-    return writer.options(**_SMALL_ROW_GROUPS) if "file_bytes" in rows.columns else writer
+    large_rows = large_rows or "file_bytes" in rows.columns
+    return writer.options(**_SMALL_ROW_GROUPS) if large_rows else writer
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
     """Overwrite ``path`` with the rows as Parquet and return a scan of it."""
-    parquet_writer(rows).save(path)
+    parquet_writer(rows, large_rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -68,12 +68,12 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute the rows once and cut their lineage. Spark then also knows their true size.
 
     The copy lasts until the end of the enclosing `scratch_space`, if there is one.
     """
-    return store(rows, _step_folder(rows.sparkSession))
+    return store(rows, _step_folder(rows.sparkSession), large_rows)
 
 
 @contextmanager
@@ -143,6 +143,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """The stand-in for the shared folder on one machine. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="blotter-")
+
+
 def _step_folder(spark: SparkSession) -> str:
     scratch = _scratch_folder.get()
     return f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "step")
