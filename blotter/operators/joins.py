@@ -1,46 +1,71 @@
-"""Equi-joins that stay balanced when one key holds a large part of the rows."""
+"""Equi-joins that stay balanced when one key holds a large part of the rows.
 
-import math
-from collections.abc import Mapping, Sequence
+They measure their inputs with short jobs, whatever the size of these, and write no files.
+"""
+
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import settings
-from blotter.operators.sizing import input_bytes, reads_little, shuffle_partitions
-from blotter.workspace import materialize
+from blotter.operators.sizing import shuffle_partitions
 
-# A key beyond the heaviest thousand holds under 0.1% of the rows, and joins as usual.
-_MAX_HOT_KEYS = 1000
+# Hot keys are filed under this many hash slots, which bounds their table however many they are. A
+# light key that falls into a hot key's slot is merely split as well.
+_SLOTS = 1 << 20
 # How often a key of just the hot size is expected to be drawn when looking for hot keys.
 _DRAWS_PER_HOT_KEY = 100
 _DRAWS_PER_LANE = 20
 # Lanes reach tasks by their hash, so it takes several per task to load the tasks evenly.
 _LANES_PER_TASK = 8
 
+# A table within both of these is fetched by the job that looks at it, and so computed only once.
+_FETCHED_ROWS = 10_000
+_FETCHED_ROW_BYTES = 1024
+
+
+def draw_chance(rows: DataFrame) -> float:
+    """The share of the rows that is enough to find the hot keys."""
+    return min(1.0, _DRAWS_PER_HOT_KEY / settings.HOT_KEY_ROWS.get(rows.sparkSession))
+
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys with more rows than one task should take, and the lanes each needs.
+def is_hot(rows: DataFrame, draws: Column) -> Column:
+    """Whether a key that was drawn this often has more rows than one task should take."""
+    return draws >= settings.HOT_KEY_ROWS.get(rows.sparkSession) * draw_chance(rows)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `lanes_table` of the keys with more rows than one task should take.
 
     They are estimated from a thin sample. A wrong guess changes how `salted_join` spreads its
     work, never its result.
     """
-    if reads_little(rows):
-        return {}
-    hot_rows = settings.HOT_KEY_ROWS.get(rows.sparkSession)
-    fraction = min(1.0, _DRAWS_PER_HOT_KEY / hot_rows)
-    draws = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    heaviest = draws.filter(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    most_lanes = _LANES_PER_TASK * shuffle_partitions(rows)
-    return {
-        key: min(math.ceil(drawn / _DRAWS_PER_LANE), most_lanes)
-        for key, drawn in heaviest.limit(_MAX_HOT_KEYS).collect()
-    }
+    drawn = rows.select(*keys).sample(draw_chance(rows), seed=0)
+    draws = drawn.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    return lanes_table(draws.filter(is_hot(rows, F.col("count"))))
+
+
+def lanes_table(draws: DataFrame) -> DataFrame | None:
+    """From hot keys' ``key_hash`` and ``count`` of draws, the lanes by slot; None without any."""
+    lanes = F.ceil(F.max("count") / _DRAWS_PER_LANE)
+    lanes = F.least(lanes, F.lit(_LANES_PER_TASK * shuffle_partitions(draws))).cast("int")
+    slots = draws.groupBy(F.pmod("key_hash", F.lit(_SLOTS)).alias("_slot"))
+    fetched = slots.agg(lanes.alias("_lanes")).toArrow()
+    return draws.sparkSession.createDataFrame(fetched) if len(fetched) else None
+
+
+def with_lanes(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """The rows with the number of ``_lanes`` of their key, which is 1 unless it is hot."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    joined = rows.join(F.broadcast(hot), slot == F.col("_slot"), "left")
+    return joined.drop("_slot").fillna({"_lanes": 1})
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the rows of each hot key into its lanes.
 
@@ -48,25 +73,32 @@ def salted_join(
     partners exactly once. A lane depends on the row and on its input partition, which spreads
     identical rows too and gives the same lanes when a lost task is run again.
     """
-    if not hot:
+    if hot is None:
         return rows.join(partners, list(keys), how)
-    key = F.xxhash64(*keys)
-    lanes_of_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    lanes = F.when(key.isin(*hot), lanes_of_key[key]).otherwise(1)
-    own_lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    return (
-        rows.withColumn("_lane", own_lane)
-        .join(partners.withColumn("_lane", every_lane), [*keys, "_lane"], how)
-        .drop("_lane")
-    )
+    scatter = F.hash(F.spark_partition_id(), _as_text(rows))
+    own_lane = F.when(F.col("_lanes") > 1, F.pmod(scatter, "_lanes")).otherwise(0)
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+    dealt = with_lanes(rows, keys, hot).withColumn("_lane", own_lane).drop("_lanes")
+    copied = with_lanes(partners, keys, hot).withColumn("_lane", every_lane).drop("_lanes")
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def fetch_if_tiny(table: DataFrame) -> pa.Table | None:
+    """The table's rows, unless they are many or one of them is wide."""
+    row = F.when(F.octet_length(_as_text(table)) <= _FETCHED_ROW_BYTES, F.struct("*"))
+    most = min(_FETCHED_ROWS, settings.BROADCAST_ROWS.get(table.sparkSession))
+    (rows,) = table.select(row.alias("row")).limit(most + 1).toArrow().columns
+    if len(rows) > most or rows.null_count:
+        return None
+    return pa.table(rows.flatten(), table.columns)
 
 
 class Lookup:
     """A table that many rows are joined to, and that is usually but not always small.
 
-    Before its first large join it is computed and measured. If it is within the broadcast limits
-    the rows are not shuffled at all; otherwise they go through a salted shuffle join.
+    Before its first join it is measured. If it is within the broadcast limits the rows are not
+    shuffled at all; otherwise they go through a salted shuffle join. Only a tiny table is kept from
+    that look, so one that is costly to compute should be materialized first.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -74,22 +106,18 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """The rows, on the left, joined to the table."""
-        if reads_little(rows):
-            return rows.join(self._table, self._keys, how)
-        if self._fits_broadcast:
-            return rows.join(F.broadcast(self._stored), self._keys, how)
-        return salted_join(rows, self._stored, self._keys, how, hot_keys(rows, self._keys))
+        if self._small is not None:
+            return rows.join(F.broadcast(self._small), self._keys, how)
+        return salted_join(rows, self._table, self._keys, how, hot_keys(rows, self._keys))
 
     @cached_property
-    def _stored(self) -> DataFrame:
-        return materialize(self._table)
-
-    @cached_property
-    def _fits_broadcast(self) -> bool:
-        spark = self._table.sparkSession
-        if input_bytes(self._stored) > settings.BROADCAST_BYTES.get(spark):
-            return False
-        return self._stored.count() <= settings.BROADCAST_ROWS.get(spark)
+    def _small(self) -> DataFrame | None:
+        table, spark = self._table, self._table.sparkSession
+        if (fetched := fetch_if_tiny(table)) is not None:
+            return spark.createDataFrame(fetched, table.schema.toNullable())
+        rows, size = table.agg(F.count("*"), F.sum(F.octet_length(_as_text(table)))).first()
+        fits = rows <= settings.BROADCAST_ROWS.get(spark)
+        return table if fits and size <= settings.BROADCAST_BYTES.get(spark) else None
 
 
 def lookup_join(
@@ -97,3 +125,8 @@ def lookup_join(
 ) -> DataFrame:
     """A single join to a `Lookup`."""
     return Lookup(table, keys).join(rows, how)
+
+
+def _as_text(rows: DataFrame) -> Column:
+    """A whole row as a string, which can be hashed and measured whatever its columns' types."""
+    return F.struct(*rows.columns).cast("string")

@@ -14,11 +14,6 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(str(size)) for size in sizes)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the input is so small that measuring it would cost more than any bad plan."""
-    return input_bytes(rows) <= settings.SMALL_INPUT_BYTES.get(rows.sparkSession)
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,15 +16,12 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Inputs up to this size can't overload a task, so their joins are planned without measuring.
-SMALL_INPUT_BYTES = Limit("spark.blotter.smallInputBytes", 64 << 20)
-
 # Beyond this size, a table of files is decoded where it is read instead of being dealt out first.
 EVEN_INPUT_BYTES = Limit("spark.blotter.evenInputBytes", 1 << 40)
 
 # A lookup table is broadcast only if it is within both of these.
-BROADCAST_ROWS = Limit("spark.blotter.broadcastRows", 2_000_000)
-BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 128 << 20)
+BROADCAST_ROWS = Limit("spark.blotter.broadcastRows", 1_000_000)
+BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 64 << 20)
 
 # A join key with about this many rows, or more, is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.blotter.hotKeyRows", 200_000)

@@ -17,12 +17,10 @@ from blotter.sources import tables
 
 # Limits so low that a few rows take the paths meant for large and skewed inputs.
 STRATEGIES = {
-    "small_input": {},
-    "broadcast": {settings.SMALL_INPUT_BYTES.key: "0"},
+    "broadcast": {},
     "salted": {
-        settings.SMALL_INPUT_BYTES.key: "0",
         settings.EVEN_INPUT_BYTES.key: "0",
-        settings.BROADCAST_BYTES.key: "0",
+        settings.BROADCAST_ROWS.key: "0",
         settings.HOT_KEY_ROWS.key: "10",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     },

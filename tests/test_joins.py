@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import settings
-from blotter.operators.joins import hot_keys, lookup_join, salted_join
+from blotter.operators.joins import hot_keys, lanes_table, lookup_join, salted_join, with_lanes
 from blotter.operators.merge import distinct_cases
 from blotter.workspace import store
 from tests.support import bag, final_plan, frame, incident, outcome
@@ -28,25 +28,41 @@ def test_lookup_join_equals_a_plain_join(rows, partners, strategy, how):
 
 
 def test_a_wrong_guess_at_the_hot_keys_does_no_harm(rows, partners):
-    light = rows.filter("key BETWEEN 1 AND 20").select(F.xxhash64("key"), "key")
-    joined = salted_join(rows, partners, ["key"], "left", dict(light.collect()))
+    light = rows.filter("key BETWEEN 1 AND 20").selectExpr("xxhash64(key) key_hash", "key count")
+    hot = lanes_table(light.withColumn("count", F.col("count") * 50))
+    joined = salted_join(rows, partners, ["key"], "left", hot)
     assert bag(joined) == bag(rows.join(partners, "key", "left"))
 
 
 def test_only_heavy_keys_are_hot(rows, salted):
-    heavy = rows.filter("key IS NULL OR key = 0").select(F.xxhash64("key")).distinct()
-    assert set(hot_keys(rows, ["key"])) == {row[0] for row in heavy.collect()}
+    split = with_lanes(rows, ["key"], hot_keys(rows, ["key"])).filter("_lanes > 1")
+    assert {row.key for row in split.collect()} == {None, 0}
+
+
+def test_any_number_of_hot_keys_is_split(spark, salted):
+    rows = spark.range(1001 * 30).selectExpr("id % 1001 AS key")
+    assert with_lanes(rows, ["key"], hot_keys(rows, ["key"])).filter("_lanes = 1").isEmpty()
+
+
+def test_a_hot_key_is_found_in_a_file_that_compresses_to_nothing(spark, tmp_path):
+    rows = store(spark.range(400_000).selectExpr("'same' AS key"), str(tmp_path))
+    assert hot_keys(rows, ["key"]).count() == 1
+
+
+def test_a_lookup_needs_no_shared_folder(rows, partners, strategy, monkeypatch):
+    monkeypatch.delattr("blotter.workspace.shared_root")
+    assert lookup_join(rows, partners, ["key"]).count() > 0
+
+
+def test_a_lookup_with_a_wide_row_is_measured_in_bytes(spark, rows, configure):
+    configure({settings.BROADCAST_BYTES.key: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wide = spark.range(1, 3).selectExpr("id AS key", "repeat('x', 3000) AS filler")
+    assert "BroadcastHashJoin" not in final_plan(lookup_join(rows, wide, ["key"]))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("400", True), ("399", False)])
 def test_only_a_small_lookup_is_broadcast(rows, partners, configure, limit, is_broadcast):
-    configure(
-        {
-            settings.SMALL_INPUT_BYTES.key: "0",
-            settings.BROADCAST_ROWS.key: limit,
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure({settings.BROADCAST_ROWS.key: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert ("BroadcastHashJoin" in final_plan(lookup_join(rows, partners, ["key"]))) == is_broadcast
 
 
