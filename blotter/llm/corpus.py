@@ -26,6 +26,11 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32)).alias("digest")
 
 
+def with_whole_row(documents: DataFrame, *columns: Column) -> DataFrame:
+    """Each document as the struct ``row``, where no name can clash with the ``columns`` beside it."""
+    return documents.select(F.struct("*").alias("row"), *columns)
+
+
 def map_texts(
     documents: DataFrame,
     measure: Callable[[pa.Array], Iterable],
