@@ -11,9 +11,13 @@ from blotter.llm.corpus import text_or_empty
 from blotter.llm.language_id import fit_languages, identify_languages
 from blotter.llm.license_templates import COMMON_NAMES
 from blotter.llm.licenses import scan_licenses
+from blotter.llm.near_duplicates import near_duplicate_classes
+from blotter.llm.neighbours import nearest_neighbours
 from blotter.llm.packing import pack_documents
 from blotter.llm.piece_codec import round_trip
+from blotter.llm.quality_model import fit_quality_model, score_quality
 from blotter.llm.quality_rules import assess
+from blotter.llm.repeats import cut_repeats
 from blotter.llm.sharding import Ring, assign_shards
 from blotter.llm.vocabulary import load_vocabulary
 
@@ -79,11 +83,44 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its least id."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others found with the largest inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+    return found.orderBy("query_id", "rank")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 400 bytes that occur twice, and what is left."""
+    return cut_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to exactly its text."""
     return round_trip(read_documents(spark, data_dir), load_vocabulary())
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the ``held_out`` fifth."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(0, folds=5)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    scored = score_quality(documents, fit_quality_model(documents, labels.filter(~held_out)))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    passages = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", held_out, "score", predicted, *passages)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of the id puts a row in the fold. A null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
