@@ -1,5 +1,7 @@
 """Size limits that choose between execution strategies. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -25,3 +27,19 @@ BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 64 << 20)
 
 # A join key with about this many rows, or more, is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.blotter.hotKeyRows", 200_000)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of the block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

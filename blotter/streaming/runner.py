@@ -4,12 +4,12 @@ After a stop, Spark hands the unfinished batch over again under the same number.
 this package gives the same tables when that happens, which makes the streams exactly-once.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.settings import configured
 from blotter.workspace import scratch_space
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -35,20 +35,5 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _configured(stream.sparkSession, settings or {}):
+    with configured(stream.sparkSession, settings or {}):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
