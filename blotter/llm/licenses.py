@@ -7,9 +7,9 @@ neighbouring diagonals are merged into a span, which is then verified by how muc
 its hits spell out in order.
 """
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,11 +103,12 @@ def _template_places(
     spark: SparkSession, templates: Sequence[Template], gram_words: int
 ) -> dict[int, DataFrame]:
     """By gram size, the ``places`` of each gram hash. A template below the size is one gram."""
-    columns = {name: [getattr(row, name) for row in templates] for name in Template._fields}
-    table = spark.createDataFrame(pa.table(columns), "name string, label string, text string")
+    listed = F.lit(json.dumps([template._asdict() for template in templates]))
+    rows = F.from_json(listed, "array<struct<name: string, label: string, text: string>>")
+    table = spark.tvf.inline(rows)
     worded = _with_words(table, "name", "label").withColumn("length", F.size("words"))
     sizes = {min(row.length, gram_words) for row in worded.collect()}
-    if not sizes or 0 in sizes or len(set(columns["name"])) < len(templates):
+    if not sizes or 0 in sizes or len({name for name, _, _ in templates}) < len(templates):
         raise ValueError("A scan needs templates, each with a word and a name of its own")
     windows = worded.coalesce(1).select(*_TEMPLATE, _windows(gram_words))
 
