@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.grid import located
 from blotter.schemas import COORDINATES
-from blotter.workspace import materialize, no_rows
+from blotter.workspace import keeps_only_result, materialize, no_rows
 
 CENTRES = 40
 # How far, in degrees, a finished centre may lie from the mean of its crimes.
@@ -21,6 +21,7 @@ _SCHEMA = (
 Point = tuple[float, float]
 
 
+@keeps_only_result
 def cluster_centres(raw_incidents: DataFrame, k: int = CENTRES, seed: int = 0) -> DataFrame:
     """``k`` centres, or one per point if there are fewer, with their crimes and squared error.
 

@@ -1,4 +1,4 @@
-"""Guesses an incident's crime type from its district, kind of street and outcome category."""
+"""Guesses an incident's crime type from its district, street and outcome category."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from blotter.models.holdout import split_by_month
 from blotter.models.naive_bayes import NaiveBayes
 from blotter.operators.staging import drop_missing_keys
+from blotter.workspace import keeps_only_result, materialize
 
-FEATURES = ("reported_by", "street_kind", "last_outcome_category")
+FEATURES = ("reported_by", "street", "street_kind", "last_outcome_category")
 
 _INCIDENT = [
     "crime_id",
@@ -19,14 +20,15 @@ _INCIDENT = [
 ]
 
 
+@keeps_only_result
 def infer_types(raw_incidents: DataFrame, cutoff: str, model_path: str) -> DataFrame:
     """Learn from the typed incidents before ``cutoff`` and give all others a ``predicted_type``.
 
     The model is saved at ``model_path``. Where a returned row has a type, it tests the model.
     """
-    # The last word, such as Market or Terrace, says what sort of place even an unseen street is.
+    # Beside the whole name, its last word, such as Market, says something even of an unseen street.
     street_kind = F.substring_index("street", " ", -1)
-    incidents = drop_missing_keys(raw_incidents).select(_INCIDENT).distinct()
+    incidents = materialize(drop_missing_keys(raw_incidents).select(_INCIDENT).distinct())
     known, unknown = split_by_month(
         incidents.withColumn("street_kind", street_kind), "crime_type", cutoff
     )

@@ -1,17 +1,21 @@
 """Links incident rows that describe one crime under different or missing ids.
 
-Rows are grouped by a hash of their description, so no pairs are compared. Within a group the id
-that was filed first is the original. Another row may be a copy of it if it has no id, was filed in
-a later month, or repeats its remarks. Two ids in one delivery are otherwise two crimes.
+Rows are grouped by a hash of their place, month and type, so no pairs are compared. Within a group
+the id that was filed first is the original, or the first filing if none has an id. Another row may
+be a copy of it if it has no id, was filed in a later month, or repeats its remarks. Two ids in one
+delivery are otherwise two crimes. A row is first held against those with its own remarks or state,
+and only failing that against the whole group, since a state may move on before a crime is resent.
 
 Busy places produce such lookalikes by chance. Each link is therefore weighed against the number of
 lookalikes to expect if place, month and kind of record were independent, and against how common
-copies turn out to be. Links are not chained through ids, which unrelated crimes may share.
+copies with its evidence turn out to be. Links are not chained through ids, which unrelated crimes
+may share.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.months import month_number
 from blotter.functions.paths import source_month
 from blotter.functions.text import loose_label
 from blotter.operators.joins import lookup_join
@@ -21,110 +25,132 @@ from blotter.workspace import keeps_only_result, materialize
 MIN_CONFIDENCE = 0.5
 
 _SHOWN = ["crime_month", "reported_by", *COORDINATES, "street", "crime_type"]
+_RECORD = ["place", "time", "type", "detail", "crime_id", "unnamed_filing"]
+# The copies of each such kind have a rate of their own.
+_KIND = ["evidence", "same_state", "delay"]
 _CONFIDENCE = "copy_rate / (copy_rate * rivals + lookalikes)"
 _TRIAL_RATES = [2 ** (-step / 2) for step in range(80)]
 
 
 @keeps_only_result
 def link_copies(raw_incidents: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """One row per likely copy, with the ``original_id``, the ``evidence`` and a ``confidence``.
+    """One row per likely copy, with its original's id and file, the evidence and a ``confidence``.
 
-    The evidence is same_remarks, missing_id or filed_later. The confidence estimates the chance
-    that the row is a copy of exactly that original.
+    The ``evidence`` is same_remarks, missing_id, filed_later or no_ids, and ``same_state`` says
+    whether the remarks or state agree as well. The confidence estimates the chance that the row is
+    a copy of exactly that original.
     """
     records = materialize(_records(raw_incidents))
+    views = _views(records)
     evidence = F.expr(
-        "CASE WHEN has_remarks THEN 'same_remarks' WHEN crime_id IS NULL THEN 'missing_id'"
+        "CASE WHEN same_state AND has_remarks THEN 'same_remarks'"
+        " WHEN original.unnamed THEN 'no_ids' WHEN crime_id IS NULL THEN 'missing_id'"
         " WHEN filed > original.filed THEN 'filed_later' END"
     )
     # A suspect that was filed together with the original is not its own rival.
-    rivals = F.expr("original.rivals - int(filed = original.filed AND crime_id IS NOT NULL)")
+    beside_original = "filed = original.filed AND (crime_id IS NULL) = original.unnamed"
+    rivals = F.expr(f"original.rivals - int({beside_original})")
     suspects = (
-        lookup_join(records, _originals(records), ["description"])
+        lookup_join(views, materialize(_originals(views)), ["description"])
         .withColumns({"evidence": evidence, "rivals": rivals})
-        .filter("evidence IS NOT NULL AND crime_id IS DISTINCT FROM original.crime_id")
+        .filter(f"evidence IS NOT NULL AND NOT ({beside_original} AND crime_id <=> original.crime_id)")
+        .groupBy(_RECORD)
+        .agg(F.max_by(F.struct("*"), "same_state").alias("closest"))
+        .select("closest.*")
     )
     total = float(records.count())
-    weighed = _with_copy_rate(materialize(_with_lookalikes(suspects, records, total)), total)
+    weighed = _with_copy_rate(materialize(_with_lookalikes(suspects, views, total)), total)
     links = weighed.select(
         "crime_id",
         F.col("original.crime_id").alias("original_id"),
         *_SHOWN,
         "source_file",
+        F.col("original.source_file").alias("original_file"),
         "evidence",
+        "same_state",
         F.expr(_CONFIDENCE).alias("confidence"),
     )
     return links.filter(F.col("confidence") >= min_confidence)
 
 
 def _records(raw_incidents: DataFrame) -> DataFrame:
-    """The first filing of each description under each id, with hashes of its three ``traits``."""
-    # Remarks identify a crime better than its state, which may have moved on when it is resent.
+    """The first filing of each description under each id, and each month's filing without an id."""
+    # Remarks identify a crime better than its state does.
     has_remarks = F.expr("(trim(remarks) != '') IS TRUE")
     detail = F.when(has_remarks, F.col("remarks")).otherwise(F.col("last_outcome_category"))
+    filed = source_month("source_file")
     described = raw_incidents.withColumns(
         {
-            "filed": source_month("source_file"),
+            "filed": filed,
+            "unnamed_filing": F.when(F.isnull("crime_id"), filed),
             "has_remarks": has_remarks,
             "place": F.xxhash64(loose_label("reported_by"), "longitude", "street", "latitude"),
-            "nature": F.xxhash64(loose_label("crime_type"), loose_label(detail)),
+            "time": F.xxhash64("crime_month"),
+            "type": F.xxhash64(loose_label("crime_type")),
+            "detail": F.xxhash64(loose_label(detail)),
         }
     )
     filing = F.struct("filed", "source_file", "has_remarks", *_SHOWN)
+    months_late = month_number("filed") - month_number("crime_month")
     return (
-        described.groupBy("place", "nature", F.xxhash64("crime_month").alias("time"), "crime_id")
+        described.groupBy(_RECORD)
         .agg(F.min(filing).alias("first"))
-        .selectExpr(
-            "struct(place, time, nature) AS description",
-            "crime_id",
-            "first.*",
-            "array(xxhash64('place', place), xxhash64('time', time),"
-            " xxhash64(nature, crime_id IS NULL, first.filed > first.crime_month)) AS traits",
-        )
+        .select(*_RECORD, "first.*")
+        .withColumn("delay", F.least(F.greatest(months_late, F.lit(0)), F.lit(2)))
     )
 
 
-def _originals(records: DataFrame) -> DataFrame:
+def _views(records: DataFrame) -> DataFrame:
+    """Each record with and without its detail: a ``description``, and hashes of three ``traits``."""
+    viewed = records.withColumn("same_state", F.explode(F.lit([True, False])))
+    nature = "xxhash64(type, same_state, if(same_state, detail, NULL))"
+    return viewed.selectExpr(
+        "*",
+        f"struct(place, time, {nature} AS nature) AS description",
+        "array(xxhash64('place', place, same_state), xxhash64('time', time, same_state),"
+        f" xxhash64({nature}, crime_id IS NULL, delay)) AS traits",
+    )
+
+
+def _originals(views: DataFrame) -> DataFrame:
     """For each shared description: its first id, when that was filed, and with how many rivals."""
-    filings = records.groupBy("description", "filed").agg(
-        F.count("*").alias("records"),
-        F.count("crime_id").alias("rivals"),
-        F.min("crime_id").alias("crime_id"),
+    filings = views.groupBy("description", F.isnull("crime_id").alias("unnamed"), "filed").agg(
+        F.count("*").alias("rivals"), F.min(F.struct("crime_id", "source_file")).alias("first")
     )
-    first = F.expr("min(struct(filed, crime_id, rivals)) FILTER (WHERE rivals > 0)")
+    first = F.expr("min(struct(unnamed, filed, first.crime_id, first.source_file, rivals))")
     return (
         filings.groupBy("description")
-        .agg(first.alias("original"), F.sum("records").alias("records"))
-        .filter("records > 1 AND original IS NOT NULL")
+        .agg(first.alias("original"), F.sum("rivals").alias("records"))
+        .filter("records > 1")
         .drop("records")
     )
 
 
-def _with_lookalikes(suspects: DataFrame, records: DataFrame, total: float) -> DataFrame:
+def _with_lookalikes(suspects: DataFrame, views: DataFrame, total: float) -> DataFrame:
     """Add the number of unrelated records that chance alone would make look like each suspect."""
-    frequencies = records.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    frequencies = views.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     traits = suspects.select("*", F.posexplode("traits").alias("index", "trait"))
     # The pair's own records don't make its place, month or remarks common.
-    others = F.expr("CASE WHEN index < 2 THEN count - 1 ELSE count - 2 * int(has_remarks) END")
+    others = F.expr("if(index < 2, count - 1, count - 2 * int(has_remarks AND same_state))")
     return (
-        lookup_join(traits, frequencies, ["trait"])
+        lookup_join(traits, materialize(frequencies), ["trait"])
         .groupBy(suspects.drop("traits").columns)
         .agg((F.product(F.greatest(others, F.lit(0))) / total**2).alias("lookalikes"))
     )
 
 
 def _with_copy_rate(suspects: DataFrame, total: float) -> DataFrame:
-    """Add the share of all records that are copies with the suspect's kind of evidence.
+    """Add the share of all records that are copies of the suspect's kind.
 
     The likeliest rate is the one at which the suspects' chances add up to as many copies as the
-    rate implies. Suspects whose kind of evidence is no more common than chance are left out.
+    rate implies. Suspects whose kind is no more common than chance are left out.
     """
     rates = (
         suspects.withColumn("copy_rate", F.explode(F.lit(_TRIAL_RATES)))
-        .groupBy("evidence", "copy_rate")
+        .groupBy(*_KIND, "copy_rate")
         .agg(F.expr(f"sum(rivals * {_CONFIDENCE}) AS copies"))
         .filter(F.col("copies") >= F.col("copy_rate") * total)
-        .groupBy("evidence")
+        .groupBy(_KIND)
         .agg(F.max("copy_rate").alias("copy_rate"))
     )
-    return lookup_join(suspects, rates, ["evidence"])
+    return lookup_join(suspects, rates, _KIND)

@@ -1,21 +1,19 @@
 """A naive Bayes classifier for text features, kept as a table of counts.
 
-Fitting is one aggregation and scoring is one lookup per feature, so a feature may have any number
-of distinct values. Null is a value like any other, and an unseen value carries no evidence.
+Fitting is one aggregation. Scoring joins the distinct combinations of feature values to the labels
+that each value was seen with, so there may be any number of values and of labels. Null is a value
+like any other, and an unseen value carries no evidence.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.workspace import store
+from blotter.workspace import materialize, store
 
-# Evidence is held as one number per label, so the labels must be few. More of them is an error.
-MAX_LABELS = 10_000
 # The evidence of a value is diluted with this many imaginary rows of the overall label mix.
 SMOOTHING_ROWS = 50.0
 
@@ -40,53 +38,52 @@ class NaiveBayes:
     def load(cls, spark: SparkSession, features: Sequence[str], path: str) -> "NaiveBayes":
         return cls(spark.read.schema(_COUNTS_SCHEMA).parquet(path), features)
 
-    @cached_property
-    def priors(self) -> dict[str, float]:
-        """Each label's share of the training rows, commonest first."""
-        totals = self._counts_of(self.features[0]).groupBy("label").sum("count")
-        found = totals.limit(MAX_LABELS + 1).collect()
-        if len(found) > MAX_LABELS:
-            raise ValueError(f"A classifier can't choose among more than {MAX_LABELS} labels")
-        rows = sum(count for _, count in found)
-        return {label: count / rows for label, count in sorted(found, key=lambda r: (-r[1], r[0]))}
-
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add each row's likeliest label, or null if nothing was learned."""
-        labels = F.lit(list(self.priors)).cast("array<string>")
-        best = F.get(labels, F.expr("int(array_position(odds, array_max(odds))) - 1"))
-        return self._with_odds(rows).select(*rows.columns, best.alias(column))
+        """Add each row's likeliest label (of equals, the least), or null if nothing was learned."""
+        priors = self._priors()
+        commonest = priors.orderBy(F.desc("prior"), "label").first()
+        if commonest is None:
+            return rows.withColumn(column, F.lit(None).cast("string"))
+        # Of the labels without evidence, only the commonest can win.
+        odds = self._odds(rows, priors, commonest.label)
+        best = F.min_by("label", F.struct(F.negate("odds"), "label")).alias(column)
+        return self._attach(rows, odds.groupBy("combination").agg(best))
 
     def probability(self, rows: DataFrame, label: str, column: str) -> DataFrame:
         """Add each row's probability of the given label, which is 0 if it was never seen."""
-        if label not in self.priors:
-            return rows.withColumn(column, F.lit(0.0))
-        share = f"odds[{list(self.priors).index(label)}] / aggregate(odds, 0D, (a, b) -> a + b)"
-        return self._with_odds(rows).select(*rows.columns, F.expr(share).alias(column))
-
-    def _with_odds(self, rows: DataFrame) -> DataFrame:
-        """Add ``odds``: for each label of `priors`, a number proportional to its probability."""
-        labels = F.lit(list(self.priors)).cast("array<string>")
-        priors = F.lit(list(self.priors.values())).cast("array<double>")
-        lift = F.zip_with(
-            labels,
-            priors,
-            lambda label, prior: 1 + F.zeroifnull(F.col("seen")[label]) / (SMOOTHING_ROWS * prior),
+        own = F.sum(F.when(F.col("label") == label, F.col("odds")))
+        # The odds of a label without evidence are its prior, and all priors add up to 1.
+        share = (own / (1 + F.sum(F.col("odds") - F.col("prior")))).alias(column)
+        shares = self._odds(rows, self._priors(), label).groupBy("combination").agg(share)
+        bounded = F.least(F.zeroifnull(F.col(column)), F.lit(1.0))
+        return self._attach(rows, shares).withColumn(column, bounded)
+
+    def _priors(self) -> DataFrame:
+        """Each ``label`` with its share of the training rows as ``prior``."""
+        counts = self.counts.filter(F.col("feature") == self.features[0])
+        (total,) = counts.agg(F.sum("count")).first()
+        return counts.groupBy("label").agg((F.sum("count") / (total or 1)).alias("prior"))
+
+    def _odds(self, rows: DataFrame, priors: DataFrame, always: str) -> DataFrame:
+        """By ``combination`` of values, the odds of ``always`` and of each label with evidence."""
+        lift = 1 + F.col("count") / (SMOOTHING_ROWS * F.col("prior"))
+        # Inside an array, a null value matches itself.
+        evidence = self.counts.join(priors, "label").select(
+            F.array("feature", "value").alias("clue"), "label", "prior", lift.alias("lift")
+        )
+        no_clue = F.array().cast("array<string>")
+        baseline = priors.filter(F.col("label") == always).select(no_clue, "*", F.lit(1.0))
+        clues = F.array(no_clue, *(F.array(F.lit(name), name) for name in self.features))
+        combinations = rows.select(*self.features).distinct()
+        asked = combinations.select(
+            F.array(*self.features).alias("combination"), F.explode(clues).alias("clue")
         )
-        odds = priors
-        for feature in self.features:
-            evidence = (
-                self._counts_of(feature)
-                .groupBy(F.array("value").alias("value"))
-                .agg(F.expr("map_from_entries(collect_list(struct(label, count))) AS seen"))
-                .select("value", lift.alias(f"{feature}_lift"))
-            )
-            # Wrapped in an array, a null value matches itself.
-            keyed = rows.withColumn("value", F.array(feature))
-            rows = lookup_join(keyed, evidence, ["value"], "left").drop("value")
-            lifted = F.zip_with(odds, f"{feature}_lift", lambda a, b: a * b)
-            rows = rows.withColumn("odds", F.coalesce(lifted, odds))
-            odds = F.col("odds")
-        return rows
-
-    def _counts_of(self, feature: str) -> DataFrame:
-        return self.counts.filter(F.col("feature") == feature)
+        return (
+            lookup_join(asked, evidence.union(baseline), ["clue"])
+            .groupBy("combination", "label", "prior")
+            .agg((F.col("prior") * F.product("lift")).alias("odds"))
+        )
+
+    def _attach(self, rows: DataFrame, answers: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("combination", F.array(*self.features))
+        return lookup_join(keyed, materialize(answers), ["combination"], "left").drop("combination")

@@ -1,27 +1,21 @@
 """Where crimes end up: the observed moves between outcomes as an absorbing Markov chain.
 
 Spark counts the moves over all crimes, which leaves one row per pair of outcome labels. That chain
-is squared until no walk is left, so the work grows with the logarithm of the longest walks. Nothing
-is subtracted, and so an unreachable end has a chance of exactly zero.
+is squared by joins until no walk is left, so the work grows with the logarithm of the longest
+walks. Nothing is subtracted, and so an unreachable end has a chance of exactly zero.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.lifecycle import spells
-from blotter.workspace import materialize
-
-# A chain with up to this many moves is solved as one small matrix, a larger one by joins.
-MAX_MATRIX_MOVES = 1500
+from blotter.workspace import keeps_only_result, materialize
 
 _NEGLIGIBLE = 1e-15
-_SCHEMA = "from_outcome string, final_outcome string, chance double"
 
 
-def final_chances(outcomes: DataFrame, max_matrix_moves: int = MAX_MATRIX_MOVES) -> DataFrame:
+@keeps_only_result
+def final_chances(outcomes: DataFrame) -> DataFrame:
     """The ``chance`` that a crime at ``from_outcome`` ends at ``final_outcome``, where positive."""
     chance = F.col("count") / F.sum("count").over(Window.partitionBy("origin"))
     chain = materialize(
@@ -35,36 +29,20 @@ def final_chances(outcomes: DataFrame, max_matrix_moves: int = MAX_MATRIX_MOVES)
         .count()
         .select("origin", "target", "ended", chance.alias("chance"))
     )
-    moves = chain.limit(max_matrix_moves + 1).toArrow().to_pandas()
-    if 0 < len(moves) <= max_matrix_moves:
-        return chain.sparkSession.createDataFrame(_solve_as_matrix(moves), _SCHEMA)
-    return _solve_by_joins(chain)
-
-
-def _solve_as_matrix(moves: pd.DataFrame) -> pa.Table:
-    labels = pd.Index(moves["origin"].unique())
-    walking, ended = chances = np.zeros((2, len(labels), len(labels)))
-    origins, targets = labels.get_indexer(moves["origin"]), labels.get_indexer(moves["target"])
-    chances[moves["ended"].astype(int), origins, targets] = moves["chance"]
-    steps = 1
-    while steps < len(labels) or walking.max() > _NEGLIGIBLE:
-        walking, ended, steps = walking @ walking, ended + walking @ ended, 2 * steps
-    start, end = ended.nonzero()
-    return pa.table(
-        {"from_outcome": labels[start], "final_outcome": labels[end], "chance": ended[start, end]}
-    )
-
-
-def _solve_by_joins(chain: DataFrame) -> DataFrame:
     labels, steps = chain.select("origin").distinct().count(), 1
     while steps < labels or not chain.filter(f"NOT ended AND chance > {_NEGLIGIBLE}").isEmpty():
-        halfway = chain.filter("NOT ended").selectExpr(
-            "origin AS start", "target AS origin", "chance AS so_far"
-        )
-        onward = halfway.join(chain, "origin").selectExpr(
-            "start AS origin", "target", "ended", "so_far * chance AS chance"
-        )
-        walks = chain.filter("ended").unionByName(onward).groupBy("origin", "target", "ended")
-        chain, steps = materialize(walks.agg(F.sum("chance").alias("chance"))), 2 * steps
+        chain, steps = materialize(_squared(chain)), 2 * steps
     ends = chain.filter("ended")
     return ends.selectExpr("origin AS from_outcome", "target AS final_outcome", "chance")
+
+
+def _squared(chain: DataFrame) -> DataFrame:
+    """The walks of twice as many moves. Those that have ended stay as they are."""
+    halfway = chain.filter("NOT ended").selectExpr(
+        "origin AS start", "target AS origin", "chance AS so_far"
+    )
+    onward = halfway.join(chain, "origin").selectExpr(
+        "start AS origin", "target", "ended", "so_far * chance AS chance"
+    )
+    walks = chain.filter("ended").unionByName(onward).groupBy("origin", "target", "ended")
+    return walks.agg(F.sum("chance").alias("chance"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.models.holdout import split_by_month
 from blotter.models.naive_bayes import NaiveBayes
 from blotter.operators.lifecycle import CRIME_COLUMNS, first_outcome_delays
+from blotter.workspace import keeps_only_result, materialize
 
 FEATURES = ("reported_by", "crime_type")
 TIMELY_MONTHS = 6
@@ -27,3 +29,11 @@ def score(crimes: DataFrame, model_path: str) -> DataFrame:
     """Add each crime's ``probability`` of a timely outcome under a saved model."""
     model = NaiveBayes.load(crimes.sparkSession, FEATURES, model_path)
     return model.probability(crimes, "true", "probability")
+
+
+@keeps_only_result
+def backtest(labelled: DataFrame, cutoff: str, model_path: str) -> DataFrame:
+    """`train` on the rows of `label_crimes` before ``cutoff``, and `score` the others."""
+    past, recent = split_by_month(materialize(labelled), "resolved", cutoff)
+    train(past, model_path)
+    return score(recent, model_path)

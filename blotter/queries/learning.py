@@ -13,7 +13,7 @@ from blotter.models.linkage import link_copies
 from blotter.models.outcome_chain import final_chances
 from blotter.queries.inputs import staged_incidents, staged_outcomes, staged_tables
 from blotter.sources.tables import RAW_INCIDENTS
-from blotter.workspace import materialize, new_folder
+from blotter.workspace import new_folder
 
 # The first month that the models don't learn from, unless another is given.
 CUTOFF = "2023-07"
@@ -35,11 +35,8 @@ def predict_timely_outcome(
     """The chance of an outcome within six months, for each crime in the given range of months."""
     incidents, outcomes = staged_tables(spark, data_dir)
     crimes = timely_outcome.label_crimes(incidents, outcomes)
-    crimes = materialize(crimes.filter(F.col("crime_month") <= last_month))
-    past, recent = split_by_month(crimes, "resolved", cutoff)
-    model_path = new_folder(spark, "timely-outcome-model")
-    timely_outcome.train(past, model_path)
-    return timely_outcome.score(recent, model_path)
+    crimes = crimes.filter(F.col("crime_month") <= last_month)
+    return timely_outcome.backtest(crimes, cutoff, new_folder(spark, "timely-outcome-model"))
 
 
 def infer_missing_district(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:

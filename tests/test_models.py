@@ -9,6 +9,7 @@ import pytest
 
 from blotter.models import timely_outcome
 from blotter.models.clusters import cluster_centres, settle
+from blotter.models.crime_type import infer_types
 from blotter.models.linkage import link_copies
 from blotter.models.outcome_chain import final_chances
 from blotter.queries import learning, learning_sql
@@ -36,14 +37,13 @@ def test_final_outcome_chances_solve_the_chain(spark, tables_dir):
     assert found == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_matrix_moves", [100, 1])
-def test_a_walk_may_circle_before_it_ends(spark, tmp_path, max_matrix_moves):
+def test_a_walk_may_circle_before_it_ends(spark, tmp_path):
     rows = [
         outcome(course, label, outcome_month=f"2021-0{month}")
         for course in ("ABAC", "BD")
         for month, label in enumerate(course, 1)
     ]
-    chances = final_chances(frame(spark, tmp_path, "outcomes", rows), max_matrix_moves)
+    chances = final_chances(frame(spark, tmp_path, "outcomes", rows))
     found = {row[0] + row[1]: row[2] for row in chances.collect()}
     expected = {"AC": 2 / 3, "AD": 1 / 3, "BC": 1 / 3, "BD": 2 / 3, "CC": 1, "DD": 1}
     assert found == pytest.approx(expected)
@@ -122,6 +122,14 @@ def test_crime_types_are_inferred_better_than_by_the_commonest(spark, tables_dir
         assert (tested.crime_type == tested.predicted_type).mean() >= best_constant + 0.03
 
 
+def test_whole_street_names_tell_any_number_of_types_apart(spark, tmp_path, output):
+    past = [incident(str(n), street=f"{n} Lane", crime_type=f"type {n}") for n in range(10_001)]
+    recent = [incident(n, street=f"{n} Lane", crime_type=None) for n in ("7", "10000", "unseen")]
+    found = infer_types(frame(spark, tmp_path, "incidents", past + recent), "2023-07", output)
+    expected = {"7": "type 7", "10000": "type 10000", "unseen": "type 0"}
+    assert dict(found.select("crime_id", "predicted_type").collect()) == expected
+
+
 @pytest.mark.parametrize(
     ("query", "label"),
     [
@@ -163,7 +171,8 @@ def test_a_forecast_ignores_the_months_that_it_forecasts(spark, tmp_path):
     assert forecasts_after_adding({"2023-07": 90, "2024-03": 90}) == 6 * [5.0]
 
 
-def test_planted_copies_are_found_among_chance_lookalikes(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["same_state", "new_state", "no_ids"])
+def test_planted_copies_are_found_among_chance_lookalikes(spark, tmp_path, kind):
     draw = random.Random(0)
 
     def filed_in(month):
@@ -185,11 +194,18 @@ def test_planted_copies_are_found_among_chance_lookalikes(spark, tmp_path):
     for number in draw.sample(range(1, 9000, 3), 90):
         original, new_id = rows[number], None if number % 2 else f"copy {number}"
         changes = {"crime_id": new_id, "source_file": filed_in(12), "reported_by": "NORTH "}
+        if kind == "new_state":
+            changes["last_outcome_category"] = "Closed"
+        if kind == "no_ids":
+            original["crime_id"] = changes["crime_id"] = None
         rows.append(original | changes)
-        planted[new_id, original["crime_id"]] += 1
+        planted[changes["crime_id"], original["crime_id"], original["longitude"]] += 1
     links = link_copies(frame(spark, tmp_path, "incidents", rows))
-    found = bag(links.select("crime_id", "original_id"))
-    assert (found & planted).total() >= 0.95 * max(planted.total(), found.total())
+    found = bag(links.select("crime_id", "original_id", "longitude"))
+    right = (found & planted).total()
+    # Without its state, a copy can't be told between two crimes of one place, month and type.
+    assert right >= (0.9 if kind == "new_state" else 0.95) * planted.total(), "recall"
+    assert right >= 0.95 * found.total(), "precision"
 
 
 def test_remarks_link_two_ids_of_one_delivery_and_nothing_else_does(spark, tmp_path):
