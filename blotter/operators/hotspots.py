@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.operators import tile_tasks
 from blotter.operators.grid import CELL, CELLS_PER_DEGREE
 from blotter.operators.joins import lookup_join
-from blotter.workspace import materialize
+from blotter.workspace import keeps_only_result, materialize
 
 cloudpickle.register_pickle_by_value(tile_tasks)
 
@@ -23,6 +23,12 @@ _TILE_SIDES = (64, 2048, tile_tasks.ROW_WIDTH)
 _SOUTH, _WEST = -90 * CELLS_PER_DEGREE, -180 * CELLS_PER_DEGREE
 
 
+@keeps_only_result
+def find_hotspots(cells: DataFrame, factor: float = DENSITY_FACTOR) -> DataFrame:
+    """The regions of the dense cells."""
+    return connect_regions(dense_cells(cells, factor))
+
+
 def dense_cells(cells: DataFrame, factor: float = DENSITY_FACTOR) -> DataFrame:
     """The cells whose ``crimes`` reach the given multiple of the mean over all cells."""
     cells = materialize(cells)

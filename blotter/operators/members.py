@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.workspace import materialize
+from blotter.workspace import keeps_only_result, materialize
 
 
 def with_checksum(members: DataFrame) -> DataFrame:
@@ -14,6 +14,7 @@ def with_checksum(members: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def repeated_members(members: DataFrame) -> DataFrame:
     """The non-empty members whose exact content had come before, and where it came first.
 

@@ -9,7 +9,7 @@ from blotter.functions.geo import is_usable_point
 from blotter.functions.months import is_month
 from blotter.operators.joins import lookup_join
 from blotter.operators.staging import drop_missing_keys
-from blotter.workspace import materialize
+from blotter.workspace import keeps_only_result, materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
@@ -70,6 +70,7 @@ def frequent_ids(raw_incidents: DataFrame, share: float = 0.0002) -> DataFrame:
     )
 
 
+@keeps_only_result
 def match_rates(
     incidents: DataFrame, outcomes: DataFrame, signature_ids: int = _SIGNATURE_IDS
 ) -> DataFrame:

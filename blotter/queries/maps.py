@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.grid import crimes_per_cell, heat_map
-from blotter.operators.hotspots import connect_regions, dense_cells
+from blotter.operators.hotspots import find_hotspots
 from blotter.operators.near_repeats import near_repeat_counts
 from blotter.sources.tables import RAW_INCIDENTS
 
@@ -15,7 +15,7 @@ def crime_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells with at least twice the mean crimes, joined into regions where they touch."""
-    return connect_regions(dense_cells(crimes_per_cell(RAW_INCIDENTS.read(spark, data_dir))))
+    return find_hotspots(crimes_per_cell(RAW_INCIDENTS.read(spark, data_dir)))
 
 
 def near_repeat_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
