@@ -7,9 +7,17 @@ import zipfile
 import zlib
 from typing import NamedTuple
 
-from blotter.functions.csv_text import MISSING_TOKENS
-from blotter.schemas import REQUIRED_HEADERS
-
+from tests.sample_delivery import INCIDENT_HEADER
+
+# The field values that mean "missing", and the headers that each kind of file must have.
+MISSING_TOKENS = (
+    ",#N/A,#N/A N/A,#NA,-1.#IND,-1.#QNAN,-NaN,-nan,1.#IND,1.#QNAN,<NA>,N/A,NA,NULL,NaN,None,n/a,"
+    "nan,null"
+).split(",")
+REQUIRED_HEADERS = {
+    "incident": INCIDENT_HEADER.split(","),
+    "outcome": ["Crime ID", "Outcome type"],
+}
 COORDINATES = ("Longitude", "Latitude")
 NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 

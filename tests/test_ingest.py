@@ -6,14 +6,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_text import MISSING_TOKENS, field_values
+from blotter.functions.csv_text import field_values
 from blotter.operators.csv_files import audit_files, decode_records
 from blotter.operators.csv_records import with_records
 from blotter.plans.ingest import audit_delivery, ingest
 from blotter.queries import deliveries, jobs, jobs_sql, streams
-from blotter.schemas import INCIDENT_COLUMNS, OUTCOME_COLUMNS, REQUIRED_HEADERS
+from blotter.schemas import INCIDENT_COLUMNS, OUTCOME_COLUMNS
 from blotter.sources.stores import Layout, read_staged
 from tests import plain_ingest
+from tests.plain_ingest import MISSING_TOKENS, REQUIRED_HEADERS
 from tests.sample_delivery import INCIDENT_HEADER, TREE
 from tests.support import (
     archive_rows,
