@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from blotter.plans.publishing import publish
 from blotter.plans.runs import Run
 from blotter.queries.catalogue import all_queries
 from blotter.sources.archives import MIN_ARCHIVE_BYTES, list_archive_files, unzip_files
-from blotter.sources.folders import read_tree, stream_tree
+from blotter.sources.folders import read_tree
 from blotter.sources.landing import BYTES_PER_BATCH
 from blotter.sources.report_store import write_documents
-from blotter.streaming.files import start_ingest
+from blotter.sources.stores import merged_table
+from blotter.streaming.files import catch_up_with_folder
 from blotter.workspace import scratch_space
 
 logger = logging.getLogger(__name__)
@@ -66,9 +68,12 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the files that have landed in a folder since the last call."""
-    files = stream_tree(spark, args.folder, args.bytes_per_batch)
     rules = IngestRules(args.month_pattern, args.min_rows)
-    start_ingest(files, args.output, rules, args.interval).awaitTermination()
+    while True:
+        catch_up_with_folder(spark, args.folder, args.output, rules, args.bytes_per_batch)
+        if args.interval is None:
+            return
+        time.sleep(args.interval)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,6 +81,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(merge_staged(spark, args.outcomes, args.incidents, args.merged)._asdict()))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work the updates of a merged table into its district folders, where other tools see them."""
+    merged_table(spark, args.merged).compact()
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compute, check and write the five reports."""
     return 1 if publish(spark, args.merged, args.reports, args.tolerance).failed else 0
@@ -151,10 +161,11 @@ def _parser() -> argparse.ArgumentParser:
             help=f"accept any YYYY-MM folder instead of {MONTH_FOLDER}",
         )
     run.add_argument("--run-id", help="resume the run with this id, or start it if it is new")
-    watch.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
+    watch.add_argument("--interval", type=float, help="keep running, pausing this many seconds")
     watch.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
 
     add(_merge, "outcomes", "incidents", "merged")
+    add(_compact, "merged")
     for options in (run, add(_publish, "merged", "reports")):
         options.add_argument("--tolerance", type=float, default=PERCENT_TOLERANCE)
     add(_documents, "reports", "target")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_text, paths
 from blotter.functions.text import matches_fully
-from blotter.operators.csv_records import spread_in_pieces, with_records
+from blotter.operators.csv_records import chunk_column, spread_in_pieces, with_records
 from blotter.operators.staging import MIN_FILE_ROWS
 from blotter.operators.trees import MONTH_FOLDER, mark_leaves
 from blotter.schemas import COORDINATES, INCIDENT, OUTCOME, REQUIRED_HEADERS
@@ -131,9 +131,9 @@ def _check_names(files: DataFrame, rules: IngestRules) -> DataFrame:
         .when(~paths.is_csv("file_path"), "not_csv")
         .when(~F.col("kind").isin(*rules.kinds), SKIPPED)
     )
-    return routed.withColumn("problem", F.coalesce("problem", problem)).selectExpr(
-        *_FILE, "problem", "if(problem IS NULL, file_bytes, NULL) AS file_bytes"
-    )
+    content = "if(problem IS NULL, file_bytes, NULL) AS file_bytes"
+    checked = routed.withColumn("problem", F.coalesce("problem", problem))
+    return checked.selectExpr(*_FILE, *chunk_column(files), "problem", content)
 
 
 def _check_headers(files: DataFrame) -> DataFrame:

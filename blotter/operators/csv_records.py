@@ -25,6 +25,11 @@ def with_records(files: DataFrame) -> DataFrame:
     )
 
 
+def chunk_column(files: DataFrame) -> list[str]:
+    """The column that numbers the rows of a file read in parts, if the table's source has one."""
+    return ["chunk"] if "chunk" in files.columns else []
+
+
 def is_large() -> Column:
     """Whether a file is too large to leave to one task."""
     return F.octet_length("file_bytes") > _WHOLE_FILE_BYTES

@@ -83,14 +83,33 @@ def salted_join(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def fetch_if_tiny(table: DataFrame) -> pa.Table | None:
-    """The table's rows, unless they are many or one of them is wide."""
-    row = F.when(F.octet_length(_as_text(table)) <= _FETCHED_ROW_BYTES, F.struct("*"))
+def split_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
+) -> DataFrame:
+    """The rows of `salted_join`, with only the hot keys going through lanes.
+
+    The others join on the bare keys, so partners that were just grouped by these aren't shuffled
+    again. Both sides are read twice, and so should come straight from a shuffle.
+    """
+    if hot is None:
+        return rows.join(partners, list(keys), how)
+
+    def having(side: DataFrame, lanes: str) -> DataFrame:
+        return with_lanes(side, keys, hot).filter(lanes).drop("_lanes")
+
+    heavy = salted_join(having(rows, "_lanes > 1"), having(partners, "_lanes > 1"), keys, how, hot)
+    return having(rows, "_lanes = 1").join(partners, list(keys), how).unionByName(heavy)
+
+
+def fetch_if_tiny(table: DataFrame) -> DataFrame | None:
+    """A computed copy of the table, unless its rows are many or one of them is wide."""
+    schema = table.schema.toNullable()
+    row = F.when(F.octet_length(_as_text(table)) <= _FETCHED_ROW_BYTES, F.struct("*").cast(schema))
     most = min(_FETCHED_ROWS, settings.BROADCAST_ROWS.get(table.sparkSession))
     (rows,) = table.select(row.alias("row")).limit(most + 1).toArrow().columns
     if len(rows) > most or rows.null_count:
         return None
-    return pa.table(rows.flatten(), table.columns)
+    return table.sparkSession.createDataFrame(pa.table(rows.flatten(), table.columns), schema)
 
 
 class Lookup:
@@ -114,7 +133,7 @@ class Lookup:
     def _small(self) -> DataFrame | None:
         table, spark = self._table, self._table.sparkSession
         if (fetched := fetch_if_tiny(table)) is not None:
-            return spark.createDataFrame(fetched, table.schema.toNullable())
+            return fetched
         rows, size = table.agg(F.count("*"), F.sum(F.octet_length(_as_text(table)))).first()
         fits = rows <= settings.BROADCAST_ROWS.get(spark)
         return table if fits and size <= settings.BROADCAST_BYTES.get(spark) else None

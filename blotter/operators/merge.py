@@ -2,34 +2,42 @@
 
 A *joined row* pairs an incident row with an outcome row of its crime id, repeats included on both
 sides; an incident without an outcome gives one joined row with a null ``outcome_type``. A *case*
-is a distinct joined row. Both sides are reduced to their distinct rows before they meet, so
-repeats never multiply in the join.
+is a distinct joined row. Both sides lose their repeats before they meet, so these never multiply
+in the join.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.concurrency import run_together
 from blotter.operators.copies import expand_copies
-from blotter.operators.joins import hot_keys, salted_join
+from blotter.operators.joins import hot_keys, salted_join, split_join
+from blotter.operators.staging import stage, stage_and_find_hot_ids
 from blotter.schemas import CASE_COLUMNS, INCIDENT_COLUMNS, MISSING_TEXT, OUTCOME_COLUMNS
 
 _CRIME = ["crime_id"]
 
 
 def join_outcomes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The left join on the crime id, all columns kept, for tables that hold no repeats."""
-    return salted_join(incidents, outcomes, _CRIME, "left", hot_keys(incidents, _CRIME))
+    """Each incident row, with all its columns, beside each distinct outcome type of its id."""
+    return _paired(incidents, outcomes, hot_keys(incidents, _CRIME))
 
 
 def distinct_cases(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per case. Outcomes without an incident give none."""
-    return salted_join(
-        incidents.select(INCIDENT_COLUMNS).distinct(),
-        outcomes.select(OUTCOME_COLUMNS).distinct(),
-        _CRIME,
-        "left",
-        hot_keys(incidents, _CRIME),
-    )
+    distinct = incidents.select(INCIDENT_COLUMNS).distinct()
+    return _paired(distinct, outcomes, hot_keys(incidents, _CRIME))
+
+
+def tallied_cases(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per case. Each incident's first case has all its ``joined_rows``, the others 0."""
+    distinct = incidents.groupBy(INCIDENT_COLUMNS).agg(F.count("*").alias("incident_rows"))
+    crimes = _with_outcomes(distinct, outcomes, hot_keys(incidents, _CRIME))
+    cases = crimes.select("*", F.posexplode_outer("types").alias("number", "outcome_type"))
+    tally = "if(number > 0, 0, incident_rows * coalesce(outcome_rows, 1)) AS joined_rows"
+    return cases.selectExpr(*CASE_COLUMNS, tally)
 
 
 def counted_cases(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -73,3 +81,23 @@ def project_merged(cases: DataFrame, *kept: str) -> DataFrame:
 def merge(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The merged table of two staged tables: one row per case."""
     return project_merged(distinct_cases(incidents, outcomes))
+
+
+def stage_and_merge(raw_incidents: DataFrame, raw_outcomes: DataFrame) -> DataFrame:
+    """`merge` of two tables as delivered, each of which is measured in a single scan."""
+    staging = [partial(stage_and_find_hot_ids, raw_incidents), partial(stage, raw_outcomes)]
+    (incidents, hot), outcomes = run_together(raw_incidents.sparkSession, staging)
+    return project_merged(_paired(incidents.select(INCIDENT_COLUMNS).distinct(), outcomes, hot))
+
+
+def _paired(incidents: DataFrame, outcomes: DataFrame, hot: DataFrame | None) -> DataFrame:
+    each_type = F.explode_outer("types").alias("outcome_type")
+    return _with_outcomes(incidents, outcomes, hot).select(*incidents.columns, each_type)
+
+
+def _with_outcomes(incidents: DataFrame, outcomes: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Add each id's outcome ``types``. The shuffle that gathers them also serves the join."""
+    crimes = outcomes.groupBy(_CRIME).agg(
+        F.collect_set("outcome_type").alias("types"), F.count("*").alias("outcome_rows")
+    )
+    return split_join(incidents, crimes, _CRIME, "left", hot)

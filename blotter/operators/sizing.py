@@ -29,5 +29,8 @@ def spread_files(files: DataFrame, *keys: str) -> DataFrame:
     if size > settings.EVEN_INPUT_BYTES.get(spark):
         return files
     cores = spark.sparkContext.defaultParallelism
-    waves = 1 + size // (cores * _FILE_BYTES_PER_TASK)
-    return files.repartition(waves * cores, *keys)
+    tasks = cores * (1 + size // (cores * _FILE_BYTES_PER_TASK))
+    # Files that tasks unpack or read by path may be far larger than any table behind them.
+    if "chunk" in files.columns:
+        tasks = max(tasks, shuffle_partitions(files))
+    return files.repartition(tasks, *keys)

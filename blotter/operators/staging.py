@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import draw_chance, fetch_if_tiny, is_hot, lanes_table, lookup_join
 from blotter.schemas import MISSING_COORDINATE, MISSING_TEXT
 
 # A file must bring this many rows with a crime id to be staged.
@@ -44,3 +44,25 @@ def clean(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, min_rows: int = MIN_FILE_ROWS) -> DataFrame:
     """Drop unkeyed rows, then the files left with too few rows, and fill what is missing."""
     return fill_missing(drop_sparse_files(drop_missing_keys(rows), min_rows))
+
+
+def stage_and_find_hot_ids(
+    rows: DataFrame, min_rows: int = MIN_FILE_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of `stage` and the `hot_keys` of their ids, from one measuring scan."""
+    keyed = drop_missing_keys(rows)
+    drawn_id = F.when(F.rand(0) < draw_chance(rows), F.xxhash64("crime_id")).alias("key_hash")
+    is_notable = F.when(F.col("is_file"), F.col("count") < min_rows).otherwise(
+        F.isnotnull("key_hash") & is_hot(rows, F.col("count"))
+    )
+    notable = (
+        keyed.select("source_file", drawn_id)
+        .groupingSets([["source_file"], ["key_hash"]], "source_file", "key_hash")
+        .agg((F.grouping("key_hash") == 1).alias("is_file"), F.count("*").alias("count"))
+        .filter(is_notable)
+    )
+    if (fetched := fetch_if_tiny(notable)) is not None:
+        notable = fetched
+    sparse = notable.filter("is_file").select("source_file")
+    staged = fill_missing(lookup_join(keyed, sparse, ["source_file"], "left_anti"))
+    return staged, lanes_table(notable.filter("NOT is_file"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import csv_text, paths
 from blotter.functions.text import matches_fully
-from blotter.operators.csv_records import is_large, spread_in_pieces, with_records
+from blotter.operators.csv_records import chunk_column, is_large, spread_in_pieces, with_records
 from blotter.operators.joins import lookup_join
 
 # Without a known layout, these two markers could be real values.
@@ -32,7 +32,7 @@ _TYPES = ["void", *TYPE_PATTERNS, "string"]
 
 
 def typed_columns(files: DataFrame) -> DataFrame:
-    """One row per ``piece`` of each file, with its ``row_count`` and ``columns`` or a ``problem``.
+    """Per ``chunk`` and ``piece`` of each file, its ``row_count`` and ``columns`` or a ``problem``.
 
     A column has a ``name``, a ``size``, an ``inferred_type`` and its values in the field of that
     type's name. The type is "void" if every field is missing and "string" if no other fits; a
@@ -42,8 +42,9 @@ def typed_columns(files: DataFrame) -> DataFrame:
     agree on the types and the problem.
     """
     content = F.when(paths.is_csv("file_path"), F.col("file_bytes"))
-    csvs = files.select("file_path", content.alias("file_bytes"))
-    pieces, large = _profile(spread_in_pieces(csvs)), csvs.filter(is_large())
+    csvs = files.select("file_path", *chunk_column(files), content.alias("file_bytes"))
+    chunk = F.coalesce(*chunk_column(files), F.lit(None).cast("int"))
+    pieces, large = _profile(spread_in_pieces(csvs)), csvs.filter(is_large() | chunk.isNotNull())
     if not large.isEmpty():
         agreed = _agree(_profile(spread_in_pieces(large)))
         pieces = lookup_join(pieces, agreed, ["file_path"], "left").withColumns(
@@ -52,6 +53,7 @@ def typed_columns(files: DataFrame) -> DataFrame:
     columns = F.zip_with("columns", F.transform("fits", _first_type), _with_values)
     return pieces.select(
         "file_path",
+        F.zeroifnull(chunk).alias("chunk"),
         "piece",
         "problem",
         F.size("rows").cast("bigint").alias("row_count"),

@@ -1,29 +1,30 @@
 """Conversion of arbitrary CSV files to Parquet, without any cleaning."""
 
 from functools import partial
-from urllib.parse import quote
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.operators.type_inference import typed_columns
-from blotter.sources import parquet_tasks
-from blotter.workspace import qualified, store
+from blotter.sources import file_tasks, parquet_tasks
+from blotter.workspace import start_afresh, store, uri_of
 
+cloudpickle.register_pickle_by_value(file_tasks)
 cloudpickle.register_pickle_by_value(parquet_tasks)
 
 
 def convert_to_parquet(files: DataFrame, output: str) -> DataFrame:
-    """Write each well-formed CSV as a Parquet file with its own inferred types.
+    """Replace the output with each well-formed CSV as a Parquet folder with its own types.
 
-    The files go to ``<output>/files``, named by a checksum of their source path; a large CSV gives
-    several with one schema. The manifest, which is stored beside them and returned, maps each
-    source to a ``parquet_file`` and its ``columns``, or to the ``problem`` that got it skipped.
+    ``2021-01/x.csv`` becomes ``<output>/files/2021-01_x.<checksum of the path>.parquet``, whatever
+    its size. The manifest, which is stored beside the folders and returned, maps each source to its
+    ``parquet_file`` parts and their ``columns``, or to the ``problem`` that got it skipped.
     """
-    folder = quote(qualified(files.sparkSession, f"{output}/files"), safe=":/@")
-    name = F.format_string("%s-%05d.parquet", F.sha2("file_path", 256), "piece")
+    start_afresh(files.sparkSession, f"{output}/files")
+    folder = uri_of(files.sparkSession, f"{output}/files")
+    name = F.format_string("%s/part-%05d-%05d.parquet", _folder_name("file_path"), "chunk", "piece")
     typed = typed_columns(files).withColumn("parquet_file", F.when(F.isnull("problem"), name))
     written = typed.mapInArrow(
         partial(parquet_tasks.write_typed_files, folder),
@@ -40,3 +41,11 @@ def converted_columns(manifest: DataFrame) -> DataFrame:
         .groupBy("file_path", "column_number", "column_name", "inferred_type")
         .agg(F.sum("row_count").alias("row_count"), F.sum("null_count").alias("null_count"))
     )
+
+
+def _folder_name(path: str) -> Column:
+    """A name that recalls the path, is safe on any file system and belongs to that path alone."""
+    plain = F.regexp_replace(F.regexp_replace(path, r"\.csv\z", ""), "[^A-Za-z0-9-]+", "_")
+    stem = F.regexp_replace(F.right(plain, F.lit(150)), r"\A_", "")
+    checksum = F.substring(F.sha2(path, 256), 1, 32)
+    return F.concat_ws(".", F.nullif(stem, F.lit("")), checksum, F.lit("parquet"))

@@ -1,5 +1,7 @@
 """Jobs on delivered files: stage them, audit them, or keep an unpacked copy of archives."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +13,9 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.members import with_checksum
 from blotter.operators.staging import clean
 from blotter.schemas import REQUIRED_HEADERS
-from blotter.sources.stores import Layout, staged_table
-from blotter.workspace import materialize, scratch_space, store
+from blotter.sources.partitioned import PartitionedTable
+from blotter.sources.stores import Layout, audit_table, staged_table
+from blotter.workspace import exists, materialize, scratch_space, store
 
 # Files with these statuses are passed over even by a strict ingest.
 _HARMLESS = ("not_leaf", "not_csv", "too_few_rows")
@@ -22,36 +25,40 @@ class DeliveryRefused(ValueError):
     """The delivery breaks the ingest rules. Its audit is written, the staged tables are not."""
 
 
-def ingest(
-    files: DataFrame, output: str, rules: IngestRules = IngestRules(), subfolder: str = ""
-) -> DataFrame:
+def ingest(files: DataFrame, output: str, rules: IngestRules = IngestRules()) -> DataFrame:
     """Overwrite the staged tables with the acceptable files of a folder tree or of archives.
 
     Every file is decoded once. The audit, which gives the reason for each rejection, is written
-    beside the staged tables and returned. ``subfolder`` confines the writes to one part of each.
+    beside the staged tables and returned.
     """
     spark, layout = files.sparkSession, Layout(output)
     with scratch_space(spark):
-        records = materialize(decode_records(files, rules))
-        audit = store(audit_files(records, rules), f"{layout.file_audit}/{subfolder}")
+        records, audits = _decoded(files, rules), audit_table(spark, layout.file_audit)
+        audits.overwrite(audit_files(records, rules))
+        audit = audits.read()
         _check_delivery(audit, rules)
-        rejected = _with_file_key(rejections(audit)).select("file_key")
-        keyed = clean(_with_file_key(records))
-        accepted = lookup_join(keyed, rejected, ["file_key"], "left_anti")
-
-        def write(kind: str) -> None:
-            rows = accepted.filter(F.col("kind") == kind).selectExpr(
-                *REQUIRED_HEADERS[kind].values(),
-                "archive_id",
-                "file_path AS source_file",
-                "source_month",
-            )
-            staged_table(spark, f"{layout.staged(kind)}/{subfolder}", kind).overwrite(rows)
-
-        run_together(spark, [partial(write, kind) for kind in rules.kinds])
+        _stage(records, audit, layout, rules, PartitionedTable.overwrite)
     return audit
 
 
+def append_delivery(files: DataFrame, output: str, rules: IngestRules, token: str) -> None:
+    """Add further files to the tables of `ingest`. A repeat with the same ``token`` adds nothing.
+
+    A folder need not be a leaf here, since a subfolder might land at any later time.
+    """
+    spark, layout, rules = files.sparkSession, Layout(output), replace(rules, leaves_only=False)
+
+    def append(table: PartitionedTable, rows: DataFrame) -> None:
+        replace(table, starts_empty=not exists(spark, table.path)).append(rows, token)
+
+    with scratch_space(spark):
+        records = _decoded(files, rules)
+        audit = materialize(audit_files(records, rules))
+        _check_delivery(audit, rules)
+        _stage(records, audit, layout, rules, append)
+        audit_table(spark, layout.file_audit).append(audit, token)
+
+
 def audit_delivery(files: DataFrame, output: str, rules: IngestRules = IngestRules()) -> DataFrame:
     """Write and return the audit that `ingest` would give, and quarantine the rejected files."""
     layout = Layout(output)
@@ -80,6 +87,31 @@ def store_members(members: DataFrame, output: str) -> DataFrame:
     return stored.filter("problem IS NULL").drop("problem")
 
 
+def _decoded(files: DataFrame, rules: IngestRules) -> DataFrame:
+    """The records, stored by kind if several are staged, so that each table reads only its own."""
+    by_kind = "kind" if len(rules.kinds) > 1 else None
+    return materialize(decode_records(files, rules), partition_by=by_kind)
+
+
+def _stage(
+    records: DataFrame,
+    audit: DataFrame,
+    layout: Layout,
+    rules: IngestRules,
+    write: Callable[[PartitionedTable, DataFrame], None],
+) -> None:
+    spark, rejected = records.sparkSession, _with_file_key(rejections(audit)).select("file_key")
+    accepted = lookup_join(_with_file_key(records), rejected, ["file_key"], "left_anti")
+
+    def write_kind(kind: str) -> None:
+        rows = accepted.filter(F.col("kind") == kind).selectExpr(
+            *REQUIRED_HEADERS[kind].values(), "archive_id", "file_path AS source_file", "source_month"
+        )
+        write(staged_table(spark, layout.staged(kind), kind), clean(rows))
+
+    run_together(spark, [partial(write_kind, kind) for kind in rules.kinds])
+
+
 def _check_delivery(audit: DataFrame, rules: IngestRules) -> None:
     faults = rejections(audit).filter(~F.col("status").isin(*_HARMLESS))
     if rules.strict and (fault := faults.first()):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
 from blotter.functions.paths import source_month
-from blotter.operators.merge import counted_cases, project_merged
+from blotter.operators.merge import project_merged, tallied_cases
 from blotter.operators.staging import stage
 from blotter.schemas import INCIDENT, OUTCOME, REQUIRED_HEADERS
 from blotter.sources.stores import Layout, merged_table, read_staged, staged_table
@@ -53,10 +53,10 @@ def merge_staged(
     outcomes = read_staged(spark, outcomes_path, OUTCOME)
     table = merged_table(spark, merged_path)
     pairs = Observation()
-    cases = table.cluster(project_merged(counted_cases(incidents, outcomes), "copies")).observe(
-        pairs, F.expr("coalesce(sum(copies), 0) AS joined_rows"), F.expr("count(*) AS merged_rows")
-    )
-    write = partial(table.overwrite, cases.drop("copies"), clustered=True)
+    joined = F.expr("coalesce(sum(joined_rows), 0) AS joined_rows")
+    cases = table.cluster(project_merged(tallied_cases(incidents, outcomes), "joined_rows"))
+    observed = cases.observe(pairs, joined, F.count("*").alias("merged_rows")).drop("joined_rows")
+    write = partial(table.overwrite, observed, clustered=True)
     _, outcome_rows, incident_rows = run_together(spark, [write, outcomes.count, incidents.count])
     counts = MergeCounts(outcome_rows, incident_rows, **pairs.get)
     logger.info("Merged into %s: %s", merged_path, counts)
@@ -71,7 +71,7 @@ def merge_output(spark: SparkSession, output: str) -> MergeCounts:
 
 def read_district(spark: SparkSession, merged_path: str, district: str) -> DataFrame:
     """One district's cases. Only its own partition is read."""
-    return merged_table(spark, merged_path).read().filter(F.col("districtName") == district)
+    return merged_table(spark, merged_path).read_partitions([district])
 
 
 def export_merged(

@@ -1,6 +1,6 @@
 """Jobs that bring stored tables up to date without rebuilding them. Each is safe to repeat."""
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,37 +12,39 @@ from blotter.operators.merge import merge
 from blotter.operators.reissues import VERSION, newest_versions
 from blotter.operators.staging import stage
 from blotter.schemas import INCIDENT, INCIDENT_COLUMNS, OUTCOME, OUTCOME_COLUMNS
-from blotter.sources.stores import Layout, merged_table, read_staged, staged_table
+from blotter.sources.stores import Layout, merged_table, read_staged, staged_table, versions_table
 from blotter.workspace import keeps_only_result, materialize, scratch_space
 
 
 def apply_reissues(reissued: DataFrame, staged_path: str) -> None:
     """Replace each reissued file in the staged incident table, unless it holds a later version.
 
-    Only the months with such a file are rewritten. Beside its staged rows, a version leaves one
-    unkeyed row, so that even a version with nothing to stage keeps older ones from coming back.
+    Only the months with such a file are rewritten. The versions applied are noted in a table of
+    their own, so that even one with nothing to stage keeps older ones from coming back.
     """
-    table = staged_table(reissued.sparkSession, staged_path, INCIDENT)
+    spark = reissued.sparkSession
+    table, versions = staged_table(spark, staged_path, INCIDENT), versions_table(spark, staged_path)
     table.recover()
+    versions.recover()
     offered = newest_versions(reissued).withColumn("source_month", source_month("source_file"))
-    applied = table.read().filter("crime_id IS NULL").select(VERSION)
-    newer = (
-        offered.join(applied.withColumnRenamed("reissued_at", "held"), "source_file", "left")
-        .filter("held IS NULL OR held < reissued_at")
-        .drop("held")
-    )
-    with scratch_space(reissued.sparkSession):
-        newer = materialize(newer)
+    held = newest_versions(versions.read()).withColumnRenamed("reissued_at", "held")
+    newer = offered.join(held, "source_file", "left").filter("held IS NULL OR held < reissued_at")
+    with scratch_space(spark):
+        newer = materialize(newer.drop("held"))
+        if newer.isEmpty():
+            return
         rows = lookup_join(reissued.select(*INCIDENT_COLUMNS, *VERSION), newer, VERSION)
-        table.upsert(stage(rows).unionByName(newer, allowMissingColumns=True), ["source_file"])
+        table.upsert(stage(rows), newer.select("source_month", "source_file"))
+        versions.append(newer, uuid.uuid4().hex)
 
 
 @keeps_only_result
 def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
     """Add whole new outcome files to the staged outcomes and the merged table of an output folder.
 
-    Only the crimes that the files mention are merged again, and only the districts in which a row
-    changes are rewritten. Returns the merged rows whose number of copies changed.
+    Only the crimes that the files mention are merged again, and only the rows of those that change
+    are written, as a revision of the merged table. Returns the merged rows whose number of copies
+    changed.
     """
     spark, layout = late_outcomes.sparkSession, Layout(output)
     staged = staged_table(spark, layout.staged(OUTCOME), OUTCOME)
@@ -52,15 +54,23 @@ def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
 
     late = stage(late_outcomes.select(*OUTCOME_COLUMNS, "source_file"))
     late = materialize(late.withColumn("source_month", source_month("source_file")))
-    touched = Lookup(late.select("crime_id").distinct(), ["crime_id"])
+    touched = Lookup(materialize(late.select("crime_id").distinct()), ["crime_id"])
     incidents = touched.join(read_staged(spark, layout.staged(INCIDENT), INCIDENT), "left_semi")
-    outcomes = touched.join(staged.read(), "left_semi").unionByName(late, allowMissingColumns=True)
+    earlier = materialize(touched.join(staged.read(), "left_semi").select(late.columns))
     before = touched.join(merged.read().withColumn("crime_id", F.col("crimeId")), "left_semi")
-    after = materialize(merge(incidents, outcomes))
+    after = materialize(merge(materialize(incidents.select(INCIDENT_COLUMNS)), earlier.union(late)))
     changes = materialize(_copy_changes(before.drop("crime_id"), after))
-    revised = lookup_join(after, changes.select("crimeId").distinct(), ["crimeId"], "left_semi")
-    stage_late = partial(staged.upsert, late, ["source_file", *OUTCOME_COLUMNS])
-    run_together(spark, [stage_late, partial(merged.upsert, revised, ["crimeId"])])
+
+    def revise_merged() -> None:
+        if not changes.isEmpty():
+            crimes = changes.select("crimeId").distinct()
+            merged.revise(lookup_join(after, crimes, ["crimeId"], "left_semi"))
+
+    def stage_new_files() -> None:
+        known = earlier.select("source_file").distinct()
+        staged.append(lookup_join(late, known, ["source_file"], "left_anti"), uuid.uuid4().hex)
+
+    run_together(spark, [revise_merged, stage_new_files])
     return changes
 
 

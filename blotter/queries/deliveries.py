@@ -22,13 +22,13 @@ def check_archive_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the members of all readable archives, and list their sizes and checksums."""
-    stored = store_members(_members(spark, data_dir), new_folder(spark, "unpacked"))
+    stored = store_members(_whole_members(spark, data_dir), new_folder(spark, "unpacked"))
     return stored.select("archive_id", "file_path", "size_bytes", "sha256")
 
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive members whose content had already been delivered, and where it came first."""
-    return repeated_members(_members(spark, data_dir))
+    return repeated_members(_whole_members(spark, data_dir))
 
 
 def discover_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +77,13 @@ def stage_outcome_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both staged tables from the CSVs in all readable archives and read them back."""
     output = new_folder(spark, "ingest")
-    ingest(_members(spark, data_dir), output)
+    ingest(archives.unzip(RAW_ARCHIVES.read(spark, data_dir)), output)
     incidents, outcomes = (_read_back(spark, output, kind) for kind in (INCIDENT, OUTCOME))
     return incidents.unionByName(outcomes, allowMissingColumns=True)
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.unzip(RAW_ARCHIVES.read(spark, data_dir))
+def _whole_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.unzip(RAW_ARCHIVES.read(spark, data_dir), chunk_bytes=archives.WHOLE_MEMBERS)
 
 
 def _stage_tree(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

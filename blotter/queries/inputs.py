@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.concurrency import run_together
-from blotter.operators.merge import merge
+from blotter.operators.merge import stage_and_merge
 from blotter.operators.staging import stage
 from blotter.sources.tables import RAW_INCIDENTS, RAW_OUTCOMES
 
@@ -29,4 +29,4 @@ def staged_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge(*staged_tables(spark, data_dir))
+    return stage_and_merge(*raw_tables(spark, data_dir))

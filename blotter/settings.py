@@ -28,6 +28,9 @@ BROADCAST_BYTES = Limit("spark.blotter.broadcastBytes", 64 << 20)
 # A join key with about this many rows, or more, is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.blotter.hotKeyRows", 200_000)
 
+# A stream compacts a table once this many of its revisions have gathered.
+OPEN_REVISIONS = Limit("spark.blotter.openRevisions", 100)
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

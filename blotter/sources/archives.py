@@ -2,24 +2,31 @@
 
 A *members* table has ``archive_id``, ``fetched_at``, ``file_path``, ``file_bytes`` and ``problem``.
 An archive gives either all its members, with a null problem, or one row without a file whose
-``problem`` says why. Member names are only ever data: nothing is extracted under them.
+``problem`` says why. A member of over ``chunk_bytes`` takes several rows, numbered in ``chunk``.
+Member names are only ever data: nothing is extracted under them.
 """
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.operators.joins import lookup_join
-from blotter.operators.sizing import shuffle_partitions
-from blotter.sources import zip_tasks
+from blotter.operators.sizing import shuffle_partitions, spread_files
+from blotter.sources import file_tasks, zip_tasks
+from blotter.sources.file_tasks import CHUNK_BYTES
 from blotter.workspace import materialize
 
+cloudpickle.register_pickle_by_value(file_tasks)
 cloudpickle.register_pickle_by_value(zip_tasks)
 
 # A smaller download is an error page or a broken transfer.
 MIN_ARCHIVE_BYTES = 1_000_000
 UNDERSIZED_ARCHIVE = "undersized_archive"
+# As ``chunk_bytes``, this leaves whole every member that can be one value.
+WHOLE_MEMBERS = 2_000_000_000
 
 _MEMBER_SCHEMA = from_arrow_schema(zip_tasks.MEMBER_SCHEMA)
 
@@ -32,7 +39,7 @@ def check_sizes(archives: DataFrame, min_bytes: int = MIN_ARCHIVE_BYTES) -> Data
     )
 
 
-def unzip(archives: DataFrame, min_bytes: int = 0) -> DataFrame:
+def unzip(archives: DataFrame, min_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The members of a table of downloads, whose content is in ``archive_bytes``."""
     accepted = F.octet_length("archive_bytes") >= min_bytes
     checked = archives.select(
@@ -41,7 +48,8 @@ def unzip(archives: DataFrame, min_bytes: int = 0) -> DataFrame:
         F.when(accepted, F.col("archive_bytes")).alias("archive_bytes"),
         F.when(~accepted, UNDERSIZED_ARCHIVE).alias("problem"),
     )
-    return checked.mapInArrow(zip_tasks.unzip_values, _MEMBER_SCHEMA)
+    spread = spread_files(checked, "archive_id", "fetched_at")
+    return spread.mapInArrow(partial(zip_tasks.unzip_values, chunk_bytes), _MEMBER_SCHEMA)
 
 
 def list_archive_files(spark: SparkSession, location: str) -> DataFrame:
@@ -55,21 +63,26 @@ def list_archive_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def unzip_files(listing: DataFrame, min_bytes: int = 0, range_bytes: int = 32 << 20) -> DataFrame:
+def unzip_files(
+    listing: DataFrame,
+    min_bytes: int = 0,
+    range_bytes: int = 32 << 20,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """The members of the archives of `list_archive_files`.
 
-    An archive is cut into byte ranges that different tasks read straight from storage, so one
-    archive holding the whole history is unpacked by the whole cluster and may have any size.
+    An archive's directory is read once and dealt out in runs of members, which different tasks read
+    straight from storage. So one archive holding the whole history is unpacked by the whole cluster
+    and may have any size.
     """
-    accepted = F.col("size_bytes") >= max(min_bytes, 1)
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(range_bytes))
-    ranges = (
+    accepted, tasks = F.col("size_bytes") >= max(min_bytes, 1), shuffle_partitions(listing)
+    range_schema = from_arrow_schema(zip_tasks.RANGE_SCHEMA)
+    decoded = materialize(
         listing.filter(accepted)
-        .withColumn("start", F.explode(starts))
-        .withColumn("end", F.col("start") + range_bytes)
-        .repartition(shuffle_partitions(listing), "archive_id", "start")
+        .mapInArrow(partial(zip_tasks.plan_ranges, range_bytes), range_schema)
+        .repartition(tasks, "archive_id", "range")
+        .mapInArrow(partial(zip_tasks.unzip_ranges, chunk_bytes), _MEMBER_SCHEMA)
     )
-    decoded = materialize(ranges.mapInArrow(zip_tasks.unzip_ranges, _MEMBER_SCHEMA))
     damaged = decoded.filter("problem IS NOT NULL").distinct()
     undersized = listing.filter(~accepted).select(
         "archive_id", "fetched_at", F.lit(UNDERSIZED_ARCHIVE).alias("problem")

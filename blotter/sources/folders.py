@@ -1,35 +1,47 @@
-"""A folder tree on any Hadoop file system as a table of ``file_path`` and ``file_bytes``.
+"""A folder tree in storage as a table of ``file_path`` and ``file_bytes``.
 
-As always in Spark, empty files and names that begin with ``_`` or ``.`` are not listed.
+Spark's own file sources pass over empty files and names that begin with ``_`` or ``.``. A delivery
+must be accounted for in full, so tasks list the tree level by level and then read the files by
+path. A large file takes several rows, which are numbered in ``chunk``.
 """
 
+from functools import partial, reduce
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from blotter.operators.sizing import shuffle_partitions
+from blotter.sources import file_tasks
+from blotter.workspace import materialize, uri_of
 
-from blotter.sources.landing import BYTES_PER_BATCH, landing_files
-from blotter.workspace import qualified
+cloudpickle.register_pickle_by_value(file_tasks)
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+def read_tree(
+    spark: SparkSession, folder: str, chunk_bytes: int = file_tasks.CHUNK_BYTES
+) -> DataFrame:
+    """Every file below the folder, with its path relative to the folder."""
+    return read_listed(list_tree(spark, folder), folder, chunk_bytes)
 
 
-def read_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below the folder, with its path relative to the folder."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _relative_to(reader.load(folder), folder)
+def list_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``size_bytes`` of the files that are there just now."""
+    look_inside = partial(file_tasks.list_folders, uri_of(spark, folder))
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while count := folders.count():
+        spread = folders.repartition(min(count, shuffle_partitions(folders)), "file_path")
+        entries = spread.mapInArrow(look_inside, from_arrow_schema(file_tasks.LISTING_SCHEMA))
+        levels.append(materialize(entries))
+        folders = levels[-1].filter("is_folder")
+    return reduce(DataFrame.union, levels).filter("NOT is_folder").drop("is_folder")
 
 
-def stream_tree(
-    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
+def read_listed(
+    listing: DataFrame, folder: str, chunk_bytes: int = file_tasks.CHUNK_BYTES
 ) -> DataFrame:
-    """The rows of `read_tree` as a stream that picks up files as they land."""
-    reader = landing_files(spark, _LISTING_SCHEMA, bytes_per_batch).format("binaryFile")
-    return _relative_to(reader.option("recursiveFileLookup", True).load(folder), folder)
-
-
-def _relative_to(listing: DataFrame, folder: str) -> DataFrame:
-    root = qualified(listing.sparkSession, folder).rstrip("/") + "/"
-    return listing.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    """The content of the files that `list_tree` found in the folder."""
+    read = partial(file_tasks.read_files, uri_of(listing.sparkSession, folder), chunk_bytes)
+    spread = listing.repartition(shuffle_partitions(listing), "file_path")
+    return spread.mapInArrow(read, from_arrow_schema(file_tasks.FILE_SCHEMA))

@@ -1,7 +1,7 @@
 """Writes one Parquet file per input row from inside Spark tasks.
 
 Spark's own writer takes one schema per job, and converted CSVs each have their own. The module is
-sent to the executors with the task, so it imports nothing from this package.
+sent to the executors with the task, so it imports only other such modules.
 """
 
 import uuid
@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 
+from blotter.sources.file_tasks import locate
+
 _COLUMN = pa.struct(
     [("column_name", pa.string()), ("inferred_type", pa.string()), ("null_count", pa.int64())]
 )
@@ -27,8 +29,7 @@ MANIFEST_SCHEMA = pa.schema(
 
 def write_typed_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each row's typed ``columns`` to its ``parquet_file`` and describe what was written."""
-    filesystem, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    filesystem.create_dir(folder)
+    filesystem, folder = locate(uri)
     for batch in batches:
         described = [
             _write(filesystem, folder, name, columns) if name else None
@@ -45,6 +46,7 @@ def _write(filesystem: FileSystem, folder: str, name: str, columns: pa.ListScala
         pa.nulls(column["size"].as_py()) if kind == "void" else column[kind].values
         for column, kind in zip(columns, types)
     ]
+    filesystem.create_dir(f"{folder}/{name}".rpartition("/")[0])
     # A file appears under its name only when whole, so a repeated task just replaces it.
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
     pq.write_table(pa.Table.from_arrays(arrays, names), unfinished, filesystem=filesystem)

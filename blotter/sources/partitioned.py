@@ -1,15 +1,22 @@
-"""A partitioned Parquet folder that can be read, overwritten and updated by key."""
+"""A Parquet folder that can be read, overwritten, appended to and updated by key."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import workspace
 from blotter.operators.joins import lookup_join
 
+# Escaping may triple a value's length, and a file name has at most 255 bytes.
+_FOLDER_NAME_BYTES = 72
+# Spark's own name for the empty value, a character that no path may have, and the mark of stand-ins.
+_NO_FOLDER_NAME = r"\A__HIVE_DEFAULT_PARTITION__\z|\x00|\A~"
+
+_SWAPPING, _APPENDING, _DONE = "swapping", "appending", "done"
+
 
 class UnfinishedTable(RuntimeError):
     """The table is missing, or the job that was writing it stopped halfway."""
@@ -17,86 +24,154 @@ class UnfinishedTable(RuntimeError):
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Plain Hive-style Parquet, readable by any tool.
+    """Plain Hive-style Parquet, with a folder for each text in ``partition_by`` if that is given.
 
     The schema is declared, so an empty table is readable and a partition named ``01`` stays text.
+    A text that can't name a folder is filed under its checksum, and is itself kept in the files.
     A table that ``starts_empty`` has no rows until its first write has finished; reading any other
-    before then is an error.
+    before then is an error. The files are ordered by ``sort_by``, so that lookups can skip pages.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: tuple[str, ...]
+    partition_by: str | None = None
     starts_empty: bool = False
+    sort_by: str | None = None
+
+    def is_written(self) -> bool:
+        return workspace.is_complete(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All rows. Spark files an empty text under the null partition; here it comes back."""
-        if self._has_pending_update():
-            raise UnfinishedTable(f"An update of {self.path} was cut short and must be run again")
-        if workspace.is_complete(self.spark, self.path):
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        elif self.starts_empty:
-            rows = workspace.no_rows(self.spark, self.schema)
-        else:
-            raise UnfinishedTable(f"{self.path} holds no completely written table")
-        columns = StructType.fromDDL(self.schema).names
-        return rows.fillna("", subset=list(self.partition_by)).select(columns)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that the given rows belong to."""
-        partition = F.to_json(F.struct(*self.partition_by))
-        folders = rows.select(*self.partition_by).distinct().select(partition)
-        return self.read().filter(partition.isin([name for (name,) in folders.collect()]))
+        """All rows."""
+        return self._as_declared(self._scan())
+
+    def read_partitions(self, values: Sequence[str]) -> DataFrame:
+        """The rows of just these partitions. No other folder is read."""
+        wanted = F.transform(F.lit(list(values)).cast("array<string>"), _folder_name)
+        folder = F.coalesce(self.partition_by, F.lit(""))
+        return self._as_declared(self._scan().filter(F.array_contains(wanted, folder)))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong to, of which there are no more than folders."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Large partitions are split over several tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table, also the partitions that the new rows lack."""
-        self._write(rows if clustered else self.cluster(rows), "static")
+        self._write(self._as_stored(rows if clustered else self.cluster(rows)), self.path, "static")
         workspace.mark_complete(self.spark, self.path)
 
-    def upsert(self, fresh: DataFrame, keys: Sequence[str]) -> None:
-        """Replace all stored rows of the keys that occur in ``fresh``, and add those of new keys.
+    def append(self, rows: DataFrame, token: str) -> None:
+        """Add the rows as new files, unless the last update was an append with this ``token``.
 
-        A key's fresh rows must cover every partition in which it is stored. No other partition is
-        read or written. The new content is saved in full before any partition is swapped, which
-        lets `recover` finish an update that stopped halfway.
+        They are written aside and then moved in, which `recover` finishes if it stops halfway.
         """
-        if self.starts_empty and not workspace.is_complete(self.spark, self.path):
-            self.overwrite(fresh)
+        if not self.is_written():
+            if not self.starts_empty:
+                raise UnfinishedTable(f"{self.path} holds no completely written table")
+            self.overwrite(workspace.no_rows(self.spark, self.schema))
+        self.recover()
+        if self._progress() != (_DONE, token):
+            self._write(self._as_stored(self.cluster(rows)), self._pending, "static")
+            self._record(_APPENDING, token)
+            self.recover()
+
+    def upsert(self, fresh: DataFrame, keys: DataFrame) -> None:
+        """Put the ``fresh`` rows in place of all stored rows that match one of the distinct ``keys``.
+
+        The keys' columns include the partition column, and no other partition is read or written.
+        The new content is saved in full before any partition is swapped, which lets `recover`
+        finish an update that stopped halfway.
+        """
+        partitions = self.partitions_of(keys)
+        if not partitions:
             return
-        with workspace.scratch_space(self.spark):
-            fresh = workspace.materialize(fresh)
-            if fresh.isEmpty():
-                return
-            touched = self.read_partitions_of(fresh)
-            kept = lookup_join(touched, fresh.select(*keys).distinct(), keys, "left_anti")
-            content = kept.unionByName(fresh, allowMissingColumns=True)
-            workspace.store(self.cluster(content), self._pending)
-        workspace.write_marker(self.spark, self._status, "saved")
+        kept = lookup_join(self.read_partitions(partitions), keys, keys.columns, "left_anti")
+        content = self.cluster(kept.unionByName(fresh, allowMissingColumns=True))
+        saved = workspace.store(self._as_stored(content), self._pending)
+        folders = keys.select(_folder_name(F.col(self.partition_by)).alias("folder"))
+        workspace.store(folders.subtract(saved.select(self.partition_by).distinct()), self._emptied)
+        self._record(_SWAPPING)
         self.recover()
 
     def recover(self) -> None:
-        """Finish the last `upsert` if it was cut short. Call it before preparing the next one."""
-        if self._has_pending_update():
-            self._write(self.spark.read.schema(self.schema).parquet(self._pending), "dynamic")
-            workspace.write_marker(self.spark, self._status, "applied")
-            workspace.store(workspace.no_rows(self.spark, self.schema), self._pending)
+        """Finish the last update if it was cut short. Call it before preparing the next one."""
+        state, token = self._progress()
+        if state == _APPENDING:
+            workspace.move_data_files(self.spark, self._pending, self.path)
+            self._record(_DONE, token)
+        elif state == _SWAPPING:
+            saved = self.spark.read.schema(self._stored_schema).parquet(self._pending)
+            nothing = workspace.no_rows(self.spark, self._stored_schema).drop(self.partition_by)
+            self._write(self._in_order(saved), self.path, "dynamic")
+            for (name,) in self.spark.read.schema("folder string").parquet(self._emptied).collect():
+                folder = workspace.partition_folder(self.spark, self.partition_by, name)
+                workspace.store(nothing, f"{self.path}/{folder}")
+            workspace.mark_complete(self.spark, self.path)
+            self._record(_DONE)
+            workspace.store(nothing, self._pending)
 
     @property
     def _pending(self) -> str:
         return f"{self.path}/_update/rows"
 
     @property
-    def _status(self) -> str:
-        return f"{self.path}/_update/status"
+    def _emptied(self) -> str:
+        return f"{self.path}/_update/emptied"
+
+    @property
+    def _true_name(self) -> str:
+        return f"_{self.partition_by}"
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {self._true_name} string" if self.partition_by else self.schema
+
+    def _progress(self) -> tuple[str, str]:
+        status = workspace.read_marker(self.spark, f"{self.path}/_update/status") or ""
+        return status.partition(" ")[::2]
+
+    def _record(self, state: str, token: str = "") -> None:
+        workspace.write_marker(self.spark, f"{self.path}/_update/status", f"{state} {token}")
+
+    def _scan(self) -> DataFrame:
+        if self._progress()[0] in (_SWAPPING, _APPENDING):
+            raise UnfinishedTable(f"An update of {self.path} was cut short and must be run again")
+        if self.is_written():
+            return self.spark.read.schema(self._stored_schema).parquet(self.path)
+        if self.starts_empty:
+            return workspace.no_rows(self.spark, self._stored_schema)
+        raise UnfinishedTable(f"{self.path} holds no completely written table")
+
+    def _as_declared(self, stored: DataFrame) -> DataFrame:
+        if self.partition_by:
+            value = F.coalesce(self._true_name, self.partition_by, F.lit(""))
+            stored = stored.withColumn(self.partition_by, value)
+        return stored.select(StructType.fromDDL(self.schema).names)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if not self.partition_by:
+            return rows
+        value = F.col(self.partition_by)
+        true_name = F.when(_needs_stand_in(value), value)
+        columns = {self._true_name: true_name, self.partition_by: _folder_name(value)}
+        return self._in_order(rows.withColumns(columns))
+
+    def _in_order(self, stored: DataFrame) -> DataFrame:
+        return stored.sortWithinPartitions(self.partition_by, self.sort_by) if self.sort_by else stored
+
+    def _write(self, stored: DataFrame, path: str, overwrite_mode: str) -> None:
+        writer = workspace.parquet_writer(stored).option("partitionOverwriteMode", overwrite_mode)
+        writer.save(path, partitionBy=self.partition_by)
+
+
+def _needs_stand_in(value: Column) -> Column:
+    return (F.octet_length(value) > _FOLDER_NAME_BYTES) | value.rlike(_NO_FOLDER_NAME)
 
-    def _has_pending_update(self) -> bool:
-        return workspace.read_marker(self.spark, self._status) == "saved"
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = workspace.parquet_writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).save(self.path)
+def _folder_name(value: Column) -> Column:
+    return F.when(_needs_stand_in(value), F.concat(F.lit("~"), F.sha2(value, 256))).otherwise(value)

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schemas import INCIDENT, INCIDENT_SCHEMA, MERGED_SCHEMA, OUTCOME, OUTCOME_SCHEMA
 from blotter.sources.partitioned import PartitionedTable
+from blotter.sources.revisions import RevisedTable
 
 # Where a staged row came from. archive_id and reissued_at are null where they don't apply.
-_ORIGIN = "archive_id bigint, source_file string, reissued_at timestamp, source_month string"
+_VERSION = "source_file string, reissued_at timestamp, source_month string"
+_ORIGIN = f"archive_id bigint, {_VERSION}"
 _STAGED_SCHEMAS = {INCIDENT: INCIDENT_SCHEMA, OUTCOME: OUTCOME_SCHEMA}
+_AUDIT_SCHEMA = (
+    "archive_id bigint, file_path string, kind string, source_month string, status string, "
+    "record_count bigint, keyed_records bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -40,14 +46,25 @@ class Layout:
 
 def staged_table(spark: SparkSession, path: str, kind: str) -> PartitionedTable:
     """Cleaned incidents or outcomes, partitioned by the month of their delivery."""
-    return PartitionedTable(spark, path, f"{_STAGED_SCHEMAS[kind]}, {_ORIGIN}", ("source_month",))
+    return PartitionedTable(spark, path, f"{_STAGED_SCHEMAS[kind]}, {_ORIGIN}", "source_month")
 
 
 def read_staged(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The staged rows of all months, without the unkeyed rows that record a file's version."""
-    return staged_table(spark, path, kind).read().filter("crime_id IS NOT NULL")
+    """The staged rows of all months."""
+    return staged_table(spark, path, kind).read()
 
 
-def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row per case, partitioned by district."""
-    return PartitionedTable(spark, path, MERGED_SCHEMA, ("districtName",))
+def versions_table(spark: SparkSession, staged_path: str) -> PartitionedTable:
+    """The reissues applied to a staged table. They are forgotten when that is overwritten."""
+    path = f"{staged_path}/_versions/rows"
+    return PartitionedTable(spark, path, _VERSION, starts_empty=True)
+
+
+def audit_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The verdict on each delivered file."""
+    return PartitionedTable(spark, path, _AUDIT_SCHEMA, starts_empty=True)
+
+
+def merged_table(spark: SparkSession, path: str) -> RevisedTable:
+    """One row per case, partitioned by district and revised by crime."""
+    return RevisedTable(spark, path, MERGED_SCHEMA, "districtName", keys=("crimeId",))

@@ -1,80 +1,135 @@
 """The part of unzipping that runs inside Spark tasks.
 
-The module is sent to the executors with the task, so it imports nothing from this package.
+The module is sent to the executors with the task, so it imports only other such modules.
 """
 
 import io
 import lzma
+import pickle
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, groupby
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from blotter.sources.file_tasks import StoredFile, batched, contents, locate, rows_of
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
+_ARCHIVE = [("archive_id", pa.int64()), ("fetched_at", pa.timestamp("us", "UTC"))]
+_PROBLEM = ("problem", pa.string())
 MEMBER_SCHEMA = pa.schema(
     [
-        ("archive_id", pa.int64()),
-        ("fetched_at", pa.timestamp("us", "UTC")),
+        *_ARCHIVE,
         ("file_path", pa.string()),
+        ("chunk", pa.int32()),
         ("file_bytes", pa.binary()),
-        ("problem", pa.string()),
+        _PROBLEM,
     ]
 )
+RANGE_SCHEMA = pa.schema(
+    [*_ARCHIVE, ("uri", pa.string()), ("range", pa.int64()), ("entries", pa.binary()), _PROBLEM]
+)
 
-_BATCH_BYTES = 16 << 20
 _HELD_BYTES = 128 << 20
+_READ_AHEAD_BYTES = 256 << 10
+# What opening a member costs, as if it were this much content.
+_BYTES_PER_MEMBER = 1024
+
+# What zipfile and its decoders raise on damaged, encrypted or unsupported content.
+_DAMAGE = (
+    BadZipFile,
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+    lzma.LZMAError,
+    struct.error,
+    zlib.error,
+)
+
+
+class _ListedZipFile(ZipFile):
+    """An archive whose entries are known already, so that its directory needn't be read again."""
 
-# What zipfile raises on damaged, encrypted or unsupported content.
-_DAMAGE = (BadZipFile, EOFError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+    def _RealGetContents(self) -> None:
+        pass
 
 
-def unzip_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unzip_values(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The members of archives held in ``archive_bytes``; one problem row for a damaged archive."""
-    return _batched(row for archive in _rows(batches) for row in _whole_archive(archive))
+    rows = (row for archive in rows_of(batches) for row in _whole_archive(archive, chunk_bytes))
+    return batched(rows, MEMBER_SCHEMA)
 
 
-def unzip_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members that begin between ``start`` and ``end`` in the archive file at ``uri``."""
-    return _batched(row for part in _rows(batches) for row in _archive_range(part))
+def plan_ranges(range_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The directory of the archive at each ``uri``, cut into runs of about ``range_bytes``."""
+    rows = (row for archive in rows_of(batches) for row in _ranges(archive, range_bytes))
+    return batched(rows, RANGE_SCHEMA)
 
 
-def _whole_archive(archive: dict) -> Iterator[dict]:
+def unzip_ranges(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of the runs of `plan_ranges`."""
+    rows = (row for part in rows_of(batches) for row in _archive_range(part, chunk_bytes))
+    return batched(rows, MEMBER_SCHEMA)
+
+
+def _whole_archive(archive: dict, chunk_bytes: int) -> Iterator[dict]:
     if archive["problem"]:
         yield archive
         return
     try:
         opened = ZipFile(io.BytesIO(archive["archive_bytes"]))
         members = _members(opened)
-        contents = map(opened.read, members)
+        parts = _decoded(opened, members, chunk_bytes)
         # Nothing is passed on before all has decoded. What is too large to hold is decoded twice.
         if sum(member.file_size for member in members) <= _HELD_BYTES:
-            contents = list(contents)
+            parts = list(parts)
         else:
-            for member in members:
-                opened.read(member)
-    except (*_DAMAGE, OSError):
-        yield {**archive, "problem": UNREADABLE_ARCHIVE}
+            for _ in _decoded(opened, members, chunk_bytes):
+                pass
+    except _DAMAGE:
+        yield archive | {"problem": UNREADABLE_ARCHIVE}
         return
-    for member, content in zip(members, contents):
-        yield {**archive, "file_path": member.orig_filename, "file_bytes": content}
+    for part in parts:
+        yield archive | part
 
 
-def _archive_range(part: dict) -> Iterator[dict]:
-    filesystem, path = FileSystem.from_uri(part["uri"].replace("s3a://", "s3://", 1))
-    # A storage error is not the archive's fault: it fails the task, and Spark tries again.
+def _ranges(archive: dict, range_bytes: int) -> Iterator[dict]:
+    filesystem, path = locate(archive["uri"])
     with filesystem.open_input_file(path) as source:
         try:
-            opened = ZipFile(source)
-            for member in _members(opened):
-                if part["start"] <= member.header_offset < part["end"]:
-                    content = opened.read(member)
-                    yield {**part, "file_path": member.orig_filename, "file_bytes": content}
+            members = _members(ZipFile(io.BufferedReader(StoredFile(source))))
         except _DAMAGE:
-            yield {**part, "problem": UNREADABLE_ARCHIVE}
+            yield archive | {"problem": UNREADABLE_ARCHIVE}
+            return
+    members.sort(key=lambda member: member.header_offset)
+    ends = accumulate(member.file_size + _BYTES_PER_MEMBER for member in members)
+    for number, run in groupby(zip(ends, members), lambda pair: pair[0] // range_bytes):
+        yield archive | {"range": number, "entries": pickle.dumps([member for _, member in run])}
+
+
+def _archive_range(part: dict, chunk_bytes: int) -> Iterator[dict]:
+    if part["problem"]:
+        yield part
+        return
+    filesystem, path = locate(part["uri"])
+    with filesystem.open_input_file(path) as source:
+        opened = _ListedZipFile(io.BufferedReader(StoredFile(source), _READ_AHEAD_BYTES))
+        try:
+            for member in _decoded(opened, pickle.loads(part["entries"]), chunk_bytes):
+                yield part | member
+        except _DAMAGE:
+            yield part | {"problem": UNREADABLE_ARCHIVE}
+
+
+def _decoded(opened: ZipFile, members: list[ZipInfo], chunk_bytes: int) -> Iterator[dict]:
+    for member in members:
+        with opened.open(member) as source:
+            for part in contents(source, member.orig_filename, member.file_size, chunk_bytes):
+                yield part | {"file_path": member.orig_filename}
 
 
 def _members(opened: ZipFile) -> list[ZipInfo]:
@@ -83,21 +138,3 @@ def _members(opened: ZipFile) -> list[ZipInfo]:
     if not all(0 <= member.header_offset < opened.start_dir for member in members):
         raise BadZipFile("The directory points outside the archive")
     return members
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield from batch.slice(index, 1).to_pylist()
-
-
-def _batched(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for row in rows:
-        held.append({name: row.get(name) for name in MEMBER_SCHEMA.names})
-        size += len(row.get("file_bytes", b"")) + len(row.get("file_path", ""))
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held, MEMBER_SCHEMA)
-            held, size = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held, MEMBER_SCHEMA)

@@ -2,8 +2,8 @@
 
 Either half of a case may come any time after the other, and an outcome withdraws the unmatched
 case that its incident had until then. A stream-to-stream join can do neither without expiring
-rows. So the distinct rows of both sides are logged as Parquet, and each batch merges again only
-the incidents that it affects. The logs are narrowed to what it mentions before any shuffle.
+rows. So keyed state lets only new rows through, these are logged by crime, and each batch looks up
+and merges again only the incidents that it affects.
 """
 
 from functools import partial
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.concurrency import run_together
-from blotter.operators.joins import lookup_join
 from blotter.operators.merge import join_outcomes, project_merged
 from blotter.operators.reports import REPORT_KEYS, count_cases, with_percent
 from blotter.operators.staging import clean
@@ -25,10 +24,10 @@ from blotter.schemas import (
     OUTCOME_COLUMNS,
     OUTCOME_SCHEMA,
 )
-from blotter.sources.partitioned import PartitionedTable
 from blotter.sources.report_store import write_report
+from blotter.sources.revisions import RevisedTable
 from blotter.streaming import runner
-from blotter.streaming.batches import BatchLog
+from blotter.streaming.state import LARGE_STATE, CrimeLog, first_sightings
 from blotter.workspace import materialize, read_if_present, store
 
 
@@ -51,16 +50,18 @@ def start_merge(
 ) -> StreamingQuery:
     """Keep the merged table current.
 
-    Within its district, a case is stored with the batch that brought its incident. A batch adds
-    its own folders and rewrites only the earlier ones in which a crime has a new outcome.
+    A batch writes just the cases of its new incidents and of the crimes with a new outcome, as a
+    revision. A case is stored with the batch that brought its incident, so that one more incident
+    under a much used id doesn't rewrite the others.
     """
 
     def update(arrived: DataFrame, batch: int) -> None:
         table = _merged_table(arrived.sparkSession, output)
-        table.recover()
-        table.upsert(_take_in(arrived, batch, output).merged(), ["crimeId", "batch"])
+        table.revise(_take_in(arrived, batch, output).merged())
+        table.compact_if_due()
 
-    return runner.start(_arrivals(raw_incidents, raw_outcomes), output, update, interval)
+    arrivals = _arrivals(raw_incidents, raw_outcomes)
+    return runner.start(arrivals, output, update, interval, "append", LARGE_STATE)
 
 
 def read_merged(spark: SparkSession, output: str) -> DataFrame:
@@ -77,7 +78,8 @@ def start_report(
 ) -> StreamingQuery:
     """Keep the named report current in the output folder.
 
-    Each batch corrects the counts of the batch before by the cases that it adds and withdraws.
+    Each batch corrects the counts of the batch before by the cases that it adds and withdraws. The
+    counts take turns in two folders, so that a replayed batch still finds those it started from.
     """
     keys = REPORT_KEYS[report]
 
@@ -86,48 +88,40 @@ def start_report(
         added = count_cases(affected.merged(), keys)
         withdrawn = count_cases(affected.before(batch).merged(), keys)
         carried = read_if_present(
-            arrived.sparkSession, f"{output}/counts/batch={batch - 1}", added.schema.toDDL()
+            arrived.sparkSession, f"{output}/counts/{(batch - 1) % 2}", added.schema.toDDL()
         )
         changes = carried.union(added).union(withdrawn.withColumn("cases", F.negate("cases")))
         counts = changes.groupBy(keys).agg(F.sum("cases").alias("cases")).filter("cases > 0")
-        write_report(with_percent(store(counts, f"{output}/counts/batch={batch}")), output, report)
+        write_report(with_percent(store(counts, f"{output}/counts/{batch % 2}")), output, report)
 
-    return runner.start(_arrivals(raw_incidents, raw_outcomes), output, update, interval)
+    arrivals = _arrivals(raw_incidents, raw_outcomes)
+    return runner.start(arrivals, output, update, interval, "append", LARGE_STATE)
 
 
 def _arrivals(raw_incidents: DataFrame, raw_outcomes: DataFrame) -> DataFrame:
-    """Both cleaned streams as one, in which only outcomes have an ``outcome_type``."""
-    return clean(raw_incidents.select(INCIDENT_COLUMNS)).unionByName(
-        clean(raw_outcomes.select(OUTCOME_COLUMNS)), allowMissingColumns=True
-    )
+    """The new rows of both cleaned streams as one, in which only outcomes have a type."""
+    incidents, outcomes = raw_incidents.select(INCIDENT_COLUMNS), raw_outcomes.select(OUTCOME_COLUMNS)
+    return first_sightings(clean(incidents).unionByName(clean(outcomes), allowMissingColumns=True))
 
 
 def _take_in(arrived: DataFrame, batch: int, output: str) -> _Affected:
-    """Log the rows that are new in this batch, and find what they affect."""
+    """Log the rows of this batch, and find what they affect."""
     spark = arrived.sparkSession
-    incident_log = BatchLog(spark, f"{output}/incidents", INCIDENT_SCHEMA)
-    outcome_log = BatchLog(spark, f"{output}/outcomes", OUTCOME_SCHEMA)
-    incidents = arrived.filter("outcome_type IS NULL").select(INCIDENT_COLUMNS)
-    outcomes = arrived.filter("outcome_type IS NOT NULL").select(OUTCOME_COLUMNS)
-    new_incidents, new_outcomes = run_together(
-        spark,
-        [
-            partial(incident_log.write_unseen, incidents, batch),
-            partial(outcome_log.write_unseen, outcomes, batch),
-        ],
-    )
+    incident_log = CrimeLog(spark, f"{output}/incidents", INCIDENT_SCHEMA)
+    outcome_log = CrimeLog(spark, f"{output}/outcomes", OUTCOME_SCHEMA)
+    arrived = materialize(arrived.withColumn("batch", F.lit(batch).cast("bigint")))
+    incidents = arrived.filter("outcome_type IS NULL").select(*INCIDENT_COLUMNS, "batch")
+    outcomes = arrived.filter("outcome_type IS NOT NULL").select(*OUTCOME_COLUMNS, "batch")
+    run_together(spark, [partial(incident_log.add, incidents), partial(outcome_log.add, outcomes)])
     if batch == 0:
-        return _Affected(new_incidents, new_outcomes)
-    affected = _of_crimes(incident_log.before(batch), new_outcomes).unionByName(new_incidents)
-    partners = _of_crimes(outcome_log.before(batch), affected).unionByName(new_outcomes)
+        return _Affected(incidents, outcomes)
+    affected = materialize(incident_log.before(batch, outcomes)).unionByName(incidents)
+    partners = materialize(outcome_log.before(batch, affected)).unionByName(outcomes)
     return _Affected(affected, partners)
 
 
-def _of_crimes(logged: DataFrame, mentions: DataFrame) -> DataFrame:
-    crimes = mentions.select("crime_id").distinct()
-    return materialize(lookup_join(logged, crimes, ["crime_id"], "left_semi"))
-
-
-def _merged_table(spark: SparkSession, output: str) -> PartitionedTable:
-    schema, partition_by = f"{MERGED_SCHEMA}, batch bigint", ("districtName", "batch")
-    return PartitionedTable(spark, f"{output}/merged", schema, partition_by, starts_empty=True)
+def _merged_table(spark: SparkSession, output: str) -> RevisedTable:
+    path, schema = f"{output}/merged", f"{MERGED_SCHEMA}, batch bigint"
+    return RevisedTable(
+        spark, path, schema, "districtName", starts_empty=True, keys=("crimeId", "batch")
+    )

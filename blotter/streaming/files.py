@@ -1,36 +1,65 @@
-"""Continuous ingest of CSV files as they land."""
+"""Continuous ingest of CSV files as they land, into the same tables that a full ingest writes."""
 
+import math
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter import workspace
 from blotter.operators.csv_files import IngestRules
-from blotter.plans.ingest import ingest
+from blotter.plans.ingest import append_delivery
 from blotter.schemas import INCIDENT, OUTCOME
-from blotter.sources.stores import Layout, staged_table
+from blotter.sources.folders import list_tree, read_listed
+from blotter.sources.landing import BYTES_PER_BATCH
+from blotter.sources.stores import Layout, audit_table, staged_table
 from blotter.streaming import runner
-from blotter.workspace import mark_complete
 
 
 def start_ingest(
     files: DataFrame, output: str, rules: IngestRules = IngestRules(), interval: str | None = None
 ) -> StreamingQuery:
-    """Append each acceptable file of the stream to the staged tables, and every file to the audit.
-
-    A folder need not be a leaf here, since a subfolder might land at any later time.
-    """
-    rules = replace(rules, leaves_only=False)
+    """Append each acceptable file of the stream to the staged tables, and every file to the audit."""
 
     def append(arrived: DataFrame, batch: int) -> None:
-        ingest(arrived, output, rules, subfolder=f"batch={batch}")
-        for kind in rules.kinds:
-            mark_complete(arrived.sparkSession, Layout(output).staged(kind))
+        append_delivery(arrived, output, rules, f"batch-{batch}")
 
     return runner.start(files, output, append, interval)
 
 
+def catch_up_with_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    rules: IngestRules = IngestRules(),
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> None:
+    """Do as `start_ingest` with the files below the folder whose paths aren't in the audit yet.
+
+    Spark's file stream would miss some of them; see `blotter.sources.folders`. A batch's files are
+    noted before it starts, so that after a stop the very same batch is finished first.
+    """
+    noted, status = f"{output}/_watch/files", f"{output}/_watch/status"
+
+    def finish_batch() -> None:
+        if token := workspace.read_marker(spark, status):
+            append_delivery(read_listed(spark.read.parquet(noted), folder), output, rules, token)
+            workspace.write_marker(spark, status, "")
+
+    finish_batch()
+    with workspace.scratch_space(spark):
+        seen = audit_table(spark, Layout(output).file_audit).read().filter("archive_id IS NULL")
+        new = workspace.materialize(list_tree(spark, folder).join(seen, "file_path", "left_anti"))
+        files, size = new.selectExpr("count(*)", "greatest(1, sum(size_bytes))").first()
+        batches = min(files, math.ceil(size / bytes_per_batch))
+        for batch in range(batches):
+            workspace.store(new.filter(F.pmod(F.hash("file_path"), F.lit(batches)) == batch), noted)
+            workspace.write_marker(spark, status, uuid.uuid4().hex)
+            finish_batch()
+
+
 def staged_volumes(spark: SparkSession, output: str) -> DataFrame:
     """The files, rows and distinct crime ids staged so far, per kind and source month."""
 

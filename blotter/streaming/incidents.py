@@ -9,17 +9,9 @@ from blotter.functions.months import is_month
 from blotter.operators.staging import clean
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.streaming import runner
-from blotter.streaming.batches import BatchLog
+from blotter.streaming.state import LARGE_STATE, first_sightings
 from blotter.workspace import read_if_present, store
 
-# One state row per distinct incident belongs on disk, and only its changes in the checkpoint.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 # One state row per district and month needs few stores, however large the cluster.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
@@ -32,28 +24,18 @@ _QUALITY_SCHEMA = (
 def start_distinct(
     raw_incidents: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Clean the rows and append each distinct incident to the output once.
-
-    ``dropDuplicates`` on a stream would send all copies of a row to one task. An aggregation
-    combines them before the shuffle, and an incident is new in the one batch whose time is both
-    the first and the last at which it was seen.
-    """
-    sightings = (
-        clean(raw_incidents.select(INCIDENT_COLUMNS))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(INCIDENT_COLUMNS)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
+    """Clean the rows and append each distinct incident to the output once."""
+    distinct = first_sightings(clean(raw_incidents.select(INCIDENT_COLUMNS)))
 
-    def append(seen: DataFrame, batch: int) -> None:
-        _distinct_log(seen.sparkSession, output).write(seen.filter("is_new").drop("is_new"), batch)
+    def append(new: DataFrame, batch: int) -> None:
+        store(new, f"{output}/incidents/batch={batch}")
 
-    return runner.start(sightings, output, append, interval, "update", _LARGE_STATE)
+    return runner.start(distinct, output, append, interval, "append", LARGE_STATE)
 
 
 def read_distinct(spark: SparkSession, output: str) -> DataFrame:
     """The incidents that `start_distinct` has passed on."""
-    return _distinct_log(spark, output).read().drop("batch")
+    return read_if_present(spark, f"{output}/incidents", INCIDENT_SCHEMA).drop("batch")
 
 
 def start_quality(
@@ -77,7 +59,3 @@ def start_quality(
 def read_quality(spark: SparkSession, output: str) -> DataFrame:
     """The table that `start_quality` keeps."""
     return read_if_present(spark, f"{output}/quality", _QUALITY_SCHEMA)
-
-
-def _distinct_log(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/incidents", INCIDENT_SCHEMA)

@@ -1,77 +1,58 @@
 """Keeps each crime's latest outcome current from outcome rows that arrive in any order.
 
-The stored table is the only state. Combining it with a batch takes minima and maxima, so a row
-that comes twice, late or in a replayed batch changes nothing.
+Spark's keyed state holds the minima and maxima of each crime, so a row that comes twice or late
+changes nothing, and a batch never reads the stored table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.months import month_number, month_text
-from blotter.operators.joins import lookup_join
+from blotter.functions.months import month_text
 from blotter.operators.lifecycle import dated_outcomes
 from blotter.operators.staging import drop_missing_keys
-from blotter.sources.partitioned import PartitionedTable
+from blotter.sources.revisions import RevisedTable
 from blotter.streaming import runner
+from blotter.streaming.state import LARGE_STATE, table_by_crime, with_bucket
 
-_SCHEMA = (
-    "crime_id string, latest_outcome string, first_month string, latest_month string, batch bigint"
-)
+_SCHEMA = "crime_id string, latest_outcome string, first_month string, latest_month string"
 
 
 def start_latest(
     raw_outcomes: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the crimes whose latest outcome or range of months a batch changes.
-
-    A crime stays in the partition of the batch that first brought it, so the partitions of crimes
-    that have come to rest are not written again.
-    """
-
-    def update(arrived: DataFrame, batch: int) -> None:
-        table = _table(arrived.sparkSession, output)
-        table.recover()
-        crimes = arrived.select("crime_id").distinct()
-        stored = lookup_join(table.read(), crimes, ["crime_id"], "left_semi")
-        table.upsert(_changed_crimes(stored, arrived, batch), ["crime_id"])
-
-    return runner.start(dated_outcomes(drop_missing_keys(raw_outcomes)), output, update, interval)
-
-
-def read_latest(spark: SparkSession, output: str) -> DataFrame:
-    """The table that `start_latest` keeps."""
-    return _table(spark, output).read().drop("batch")
-
-
-def _changed_crimes(stored: DataFrame, arrived: DataFrame, batch: int) -> DataFrame:
-    """The new table rows of the crimes for which an arrived row beats the stored one."""
-    known = stored.select(
-        "crime_id",
-        month_number("latest_month").alias("month"),
-        F.col("latest_outcome").alias("outcome_type"),
-        month_number("first_month").alias("since"),
-        "batch",
-        F.lit(False).alias("is_new"),
-    )
-    new = arrived.selectExpr("*", "month AS since", f"{batch}L AS batch", "true AS is_new")
+    """Upsert the crimes whose latest outcome or range of months a batch changes."""
     crimes = (
-        known.unionByName(new)
+        dated_outcomes(drop_missing_keys(raw_outcomes))
+        .withColumn("seen", F.current_timestamp())
         .groupBy("crime_id")
         .agg(
-            F.expr("min(struct(-month AS age, outcome_type, is_new)) AS latest"),
-            F.expr("min(struct(since, is_new)) AS earliest"),
-            F.min("batch").alias("batch"),
+            F.expr("min(struct(-month AS age, outcome_type, seen)) AS latest"),
+            F.expr("min(struct(month, seen)) AS earliest"),
         )
     )
-    return crimes.filter("latest.is_new OR earliest.is_new").select(
+    # The clock stands still within a batch, so whatever that changes carries its time. Should two
+    # batches have the same time, an unchanged row is merely written again.
+    now = F.current_timestamp()
+    changed = crimes.filter((F.col("latest.seen") == now) | (F.col("earliest.seen") == now)).select(
         "crime_id",
         F.col("latest.outcome_type").alias("latest_outcome"),
-        month_text("earliest.since").alias("first_month"),
+        month_text("earliest.month").alias("first_month"),
         month_text(F.negate("latest.age")).alias("latest_month"),
-        "batch",
     )
 
+    def update(rows: DataFrame, _: int) -> None:
+        table = _table(rows.sparkSession, output)
+        table.revise(with_bucket(rows))
+        table.compact_if_due()
+
+    return runner.start(changed, output, update, interval, "update", LARGE_STATE)
+
+
+def read_latest(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `start_latest` keeps."""
+    return _table(spark, output).read().drop("bucket")
+
 
-def _table(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{output}/latest", _SCHEMA, ("batch",), starts_empty=True)
+def _table(spark: SparkSession, output: str) -> RevisedTable:
+    return table_by_crime(spark, f"{output}/latest", _SCHEMA, "crime_id")

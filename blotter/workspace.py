@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -50,12 +51,20 @@ def parquet_writer(rows: DataFrame, large_rows: bool = False) -> DataFrameWriter
     return writer.options(**_SMALL_ROW_GROUPS) if large_rows else writer
 
 
-def store(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, large_rows: bool = False, partition_by: str | None = None
+) -> DataFrame:
     """Overwrite ``path`` with the rows as Parquet and return a scan of it."""
-    parquet_writer(rows, large_rows).save(path)
+    writer = parquet_writer(rows, large_rows).option("partitionOverwriteMode", "static")
+    writer.save(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def start_afresh(spark: SparkSession, path: str) -> None:
+    """Overwrite an output folder with a table that has no partitions yet."""
+    store(no_rows(spark, "value int, part int"), path, partition_by="part")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the planner knows to be empty, so that joins with it cost nothing."""
     return spark.read.schema(schema).parquet().limit(0)
@@ -68,12 +77,14 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
+def materialize(
+    rows: DataFrame, large_rows: bool = False, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once and cut their lineage. Spark then also knows their true size.
 
     The copy lasts until the end of the enclosing `scratch_space`, if there is one.
     """
-    return store(rows, _step_folder(rows.sparkSession), large_rows)
+    return store(rows, _step_folder(rows.sparkSession), large_rows, partition_by)
 
 
 @contextmanager
@@ -116,6 +127,29 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The `qualified` location as a URI, which is how tasks open it through Arrow."""
+    return quote(qualified(spark, location), safe=":/@")
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives to the folder of a partition."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, value)
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the Parquet files that a job wrote below ``source`` to the same places in ``target``."""
+    filesystem, folder = _locate(spark, source)
+    prefix, listing, files = qualified(spark, source), filesystem.listFiles(folder, True), []
+    while listing.hasNext():
+        files.append(listing.next().getPath())
+    for file in (file for file in files if file.getName().endswith(".parquet")):
+        _, place = _locate(spark, target + file.toString().removeprefix(prefix))
+        if not (filesystem.mkdirs(place.getParent()) and filesystem.rename(file, place)):
+            raise OSError(f"{file.toString()} could not be moved to {place.toString()}")
+
+
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     """Record a short status text in a file."""
     filesystem, path = _locate(spark, location)

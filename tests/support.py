@@ -163,7 +163,7 @@ def final_plan(rows):
 
 def data_files(folder):
     """The Parquet files of a table, relative to its folder."""
-    paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("part-*.parquet"))
     return {str(path) for path in paths if not str(path).startswith("_")}
 
 

@@ -3,7 +3,9 @@
 import hashlib
 import random
 import zipfile
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +14,7 @@ from blotter.plans.ingest import store_members
 from blotter.queries import deliveries
 from blotter.sources import zip_tasks
 from blotter.sources.archives import list_archive_files, unzip, unzip_files
+from blotter.sources.file_tasks import StorageError, StoredFile
 from tests import plain_ingest
 from tests.support import archive_rows, bag, day, frame, read_rows, write_tree, zipped
 
@@ -44,7 +47,7 @@ def test_an_archive_gives_all_its_members_or_none(spark, tmp_path, monkeypatch,
     assert MEMBERS["folder/a.csv"] == b"second"
     expected = [(1, *member, None) for member in MEMBERS.items()]
     expected += [(number, None, None, "unreadable_archive") for number in range(3, 8)]
-    assert bag(unzip(archives).drop("fetched_at")) == bag(expected)
+    assert bag(unzip(archives).drop("fetched_at", "chunk")) == bag(expected)
 
 
 def test_the_size_limit_is_inclusive(spark, tmp_path):
@@ -65,6 +68,31 @@ def test_archive_files_are_unpacked_in_ranges(spark, tmp_path):
     assert bag(members.select("file_path", "file_bytes", "problem")) == bag(expected)
 
 
+def test_a_member_that_its_decoder_rejects_stops_no_other_archive(spark, tmp_path):
+    # The bzip2 stream is corrupted for the test.
+    broken = zipped({"a": "text"}, zipfile.ZIP_BZIP2).replace(b"1AY&SY", b"spoilt")
+    folder = write_tree(tmp_path, {"1.zip": broken, "2.zip": zipped({"b": "sound"})})
+    members = unzip_files(list_archive_files(spark, folder)).select("file_path", "problem")
+    assert bag(members) == bag([(None, "unreadable_archive"), ("b", None)])
+
+
+def test_a_range_is_unpacked_without_the_directory(tmp_path):
+    archive = tmp_path / "a.zip"
+    archive.write_bytes(zipped({"a": "first", "b": "second"}))
+    ranges = list(zip_tasks.plan_ranges(1, [pa.record_batch({"uri": [archive.as_uri()]})]))
+    archive.write_bytes(archive.read_bytes().partition(b"PK\x01\x02")[0])
+    (members,) = zip_tasks.unzip_ranges(100, ranges)
+    assert len(ranges[0]) == 2 and members["file_bytes"].to_pylist() == [b"first", b"second"]
+
+
+def test_a_storage_error_is_not_taken_for_damage():
+    def fail(*_):
+        raise OSError("connection lost")
+
+    with pytest.raises(StorageError):
+        zipfile.ZipFile(StoredFile(SimpleNamespace(size=lambda: 100, read_at=fail)))
+
+
 def test_stored_members_stay_inside_the_output(spark, tmp_path):
     archives = frame(spark, tmp_path, "archives", archive_rows(zipped(ENTRIES), DAMAGED[1]))
     output, before = tmp_path / "a" / "b" / "out", set(tmp_path.rglob("*"))

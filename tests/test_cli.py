@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.cli import main
+from blotter.plans.updates import apply_late_outcomes, apply_reissues
 from blotter.sources.stores import merged_table
 from tests.sample_delivery import INCIDENT_HEADER, MERGED, REPORTS, ROW_COUNTS, TREE
-from tests.support import bag, data_files, write_tree, zipped
+from tests.support import bag, data_files, day, frame, incident, outcome, write_tree, zipped
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -110,6 +111,21 @@ def test_watch_stages_each_landed_file_once(spark, tmp_path, output):
     assert bag(merged_table(spark, f"{output}/merged").read()) == bag(MERGED)
 
 
+def test_all_ways_of_staging_work_in_turn_on_one_folder(spark, tmp_path, output):
+    january = {path: text for path, text in TREE.items() if path.startswith("2021-01")}
+    staged, merged = [f"{output}/staged_outcomes", f"{output}/staged_incidents"], f"{output}/merged"
+    assert main(["ingest", output, "--folder", write_tree(tmp_path / "in", january)]) == 0
+    assert main(["watch", write_tree(tmp_path / "in", TREE), output]) == 0
+
+    version = {"source_file": "2021-02/north-street (100% final).csv", "reissued_at": day(1)}
+    apply_reissues(frame(spark, tmp_path, "reissued", 2 * [incident("x", **version)]), staged[1])
+    assert main(["merge", *staged, merged]) == 0
+    apply_late_outcomes(frame(spark, tmp_path, "outcomes", 2 * [outcome("x", "Late")]), output)
+    assert main(["compact", merged]) == 0
+    expected = [*MERGED[:3], *MERGED[4:7], ("x", "North", 52.5, -1.5, "Burglary", "Late")]
+    assert bag(merged_table(spark, merged).read()) == bag(expected)
+
+
 def test_convert_and_audit_count_their_files(tmp_path, capsys):
     folder = write_tree(tmp_path / "in", TREE)
     assert main(["convert", folder, str(tmp_path / "typed 100%")]) == 0

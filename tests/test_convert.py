@@ -2,6 +2,7 @@
 
 import io
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.csv
@@ -73,6 +74,15 @@ def test_the_pieces_of_a_large_file_agree_on_its_types_and_its_faults(spark, tmp
     assert pq.read_table(f"{output}/files")["a"].to_pylist() == [*range(50_000), 0.5]
 
 
+def test_a_second_conversion_leaves_nothing_of_the_first(spark, tmp_path, output):
+    large = "a,b\n" + 50_000 * f"1,{'x' * 90}\n"
+    for tree in ({"d/f.csv": large, "gone.csv": "a\n1"}, {"d/f.csv": "a\n2\n3", "d_f.csv": "a\n4"}):
+        convert_to_parquet(frame(spark, tmp_path, "files", file_rows(tree)), output)
+    folders = list(Path(output, "files").glob("*.parquet"))
+    assert [folder.name.split(".")[0] for folder in folders] == ["d_f", "d_f"]
+    assert sorted(pq.read_table(folder)["a"].to_pylist() for folder in folders) == [[2, 3], [4]]
+
+
 def test_delivered_files_get_the_types_that_arrow_infers(spark, data_dir):
     names = {pa.null(): "void", pa.int64(): "bigint", pa.bool_(): "boolean", pa.date32(): "date"}
     options, expected = pyarrow.csv.ParseOptions(newlines_in_values=True), []

@@ -1,5 +1,7 @@
 """Percentages, the publishing check and the stored reports."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from blotter.functions.shares import percent_of
@@ -9,7 +11,7 @@ from blotter.plans.publishing import publish
 from blotter.queries import reports
 from blotter.sources.report_store import read_report, stored_reports
 from blotter.sources.stores import merged_table
-from tests.support import data_files, final_plan
+from tests.support import bag, data_files, final_plan
 
 
 def merged_rows(spark, cases, district="'North'", crime_type="'Theft'"):
@@ -53,7 +55,7 @@ def test_all_reports_take_one_scan_of_three_columns(spark, output):
     table.overwrite(merged_rows(spark, 10))
     plan = final_plan(all_reports(table.read()))
     assert plan.count("FileScan") == 1
-    assert "ReadSchema: struct<crimeType:string,lastOutcome:string>" in plan
+    assert "ReadSchema: struct<crimeType:string,lastOutcome:string,_districtName:string>" in plan
 
 
 def test_a_report_from_raw_tables_is_ordered_pruned_and_stays_in_the_jvm(spark, data_dir):
@@ -76,6 +78,36 @@ def test_a_district_is_read_from_its_own_partition_only(spark, tmp_path):
     assert read_district(spark, str(tmp_path), "unknown").collect() == []
 
 
+def test_any_district_name_comes_back(spark, output):
+    names = ["x" * 300, "/" * 72, "é" * 200, "__HIVE_DEFAULT_PARTITION__", "~a", "a\0b", "..", ""]
+    cases = merged_rows(spark, len(names))
+    named = cases.withColumn("districtName", F.lit(names)[F.col("crimeId").cast("int")])
+    table = merged_table(spark, output)
+    table.overwrite(named)
+    assert bag(table.read()) == bag(named)
+    assert all(read_district(spark, output, name).first().districtName == name for name in names)
+
+
+def test_a_report_measures_each_table_once_and_writes_nothing(spark, data_dir, monkeypatch):
+    scans, fetch = [], type(spark.range(0)).toArrow
+
+    def count_scans(rows):
+        scans.extend(Path(file).name for file in rows.inputFiles())
+        return fetch(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", count_scans)
+    monkeypatch.delattr("blotter.workspace.shared_root")
+    assert reports.kpi_outcomes(spark, data_dir).collect()
+    assert sorted(scans) == ["raw_incidents.parquet", "raw_outcomes.parquet"]
+
+
+def test_ordinary_ids_shuffle_their_outcomes_once(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(reports.kpi_outcomes(spark, data_dir))
+    outcome_side = plan[plan.index("collect_set(outcome_type") :]
+    assert "SortMergeJoin" in plan and outcome_side.count("Exchange hashpartitioning") == 1
+
+
 def test_a_huge_district_is_written_by_several_tasks(spark, output, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     cases = merged_rows(spark, 100_000, district="if(id < 9, 'Small', 'Huge')")

@@ -3,13 +3,16 @@
 import os
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blotter import settings
 from blotter.queries import streams_sql
 from blotter.sources.report_store import read_report
 from blotter.streaming import cases, files, incidents, outcomes, runner
+from blotter.streaming.state import with_bucket
 from tests import awkward
 from tests.sample_delivery import TREE
 from tests.support import (
@@ -98,16 +101,44 @@ def test_the_output_is_right_after_every_batch(spark, output, catch_up, name):
         assert_matches_sql(read(spark, output), data_dir, sql)
 
 
-def test_an_outcome_rewrites_only_the_folder_of_its_incident(spark, output, catch_up, salted):
-    first = [incident("a"), incident("b", reported_by="South")]
-    catch_up(cases.start_merge, incidents=first, outcomes=[outcome("c", "Early")])
-    catch_up(cases.start_merge, incidents=[incident("c")], outcomes=[])
+def revised_ids(spark, table, column):
+    return sorted(row[column] for row in spark.read.parquet(f"{table}/_revisions/rows").collect())
+
+
+def spoil(files):
+    """Damage the files, so that reading them would fail. Returns what undoes it."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"spoilt")
+    return lambda: [file.write_bytes(content) for file, content in contents.items()]
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, output, catch_up, salted):
+    first = [incident("a"), *(incident(str(number)) for number in range(500))]
+    catch_up(cases.start_merge, incidents=first, outcomes=[outcome(str(n)) for n in range(500)])
     before = data_files(f"{output}/merged")
+    logs = Path(output).glob("*/bucket=*/*.parquet")
+    (home,) = with_bucket(spark.sql("SELECT 'a' AS crime_id")).collect()
+    unrelated = [file for file in logs if file.parent.name != f"bucket={home.bucket}"]
+    restore = spoil([*unrelated, *Path(output, "merged").rglob("*.parquet")])
     catch_up(cases.start_merge, incidents=first, outcomes=[outcome("a", "Late")])
-    replaced = {name.rpartition("/")[0] for name in before - data_files(f"{output}/merged")}
-    assert replaced == {"districtName=North/batch=0"}
-    merged = cases.read_merged(spark, output).select("crimeId", "lastOutcome")
-    assert bag(merged) == bag([("a", "Late"), ("b", "Open"), ("c", "Early")])
+    restore()
+    assert data_files(f"{output}/merged") == before
+    assert revised_ids(spark, f"{output}/merged", "crimeId") == ["a"]
+    merged = cases.read_merged(spark, output).select("lastOutcome")
+    assert bag(merged) == {("Late",): 1, ("Charged",): 500}
+
+
+def test_revisions_are_compacted_also_around_a_replay(spark, output, catch_up, configure):
+    configure({settings.OPEN_REVISIONS.key: "1"})
+    catch_up(cases.start_merge, incidents=[incident("a")], outcomes=[outcome("b", "Early")])
+    late = {"incidents": [incident("b")], "outcomes": [outcome("a", "Late")]}
+    catch_up(cases.start_merge, crash=True, **late)
+    assert not list(Path(output).glob("*/_revisions/**/*.parquet"))
+    merged = spark.read.parquet(f"{output}/merged").select("crimeId", "lastOutcome")
+    assert bag(merged) == bag([("a", "Late"), ("b", "Early")])
+    assert spark.read.parquet(f"{output}/incidents").count() == 2
 
 
 def test_a_group_disappears_when_its_last_case_is_withdrawn(spark, output, catch_up):
@@ -118,13 +149,15 @@ def test_a_group_disappears_when_its_last_case_is_withdrawn(spark, output, catch
     assert bag(read_report(spark, output, REPORT)) == bag([("Fined", "North", 1, 100.0)])
 
 
-def test_outcomes_that_change_nothing_write_nothing(output, catch_up):
-    steps = [outcome("a", outcome_month=month) for month in ("2021-01", "2021-05")]
+def test_only_changed_crimes_are_written_and_none_is_read(spark, output, catch_up):
+    steps = [outcome(c, outcome_month=month) for c in "ab" for month in ("2021-01", "2021-05")]
     catch_up(outcomes.start_latest, outcomes=steps)
     before = data_files(f"{output}/latest")
-    between = outcome("a", "Fined", outcome_month="2021-03")
-    catch_up(outcomes.start_latest, outcomes=[*steps, between])
+    spoil(Path(output, "latest").rglob("*.parquet"))
+    between, after = outcome("a", outcome_month="2021-03"), outcome("b", outcome_month="2021-06")
+    catch_up(outcomes.start_latest, outcomes=[*steps, between, after])
     assert data_files(f"{output}/latest") == before
+    assert revised_ids(spark, f"{output}/latest", "crime_id") == ["b"]
 
 
 def test_files_are_staged_once_across_restarts(spark, output, catch_up):
@@ -152,9 +185,8 @@ def test_files_with_old_dates_are_taken_in_batches_of_the_given_size(spark, tmp_
 
     land_and_run("a", modified=1_700_000_000)
     land_and_run("b", "c", modified=1_000_000_000)
-    stored = spark.read.parquet(f"{output}/latest").collect()
-    assert {row.crime_id for row in stored} == {"a", "b", "c"}
-    assert {row.batch for row in stored} == {0, 1, 2}
+    assert bag(outcomes.read_latest(spark, output).select("crime_id")) == bag("abc")
+    assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]"))) == 3
 
 
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, catch_up):

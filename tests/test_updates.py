@@ -1,13 +1,16 @@
 """Updating stored tables in place."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from blotter import workspace
 from blotter.operators.merge import merge
 from blotter.operators.staging import stage
 from blotter.plans.merging import write_staged
 from blotter.plans.runs import Run
 from blotter.plans.updates import apply_late_outcomes, apply_reissues
 from blotter.sources.partitioned import PartitionedTable, UnfinishedTable
+from blotter.sources.revisions import RevisedTable
 from blotter.sources.stores import Layout, merged_table, read_staged
 from tests.support import bag, data_files, day, frame, incident, outcome
 
@@ -28,8 +31,7 @@ def reissue(spark, tmp_path, output):
 
     def apply(versions):
         apply_reissues(frame(spark, tmp_path, "reissued", versions), output)
-        staged = read_staged(spark, output, "incident").collect()
-        return "".join(sorted(row.crime_id for row in staged))
+        return "".join(sorted(pq.read_table(output)["crime_id"].to_pylist()))
 
     return apply
 
@@ -68,19 +70,29 @@ def test_late_outcomes_give_the_table_of_a_rebuild_and_apply_once(spark, tmp_pat
     later = file("2021-05", ("a", "Cleared"), ("b", "Charged"))
     Run(spark, output).from_tables(incidents, outcomes(early), until="merge")
     table = merged_table(spark, Layout(output).merged)
-    south_files = {name for name in data_files(table.path) if "South" in name}
+    first_files = data_files(table.path)
 
     changes = apply_late_outcomes(outcomes(late), output)
     assert bag(changes.select("crimeId", "lastOutcome", "copies_before", "copies_after")) == bag(
         [("a", "Open", 2, 0), ("a", "Fined", 0, 2), ("b", "Open", 0, 1)]
     )
+    revisions = f"{table.path}/_revisions/rows"
+    assert bag(spark.read.parquet(revisions).select("crimeId")) == bag("aabb")
     apply_late_outcomes(outcomes(later), output)
-    files = data_files(table.path)
+    files = data_files(f"{table.path}/_revisions")
     assert apply_late_outcomes(outcomes(late), output).collect() == []
-    assert data_files(table.path) == files
+    assert data_files(f"{table.path}/_revisions") == files
     assert bag(table.read()) == bag(merge(stage(incidents), stage(outcomes(early, late, later))))
     assert read_staged(spark, Layout(output).staged("outcome"), "outcome").count() == 6
-    assert south_files and south_files < data_files(table.path)
+    assert data_files(table.path) == first_files
+
+    current = bag(table.read())
+    table.compact()
+    assert bag(spark.read.parquet(table.path).select(table.read().columns)) == current
+    assert {name.split("/")[0] for name in first_files & data_files(table.path)} == {
+        "districtName=South"
+    }
+    assert not data_files(f"{table.path}/_revisions")
 
 
 def test_an_update_cut_short_while_swapping_partitions_is_recovered(spark, output, monkeypatch):
@@ -91,11 +103,11 @@ def test_an_update_cut_short_while_swapping_partitions_is_recovered(spark, outpu
         rows().drop("part").write.mode("overwrite").parquet(f"{output}/part=p")
         raise OSError("stopped between removing a partition and moving its successor in")
 
-    table = PartitionedTable(spark, output, "key string, value int, part string", ("part",))
+    table = PartitionedTable(spark, output, "key string, value int, part string", "part")
     table.overwrite(rows(("a", 1, "p"), ("b", 1, "p"), ("c", 1, "q")))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(PartitionedTable, "_write", lose_a_partition)
-        table.upsert(rows(("a", 2, "p")), ["key"])
+        table.upsert(rows(("a", 2, "p")), rows(("a", 2, "p")).drop("value"))
     with pytest.raises(UnfinishedTable):
         table.read()
     table.recover()
@@ -103,10 +115,43 @@ def test_an_update_cut_short_while_swapping_partitions_is_recovered(spark, outpu
 
 
 def test_an_upsert_does_not_read_the_partitions_that_it_leaves_alone(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "key string, part string", ("part",))
+    table = PartitionedTable(spark, str(tmp_path), "key string, part string", "part")
     table.overwrite(spark.createDataFrame([("a", ""), ("b", "other")], table.schema))
     # The test spoils one partition, so that reading it would fail.
     for file in (tmp_path / "part=other").glob("*.parquet"):
         file.write_bytes(b"spoilt")
-    table.upsert(spark.createDataFrame([("c", "")], table.schema), ["key"])
-    assert bag(table.read().filter("part = ''")) == bag([("a", ""), ("c", "")])
+    fresh = spark.createDataFrame([("c", "")], table.schema)
+    table.upsert(fresh, fresh)
+    assert bag(table.read_partitions([""])) == bag([("a", ""), ("c", "")])
+
+
+def test_an_append_cut_short_is_finished_once(spark, output, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped while moving the files in")
+
+    table = PartitionedTable(spark, output, "key string, part string", "part", starts_empty=True)
+    rows = spark.sql("VALUES ('a', 'p 5%/'), ('b', '') AS rows(key, part)")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(workspace, "move_data_files", stop)
+        table.append(rows, "first")
+    with pytest.raises(UnfinishedTable):
+        table.read()
+    for token in ("first", "first", "second"):
+        table.append(rows, token)
+    assert bag(table.read()) == bag(rows.union(rows))
+
+
+def test_the_newest_whole_revision_wins_before_and_after_compaction(spark, output):
+    def rows(values):
+        return spark.sql(f"SELECT *, 'p' AS part FROM VALUES {values} AS rows(key, value)")
+
+    table = RevisedTable(spark, output, "key string, value int, part string", "part", keys=("key",))
+    table.overwrite(rows("('a', 1), ('a', 1), ('b', 1)"))
+    table.revise(rows("('a', 2), ('c', 2)"))
+    table.compact()
+    table.revise(rows("('c', 3)"))
+    table.revise(rows("('c', 4), ('c', 4)"))
+    with pytest.raises(Exception, match="disk full"):
+        table.revise(rows("('b', 5)").repartition(1).filter("raise_error('disk full') IS NULL"))
+    expected = rows("('a', 2), ('b', 1), ('c', 4), ('c', 4)")
+    assert bag(table.read()) == bag(table.read_partitions(["p"])) == bag(expected)
