@@ -83,6 +83,13 @@ def salted_join(
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def shuffle_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `salted_join` on the rows' hot keys, for partners that grow with the rows."""
+    return salted_join(rows, partners, keys, how, hot_keys(rows, keys))
+
+
 def split_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
@@ -127,7 +134,7 @@ class Lookup:
         """The rows, on the left, joined to the table."""
         if self._small is not None:
             return rows.join(F.broadcast(self._small), self._keys, how)
-        return salted_join(rows, self._table, self._keys, how, hot_keys(rows, self._keys))
+        return shuffle_join(rows, self._table, self._keys, how)
 
     @cached_property
     def _small(self) -> DataFrame | None:

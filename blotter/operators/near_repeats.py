@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import EARTH_RADIUS_KM, position_km
 from blotter.functions.months import month_text, with_calendar_month
 from blotter.operators.grid import located
-from blotter.operators.joins import hot_keys, lookup_join, salted_join
+from blotter.operators.joins import lookup_join, shuffle_join
 from blotter.schemas import COORDINATES
 from blotter.workspace import keeps_only_result, materialize
 
@@ -70,7 +70,7 @@ def near_repeat_counts(
 def _without_close_company(crimes: DataFrame, earlier: DataFrame, side: float) -> DataFrame:
     """The crimes whose own cube held no other crime the month before."""
     company = _in_cubes(earlier, side).groupBy(_CUBE).agg(*_id_range())
-    accompanied = _join_cubes(_in_cubes(crimes, side), company, "left")
+    accompanied = shuffle_join(_in_cubes(crimes, side), company, _CUBE, "left")
     return materialize(accompanied.filter(f"{_OTHER_CRIME} IS NOT TRUE").select(crimes.columns))
 
 
@@ -85,7 +85,7 @@ def _search(
         points = _in_cubes(points, side)
         crowded = materialize(_boxes(points).filter(F.col("points") > max_points))
         sparse = lookup_join(points, crowded.select(_CUBE), _CUBE, "left_anti")
-        yield _in_range(_join_cubes(probes, _as_others(sparse)), chord)
+        yield _in_range(shuffle_join(probes, _as_others(sparse), _CUBE), chord)
         if crowded.isEmpty():
             return
 
@@ -124,10 +124,6 @@ def _into_cubes(rows: DataFrame, cubes_along_axis: str) -> DataFrame:
     return rows
 
 
-def _join_cubes(crimes: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
-    return salted_join(crimes, partners, _CUBE, how, hot_keys(crimes, _CUBE))
-
-
 def _boxes(points: DataFrame) -> DataFrame:
     return points.groupBy(_CUBE).agg(
         F.count("*").alias("points"),
