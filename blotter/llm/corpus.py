@@ -28,7 +28,7 @@ def text_digest() -> Column:
 
 
 def with_whole_row(documents: DataFrame, *columns: Column) -> DataFrame:
-    """Each document as the struct ``row``, where no name can clash with the ``columns`` beside it."""
+    """Each document as the struct ``row``, so that no name can clash with the new ``columns``."""
     return documents.select(F.struct("*").alias("row"), *columns)
 
 
@@ -66,8 +66,10 @@ def filter_texts(
         for block in text_blocks(batches, block_bytes):
             yield block.filter(accept(block["text"].fill_null("")))
 
-    documents = documents.withColumn("text", F.col("text").cast("string"))
-    return documents.mapInArrow(run, documents.schema)
+    # Spark's Arrow bridge trips over some column names, so the others cross it by number.
+    names = [name if name == "text" else f"_{n}" for n, name in enumerate(documents.columns)]
+    rows = documents.toDF(*names).withColumn("text", F.col("text").cast("string"))
+    return rows.mapInArrow(run, rows.schema).toDF(*documents.columns)
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:

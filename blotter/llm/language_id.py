@@ -177,8 +177,8 @@ def _piece_uses(
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
                 rows = batch.filter(pc.equal(batch["lang"], lang))
-                (data, bounds), weights = unpack(rows["segment"]), rows["n"].to_numpy()
-                for lanes, lattice in lattices(vocabulary.value, data, bounds[:-1], np.diff(bounds)):
+                (data, cuts), weights = unpack(rows["segment"]), rows["n"].to_numpy()
+                for lanes, lattice in lattices(vocabulary.value, data, cuts[:-1], np.diff(cuts)):
                     uses[languages.index(lang)] += _expected_uses(
                         lattice, vocabulary.value, current.value[lang], weights[lanes]
                     )

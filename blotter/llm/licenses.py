@@ -137,7 +137,8 @@ def _hits(documents: DataFrame, places: dict[int, DataFrame], gram_words: int) -
     is_first = F.coalesce("position", F.lit(0)) == 0
     lists = [F.when(is_first, F.array(F.lit(None)))]
     for size, table in places.items():
-        rows = rows.join(F.broadcast(table), F.xxhash64(*_gram(size)) == F.col(f"hash{size}"), "left")
+        is_same_hash = F.xxhash64(*_gram(size)) == F.col(f"hash{size}")
+        rows = rows.join(F.broadcast(table), is_same_hash, "left")
         lists.append(F.col(f"places{size}"))
     place = F.explode(F.concat(*(F.coalesce(found, F.array()) for found in lists))).alias("place")
     is_same_gram = F.col("place.gram").isin(*(F.concat_ws(" ", *_gram(size)) for size in places))

@@ -30,8 +30,8 @@ class Codebooks:
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int, seed: int = 0) -> "Codebooks":
-        random = np.random.default_rng(seed)
-        return cls(*(_kmeans(half, centroids, random) for half in np.array_split(sample, 2, axis=1)))
+        random, halves = np.random.default_rng(seed), np.array_split(sample, 2, axis=1)
+        return cls(*(_kmeans(half, centroids, random) for half in halves))
 
     @property
     def dimensions(self) -> int:

@@ -14,34 +14,21 @@ a set of documents connected by links or by equal texts.
 Comparisons are made in tiles of bounded size, which give out only links that join two classes.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import as_lists, offsets_of, pack, row_counts, row_numbers
 from blotter.llm.components import connected_components
 from blotter.llm.corpus import freeing_shuffles, text_digest, with_whole_row
-from blotter.llm.shingle_weights import TfIdf, WeightedTexts, map_weighted_texts
-from blotter.llm.weighted_sampling import WeightedSampler, band_hashes
-from blotter.operators.joins import Lookup, lookup_join
+from blotter.llm.near_duplicate_tasks import ROUNDING, SKETCH_SCHEMA, compare_tiles, sketch_block
+from blotter.llm.shingle_weights import CountingLayout, TfIdf, map_weighted_texts
+from blotter.llm.weighted_sampling import WeightedSampler
+from blotter.operators.joins import lookup_join
 from blotter.operators.sizing import shuffle_partitions
 from blotter.workspace import keeps_only_result, materialize
 
-# A sketch keeps just the shingles that some other text has, as no other can add to an overlap.
-_SKETCH_SCHEMA = (
-    "node binary, buckets array<bigint>, size bigint, shared double, total double, "
-    "shingles binary, weights binary"
-)
-# A similarity of exactly the threshold must not be lost to rounding.
-_ROUNDING = 1e-6
-
 
 @dataclass(frozen=True)
 class NearDuplicateSearch:
@@ -57,6 +44,7 @@ class NearDuplicateSearch:
     band_rows: int = 4
     seed: int = 0
     tile_shingles: int = 50_000
+    counting: CountingLayout = CountingLayout()
 
 
 def near_duplicate_classes(
@@ -99,8 +87,8 @@ def _duplicated_texts(documents: DataFrame, search: NearDuplicateSearch) -> Data
 @keeps_only_result
 def _describe_classes(documents: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     sampler = WeightedSampler(search.bands * search.band_rows, search.seed)
-    sketch = partial(_sketch, search, sampler)
-    sketches = map_weighted_texts(documents, search.weights, sketch, _SKETCH_SCHEMA)
+    sketch = partial(sketch_block, search.threshold, sampler, search.band_rows)
+    sketches = map_weighted_texts(documents, search.weights, search.counting, sketch, SKETCH_SCHEMA)
     roots = _link(sketches, search).withColumnRenamed("node", "digest")
 
     first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "count")
@@ -110,9 +98,8 @@ def _describe_classes(documents: DataFrame, search: NearDuplicateSearch) -> Data
         .groupBy("digest")
         .agg(F.sum("count").alias("rows"), F.min(first).alias("first"))
     )
-    texts = materialize(
-        lookup_join(texts, roots, ["digest"], "left").withColumn("root", F.coalesce("root", "digest"))
-    )
+    texts = texts.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    texts = materialize(texts)
     classes = texts.groupBy("root").agg(
         F.sum("rows").alias("class_size"), F.min("first").alias("kept")
     )
@@ -128,7 +115,7 @@ def _describe_classes(documents: DataFrame, search: NearDuplicateSearch) -> Data
 def _link(sketches: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a lesser one."""
     # Two texts can reach the threshold only if their slacks don't add up to less than 0.
-    needed = 2 * search.threshold / (1 + search.threshold) - _ROUNDING
+    needed = 2 * search.threshold / (1 + search.threshold) - ROUNDING
     slack = (F.col("shared") - needed * F.col("total")).alias("slack")
     typical = F.struct(F.col("shared") / F.col("total"), "node").alias("typical")
     members = sketches.select("node", "size", slack, typical, F.explode("buckets").alias("bucket"))
@@ -162,7 +149,7 @@ def _pivot_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 
 
 def _stray_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Seat each lane of a bucket's strays opposite each lane of the members that might match one."""
+    """Seat each lane of a bucket's strays opposite each lane of their possible matches."""
     classes = members.groupBy("bucket", "root").agg(
         F.count("*").alias("n"), F.sum("size").alias("size"), F.max("slack").alias("slack")
     )
@@ -182,10 +169,10 @@ def _stray_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
         _lanes(F.expr("sum(size) FILTER (WHERE is_stray)"), search).alias("rows"),
         _lanes(F.sum("size"), search).alias("columns"),
     )
-    placed = Lookup(grids.filter("rows > 0"), ["bucket"]).join(members, "inner")
+    placed = lookup_join(members, grids.filter("rows > 0"), ["bucket"])
 
     def seats(chosen: str, asks: bool, across: str, row: Column, column: Column) -> DataFrame:
-        lanes = placed.filter(chosen).withColumn("lane", F.expr(f"explode(sequence(0, {across} - 1))"))
+        lanes = placed.filter(chosen).selectExpr("*", f"explode(sequence(0, {across} - 1)) AS lane")
         tile = F.xxhash64("bucket", row, column).alias("tile")
         return lanes.select(tile, "node", F.lit(asks).alias("asks"), "root")
 
@@ -209,71 +196,5 @@ def _compare(seats: DataFrame, sketches: DataFrame, search: NearDuplicateSearch)
         .drop("node")
         .repartition(shuffle_partitions(seats), "tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(partial(_compare_tiles, search.threshold), "a binary, b binary")
+        .mapInArrow(partial(compare_tiles, search.threshold), "a binary, b binary")
     )
-
-
-def _sketch(search: NearDuplicateSearch, sampler: WeightedSampler, block: WeightedTexts) -> pa.Table:
-    text, is_shared = row_numbers(block.offsets), block.frequencies > 1
-    total = np.bincount(text, block.weights, len(block.digests)).astype(float)
-    shared = np.bincount(text, block.weights * is_shared, len(block.digests)).astype(float)
-    is_chosen = (shared > 0) & (shared >= (search.threshold - _ROUNDING) * total)
-    chosen = np.flatnonzero(is_chosen)
-
-    signatures = np.zeros((len(chosen), search.bands * search.band_rows), np.uint64)
-    for signature, start, stop in zip(signatures, block.offsets[chosen], block.offsets[chosen + 1]):
-        signature[:] = sampler.sample(block.shingles[start:stop], block.weights[start:stop])
-    buckets = band_hashes(signatures, search.band_rows).ravel()
-    kept, sizes = is_shared & is_chosen[text], row_counts(is_shared, block.offsets)[chosen]
-    columns = {
-        "node": block.digests.take(chosen),
-        "buckets": as_lists(buckets, np.arange(len(chosen) + 1) * search.bands),
-        "size": sizes,
-        "shared": shared[chosen],
-        "total": total[chosen],
-        "shingles": pack(block.shingles[kept], offsets_of(sizes)),
-        "weights": pack(block.weights[kept], offsets_of(sizes)),
-    }
-    return pa.table(columns)
-
-
-def _compare_tiles(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema, links = pa.schema([("a", pa.binary()), ("b", pa.binary())]), []
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, seats in groupby(rows, itemgetter("tile")):
-        links += _tile_links(list(seats), threshold)
-        if len(links) >= 10_000:
-            yield pa.record_batch(list(zip(*links)), schema)
-            links = []
-    if links:
-        yield pa.record_batch(list(zip(*links)), schema)
-
-
-def _tile_links(seats: list[dict], threshold: float) -> Iterator[tuple[bytes, bytes]]:
-    """A spanning forest of the links between a tile's two sides."""
-    seats.sort(key=itemgetter("asks"))
-    asked = sum(not seat["asks"] for seat in seats)
-    if not 0 < asked < len(seats):
-        return
-    weights = np.frombuffer(b"".join(seat["weights"] for seat in seats), np.float32)
-    shingles = np.frombuffer(b"".join(seat["shingles"] for seat in seats), np.uint64)
-    offsets = offsets_of([len(seat["weights"]) // weights.itemsize for seat in seats])
-    totals = np.array([seat["total"] for seat in seats])
-    distinct, shingles = np.unique(shingles, return_inverse=True)
-    seat_of_root = {seat["root"]: number for number, seat in enumerate(seats)}
-    classes = np.array([seat_of_root[seat["root"]] for seat in seats])
-
-    own, others = np.zeros(len(distinct), np.float32), slice(offsets[asked])
-    for asker in range(asked, len(seats)):
-        if (classes[:asked] == classes[asker]).all():
-            continue
-        span = slice(offsets[asker], offsets[asker + 1])
-        own[shingles[span]] = weights[span]
-        smaller = np.minimum(own[shingles[others]], weights[others])
-        overlaps = np.add.reduceat(smaller, offsets[:asked], dtype=float)
-        own[shingles[span]] = 0
-        similarities = overlaps / (totals[:asked] + totals[asker] - overlaps)
-        joined = np.unique(classes[:asked][similarities >= threshold - _ROUNDING])
-        for other in joined[joined != classes[asker]]:
-            yield seats[asker]["root"], seats[other]["root"]
-        classes[np.isin(classes, joined)] = classes[asker]

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from blotter.llm.arrays import as_lists, offsets_of, ranges, row_numbers, run_offsets
 from blotter.llm.corpus import broadcast_model
 from blotter.llm.multi_index import Codebooks, as_matrix, best_pairs
-from blotter.llm.shingles import mix
 from blotter.operators.joins import Lookup
 from blotter.operators.sizing import shuffle_partitions
 from blotter.workspace import keeps_only_result, materialize
@@ -86,7 +85,7 @@ class MultiIndex:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
-    """Index the vectors and `search` them with a calibrated budget, adding the measured ``recall``."""
+    """Index the vectors, `calibrate` and `search`. The measured ``recall`` is on every row."""
     index = build_index(vectors, settings)
     budget, recall = calibrate(index, queries, k)
     return search(index, queries, k, budget).withColumn("recall", F.lit(recall))
@@ -158,7 +157,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFr
             f"{_QUERY}, embedding array<double>, block bigint, cells array<int>",
         )
     )
-    entries = index.entries.mapInArrow(
+    entries = index.entries.withColumn("turn", F.xxhash64("vec_id", "embedding")).mapInArrow(
         partial(_with_block, shared), index.entries.selectExpr("*", "0L AS block").schema
     )
 
@@ -202,8 +201,8 @@ def _with_block(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterato
     cells: Cells = shared.value
     for batch in batches:
         cell = batch["cell"].to_numpy()
-        turn = mix(batch["vec_id"].to_numpy().view(np.uint64)) % cells.blocks[cell].astype(np.uint64)
-        yield batch.append_column("block", pa.array(cells.first_block[cell] + turn.astype(np.int64)))
+        block = cells.first_block[cell] + batch["turn"].to_numpy() % cells.blocks[cell]
+        yield batch.drop_columns("turn").append_column("block", pa.array(block))
 
 
 def _probe(
@@ -256,7 +255,7 @@ def _probed_scores(
     order = np.argsort(cells)
     cells, query = cells[order], row_numbers(probed.offsets.to_numpy())[order]
     runs = run_offsets(cells)
-    firsts, lasts = (np.searchsorted(cell_of_entry, cells[runs[:-1]], end) for end in ("left", "right"))
+    firsts, lasts = np.searchsorted(cell_of_entry, [cells[runs[:-1]], cells[runs[:-1]] + 1])
     scores = np.full((len(queries), len(entries)), -np.inf)
     for start, stop, first, last in zip(runs, runs[1:], firsts, lasts):
         scores[query[start:stop], first:last] = queries[query[start:stop]] @ entries[first:last].T

@@ -20,7 +20,7 @@ from blotter.llm.corpus import text_digest
 from blotter.llm.piece_codec import count_tokens, encode
 from blotter.llm.vocabulary import Vocabulary
 from blotter.operators.copies import count_copies, expand_copies
-from blotter.operators.joins import hot_keys, salted_join
+from blotter.operators.joins import shuffle_join
 from blotter.workspace import keeps_only_result, materialize
 
 _PIECE = ["doc_id", "digest", "copy", "token_start", "n_tokens"]
@@ -124,7 +124,7 @@ def build_sequences(
 ) -> DataFrame:
     """The sequences of `pack_documents`: padded ``ids``, and the ``offsets`` of their pieces."""
     encoded = encode(documents.select("text").fillna("").distinct(), vocabulary, [text_digest()])
-    pieces = salted_join(layout, encoded, ["digest"], "inner", hot_keys(layout, ["digest"]))
+    pieces = shuffle_join(layout, encoded, ["digest"])
     ids = F.slice(F.array_append("ids", separator_id), F.col("token_start") + 1, "n_tokens")
     parts = F.sort_array(F.collect_list(F.struct("offset", ids.alias("ids"))))
     content = F.flatten("parts.ids")

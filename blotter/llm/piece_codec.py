@@ -82,7 +82,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows of `encode` with ``n_tokens``, ``n_byte_tokens`` and whether decoding is ``exact``."""
+    """The rows of `encode` with ``n_tokens``, ``n_byte_tokens`` and if decoding is ``exact``."""
     shared = broadcast_model(documents.sparkSession, vocabulary)
 
     def measure(texts: pa.Array) -> list:

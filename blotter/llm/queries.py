@@ -112,7 +112,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, by a model that has not seen the labels of the ``held_out`` fifth."""
+    """Each document's quality, by a model that has not seen the ``held_out`` fifth."""
     documents, held_out = read_documents(spark, data_dir), _in_fold(0, folds=5)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scored = score_quality(documents, fit_quality_model(documents, labels.filter(~held_out)))

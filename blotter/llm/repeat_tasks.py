@@ -1,4 +1,4 @@
-"""The parts of repeated-passage removal that run inside tasks; see `blotter.llm.repeats`."""
+"""The parts of `blotter.llm.repeats` that run inside tasks."""
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -67,8 +67,9 @@ def unique_windows(
 
 
 def covered_spans(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, the maximal byte spans covered by the windows whose ``runs`` have a positive sum."""
+    """Per text, the maximal spans of the windows on which the signed ``runs`` add up above 0."""
     for batch in batches:
+        # With its number in the high bits, all texts are swept as one.
         text = pc.list_parent_indices(batch["runs"]).to_numpy() << 32
         starts, stops, signs = (field.to_numpy() for field in batch["runs"].flatten().flatten())
         places, events = np.unique(np.append(text + starts, text + stops), return_inverse=True)
@@ -79,7 +80,8 @@ def covered_spans(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         gaps = np.flatnonzero(starts[1:] > stops[:-1])
         starts, stops = starts[np.append(0, gaps + 1)], stops[np.append(gaps, -1)]
         by_text = run_offsets(starts >> 32)
-        spans = pa.StructArray.from_arrays([starts % (1 << 32), stops % (1 << 32)], ["start", "stop"])
+        ends = [starts % (1 << 32), stops % (1 << 32)]
+        spans = pa.StructArray.from_arrays(ends, ["start", "stop"])
         digests = batch["digest"].take(starts[by_text[:-1]] >> 32)
         yield pa.record_batch({"digest": digests, "spans": as_lists(spans, by_text)})
 

@@ -145,9 +145,8 @@ def _uncrowded(pieces: DataFrame, search: RepeatSearch) -> Iterator[DataFrame]:
 
 def _distinct(pieces: DataFrame) -> DataFrame:
     """Equal pieces as one. Its place matters only if it has no copies."""
-    return pieces.groupBy("anchor", "offset", "piece").agg(
-        F.sum("copies").alias("copies"), F.min("digest").alias("digest"), F.min("start").alias("start")
-    )
+    place = [F.min(name).alias(name) for name in ("digest", "start")]
+    return pieces.groupBy("anchor", "offset", "piece").agg(F.sum("copies").alias("copies"), *place)
 
 
 def _split(pieces: DataFrame, windows: int, search: RepeatSearch) -> DataFrame:

@@ -3,13 +3,13 @@
 A row per shingle would make the shuffle many times larger than the corpus. Instead the distinct
 texts are stored in *blocks*. Each block sends its distinct shingle hashes, with their counts, as
 one packed array per hash range, and gets back the corpus-wide counts in the same order. So even a
-shingle that every document has arrives only once per block.
+shingle that every document has arrives only once per block. Where the ranges would be so many that
+the arrays crumble to single hashes, *relays* merge the questions of many blocks and pass them on.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +23,20 @@ from blotter.llm.shingles import shingle_hashes, split_words
 from blotter.operators.sizing import shuffle_partitions
 from blotter.workspace import keeps_only_result, materialize
 
-# The text whose shingles, on average, fill one hash range.
-_RANGE_TEXT_BYTES = 8 << 20
+_QUESTIONS = "asker binary, range bigint, shingles binary, counts binary"
+_ANSWERS = "asker binary, range bigint, counts binary"
+
+
+@dataclass(frozen=True)
+class CountingLayout:
+    """How the counting is spread, which changes no result.
+
+    A hash range or relay takes the shingles of about ``range_bytes`` of text, and no block or relay
+    asks more than ``fan_out`` ranges.
+    """
+
+    range_bytes: int = 8 << 20
+    fan_out: int = 8192
 
 
 @dataclass(frozen=True)
@@ -58,7 +70,11 @@ class WeightedTexts(NamedTuple):
 
 @keeps_only_result
 def map_weighted_texts(
-    documents: DataFrame, scheme: TfIdf, use: Callable[[WeightedTexts], pa.Table], schema: str
+    documents: DataFrame,
+    scheme: TfIdf,
+    layout: CountingLayout,
+    use: Callable[[WeightedTexts], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """The rows that ``use`` makes of the weighted shingles of the corpus's distinct texts."""
     blocks = materialize(
@@ -70,26 +86,63 @@ def map_weighted_texts(
         large_rows=True,
     )
     texts, size = blocks.selectExpr("coalesce(sum(n), 0)", "coalesce(sum(size), 0)").first()
-    hash_ranges = max(shuffle_partitions(documents), math.ceil(size / _RANGE_TEXT_BYTES))
-    asked = blocks.select("block", "texts").mapInArrow(
-        partial(_block_counts, scheme, hash_ranges),
-        "block binary, range bigint, shingles binary, counts binary",
-    )
-    answers = materialize(
-        asked.groupBy("range").applyInArrow(_add_up, "block binary, range bigint, counts binary")
-    )
+    needed = max(shuffle_partitions(documents), math.ceil(size / layout.range_bytes))
+    ranges = min(needed, layout.fan_out)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, block_texts in zip(batch["block"], batch["texts"]):
+                shingles = np.sort(_term_counts(block_texts.values, scheme)[0])
+                runs = run_offsets(shingles)
+                yield _questions(block, shingles[runs[:-1]], np.diff(runs), ranges)
 
-    def weigh(block: pa.Table, answer: pa.Table) -> pa.Table:
+    def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, counts, offsets = _term_counts(block["texts"][0].values, scheme)
-        order = np.argsort(shingles)
-        totals, _ = unpack(answer.sort_by("range")["counts"], np.uint32)
-        frequencies = np.empty(len(shingles), np.uint32)
-        frequencies[order] = np.repeat(totals, np.diff(run_offsets(shingles[order])))
+        frequencies = _Tally(shingles).spread(_in_hash_order(answers))
         weights = scheme.weigh(counts, frequencies, texts)
         digests = block["digests"][0].values
         return use(WeightedTexts(digests, offsets, shingles, weights, frequencies))
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
+    questions = blocks.select("block", "texts").mapInArrow(ask, _QUESTIONS)
+    answered = _answer(questions, ranges, needed, layout.fan_out).groupBy("asker")
+    return blocks.groupBy("block").cogroup(answered).applyInArrow(weigh, schema)
+
+
+class _Tally:
+    """The ``distinct`` values among some shingles, in order, and the way there and back."""
+
+    def __init__(self, shingles: np.ndarray):
+        self._order = np.argsort(shingles)
+        self._runs = run_offsets(ordered := shingles[self._order])
+        self.distinct = ordered[self._runs[:-1]]
+
+    def sums(self, counts: np.ndarray) -> np.ndarray:
+        sums = np.add.reduceat(counts[self._order], self._runs[:-1], dtype=np.int64)
+        return np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)
+
+    def spread(self, of_distinct: np.ndarray) -> np.ndarray:
+        values = np.empty(len(self._order), of_distinct.dtype)
+        values[self._order] = np.repeat(of_distinct, np.diff(self._runs))
+        return values
+
+
+def _answer(questions: DataFrame, ranges: int, needed: int, fan_out: int) -> DataFrame:
+    """The total counts for questions in ``ranges`` hash ranges, of which ``needed`` would do."""
+    if ranges >= needed:
+        by_range = questions.groupBy("range")
+        return materialize(by_range.applyInArrow(lambda rows: _reply(rows, None), _ANSWERS))
+    relays = math.ceil(needed / ranges)
+    finer = ranges * min(relays, fan_out)
+    relay = F.concat_ws("/", "range", F.pmod(F.xxhash64("asker"), F.lit(relays))).cast("binary")
+    by_relay = materialize(questions.withColumn("relay", relay)).groupBy("relay")
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        tally = _Tally(unpack(rows["shingles"], np.uint64)[0])
+        sums = tally.sums(unpack(rows["counts"], np.uint32)[0])
+        return pa.table(_questions(rows["relay"][0], tally.distinct, sums, finer))
+
+    answered = _answer(by_relay.applyInArrow(pass_on, _QUESTIONS), finer, needed, fan_out)
+    return materialize(by_relay.cogroup(answered.groupBy("asker")).applyInArrow(_reply, _ANSWERS))
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +159,8 @@ def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _term_counts(texts: pa.Array, scheme: TfIdf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct shingles in order, how often it has each, and the offsets by text."""
-    shingles, offsets = shingle_hashes(split_words(*unpack(lower_case(texts))), scheme.shingle_words)
+    words = split_words(*unpack(lower_case(texts)))
+    shingles, offsets = shingle_hashes(words, scheme.shingle_words)
     for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
         shingles[start:stop].sort()
     is_first = np.ones(len(shingles) + 1, bool)
@@ -116,32 +170,32 @@ def _term_counts(texts: pa.Array, scheme: TfIdf) -> tuple[np.ndarray, np.ndarray
     return shingles[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, offsets)
 
 
-def _block_counts(
-    scheme: TfIdf, hash_ranges: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, texts in zip(batch["block"], batch["texts"]):
-            shingles = np.sort(_term_counts(texts.values, scheme)[0])
-            runs = run_offsets(shingles)
-            shingles, counts = shingles[runs[:-1]], np.diff(runs).astype(np.uint32)
-            range_of = (shingles >> np.uint64(32)) * np.uint64(hash_ranges) >> np.uint64(32)
-            cuts = run_offsets(range_of)
-            columns = {
-                "block": pa.repeat(block, len(cuts) - 1),
-                "range": range_of[cuts[:-1]].astype(np.int64),
-                "shingles": pack(shingles, cuts),
-                "counts": pack(counts, cuts),
-            }
-            yield pa.record_batch(columns)
-
-
-def _add_up(asked: pa.Table) -> pa.Table:
-    """Answer each block of one hash range with the total counts of its shingles."""
-    shingles, offsets = unpack(asked["shingles"], np.uint64)
-    counts, _ = unpack(asked["counts"], np.uint32)
-    order = np.argsort(shingles)
-    runs = run_offsets(shingles[order])
-    sums = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
-    totals = np.empty_like(counts)
-    totals[order] = np.repeat(np.minimum(sums, np.iinfo(totals.dtype).max), np.diff(runs))
-    return asked.select(["block", "range"]).append_column("counts", pack(totals, offsets))
+def _questions(
+    asker: pa.Scalar, shingles: np.ndarray, counts: np.ndarray, ranges: int
+) -> pa.RecordBatch:
+    """Ascending shingles and their counts, as one row per hash range that has any."""
+    range_of = (shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    cuts = run_offsets(range_of)
+    columns = {
+        "asker": pa.repeat(asker, len(cuts) - 1),
+        "range": range_of[cuts[:-1]].astype(np.int64),
+        "shingles": pack(shingles, cuts),
+        "counts": pack(counts.astype(np.uint32), cuts),
+    }
+    return pa.record_batch(columns)
+
+
+def _reply(questions: pa.Table, answers: pa.Table | None) -> pa.Table:
+    """Answer from what a relay was told, or else, in a whole hash range, from the questions."""
+    shingles, offsets = unpack(questions["shingles"], np.uint64)
+    tally = _Tally(shingles)
+    if answers is None:
+        totals = tally.sums(unpack(questions["counts"], np.uint32)[0])
+    else:
+        totals = _in_hash_order(answers)
+    askers = questions.select(["asker", "range"])
+    return askers.append_column("counts", pack(tally.spread(totals), offsets))
+
+
+def _in_hash_order(answers: pa.Table) -> np.ndarray:
+    return unpack(answers.sort_by("range")["counts"], np.uint32)[0]

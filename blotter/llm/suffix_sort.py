@@ -43,12 +43,13 @@ def sort_suffixes(
     suffixes, prefixes = budget.zeros(len(text)), budget.zeros(len(text) + 1)
     if len(text) > 1:
         level = _Level(text, alphabet, budget)
-        _fill(level.induce(level.sorted_seeds(max_prefix), max_prefix), suffixes[::-1], prefixes[::-1])
+        descending = level.induce(level.sorted_seeds(max_prefix), max_prefix)
+        _fill(descending, suffixes[::-1], prefixes[::-1])
     return suffixes, prefixes[:-1]
 
 
 class _Level:
-    """One string of the recursion. A suffix's *key* is twice its first symbol, plus 1 if it is S."""
+    """One string of the recursion. A suffix's *key* is twice its first symbol, plus 1 if S."""
 
     def __init__(self, text: np.ndarray, alphabet: int, budget: MemoryBudget):
         self._text, self._budget, self._top_key = text, budget, 2 * alphabet - 1
@@ -214,8 +215,8 @@ class _Level:
             # Many pairs advance by one symbol; the last few, which share more, by a stretch.
             width = 1 if active.size > 256 else 32
             steps = length[active, None] + np.arange(width)
-            symbols = [self._text.take(at[active, None] + steps, mode="clip") for at in (left, right)]
-            equal = np.equal(*symbols)
+            places = (side[active, None] + steps for side in (left, right))
+            equal = np.equal(*(self._text.take(at, mode="clip") for at in places))
             gain = equal[:, 0] if width == 1 else np.logical_and.accumulate(equal, 1).sum(axis=1)
             length[active] += gain
             active = active[gain == width]

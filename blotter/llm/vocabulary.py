@@ -33,8 +33,8 @@ class Vocabulary:
         self.lengths = np.array([len(piece) for piece in pieces])
         self.scores = np.array(scores, float)
         self.byte_ids = np.array(byte_ids, np.int32)
-        fallback = set(byte_ids)
-        self._compile({piece: id for id, piece in enumerate(pieces) if piece and id not in fallback})
+        matched = np.setdiff1d(np.flatnonzero(self.lengths), self.byte_ids)
+        self._compile({pieces[id]: id for id in matched.tolist()})
 
     def __len__(self) -> int:
         return len(self.pieces)

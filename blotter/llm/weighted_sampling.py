@@ -24,14 +24,14 @@ class WeightedSampler:
     def __init__(self, samples: int, seed: int = 0):
         random, size = np.random.default_rng(seed), (1 << _TABLE_BITS) + samples - 1
         tables = random.gamma(2, size=size), np.log(random.gamma(2, size=size)), random.random(size)
-        self._tables, self._samples = np.array(tables, np.float32), samples
+        self._tables, self.samples = np.array(tables, np.float32), samples
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each sample, a hash of the winning element and the level that its weight reaches."""
-        tables = sliding_window_view(self._tables, self._samples, axis=1)
+        tables = sliding_window_view(self._tables, self.samples, axis=1)
         rows = [(elements >> np.uint64(_TABLE_BITS * n)) % (1 << _TABLE_BITS) for n in range(3)]
-        log_weights, each = np.log(weights, dtype=np.float32), np.arange(self._samples)
-        least, drawn = np.full(self._samples, np.inf), np.zeros(self._samples, np.uint64)
+        log_weights, each = np.log(weights, dtype=np.float32), np.arange(self.samples)
+        least, drawn = np.full(self.samples, np.inf), np.zeros(self.samples, np.uint64)
         for start in range(0, len(elements), _STRIDE):
             part = slice(start, start + _STRIDE)
             rate, log_cost, shift = (table[row[part]] for table, row in zip(tables, rows))

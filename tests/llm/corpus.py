@@ -16,14 +16,14 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row digest raw copies copy count first shard slot spans kept score class_id class_size "
-    "n_words n_tokens words position label ids anchor block lane size key _lane _slot _lanes"
+    "n_words n_tokens words position label ids anchor block lane size key _lane _slot _lanes a.b"
 ).split()
 
 
 def prose(seed, words=100, lang="en"):
     """Invented words that compress about as well as real ones."""
-    draw = random.Random(f"{lang}{seed}")
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words))
+    draw, syllables = random.Random(f"{lang}{seed}"), SYLLABLES[lang]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(words))
 
 
 def edited(text, *places):

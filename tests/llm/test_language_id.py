@@ -68,7 +68,8 @@ def test_odd_rows(spark, model):
 
 
 def test_the_end_of_a_long_text_counts(model):
-    spaced, unbroken = f"{prose(1, 3000)} {prose(2, 9000, 'de')}", prose(3, 500, "fr").replace(" ", "")
+    spaced = f"{prose(1, 3000)} {prose(2, 9000, 'de')}"
+    unbroken = prose(3, 500, "fr").replace(" ", "")
     assert list(model.predict(pa.array([spaced, unbroken]))[0]) == ["de", "fr"]
 
 
@@ -80,7 +81,8 @@ def test_a_tie_goes_to_the_first_language():
 
 def test_filtering_keeps_whole_rows_of_the_wanted_languages(spark, model):
     rows = documents(spark, ODD_ROWS[:11])
-    assert bag(keep_languages(rows, model, ["de", "fr"])) == bag(rows.filter("lang IN ('de', 'fr')"))
+    kept = keep_languages(rows, model, ["de", "fr"])
+    assert bag(kept) == bag(rows.filter("lang IN ('de', 'fr')"))
 
 
 def test_without_labels_everything_is_undetermined(spark):

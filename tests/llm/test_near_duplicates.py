@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import queries
@@ -15,6 +16,7 @@ from blotter.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_classes,
 )
+from blotter.llm.shingle_weights import CountingLayout, TfIdf, map_weighted_texts
 from blotter.llm.shingles import mix
 from blotter.llm.weighted_sampling import WeightedSampler
 from blotter.workspace import scratch_space
@@ -27,7 +29,8 @@ def brute_force(rows):
     terms, holders = {}, defaultdict(list)
     for text in {row[1] or "" for row in rows}:
         words = text.lower().encode().split()
-        terms[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+        windows = max(len(words) - 4, bool(words))
+        terms[text] = Counter(tuple(words[at : at + 5]) for at in range(windows))
         for shingle in terms[text]:
             holders[shingle].append(text)
     prior = 1 + 0.01 * len(terms)
@@ -58,7 +61,8 @@ def families():
     for family in range(4):
         relatives = [prose(family, 150)]
         for _ in range(25):
-            relatives.append(edited(draw.choice(relatives), *draw.sample(range(150), draw.randint(1, 4))))
+            parent, places = draw.choice(relatives), draw.sample(range(150), draw.randint(1, 4))
+            relatives.append(edited(parent, *places))
         texts += relatives
     return list(enumerate(texts + [f"{prose('footer', 60)} {prose(n, 30)}" for n in range(10, 30)]))
 
@@ -72,6 +76,20 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says():
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
 
 
+def test_document_frequencies_are_exact_through_several_levels_of_relays(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    texts = {text for _, text in families()}
+    holders = Counter(word for text in texts for word in set(text.split()))
+    found = map_weighted_texts(
+        documents(spark, families()),
+        TfIdf(shingle_words=1),
+        CountingLayout(range_bytes=5000, fan_out=3),
+        lambda block: pa.table({"frequency": block.frequencies.astype(int)}),
+        "frequency bigint",
+    )
+    assert bag(found) == bag((count,) for count in holders.values() for _ in range(count))
+
+
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = random.Random(0).sample(range(30), 30)
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 70)), (7, 7), (80, 80)]
@@ -81,7 +99,8 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
 
 
 def test_drifting_families_in_small_tiles(spark):
-    found = near_duplicate_classes(documents(spark, families()), NearDuplicateSearch(tile_shingles=500))
+    search = NearDuplicateSearch(tile_shingles=500)
+    found = near_duplicate_classes(documents(spark, families()), search)
     expected = list(brute_force(families()))
     assert 24 < len({row[1] for row in expected}) < 100
     assert bag(found) == bag(expected)
@@ -99,9 +118,11 @@ def test_odd_rows_through_shuffled_lookups(spark, salted):
 
 
 def test_one_whole_row_of_each_class_stays(spark):
-    kept = [(1, edited(prose(1), 0)), (3, prose(2), "de"), (None, prose(3)), (5, None), (7, prose(4))]
+    kept = [(1, edited(prose(1), 0)), (3, prose(2), "de"), (None, prose(3)), (5, None)]
+    kept += [(7, prose(4))]
     dropped = [(2, prose(1)), (None, prose(1)), (3, prose(2), "en"), (None, prose(3)), (6, "")]
-    assert bag(drop_near_duplicates(documents(spark, dropped + kept))) == bag(documents(spark, kept))
+    found = drop_near_duplicates(documents(spark, dropped + kept))
+    assert bag(found) == bag(documents(spark, kept))
 
 
 def test_no_rows_give_no_rows_and_the_session_stays_as_it_was(spark):

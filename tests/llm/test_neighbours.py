@@ -49,7 +49,8 @@ def test_with_the_whole_budget_the_search_is_exact_even_around_a_hot_vector(spar
 
 def test_clustered_vectors_need_only_a_small_budget(spark):
     draw = np.random.default_rng(2)
-    points = draw.normal(size=(30, 16))[draw.integers(30, size=1500)] + draw.normal(0, 0.1, (1500, 16))
+    points = draw.normal(size=(30, 16))[draw.integers(30, size=1500)]
+    points += draw.normal(0, 0.1, points.shape)
     rows = list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
     table = vectors(spark, rows)
     index = build_index(table, IndexSettings(cell_rows=2))
@@ -59,7 +60,8 @@ def test_clustered_vectors_need_only_a_small_budget(spark):
 
 
 def test_recall_on_the_stored_vectors_is_as_measured(spark, larger_data_dir):
-    rows = [(r["vec_id"], np.array(r["embedding"])) for r in stored_rows(larger_data_dir, "embeddings")]
+    stored = stored_rows(larger_data_dir, "embeddings")
+    rows = [(row["vec_id"], np.array(row["embedding"])) for row in stored]
     true = {(query_id, vec_id, score) for query_id, _, vec_id, score in brute_force(rows, 20)}
     found = queries.nearest_vectors(spark, larger_data_dir).collect()
     recall = len(true & {(row.query_id, row.vec_id, row.score) for row in found}) / len(true)
@@ -70,7 +72,7 @@ def test_recall_on_the_stored_vectors_is_as_measured(spark, larger_data_dir):
 def test_odd_rows(spark):
     usable = [(0, [1, 2, 0]), (0, [1, 2, 0]), (-20, [-1]), (3, [2, 0, 5]), (2, [0, 1, 0])]
     broken = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
-    table = vectors(spark, [*usable, (None, [9, 9]), *((20 * n, v) for n, v in enumerate(broken, 1))])
+    table = vectors(spark, [*usable, (None, [9, 9]), *zip(range(20, 200, 20), broken)])
     found = nearest_neighbours(table, table.filter("vec_id % 20 = 0"), k=20).drop("recall")
     assert sorted(map(tuple, found.collect())) == [
         (-20, 1, 2, 0.0),

@@ -59,7 +59,9 @@ def test_best_fit_equals_trying_every_sequence(sizes):
 
 def test_pools_share_out_a_hot_row_whatever_the_partitioning(spark):
     rows = spark.range(900).selectExpr(
-        "if(id % 3 = 0, NULL, id) AS doc_id", "'' AS digest", "if(id % 3 = 0, 7, nullif(id % 95, 4)) n_tokens"
+        "if(id % 3 = 0, NULL, id) AS doc_id",
+        "'' AS digest",
+        "if(id % 3 = 0, 7, nullif(id % 95, 4)) AS n_tokens",
     )
     layout = pack_lengths(rows, SMALL, pool_pieces=200).collect()
     assert_sound(layout, SMALL)

@@ -6,7 +6,6 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,7 +68,8 @@ def test_any_text_comes_back(texts):
 def test_odd_rows_come_back(spark):
     rows, vocabulary = documents(spark, ODD_ROWS), load_vocabulary()
     decoded = decode(encode(rows, vocabulary), vocabulary).collect()
-    assert bag((row.doc_id, row.text) for row in decoded) == bag((i, t or "") for i, t, _ in ODD_ROWS)
+    expected = [(doc_id, text or "") for doc_id, text, _ in ODD_ROWS]
+    assert [(row.doc_id, row.text) for row in decoded] == expected
     assert all(bool(row.ids) == bool(row.text) and min(row.ids, default=3) > 2 for row in decoded)
     assert bag(count_tokens(rows, vocabulary)) == bag((r.doc_id, len(r.ids)) for r in decoded)
 

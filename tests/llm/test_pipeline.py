@@ -28,7 +28,8 @@ def test_every_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
     }
     texts = {row.doc_id: row.text for row in docs.filter("n_chars = length(text)").collect()}
     assert texts.items() >= {**clean, 34: f"{prose(34)}<", 35: f">{prose(35)}"}.items()
-    assert bag(corpus_pipeline.pack_sequences(spark, docs, "").select("doc_id")) == bag(docs.select("doc_id"))
+    layout = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert bag(layout.select("doc_id")) == bag(docs.select("doc_id"))
 
 
 def test_no_rows_give_no_rows(spark, tmp_path):

@@ -54,7 +54,8 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(data_dir, "labels")}
     scored = queries.quality_scores(spark, data_dir).filter("held_out").collect()
     for label in (0, 1):
-        assert np.mean([r.predicted == label for r in scored if truth.get(r.doc_id) == label]) >= 0.9
+        right = [row.predicted == label for row in scored if truth.get(row.doc_id) == label]
+        assert np.mean(right) >= 0.9
 
 
 def test_odd_rows_all_get_a_score(spark, model):

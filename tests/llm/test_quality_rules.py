@@ -19,7 +19,8 @@ PADDING = " ".join(f"{'-' * 60} {'=' * 60} {n}" for n in range(33))
 def test_word_statistics_match_sql(spark, data_dir, tmp_path, odd):
     folder = write_documents(tmp_path, ODD_ROWS) if odd else data_dir
     expected = run_sql(folder, queries_sql.WORD_STATISTICS)
-    assert bag(queries.compression_bands(spark, folder).select(expected.column_names)) == bag(expected)
+    found = queries.compression_bands(spark, folder)
+    assert bag(found.select(expected.column_names)) == bag(expected)
 
 
 def test_statistics_of_a_text_worked_out_by_hand(spark):

@@ -55,7 +55,8 @@ def test_a_hot_key_is_spread_the_same_way_in_any_lanes_and_partitions(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "id % 100 AS kind")
     placed = assign_shards(rows, Ring(5)).collect()
     assert_even_and_gapless(placed, 5)
-    assert Counter(assign_shards(rows.repartition(3), Ring(5), lane_rows=50).collect()) == Counter(placed)
+    in_lanes = assign_shards(rows.repartition(3), Ring(5), lane_rows=50).collect()
+    assert Counter(in_lanes) == Counter(placed)
 
 
 def test_odd_rows_all_get_a_slot(spark, tmp_path):
