@@ -50,10 +50,11 @@ def link_copies(raw_incidents: DataFrame, min_confidence: float = MIN_CONFIDENCE
     # A suspect that was filed together with the original is not its own rival.
     beside_original = "filed = original.filed AND (crime_id IS NULL) = original.unnamed"
     rivals = F.expr(f"original.rivals - int({beside_original})")
+    is_original = f"{beside_original} AND crime_id <=> original.crime_id"
     suspects = (
         lookup_join(views, materialize(_originals(views)), ["description"])
         .withColumns({"evidence": evidence, "rivals": rivals})
-        .filter(f"evidence IS NOT NULL AND NOT ({beside_original} AND crime_id <=> original.crime_id)")
+        .filter(f"evidence IS NOT NULL AND NOT ({is_original})")
         .groupBy(_RECORD)
         .agg(F.max_by(F.struct("*"), "same_state").alias("closest"))
         .select("closest.*")
@@ -101,7 +102,7 @@ def _records(raw_incidents: DataFrame) -> DataFrame:
 
 
 def _views(records: DataFrame) -> DataFrame:
-    """Each record with and without its detail: a ``description``, and hashes of three ``traits``."""
+    """Each record with and without its detail: a ``description`` and three hashed ``traits``."""
     viewed = records.withColumn("same_state", F.explode(F.lit([True, False])))
     nature = "xxhash64(type, same_state, if(same_state, detail, NULL))"
     return viewed.selectExpr(

@@ -104,9 +104,9 @@ def _stage(
     accepted = lookup_join(_with_file_key(records), rejected, ["file_key"], "left_anti")
 
     def write_kind(kind: str) -> None:
-        rows = accepted.filter(F.col("kind") == kind).selectExpr(
-            *REQUIRED_HEADERS[kind].values(), "archive_id", "file_path AS source_file", "source_month"
-        )
+        origin = ["archive_id", F.col("file_path").alias("source_file"), "source_month"]
+        columns = [*REQUIRED_HEADERS[kind].values(), *origin]
+        rows = accepted.filter(F.col("kind") == kind).select(columns)
         write(staged_table(spark, layout.staged(kind), kind), clean(rows))
 
     run_together(spark, [partial(write_kind, kind) for kind in rules.kinds])

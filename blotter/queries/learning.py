@@ -8,7 +8,6 @@ from blotter.models.clusters import cluster_centres
 from blotter.models.crime_type import infer_types
 from blotter.models.district_map import infer_districts
 from blotter.models.forecast import forecast
-from blotter.models.holdout import split_by_month
 from blotter.models.linkage import link_copies
 from blotter.models.outcome_chain import final_chances
 from blotter.queries.inputs import staged_incidents, staged_outcomes, staged_tables

@@ -27,7 +27,7 @@ def read_tree(
 
 
 def list_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``size_bytes`` of the files that are there just now."""
+    """The ``file_path``, ``modified_at`` and ``size_bytes`` of the files that are there now."""
     look_inside = partial(file_tasks.list_folders, uri_of(spark, folder))
     folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
     while count := folders.count():

@@ -12,7 +12,7 @@ from blotter.operators.joins import lookup_join
 
 # Escaping may triple a value's length, and a file name has at most 255 bytes.
 _FOLDER_NAME_BYTES = 72
-# Spark's own name for the empty value, a character that no path may have, and the mark of stand-ins.
+# Spark's name for the empty value, a character that no path may have, and the mark of stand-ins.
 _NO_FOLDER_NAME = r"\A__HIVE_DEFAULT_PARTITION__\z|\x00|\A~"
 
 _SWAPPING, _APPENDING, _DONE = "swapping", "appending", "done"
@@ -81,7 +81,7 @@ class PartitionedTable:
             self.recover()
 
     def upsert(self, fresh: DataFrame, keys: DataFrame) -> None:
-        """Put the ``fresh`` rows in place of all stored rows that match one of the distinct ``keys``.
+        """Put the ``fresh`` rows in place of all stored rows that match the distinct ``keys``.
 
         The keys' columns include the partition column, and no other partition is read or written.
         The new content is saved in full before any partition is swapped, which lets `recover`
@@ -162,7 +162,9 @@ class PartitionedTable:
         return self._in_order(rows.withColumns(columns))
 
     def _in_order(self, stored: DataFrame) -> DataFrame:
-        return stored.sortWithinPartitions(self.partition_by, self.sort_by) if self.sort_by else stored
+        if not self.sort_by:
+            return stored
+        return stored.sortWithinPartitions(self.partition_by, self.sort_by)
 
     def _write(self, stored: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = workspace.parquet_writer(stored).option("partitionOverwriteMode", overwrite_mode)

@@ -31,7 +31,7 @@ class RevisedTable(PartitionedTable):
         return self._revised(super().read_partitions(values), revisions)
 
     def revise(self, rows: DataFrame) -> None:
-        """Let the rows replace, within their partition, all rows with their keys. It may be repeated."""
+        """Let the rows replace all rows with their keys and partition. A repeat does no harm."""
         self.recover()
         if self.starts_empty and not self.is_written():
             self.overwrite(rows)

@@ -100,8 +100,9 @@ def start_report(
 
 def _arrivals(raw_incidents: DataFrame, raw_outcomes: DataFrame) -> DataFrame:
     """The new rows of both cleaned streams as one, in which only outcomes have a type."""
-    incidents, outcomes = raw_incidents.select(INCIDENT_COLUMNS), raw_outcomes.select(OUTCOME_COLUMNS)
-    return first_sightings(clean(incidents).unionByName(clean(outcomes), allowMissingColumns=True))
+    incidents = clean(raw_incidents.select(INCIDENT_COLUMNS))
+    outcomes = clean(raw_outcomes.select(OUTCOME_COLUMNS))
+    return first_sightings(incidents.unionByName(outcomes, allowMissingColumns=True))
 
 
 def _take_in(arrived: DataFrame, batch: int, output: str) -> _Affected:

@@ -21,7 +21,7 @@ from blotter.streaming import runner
 def start_ingest(
     files: DataFrame, output: str, rules: IngestRules = IngestRules(), interval: str | None = None
 ) -> StreamingQuery:
-    """Append each acceptable file of the stream to the staged tables, and every file to the audit."""
+    """Append the stream's acceptable files to the staged tables, and all of them to the audit."""
 
     def append(arrived: DataFrame, batch: int) -> None:
         append_delivery(arrived, output, rules, f"batch-{batch}")
