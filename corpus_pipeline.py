@@ -13,10 +13,13 @@ from blotter.llm.near_duplicates import drop_near_duplicates
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality_rules import drop_low_quality
 from blotter.llm.queries import read_documents
-from blotter.llm.repeats import remove_repeats
+from blotter.llm.repeats import RepeatSearch, remove_repeats
 from blotter.llm.vocabulary import load_vocabulary
 from blotter.workspace import keeps_only_result, materialize
 
+# About 50 tokens, and less than any ordinary passage of 50 words.
+REPEATED_PASSAGE_BYTES = 200
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are too short, too repetitive or too random."""
@@ -39,7 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the passages that still occur twice, and drop the documents left without a word."""
-    cut = remove_repeats(docs).filter(F.col("text").rlike(r"\S"))
+    cut = remove_repeats(docs, RepeatSearch(min_bytes=REPEATED_PASSAGE_BYTES))
+    cut = cut.filter(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
