@@ -85,7 +85,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its least id."""
-    return near_duplicate_classes(read_documents(spark, data_dir))
+    return near_duplicate_classes(read_documents(spark, data_dir)).select("doc_id", "class_id")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
