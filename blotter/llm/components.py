@@ -10,7 +10,7 @@ from blotter.workspace import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``a``, ``b``) with a lesser ``root``, its component's least.
 
-    The rounds grow only with the logarithm of a component's size. Each is stored in the caller's
+    The steps grow only with the logarithm of a component's size. Each is stored in the caller's
     scratch space, and no step gathers the neighbours of a node.
     """
     edges = materialize(_descending(links))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 from blotter.llm.arrays import ranges
 
-_KMEANS_ROUNDS = 12
+_KMEANS_ITERATIONS = 12
 _ROWS_AT_ONCE = 4096
 
 
@@ -101,7 +101,7 @@ def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.n
     if not len(points):
         return np.zeros((count, points.shape[1]))
     centroids = points[random.choice(len(points), count, replace=len(points) < count)]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         owner = _nearest(points, centroids)
         sizes = np.bincount(owner, minlength=count)
         for coordinate, values in zip(centroids.T, points.T):
