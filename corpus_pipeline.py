@@ -15,7 +15,7 @@ from blotter.llm.quality_rules import drop_low_quality
 from blotter.llm.queries import read_documents
 from blotter.llm.repeats import RepeatSearch, remove_repeats
 from blotter.llm.vocabulary import load_vocabulary
-from blotter.workspace import keeps_only_result, materialize
+from blotter.workspace import keeps_only_result
 
 # About 50 tokens, and less than any ordinary passage of 50 words.
 REPEATED_PASSAGE_BYTES = 200
@@ -65,11 +65,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, with each result stored for the next to read."""
-    return _run_stages(read_documents(spark, sf_dir), sf_dir)
+    return _after_stages(read_documents(spark, sf_dir), len(STAGES), sf_dir)
 
 
 @keeps_only_result
-def _run_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
-    for _, stage in STAGES:
-        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
-    return docs
+def _after_stages(docs: DataFrame, count: int, sf_dir: str) -> DataFrame:
+    """The stored result of the first ``count`` stages. It takes the place of the one before."""
+    if count > 1:
+        docs = _after_stages(docs, count - 1, sf_dir)
+    _, stage = STAGES[count - 1]
+    return stage(docs.sparkSession, docs, sf_dir)
