@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the
 last return the columns of their input. Rows without a usable text go in the first stage and
-repeated rows in the third; a null in any other column is handed through, and no rows give no rows.
+repeated rows in the third. The fourth recounts ``n_chars``; any other column is handed through as
+it is, nulls included. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
