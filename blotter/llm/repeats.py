@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from blotter.llm import repeat_tasks
 from blotter.llm.corpus import freeing_shuffles, text_digest, text_or_empty, with_whole_row
 from blotter.llm.spill import MemoryBudget
-from blotter.operators.joins import Lookup, lookup_join
+from blotter.operators.joins import Lookup, shuffle_join
 from blotter.operators.sizing import shuffle_partitions
 from blotter.workspace import keeps_only_result, materialize
 
@@ -88,7 +88,7 @@ def _find_repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     suspects = _runs_of_shared_anchors(texts, search)
     start, windows = F.col("run.start"), F.expr("(run.stop - run.start) DIV run.copies")
     pieces = (
-        lookup_join(texts, suspects, ["digest"])
+        shuffle_join(texts, suspects, ["digest"])
         .withColumn("run", F.explode("runs"))
         .select("digest", "run.*", _windows_of("raw", start, windows, search).alias("piece"))
     )
@@ -120,7 +120,7 @@ def _runs_of_shared_anchors(texts: DataFrame, search: RepeatSearch) -> DataFrame
     uses = runs.groupBy("anchor").agg(F.sum("copies").alias("uses"))
     shared = materialize(uses.filter("uses > 1").select("anchor"))
     return (
-        lookup_join(runs, shared, ["anchor"], "left_semi")
+        shuffle_join(runs, shared, ["anchor"], "left_semi")
         .groupBy("digest")
         .agg(F.expr("collect_set(struct(anchor, offset, start, stop, copies)) AS runs"))
     )
@@ -180,7 +180,7 @@ def _raw_text() -> Column:
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, spans, ["digest"], "left")
+    joined = shuffle_join(rows, spans, ["digest"], "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
