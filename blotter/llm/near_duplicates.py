@@ -25,7 +25,7 @@ from blotter.llm.corpus import freeing_shuffles, text_digest, with_whole_row
 from blotter.llm.near_duplicate_tasks import ROUNDING, SKETCH_SCHEMA, compare_tiles, sketch_block
 from blotter.llm.shingle_weights import CountingLayout, TfIdf, map_weighted_texts
 from blotter.llm.weighted_sampling import WeightedSampler
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import lookup_join, shuffle_join
 from blotter.operators.sizing import shuffle_partitions
 from blotter.workspace import keeps_only_result, materialize
 
@@ -56,7 +56,7 @@ def near_duplicate_classes(
     one shingle. One without words is a copy only of equal texts, and null equals empty.
     """
     rows = documents.select("doc_id", text_digest())
-    return lookup_join(rows, _duplicated_texts(documents, search), ["digest"], "left").select(
+    return shuffle_join(rows, _duplicated_texts(documents, search), ["digest"], "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -68,7 +68,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each class: one with the class's id, and of those the least text."""
     texts = _duplicated_texts(documents, search)
-    rows = lookup_join(with_whole_row(documents, text_digest()), texts, ["digest"], "left")
+    rows = shuffle_join(with_whole_row(documents, text_digest()), texts, ["digest"], "left")
     is_first = F.col("is_kept") & F.col("class_id").eqNullSafe(F.col("row.doc_id"))
     kept = rows.filter(F.isnull("class_size") | (is_first & ~F.col("is_repeated")))
     if texts.filter("is_kept AND is_repeated").isEmpty():
@@ -103,7 +103,7 @@ def _describe_classes(documents: DataFrame, search: NearDuplicateSearch) -> Data
     classes = texts.groupBy("root").agg(
         F.sum("rows").alias("class_size"), F.min("first").alias("kept")
     )
-    return lookup_join(texts, classes.filter("class_size > 1"), ["root"]).selectExpr(
+    return shuffle_join(texts, materialize(classes.filter("class_size > 1")), ["root"]).selectExpr(
         "digest",
         "kept.doc_id AS class_id",
         "class_size",
@@ -136,7 +136,7 @@ def _pivot_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
         F.max("typical")["node"].alias("pivot"), F.count("*").alias("n")
     )
     pairs = materialize(
-        lookup_join(members, materialize(pivots.filter("n > 1").drop("n")), ["bucket"])
+        shuffle_join(members, materialize(pivots.filter("n > 1").drop("n")), ["bucket"])
         .filter("node != pivot")
         .select("pivot", "node", "size")
         .distinct()
@@ -160,7 +160,7 @@ def _stray_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
         F.expr("count(*) > 1 AND sum(n) > 2 AS is_open"),
     )
     members = materialize(
-        lookup_join(members, materialize(mixed.filter("is_open")), ["bucket"])
+        shuffle_join(members, materialize(mixed.filter("is_open")), ["bucket"])
         .filter("slack + best_slack >= 0")
         .selectExpr("bucket", "node", "root", "size", "slack", "root != main AS is_stray")
     )

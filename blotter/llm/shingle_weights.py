@@ -23,8 +23,8 @@ from blotter.llm.shingles import shingle_hashes, split_words
 from blotter.operators.sizing import shuffle_partitions
 from blotter.workspace import keeps_only_result, materialize
 
-_QUESTIONS = "asker binary, range bigint, shingles binary, counts binary"
-_ANSWERS = "asker binary, range bigint, counts binary"
+_QUESTIONS = "asker binary, range int, shingles binary, counts binary"
+_ANSWERS = "asker binary, range int, counts binary"
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,9 @@ class _Tally:
 def _answer(questions: DataFrame, ranges: int, needed: int, fan_out: int) -> DataFrame:
     """The total counts for questions in ``ranges`` hash ranges, of which ``needed`` would do."""
     if ranges >= needed:
-        by_range = questions.groupBy("range")
+        # The ranges are equally large, so they are dealt out in turn rather than by hash.
+        dealt = questions.repartitionById(shuffle_partitions(questions), "range")
+        by_range = dealt.groupBy("range")
         return materialize(by_range.applyInArrow(lambda rows: _reply(rows, None), _ANSWERS))
     relays = math.ceil(needed / ranges)
     finer = ranges * min(relays, fan_out)
@@ -178,7 +180,7 @@ def _questions(
     cuts = run_offsets(range_of)
     columns = {
         "asker": pa.repeat(asker, len(cuts) - 1),
-        "range": range_of[cuts[:-1]].astype(np.int64),
+        "range": range_of[cuts[:-1]].astype(np.int32),
         "shingles": pack(shingles, cuts),
         "counts": pack(counts.astype(np.uint32), cuts),
     }
