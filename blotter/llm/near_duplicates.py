@@ -66,7 +66,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, search: NearDuplicateSearch = NearDuplicateSearch()
 ) -> DataFrame:
-    """Exactly one whole row of each class: one with the class's id, and of those the least text."""
+    """Exactly one whole row of each class: one with the class's id. Ties go by content."""
     texts = _duplicated_texts(documents, search)
     rows = shuffle_join(with_whole_row(documents, text_digest()), texts, ["digest"], "left")
     is_first = F.col("is_kept") & F.col("class_id").eqNullSafe(F.col("row.doc_id"))
