@@ -11,6 +11,7 @@ from blotter.models.holdout import split_by_month
 from blotter.operators.grid import located
 from blotter.operators.joins import lookup_join
 from blotter.schemas import COORDINATES
+from blotter.workspace import keeps_only_result, materialize
 
 _FINEST_CELLS_PER_DEGREE = 256
 # A cell of level n is 2^n finest cells wide. The last level has one cell for the whole globe.
@@ -33,9 +34,10 @@ def locate(incidents: DataFrame, district_map: DataFrame) -> DataFrame:
     cells = _on_all_levels(placed.select("x", "y").distinct())
     finest = F.min_by("district", "level").alias("predicted_district")
     best = lookup_join(cells, district_map, _CELL).groupBy("x", "y").agg(finest)
-    return lookup_join(placed, best, ["x", "y"], "left").drop("x", "y")
+    return lookup_join(placed, materialize(best), ["x", "y"], "left").drop("x", "y")
 
 
+@keeps_only_result
 def infer_districts(raw_incidents: DataFrame, cutoff: str) -> DataFrame:
     """Learn the map from the incidents before ``cutoff`` that name a district; locate all others.
 
@@ -43,7 +45,7 @@ def infer_districts(raw_incidents: DataFrame, cutoff: str) -> DataFrame:
     """
     incidents = located(raw_incidents).select(_INCIDENT)
     known, unknown = split_by_month(incidents, "reported_by", cutoff)
-    return locate(unknown.distinct(), learn_map(known.distinct()))
+    return locate(unknown.distinct(), materialize(learn_map(known.distinct())))
 
 
 def _with_finest_cell(rows: DataFrame) -> DataFrame:

@@ -67,5 +67,5 @@ def _connect_across(labelled: DataFrame, inner: int, side: int) -> DataFrame:
         .groupBy("tile_y", "tile_x")
         .applyInArrow(tile_tasks.connect_tile, "region bigint, joined bigint")
     )
-    relabelled = lookup_join(labelled, merges, ["region"], "left")
+    relabelled = lookup_join(labelled, materialize(merges), ["region"], "left")
     return relabelled.withColumn("region", F.coalesce("joined", "region")).drop("joined")

@@ -9,6 +9,7 @@ from blotter.functions import csv_text, paths
 from blotter.functions.text import matches_fully
 from blotter.operators.csv_records import chunk_column, is_large, spread_in_pieces, with_records
 from blotter.operators.joins import lookup_join
+from blotter.workspace import materialize
 
 # Without a known layout, these two markers could be real values.
 _MISSING = tuple(token for token in csv_text.MISSING_TOKENS if token not in ("<NA>", "None"))
@@ -46,7 +47,7 @@ def typed_columns(files: DataFrame) -> DataFrame:
     chunk = F.coalesce(*chunk_column(files), F.lit(None).cast("int"))
     pieces, large = _profile(spread_in_pieces(csvs)), csvs.filter(is_large() | chunk.isNotNull())
     if not large.isEmpty():
-        agreed = _agree(_profile(spread_in_pieces(large)))
+        agreed = materialize(_agree(_profile(spread_in_pieces(large))))
         pieces = lookup_join(pieces, agreed, ["file_path"], "left").withColumns(
             {name: F.coalesce(f"file_{name}", name) for name in ("problem", "fits")}
         )
