@@ -1,6 +1,7 @@
 """Conversion of arbitrary CSV files to Parquet, without any cleaning."""
 
 from functools import partial
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,32 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.operators.type_inference import typed_columns
 from blotter.sources import file_tasks, parquet_tasks
-from blotter.workspace import start_afresh, store, uri_of
+from blotter.workspace import exists, scratch_space, store, uri_of
 
 cloudpickle.register_pickle_by_value(file_tasks)
 cloudpickle.register_pickle_by_value(parquet_tasks)
 
 
 def convert_to_parquet(files: DataFrame, output: str) -> DataFrame:
-    """Replace the output with each well-formed CSV as a Parquet folder with its own types.
+    """Write each well-formed CSV, whatever its size, as one Parquet folder with its own types.
 
-    ``2021-01/x.csv`` becomes ``<output>/files/2021-01_x.<checksum of the path>.parquet``, whatever
-    its size. The manifest, which is stored beside the folders and returned, maps each source to its
-    ``parquet_file`` parts and their ``columns``, or to the ``problem`` that got it skipped.
+    ``2021-01/x.csv`` becomes ``<output>/files-1/2021-01_x.<checksum of the path>.parquet``. The
+    next conversion into the same output goes to ``files-2``, so that it holds nothing of the first
+    and a failure leaves the first whole. The ``manifest``, which is replaced last and returned,
+    maps each source to its ``parquet_file`` parts and their ``columns``, or to the ``problem`` that
+    got it skipped.
     """
-    start_afresh(files.sparkSession, f"{output}/files")
-    folder = uri_of(files.sparkSession, f"{output}/files")
-    name = F.format_string("%s/part-%05d-%05d.parquet", _folder_name("file_path"), "chunk", "piece")
-    typed = typed_columns(files).withColumn("parquet_file", F.when(F.isnull("problem"), name))
-    written = typed.mapInArrow(
-        partial(parquet_tasks.write_typed_files, folder),
-        from_arrow_schema(parquet_tasks.MANIFEST_SCHEMA),
-    )
-    return store(written, f"{output}/manifest")
+    spark = files.sparkSession
+    edition = next(f"files-{n}" for n in count(1) if not exists(spark, f"{output}/files-{n}"))
+    pattern = f"{edition}/%s/part-%05d-%05d.parquet"
+    name = F.format_string(pattern, _folder_name("file_path"), "chunk", "piece")
+    with scratch_space(spark):
+        typed = typed_columns(files).withColumn("parquet_file", F.when(F.isnull("problem"), name))
+        written = typed.mapInArrow(
+            partial(parquet_tasks.write_typed_files, uri_of(spark, output)),
+            from_arrow_schema(parquet_tasks.MANIFEST_SCHEMA),
+        )
+        return store(written, f"{output}/manifest")
 
 
 def converted_columns(manifest: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ class PartitionedTable:
         workspace.mark_complete(self.spark, self.path)
 
     def append(self, rows: DataFrame, token: str) -> None:
-        """Add the rows as new files, unless the last update was an append with this ``token``.
+        """Add the rows as new files, unless an append with this ``token`` has done so.
 
         They are written aside and then moved in, which `recover` finishes if it stops halfway.
         """
@@ -75,7 +75,7 @@ class PartitionedTable:
                 raise UnfinishedTable(f"{self.path} holds no completely written table")
             self.overwrite(workspace.no_rows(self.spark, self.schema))
         self.recover()
-        if self._progress() != (_DONE, token):
+        if not workspace.exists(self.spark, self._receipt(token)):
             self._write(self._as_stored(self.cluster(rows)), self._pending, "static")
             self._record(_APPENDING, token)
             self.recover()
@@ -103,7 +103,8 @@ class PartitionedTable:
         state, token = self._progress()
         if state == _APPENDING:
             workspace.move_data_files(self.spark, self._pending, self.path)
-            self._record(_DONE, token)
+            workspace.write_marker(self.spark, self._receipt(token), "")
+            self._record(_DONE)
         elif state == _SWAPPING:
             saved = self.spark.read.schema(self._stored_schema).parquet(self._pending)
             nothing = workspace.no_rows(self.spark, self._stored_schema).drop(self.partition_by)
@@ -131,6 +132,9 @@ class PartitionedTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self._true_name} string" if self.partition_by else self.schema
 
+    def _receipt(self, token: str) -> str:
+        return f"{self.path}/_update/appended/{token}"
+
     def _progress(self) -> tuple[str, str]:
         status = workspace.read_marker(self.spark, f"{self.path}/_update/status") or ""
         return status.partition(" ")[::2]

@@ -1,7 +1,9 @@
 """A table whose small, scattered updates are written beside it instead of into it."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ class RevisedTable(PartitionedTable):
 
     A revision is one Parquet folder below ``_revisions`` with just the new rows, so an update
     writes no more than it changes. Reading prefers each key's newest revision. Other tools see
-    the revisions once `compact` has worked them into the partitions.
+    the revisions once `compact` has worked them into the partitions, after which the next
+    revisions use the same folders again.
     """
 
     keys: tuple[str, ...] = ()
@@ -36,10 +39,9 @@ class RevisedTable(PartitionedTable):
         if self.starts_empty and not self.is_written():
             self.overwrite(rows)
             return
-        folder = f"{self._revision_root}/_revision={self._open_revisions().stop}"
-        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
-        workspace.store(ordered, folder)
-        workspace.mark_complete(self.spark, folder)
+        folder = self._folder(self._open_revisions())
+        workspace.store(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, folder)
+        workspace.write_marker(self.spark, f"{folder}/_since", self._since())
 
     def compact(self) -> None:
         """Work all revisions into the partitions that they touch. What is read stays the same."""
@@ -51,12 +53,11 @@ class RevisedTable(PartitionedTable):
             self.spark, self.path, self.schema, self.partition_by, sort_by=self.sort_by
         )
         plain.upsert(self._revised(nothing, revisions), revisions.select(self._key).distinct())
-        workspace.write_marker(self.spark, self._compacted, str(self._open_revisions().stop))
-        workspace.start_afresh(self.spark, self._revision_root)
+        workspace.write_marker(self.spark, self._compacted, uuid.uuid4().hex)
 
     def compact_if_due(self) -> None:
         """`compact` once so many revisions have gathered that they slow the readers down."""
-        if len(self._open_revisions()) >= settings.OPEN_REVISIONS.get(self.spark):
+        if self._open_revisions() >= settings.OPEN_REVISIONS.get(self.spark):
             self.compact()
 
     @property
@@ -71,18 +72,23 @@ class RevisedTable(PartitionedTable):
     def _compacted(self) -> str:
         return f"{self.path}/_revisions/compacted"
 
-    def _open_revisions(self) -> range:
-        """The numbers of the revisions that are completely written and not yet compacted."""
-        first = stop = int(workspace.read_marker(self.spark, self._compacted) or 0)
-        while workspace.is_complete(self.spark, f"{self._revision_root}/_revision={stop}"):
-            stop += 1
-        return range(first, stop)
+    def _folder(self, revision: int) -> str:
+        return f"{self._revision_root}/_revision={revision}"
+
+    def _since(self) -> str:
+        """The mark of the revisions that were completely written after the last compaction."""
+        return f"compaction {workspace.read_marker(self.spark, self._compacted)}"
+
+    def _open_revisions(self) -> int:
+        since = self._since()
+        marks = (workspace.read_marker(self.spark, f"{self._folder(n)}/_since") for n in count())
+        return next(revision for revision, mark in enumerate(marks) if mark != since)
 
     def _revisions(self) -> DataFrame | None:
-        if not (numbers := self._open_revisions()):
+        if not (open_revisions := self._open_revisions()):
             return None
         rows = self.spark.read.schema(f"{self.schema}, _revision int").parquet(self._revision_root)
-        return rows.filter(F.col("_revision").between(numbers[0], numbers[-1]))
+        return rows.filter(F.col("_revision") < open_revisions)
 
     def _revised(self, rows: DataFrame, revisions: DataFrame | None) -> DataFrame:
         if revisions is None:

@@ -60,11 +60,6 @@ def store(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def start_afresh(spark: SparkSession, path: str) -> None:
-    """Overwrite an output folder with a table that has no partitions yet."""
-    store(no_rows(spark, "value int, part int"), path, partition_by="part")
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the planner knows to be empty, so that joins with it cost nothing."""
     return spark.read.schema(schema).parquet().limit(0)

@@ -130,7 +130,7 @@ def test_convert_and_audit_count_their_files(tmp_path, capsys):
     folder = write_tree(tmp_path / "in", TREE)
     assert main(["convert", folder, str(tmp_path / "typed 100%")]) == 0
     assert printed(capsys) == {"converted": 7, "not_csv": 1}
-    assert len(data_files(tmp_path / "typed 100%" / "files")) == 7
+    assert len(data_files(tmp_path / "typed 100%" / "files-1")) == 7
     assert main(["audit", str(tmp_path / "audit"), "--folder", folder, "--min-rows", "1"]) == 0
     assert printed(capsys) == {"staged": 7, "not_csv": 1}
 

@@ -43,7 +43,7 @@ def test_values_are_stored_in_their_inferred_types(spark, tmp_path, output, conf
     lines = [COLUMNS, *zip(*(fields for fields, _, _ in COLUMNS.values()))]
     files = file_rows({"../any.csv": "\n".join(map(",".join, lines))})
     manifest = convert_to_parquet(frame(spark, tmp_path, "files", files), output)
-    stored = pq.read_table(f"{output}/files/{manifest.first().parquet_file}")
+    stored = pq.read_table(f"{output}/{manifest.first().parquet_file}")
     assert stored.to_pydict() == {name: values for name, (_, _, values) in COLUMNS.items()}
     assert bag(converted_columns(manifest)) == bag(
         ("../any.csv", number, name, data_type, 2, values.count(None))
@@ -70,15 +70,16 @@ def test_the_pieces_of_a_large_file_agree_on_its_types_and_its_faults(spark, tmp
             ("sound.csv", "c", "string", 50_001, 0),
         ]
     )
-    assert len(data_files(f"{output}/files")) == 3
-    assert pq.read_table(f"{output}/files")["a"].to_pylist() == [*range(50_000), 0.5]
+    assert len(data_files(f"{output}/files-1")) == 3
+    assert pq.read_table(f"{output}/files-1")["a"].to_pylist() == [*range(50_000), 0.5]
 
 
-def test_a_second_conversion_leaves_nothing_of_the_first(spark, tmp_path, output):
+def test_a_second_conversion_holds_nothing_of_the_first(spark, tmp_path, output):
     large = "a,b\n" + 50_000 * f"1,{'x' * 90}\n"
     for tree in ({"d/f.csv": large, "gone.csv": "a\n1"}, {"d/f.csv": "a\n2\n3", "d_f.csv": "a\n4"}):
-        convert_to_parquet(frame(spark, tmp_path, "files", file_rows(tree)), output)
-    folders = list(Path(output, "files").glob("*.parquet"))
+        manifest = convert_to_parquet(frame(spark, tmp_path, "files", file_rows(tree)), output)
+    folders = set(Path(output, "files-2").iterdir())
+    assert folders == {Path(output, row.parquet_file).parent for row in manifest.collect()}
     assert [folder.name.split(".")[0] for folder in folders] == ["d_f", "d_f"]
     assert sorted(pq.read_table(folder)["a"].to_pylist() for folder in folders) == [[2, 3], [4]]
 

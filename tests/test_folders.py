@@ -63,7 +63,7 @@ def test_chunks_of_random_text_hold_its_records_or_are_unreadable_like_it():
 def test_the_chunks_of_a_converted_file_agree_on_its_types(spark, tmp_path, output):
     folder = write_tree(tmp_path / "in", {"_n.csv": "\n".join(["n", *map(str, range(99)), "0.5"])})
     assert convert_to_parquet(read_tree(spark, folder, chunk_bytes=100), output).count() == 3
-    assert pq.read_table(f"{output}/files")["n"].to_pylist() == [*range(99), 0.5]
+    assert pq.read_table(f"{output}/files-1")["n"].to_pylist() == [*range(99), 0.5]
 
 
 def test_a_watch_sees_every_file_once_even_after_a_stop(spark, tmp_path, output, monkeypatch):

@@ -135,7 +135,7 @@ def test_revisions_are_compacted_also_around_a_replay(spark, output, catch_up, c
     catch_up(cases.start_merge, incidents=[incident("a")], outcomes=[outcome("b", "Early")])
     late = {"incidents": [incident("b")], "outcomes": [outcome("a", "Late")]}
     catch_up(cases.start_merge, crash=True, **late)
-    assert not list(Path(output).glob("*/_revisions/**/*.parquet"))
+    assert {folder.name for folder in Path(output).glob("*/_revisions/rows/*")} == {"_revision=0"}
     merged = spark.read.parquet(f"{output}/merged").select("crimeId", "lastOutcome")
     assert bag(merged) == bag([("a", "Late"), ("b", "Early")])
     assert spark.read.parquet(f"{output}/incidents").count() == 2

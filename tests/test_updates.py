@@ -92,7 +92,7 @@ def test_late_outcomes_give_the_table_of_a_rebuild_and_apply_once(spark, tmp_pat
     assert {name.split("/")[0] for name in first_files & data_files(table.path)} == {
         "districtName=South"
     }
-    assert not data_files(f"{table.path}/_revisions")
+    assert not any("_revisions" in file for file in table.read().inputFiles())
 
 
 def test_an_update_cut_short_while_swapping_partitions_is_recovered(spark, output, monkeypatch):
