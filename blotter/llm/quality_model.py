@@ -14,7 +14,7 @@ from blotter.llm.arrays import offsets_of, pack, ranges, row_counts, row_numbers
 from blotter.llm.attention import AttentionNetwork, train
 from blotter.llm.corpus import map_texts, text_or_empty
 from blotter.llm.shingles import repeated_words, split_words
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import hot_keys, salted_join
 
 PASSAGE_WORDS = 64
 
@@ -45,9 +45,10 @@ def fit_quality_model(
     texts = documents.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("text_hash"))
     sizes = texts.select(*key, F.octet_length(text_or_empty()).alias("size")).distinct()
     order = [F.xxhash64(F.lit(seed), *key), *key]
-    drawn = lookup_join(sizes.filter(F.col("size") <= max_bytes), known, ["doc_id"])
     sample = (
-        drawn.orderBy(*order)
+        salted_join(sizes, known, ["doc_id"], "inner", hot_keys(documents, ["doc_id"]))
+        .filter(F.col("size") <= max_bytes)
+        .orderBy(*order)
         .limit(max_documents)
         .withColumn("filled", F.sum("size").over(Window.orderBy(*order)))
         .filter(F.col("filled") <= max_bytes)
