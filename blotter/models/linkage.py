@@ -102,8 +102,16 @@ def _records(raw_incidents: DataFrame) -> DataFrame:
 
 
 def _views(records: DataFrame) -> DataFrame:
-    """Each record with and without its detail: a ``description`` and three hashed ``traits``."""
-    viewed = records.withColumn("same_state", F.explode(F.lit([True, False])))
+    """Each record with and without its detail: a ``description`` and three hashed ``traits``.
+
+    Without it, the filings of one id are one record, so that a mere update isn't taken for a copy.
+    """
+    unnamed = F.when(F.isnull("crime_id"), F.struct("detail", "unnamed_filing"))
+    first = F.min_by(F.struct("*"), F.struct("filed", "source_file", "detail")).alias("first")
+    crimes = records.groupBy("place", "time", "type", "crime_id", unnamed).agg(first)
+    viewed = records.selectExpr("*", "true AS same_state").union(
+        materialize(crimes.selectExpr("first.*", "false AS same_state"))
+    )
     nature = "xxhash64(type, same_state, if(same_state, detail, NULL))"
     return viewed.selectExpr(
         "*",

@@ -200,6 +200,9 @@ def test_planted_copies_are_found_among_chance_lookalikes(spark, tmp_path, kind)
             original["crime_id"] = changes["crime_id"] = None
         rows.append(original | changes)
         planted[changes["crime_id"], original["crime_id"], original["longitude"]] += 1
+    # These crimes are only updated under their own ids.
+    update = {"last_outcome_category": "Closed", "source_file": filed_in(12)}
+    rows += [rows[number] | update for number in range(2, 600, 3)]
     links = link_copies(frame(spark, tmp_path, "incidents", rows))
     found = bag(links.select("crime_id", "original_id", "longitude"))
     right = (found & planted).total()
