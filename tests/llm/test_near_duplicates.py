@@ -108,7 +108,8 @@ def test_drifting_families_in_small_tiles(spark):
 
 def test_the_stored_documents(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
-    assert bag(queries.near_duplicates(spark, data_dir)) == bag(brute_force(rows))
+    expected = [(doc_id, class_id) for doc_id, class_id, _ in brute_force(rows)]
+    assert bag(queries.near_duplicates(spark, data_dir)) == bag(expected)
 
 
 def test_odd_rows_through_shuffled_lookups(spark, salted):
