@@ -4,7 +4,10 @@ A ragged array is a pair of flat ``values`` and ``offsets``: row ``i`` is
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,20 @@ BLOCK_BYTES = 2 << 20
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of at most ``block_bytes`` of ``text``. A longer text is its own slice."""
+    """The rows in slices of about ``block_bytes`` of ``text``. No text is ever cut."""
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        start = 0
-        while start < len(batch):
-            stop = max(start + 1, np.searchsorted(ends, ends[start] + block_bytes, "right") - 1)
+        offsets = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
+        shares = np.linspace(0, offsets[-1], 1 + max(1, round(offsets[-1] / block_bytes)))
+        for start, stop in pairwise(np.unique(np.searchsorted(offsets, shares))):
             yield batch.slice(start, stop - start)
-            start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, which a worker would otherwise keep through all its later tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def lower_case(texts: pa.Array) -> pa.Array:

@@ -16,6 +16,8 @@ from blotter.llm.arrays import BLOCK_BYTES, text_blocks
 from blotter.settings import configured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch is held several times over, outside the JVM's heap. Spark's default is 64 MiB.
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * BLOCK_BYTES)
 
 
 def text_or_empty() -> Column:
@@ -82,9 +84,16 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Have each step of the block drop its shuffle files as soon as its result is stored.
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it names a size."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
 
-    Otherwise they pile up on the executors' disks until the JVM happens to collect its garbage.
+
+def lean_steps(spark: SparkSession) -> AbstractContextManager:
+    """Have the block's steps use small batches and drop their shuffle files once they are stored.
+
+    Otherwise these pile up on the executors' disks until the JVM happens to collect its garbage.
     """
-    return configured(spark, {_SHUFFLE_CLEANUP: "true"})
+    batch_bytes = spark.conf.get(_BATCH_BYTES, _SMALL_BATCH)
+    return configured(spark, {_SHUFFLE_CLEANUP: "true", _BATCH_BYTES: batch_bytes})

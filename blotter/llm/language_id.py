@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import lower_case, pack, ranges, row_numbers, text_blocks, unpack
-from blotter.llm.corpus import broadcast_model, filter_texts, freeing_shuffles, map_texts
+from blotter.llm.corpus import broadcast_model, filter_texts, lean_steps, map_texts
 from blotter.llm.vocabulary import (
     Lattice,
     Vocabulary,
@@ -85,7 +85,7 @@ def fit_languages(
     spark = documents.sparkSession
     labelled = documents.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
     shared = broadcast_model(spark, vocabulary)
-    with scratch_space(spark), freeing_shuffles(spark):
+    with scratch_space(spark), lean_steps(spark):
         partial_counts = labelled.mapInArrow(
             partial(_count_segments, shared), "lang string, segment binary, n bigint"
         )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.corpus import freeing_shuffles, text_digest, with_whole_row
+from blotter.llm.corpus import lean_steps, text_digest, with_whole_row
 from blotter.llm.near_duplicate_tasks import ROUNDING, SKETCH_SCHEMA, compare_tiles, sketch_block
 from blotter.llm.shingle_weights import CountingLayout, TfIdf, map_weighted_texts
 from blotter.llm.weighted_sampling import WeightedSampler
@@ -80,7 +80,7 @@ def drop_near_duplicates(
 
 def _duplicated_texts(documents: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """By ``digest``, the texts whose class has several rows."""
-    with freeing_shuffles(documents.sparkSession):
+    with lean_steps(documents.sparkSession):
         return _describe_classes(documents, search)
 
 

@@ -11,6 +11,7 @@ from blotter.llm.arrays import (
     as_lists,
     changes,
     offsets_of,
+    release_memory,
     row_counts,
     run_offsets,
     text_blocks,
@@ -64,6 +65,7 @@ def unique_windows(
             starts, stops = np.concatenate(runs).reshape(-1, 2).T + found["start"].to_numpy()
             columns = {"digest": found["digest"], "start": starts, "stop": stops}
             yield from pa.table(columns).to_batches()
+    release_memory()
 
 
 def covered_spans(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import repeat_tasks
-from blotter.llm.corpus import freeing_shuffles, text_digest, text_or_empty, with_whole_row
+from blotter.llm.corpus import lean_steps, text_digest, text_or_empty, with_whole_row
 from blotter.llm.spill import MemoryBudget
 from blotter.operators.joins import Lookup, shuffle_join
 from blotter.operators.sizing import shuffle_partitions
@@ -79,7 +79,7 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch())
 def find_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The ``spans`` of each distinct text that has any, by its ``digest``."""
     texts = documents.select(text_digest(), _raw_text()).filter(F.length("raw") >= search.min_bytes)
-    with freeing_shuffles(documents.sparkSession):
+    with lean_steps(documents.sparkSession):
         return _find_repeats(texts, search)
 
 
