@@ -9,6 +9,7 @@ it is, nulls included. No rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.corpus import use_small_batches
 from blotter.llm.language_id import fit_languages, keep_languages
 from blotter.llm.near_duplicates import drop_near_duplicates
 from blotter.llm.packing import pack_documents
@@ -24,6 +25,7 @@ REPEATED_PASSAGE_BYTES = 200
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are too short, too repetitive or too random."""
+    use_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -32,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A corpus without any label gives nothing to judge by, and is kept whole.
     """
+    use_small_batches(spark)
     model = fit_languages(docs, load_vocabulary())
     return keep_languages(docs, model) if model.languages else docs
 
@@ -52,6 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Say where each document's tokens lie in the training sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, load_vocabulary()).drop("digest")
 
 
