@@ -86,8 +86,12 @@ def salted_join(
 def shuffle_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A `salted_join` on the rows' hot keys, for partners that grow with the rows."""
-    return salted_join(rows, partners, keys, how, hot_keys(rows, keys))
+    """A `salted_join` on the rows' hot keys, for partners that grow with the rows.
+
+    It has the same plan at every size. Left to itself, Spark would broadcast partners that are
+    small on disk, however far their arrays inflate in memory.
+    """
+    return salted_join(rows, partners.hint("merge"), keys, how, hot_keys(rows, keys))
 
 
 def split_join(
