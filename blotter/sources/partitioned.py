@@ -1,7 +1,9 @@
-"""A Parquet folder that can be read, overwritten, appended to and updated by key."""
+"""A Parquet folder that can be read, overwritten, appended to, updated by key and compacted."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,18 @@ _NO_FOLDER_NAME = r"\A__HIVE_DEFAULT_PARTITION__\z|\x00|\A~"
 
 _SWAPPING, _APPENDING, _DONE = "swapping", "appending", "done"
 
+# A compaction moves neighbouring rows in runs of this length, since they compress well together.
+_ROWS_PER_RUN = 256
+
 
 class UnfinishedTable(RuntimeError):
     """The table is missing, or the job that was writing it stopped halfway."""
 
 
+class RowCountMismatch(RuntimeError):
+    """A partition's copy has more or fewer rows than the partition, which stays as it is."""
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """Plain Hive-style Parquet, with a folder for each text in ``partition_by`` if that is given.
@@ -60,9 +69,18 @@ class PartitionedTable:
         """Bring each partition's rows together. Large partitions are split over several tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows as files hold them, with a stand-in for each value that can't name a folder."""
+        if not self.partition_by:
+            return rows
+        value = F.col(self.partition_by)
+        true_name = F.when(_needs_stand_in(value), value)
+        columns = {self._true_name: true_name, self.partition_by: _folder_name(value)}
+        return self._in_order(rows.withColumns(columns))
+
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the whole table, also the partitions that the new rows lack."""
-        self._write(self._as_stored(rows if clustered else self.cluster(rows)), self.path, "static")
+        self._write(self.as_stored(rows if clustered else self.cluster(rows)), self.path, "static")
         workspace.mark_complete(self.spark, self.path)
 
     def append(self, rows: DataFrame, token: str) -> None:
@@ -76,7 +94,7 @@ class PartitionedTable:
             self.overwrite(workspace.no_rows(self.spark, self.schema))
         self.recover()
         if not workspace.exists(self.spark, self._receipt(token)):
-            self._write(self._as_stored(self.cluster(rows)), self._pending, "static")
+            self._write(self.as_stored(self.cluster(rows)), self._pending, "static")
             self._record(_APPENDING, token)
             self.recover()
 
@@ -92,21 +110,49 @@ class PartitionedTable:
             return
         kept = lookup_join(self.read_partitions(partitions), keys, keys.columns, "left_anti")
         content = self.cluster(kept.unionByName(fresh, allowMissingColumns=True))
-        saved = workspace.store(self._as_stored(content), self._pending)
+        saved = workspace.store(self.as_stored(content), self._pending)
         folders = keys.select(_folder_name(F.col(self.partition_by)).alias("folder"))
         workspace.store(folders.subtract(saved.select(self.partition_by).distinct()), self._emptied)
         self._record(_SWAPPING)
         self.recover()
 
+    def volumes(self) -> DataFrame:
+        """Per partition, the number of ``files`` that hold rows, their ``bytes`` and ``rows``."""
+        return self._volumes(self._scan())
+
+    def compact_files(self, target_bytes: int) -> list[str]:
+        """Rewrite partitions of many small files as files of about this size, and name them.
+
+        A partition is left alone if its files, one aside, average half the target or more. The
+        others are copied and counted before they are swapped as in `upsert`. The copy also shows
+        how small the rows become together, and so how many files they need.
+        """
+        if target_bytes <= 0:
+            raise ValueError("The target size must be positive")
+        self.recover()
+        scattered = self.volumes().filter(F.col("files") > 1 + 2 * F.col("bytes") / target_bytes)
+        expected = dict(scattered.select(self.partition_by, "rows").collect())
+        if not expected:
+            return []
+        rows = self.cluster(self.read_partitions(list(expected)))
+        self._write(self.as_stored(rows), self._pending, "static")
+        copied = dict(self._volumes(self._saved()).select(self.partition_by, "rows").collect())
+        if copied != expected:
+            raise RowCountMismatch(f"{self.path} has the rows {expected}, but its copy {copied}")
+        workspace.store(workspace.no_rows(self.spark, "folder string"), self._emptied)
+        self._record(_SWAPPING, str(target_bytes))
+        self.recover()
+        return sorted(expected)
+
     def recover(self) -> None:
         """Finish the last update if it was cut short. Call it before preparing the next one."""
-        state, token = self._progress()
+        state, detail = self._progress()
         if state == _APPENDING:
             workspace.move_data_files(self.spark, self._pending, self.path)
-            workspace.write_marker(self.spark, self._receipt(token), "")
+            workspace.write_marker(self.spark, self._receipt(detail), "")
             self._record(_DONE)
         elif state == _SWAPPING:
-            saved = self.spark.read.schema(self._stored_schema).parquet(self._pending)
+            saved = self._in_files(self._saved(), int(detail)) if detail else self._saved()
             nothing = workspace.no_rows(self.spark, self._stored_schema).drop(self.partition_by)
             self._write(self._in_order(saved), self.path, "dynamic")
             for (name,) in self.spark.read.schema("folder string").parquet(self._emptied).collect():
@@ -139,8 +185,30 @@ class PartitionedTable:
         status = workspace.read_marker(self.spark, f"{self.path}/_update/status") or ""
         return status.partition(" ")[::2]
 
-    def _record(self, state: str, token: str = "") -> None:
-        workspace.write_marker(self.spark, f"{self.path}/_update/status", f"{state} {token}")
+    def _record(self, state: str, detail: str = "") -> None:
+        """Note the state, with an append's token or a compaction's target size."""
+        workspace.write_marker(self.spark, f"{self.path}/_update/status", f"{state} {detail}")
+
+    def _saved(self) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(self._pending)
+
+    def _volumes(self, stored: DataFrame) -> DataFrame:
+        files = stored.groupBy(self._value(), "_metadata.file_path", "_metadata.file_size").count()
+        return files.groupBy(self.partition_by).agg(
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("bytes"),
+            F.sum("count").alias("rows"),
+        )
+
+    def _in_files(self, stored: DataFrame, target_bytes: int) -> DataFrame:
+        """The scanned rows, with a task for each file that their partition needs."""
+        sizes = dict(self._volumes(stored).select(self.partition_by, "bytes").collect())
+        files = [math.ceil(size / target_bytes) for size in sizes.values()]
+        index = F.array_position(F.lit(list(sizes)), self._value()).cast("int") - 1
+        first_task = F.get(F.lit(list(accumulate(files, initial=0))), index)
+        run = F.expr(f"hash(_metadata.file_path, _metadata.row_index DIV {_ROWS_PER_RUN})")
+        task = first_task + F.pmod(run, F.get(F.lit(files), index))
+        return stored.withColumn("_task", task).repartitionById(sum(files), "_task").drop("_task")
 
     def _scan(self) -> DataFrame:
         if self._progress()[0] in (_SWAPPING, _APPENDING):
@@ -151,20 +219,15 @@ class PartitionedTable:
             return workspace.no_rows(self.spark, self._stored_schema)
         raise UnfinishedTable(f"{self.path} holds no completely written table")
 
+    def _value(self) -> Column:
+        """A stored row's partition value as it was given, whatever its folder is called."""
+        return F.coalesce(self._true_name, self.partition_by, F.lit("")).alias(self.partition_by)
+
     def _as_declared(self, stored: DataFrame) -> DataFrame:
         if self.partition_by:
-            value = F.coalesce(self._true_name, self.partition_by, F.lit(""))
-            stored = stored.withColumn(self.partition_by, value)
+            stored = stored.withColumn(self.partition_by, self._value())
         return stored.select(StructType.fromDDL(self.schema).names)
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        if not self.partition_by:
-            return rows
-        value = F.col(self.partition_by)
-        true_name = F.when(_needs_stand_in(value), value)
-        columns = {self._true_name: true_name, self.partition_by: _folder_name(value)}
-        return self._in_order(rows.withColumns(columns))
-
     def _in_order(self, stored: DataFrame) -> DataFrame:
         if not self.sort_by:
             return stored
