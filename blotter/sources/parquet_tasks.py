@@ -1,17 +1,19 @@
-"""Writes one Parquet file per input row from inside Spark tasks.
+"""Writes Parquet files of typed columns from inside Spark tasks.
 
 Spark's own writer takes one schema per job, and converted CSVs each have their own. The module is
 sent to the executors with the task, so it imports only other such modules.
 """
 
+import errno
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 
-from blotter.sources.file_tasks import locate
+from blotter.sources.file_tasks import batched, locate
 
 _COLUMN = pa.struct(
     [("column_name", pa.string()), ("inferred_type", pa.string()), ("null_count", pa.int64())]
@@ -25,6 +27,13 @@ MANIFEST_SCHEMA = pa.schema(
         ("columns", pa.list_(_COLUMN)),
     ]
 )
+MIRRORED_SCHEMA = pa.schema(
+    [("file_path", pa.string()), ("problem", pa.string()), ("row_count", pa.int64())]
+)
+
+UNSTORABLE = "unstorable"
+# The errors that a file's name causes, so that no retry would help: too long, or already taken.
+_NAME_ERRORS = (errno.ENAMETOOLONG, errno.EEXIST, errno.EISDIR, errno.ENOTDIR)
 
 
 def write_typed_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,16 +48,60 @@ def write_typed_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch([*passed_on, described], schema=MANIFEST_SCHEMA)
 
 
+def write_whole_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the consecutive pieces of each file to its one ``parquet_path``, a piece at a time.
+
+    Gives each file's ``problem``, or its ``row_count`` as read back.
+    """
+    filesystem, folder = locate(uri)
+    pieces = (
+        {name: batch[name][index] for name in batch.schema.names}
+        for batch in batches
+        for index in range(batch.num_rows)
+    )
+
+    def write(file: Iterator[dict]) -> dict:
+        first = next(file)
+        if problem := first["problem"].as_py():
+            return {"problem": problem}
+        name = first["parquet_path"].as_py()
+        try:
+            _replace(filesystem, folder, name, (_table(p["columns"]) for p in chain([first], file)))
+        except OSError as error:
+            if error.errno not in _NAME_ERRORS:
+                raise
+            return {"problem": UNSTORABLE}
+        with filesystem.open_input_file(f"{folder}/{name}") as written:
+            return {"row_count": pq.read_metadata(written).num_rows}
+
+    files = groupby(pieces, lambda piece: piece["file_path"].as_py())
+    return batched(({"file_path": path} | write(file) for path, file in files), MIRRORED_SCHEMA)
+
+
 def _write(filesystem: FileSystem, folder: str, name: str, columns: pa.ListScalar) -> list[tuple]:
-    names = columns.values.field("name").to_pylist()
+    table, types = _table(columns), columns.values.field("inferred_type").to_pylist()
+    _replace(filesystem, folder, name, iter([table]))
+    return list(zip(table.column_names, types, (array.null_count for array in table.columns)))
+
+
+def _table(columns: pa.ListScalar) -> pa.Table:
     types = columns.values.field("inferred_type").to_pylist()
     arrays = [
         pa.nulls(column["size"].as_py()) if kind == "void" else column[kind].values
         for column, kind in zip(columns, types)
     ]
+    return pa.Table.from_arrays(arrays, columns.values.field("name").to_pylist())
+
+
+def _replace(filesystem: FileSystem, folder: str, name: str, tables: Iterator[pa.Table]) -> None:
+    """A file appears under its name only when whole, so a repeated task just replaces it."""
+    first, unfinished = next(tables), f"{folder}/.{uuid.uuid4().hex}"
     filesystem.create_dir(f"{folder}/{name}".rpartition("/")[0])
-    # A file appears under its name only when whole, so a repeated task just replaces it.
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
-    pq.write_table(pa.Table.from_arrays(arrays, names), unfinished, filesystem=filesystem)
-    filesystem.move(unfinished, f"{folder}/{name}")
-    return list(zip(names, types, (array.null_count for array in arrays)))
+    with pq.ParquetWriter(unfinished, first.schema, filesystem=filesystem) as writer:
+        for table in chain([first], tables):
+            writer.write_table(table)
+    try:
+        filesystem.move(unfinished, f"{folder}/{name}")
+    except OSError:
+        filesystem.delete_file(unfinished)
+        raise
