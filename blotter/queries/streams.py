@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.plans.merging import merge_output
+from blotter.sources.archives import unzip
 from blotter.sources.report_store import read_report
-from blotter.sources.tables import RAW_FILES, RAW_INCIDENTS, RAW_OUTCOMES
-from blotter.streaming import cases, files, incidents, outcomes
+from blotter.sources.stores import Layout, merged_table
+from blotter.sources.tables import RAW_ARCHIVES, RAW_FILES, RAW_INCIDENTS, RAW_OUTCOMES
+from blotter.streaming import backfill, cases, files, incidents, outcomes
 from blotter.workspace import new_folder
 
 
@@ -15,6 +18,15 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.staged_volumes(spark, output)
 
 
+def backfill_then_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the archives at once and then the files as they land. Returns the merge of both."""
+    output, history = new_folder(spark, "stream"), unzip(RAW_ARCHIVES.read(spark, data_dir))
+    arrivals = RAW_FILES.stream(spark, data_dir)
+    backfill.start_after_backfill(history, arrivals, output).awaitTermination()
+    merge_output(spark, output)
+    return merged_table(spark, Layout(output).merged).read()
+
+
 def stream_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving incidents and pass each distinct one on once."""
     output = new_folder(spark, "stream")
