@@ -14,9 +14,11 @@ from blotter.operators.csv_files import IngestRules
 from blotter.operators.reports import PERCENT_TOLERANCE
 from blotter.operators.staging import MIN_FILE_ROWS
 from blotter.operators.trees import MONTH_FOLDER
+from blotter.plans.compaction import TARGET_FILE_BYTES, compact_output
 from blotter.plans.convert import convert_to_parquet
 from blotter.plans.ingest import DeliveryRefused, audit_delivery, ingest
 from blotter.plans.merging import export_merged, merge_staged
+from blotter.plans.mirror import mirror_folder, stale_files
 from blotter.plans.publishing import publish
 from blotter.plans.runs import Run
 from blotter.queries.catalogue import all_queries
@@ -86,6 +88,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     merged_table(spark, args.merged).compact()
 
 
+def _compact_staged(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the small files of both staged tables into large ones, month by month."""
+    months = compact_output(spark, args.output, args.target_bytes)
+    totals = [f"zeroifnull(sum({name})) AS {name}" for name in ("files_before", "files_after")]
+    print(json.dumps(months.selectExpr(*totals).first().asDict()))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compute, check and write the five reports."""
     return 1 if publish(spark, args.merged, args.reports, args.tolerance).failed else 0
@@ -107,6 +116,13 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_counts(manifest.select("file_path", "problem").distinct().fillna("converted"), "problem")
 
 
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each CSV of a delivery folder as a Parquet file of the same name."""
+    _print_counts(mirror_folder(spark, args.folder, args.output), "status")
+    for (path,) in stale_files(spark, args.output).toLocalIterator():
+        print(json.dumps({"stale": path}))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of raw tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -135,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *locations: str) -> argparse.ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        name, purpose = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=command)
         for location in locations:
@@ -166,11 +182,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_merge, "outcomes", "incidents", "merged")
     add(_compact, "merged")
+    compact_staged = add(_compact_staged, "output")
+    compact_staged.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     for options in (run, add(_publish, "merged", "reports")):
         options.add_argument("--tolerance", type=float, default=PERCENT_TOLERANCE)
     add(_documents, "reports", "target")
     add(_export, "merged", "target").add_argument("--single-file", action="store_true")
     add(_convert, "folder", "output")
+    add(_mirror, "folder", "output")
 
     names = add(_query).add_subparsers(dest="name", required=True, metavar="name")
     for name, query in all_queries().items():
