@@ -1,18 +1,22 @@
 """A stream continues the staged tables of a backfill, through stops and restarts."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.plans.merging import merge_output
-from blotter.schemas import INCIDENT
+from blotter.queries.streams import backfill_then_follow
+from blotter.schemas import INCIDENT, OUTCOME
 from blotter.sources.archives import unzip
 from blotter.sources.partitioned import PartitionedTable
 from blotter.sources.stores import Layout, audit_table, merged_table
 from blotter.sources.tables import RAW_ARCHIVES, RAW_FILES
 from blotter.streaming.backfill import start_after_backfill
 from blotter.streaming.files import start_ingest
+from tests.plain_ingest import members, verdicts
 from tests.sample_delivery import INCIDENT_HEADER
-from tests.support import archive_rows, bag, data_files, file_rows, write_tables, zipped
+from tests.support import archive_rows, bag, data_files, file_rows, read_rows, write_tables, zipped
 
 
 def incidents(*ids):
@@ -28,6 +32,22 @@ def follow(spark, data_dir, output):
     start_after_backfill(history, arrivals, output).awaitTermination()
 
 
+def test_the_merged_table_equals_a_merge_in_plain_python(spark, data_dir):
+    landed = {row["file_path"]: row["file_bytes"] for row in read_rows(data_dir, "files")}
+    trees = [verdicts(members(row["archive_bytes"])) for row in read_rows(data_dir, "archives")]
+    rows, types = defaultdict(set), defaultdict(list)
+    for tree in (*trees, verdicts(landed, leaves_only=False)):
+        for file in tree.values():
+            rows[file.kind].update(file.rows)
+    for crime, outcome in rows[OUTCOME]:
+        types[crime].append(outcome)
+    assert bag(backfill_then_follow(spark, data_dir)) == bag(
+        (crime, district, latitude, longitude, kind, noted if outcome == "null" else outcome)
+        for crime, _, district, longitude, latitude, kind, noted in rows[INCIDENT]
+        for outcome in types[crime] or ["null"]
+    )
+
+
 def test_history_and_arrivals_meet_in_one_table(spark, tmp_path, output, monkeypatch):
     history = {
         "2021-01/x.csv": incidents("a", "b"),

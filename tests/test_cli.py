@@ -135,6 +135,24 @@ def test_convert_and_audit_count_their_files(tmp_path, capsys):
     assert printed(capsys) == {"staged": 7, "not_csv": 1}
 
 
+def test_compacted_staged_tables_merge_as_before(spark, tmp_path, output, capsys):
+    first = {path: text for path, text in TREE.items() if path != "2021-01/south-street.csv"}
+    assert main(["ingest", output, "--folder", write_tree(tmp_path / "in", first)]) == 0
+    assert main(["watch", write_tree(tmp_path / "in", TREE), output]) == 0
+    assert main(["compact-staged", output]) == 0
+    assert printed(capsys) == {"files_before": 5, "files_after": 4}
+    staged, merged = [f"{output}/staged_outcomes", f"{output}/staged_incidents"], f"{output}/merged"
+    assert main(["merge", *staged, merged]) == 0
+    assert bag(merged_table(spark, merged).read()) == bag(MERGED)
+
+
+def test_a_mirror_names_the_files_that_lost_their_source(tmp_path, capsys):
+    mirror = write_tree(tmp_path / "mirror 100%", {"2020-12/old.parquet": ""})
+    assert main(["mirror", write_tree(tmp_path / "in", TREE), mirror]) == 0
+    lines = list(map(json.loads, capsys.readouterr().out.splitlines()))
+    assert lines == [{"converted": 7, "not_csv": 1}, {"stale": "2020-12/old.parquet"}]
+
+
 def test_a_query_can_be_saved(data_dir, output):
     assert main(["query", "top_repeated_crimes", data_dir, "--output", output]) == 0
     assert sorted(pq.read_table(output)["place"].to_pylist()) == list(range(1, 21))
