@@ -34,6 +34,12 @@ def with_whole_row(documents: DataFrame, *columns: Column) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), *columns)
 
 
+def numbered_except(rows: DataFrame, kept: str) -> DataFrame:
+    """The rows with the other columns named by number, as the Arrow bridge trips on some names."""
+    others = set(rows.drop(kept).columns)
+    return rows.toDF(*(f"_{n}" if name in others else kept for n, name in enumerate(rows.columns)))
+
+
 def map_texts(
     documents: DataFrame,
     measure: Callable[[pa.Array], Iterable],
@@ -68,9 +74,7 @@ def filter_texts(
         for block in text_blocks(batches, block_bytes):
             yield block.filter(accept(block["text"].fill_null("")))
 
-    # Spark's Arrow bridge trips over some column names, so the others cross it by number.
-    names = [name if name == "text" else f"_{n}" for n, name in enumerate(documents.columns)]
-    rows = documents.toDF(*names).withColumn("text", F.col("text").cast("string"))
+    rows = numbered_except(documents, "text").withColumn("text", F.col("text").cast("string"))
     return rows.mapInArrow(run, rows.schema).toDF(*documents.columns)
 
 

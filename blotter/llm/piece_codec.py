@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from blotter.llm.arrays import as_lists, offsets_of, pack, ranges, unpack
-from blotter.llm.corpus import broadcast_model, map_texts
+from blotter.llm.corpus import broadcast_model, map_texts, numbered_except
 from blotter.llm.vocabulary import (
     NO_PIECE,
     Lattice,
@@ -78,7 +78,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 block = batch.slice(start, _DECODED_ROWS)
                 yield block.append_column("text", decode_ids(block["ids"], shared.value))
 
-    return encoded.mapInArrow(run, encoded.selectExpr("*", "string(NULL) AS text").schema)
+    rows = numbered_except(encoded, "ids")
+    decoded = rows.mapInArrow(run, rows.selectExpr("*", "string(NULL) AS text").schema)
+    return decoded.toDF(*encoded.columns, "text")
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

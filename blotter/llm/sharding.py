@@ -91,6 +91,7 @@ def assign_shards(
     Slots count from 0 without gaps, and nothing depends on the order or partitioning of the input.
     A null key is a key like any other. Repeated rows each get a slot, and a key with too many rows
     for one shard overflows like any arc. An arc is ranked in lanes of about ``lane_rows`` rows.
+    Rows are compared whole, which Spark can't do with a variant column: cast that to text first.
     """
     spark = rows.sparkSession
     counted = count_copies(rows.select(F.struct("*").alias("row")))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from blotter.llm import queries
 from blotter.llm.arrays import as_lists
@@ -82,6 +83,13 @@ def test_decoding_takes_any_ids(spark):
     assert [row.text for row in decode(rows, vocabulary).collect()] == [None, "", "hello", "�"]
 
 
+def test_decoding_hands_other_columns_through_whatever_their_names(spark):
+    vocabulary, rows = load_vocabulary(), documents(spark, [(1, "hello")])
+    (hello,) = ids_of(["hello"], vocabulary).to_pylist()
+    rows = rows.withColumn("ids", F.lit(hello))
+    assert decode(rows.drop("text"), vocabulary).first().asDict() == rows.first().asDict()
+
+
 def test_every_stored_document_comes_back(spark, data_dir):
     verdicts = queries.piece_round_trip(spark, data_dir).select("exact")
     assert bag(verdicts) == {(True,): len(stored_rows(data_dir, "documents"))}

@@ -67,6 +67,13 @@ def test_filtering_keeps_whole_rows_and_their_repeats(spark):
     assert bag(drop_low_quality(rows)) == bag(expected)
 
 
+def test_the_text_column_is_found_in_any_case_and_keeps_its_name(spark):
+    rows = documents(spark, [(1, prose(1)), (2, "too short")]).withColumnRenamed("text", "Text")
+    kept = drop_low_quality(rows)
+    assert kept.columns == rows.columns
+    assert bag(kept) == bag(rows.filter("doc_id = 1"))
+
+
 def test_no_rows_give_no_rows(spark):
     assert assess(documents(spark, [])).isEmpty()
     assert drop_low_quality(documents(spark, [])).isEmpty()
