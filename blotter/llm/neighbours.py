@@ -116,8 +116,9 @@ def calibrate(index: MultiIndex, queries: DataFrame, k: int) -> tuple[int, float
 
     The sample's true neighbours are found by brute force over all entries.
     """
-    sample = _first_by_hash(_as_queries(queries), index.settings.calibration_queries).toArrow()
     dimensions = index.cells.codebooks.dimensions
+    distinct = _as_queries(queries, dimensions)
+    sample = _first_by_hash(distinct, index.settings.calibration_queries).toArrow()
     shared = queries.sparkSession.sparkContext.broadcast(sample)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFr
     shared = broadcast_model(queries.sparkSession, index.cells)
     dimensions = index.cells.codebooks.dimensions
     probes = materialize(
-        _as_queries(queries)
+        _as_queries(queries, dimensions)
         .repartition(shuffle_partitions(queries), "query_id", "query_hash")
         .mapInArrow(
             partial(_probe, shared, budget),
@@ -181,10 +182,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.isnotnull("vec_id") & is_finite & has_direction)
 
 
-def _as_queries(queries: DataFrame) -> DataFrame:
-    """Distinct queries. The hash tells apart different vectors under one id."""
+def _as_queries(queries: DataFrame, dimensions: int) -> DataFrame:
+    """Distinct queries. The hash tells apart different vectors under one id.
+
+    Components beyond the index's ``dimensions`` would meet only zeros, and so are left out.
+    """
     columns = ["vec_id AS query_id", "xxhash64(embedding) AS query_hash", "embedding"]
-    return _usable(queries).distinct().selectExpr(*columns)
+    distinct = _usable(queries).distinct().selectExpr(*columns)
+    return distinct.withColumn("embedding", F.slice("embedding", 1, dimensions))
 
 
 def _first_by_hash(rows: DataFrame, count: int) -> DataFrame:

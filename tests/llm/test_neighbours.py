@@ -85,6 +85,17 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_query_may_be_longer_than_every_indexed_vector(spark):
+    indexed = vectors(spark, [(1, [1, 0]), (2, [0, 1])])
+    asking = vectors(spark, [(7, [1, 2, 9]), (8, [3]), (9, [0, 0, 5])])
+    found = nearest_neighbours(indexed, asking, k=1).drop("recall")
+    assert sorted(map(tuple, found.collect())) == [(7, 1, 2, 2.0), (8, 1, 1, 3.0), (9, 1, 1, 0.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates_give_no_rows(spark, rows):
     assert nearest_neighbours(vectors(spark, rows), vectors(spark, rows), k=3).isEmpty()
+
+
+def test_an_empty_index_answers_no_query(spark):
+    assert nearest_neighbours(vectors(spark, []), vectors(spark, [(1, [1, 2, 3])]), k=3).isEmpty()
