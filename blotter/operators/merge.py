@@ -85,9 +85,26 @@ def merge(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def stage_and_merge(raw_incidents: DataFrame, raw_outcomes: DataFrame) -> DataFrame:
     """`merge` of two tables as delivered, each of which is measured in a single scan."""
+    return project_merged(_paired(*_staged_sides(raw_incidents, raw_outcomes)))
+
+
+def cases_per_incident(raw_incidents: DataFrame, raw_outcomes: DataFrame) -> DataFrame:
+    """Each distinct incident's district and type, and its number of ``cases`` in `stage_and_merge`.
+
+    Only a number per id goes into the join, and no case is built.
+    """
+    return _with_outcomes(*_staged_sides(raw_incidents, raw_outcomes)).selectExpr(
+        "reported_by AS districtName", "crime_type AS crimeType", "greatest(type_count, 1) AS cases"
+    )
+
+
+def _staged_sides(
+    raw_incidents: DataFrame, raw_outcomes: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The distinct staged incidents, the staged outcomes and the hot ids."""
     staging = [partial(stage_and_find_hot_ids, raw_incidents), partial(stage, raw_outcomes)]
     (incidents, hot), outcomes = run_together(raw_incidents.sparkSession, staging)
-    return project_merged(_paired(incidents.select(INCIDENT_COLUMNS).distinct(), outcomes, hot))
+    return incidents.select(INCIDENT_COLUMNS).distinct(), outcomes, hot
 
 
 def _paired(incidents: DataFrame, outcomes: DataFrame, hot: DataFrame | None) -> DataFrame:
@@ -97,7 +114,8 @@ def _paired(incidents: DataFrame, outcomes: DataFrame, hot: DataFrame | None) ->
 
 def _with_outcomes(incidents: DataFrame, outcomes: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Add each id's outcome ``types``. The shuffle that gathers them also serves the join."""
+    types = F.collect_set("outcome_type")
     crimes = outcomes.groupBy(_CRIME).agg(
-        F.collect_set("outcome_type").alias("types"), F.count("*").alias("outcome_rows")
+        types.alias("types"), F.size(types).alias("type_count"), F.count("*").alias("outcome_rows")
     )
     return split_join(incidents, crimes, _CRIME, "left", hot)

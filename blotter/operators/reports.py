@@ -47,6 +47,12 @@ def share_of_total(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_percent(count_cases(merged, keys)).orderBy(report_order(keys))
 
 
+def share_of_counted(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`share_of_total` for rows that each stand for a number of ``cases``."""
+    counts = counted.groupBy(*keys).agg(F.sum("cases").alias("cases"))
+    return with_percent(counts).orderBy(report_order(keys))
+
+
 def all_reports(merged: DataFrame) -> DataFrame:
     """The five reports in one table, named in ``report``. Keys that a report lacks are null."""
     report = F.coalesce(

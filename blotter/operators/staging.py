@@ -61,8 +61,13 @@ def stage_and_find_hot_ids(
         .agg((F.grouping("key_hash") == 1).alias("is_file"), F.count("*").alias("count"))
         .filter(is_notable)
     )
-    if (fetched := fetch_if_tiny(notable)) is not None:
-        notable = fetched
-    sparse = notable.filter("is_file").select("source_file")
-    staged = fill_missing(lookup_join(keyed, sparse, ["source_file"], "left_anti"))
-    return staged, lanes_table(notable.filter("NOT is_file"))
+    fetched = fetch_if_tiny(notable)
+    found = notable if fetched is None else fetched
+    sparse, draws = found.filter("is_file").select("source_file"), found.filter("NOT is_file")
+    if fetched is None:
+        kept, hot = lookup_join(keyed, sparse, ["source_file"], "left_anti"), lanes_table(draws)
+    else:
+        # Parts of a tiny table need no job to be measured or to be found empty.
+        kept = keyed.join(F.broadcast(sparse), "source_file", "left_anti")
+        hot = None if draws.isEmpty() else lanes_table(draws)
+    return fill_missing(kept), hot

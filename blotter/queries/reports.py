@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import reports
-from blotter.queries.inputs import merged_rows
+from blotter.operators.merge import cases_per_incident
+from blotter.queries.inputs import merged_rows, raw_tables
 
 
 def kpi_crime_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +53,7 @@ def district_crime_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return reports.share_of_total(merged_rows(spark, data_dir), reports.REPORT_KEYS[name])
+    keys = reports.REPORT_KEYS[name]
+    if "lastOutcome" in keys:
+        return reports.share_of_total(merged_rows(spark, data_dir), keys)
+    return reports.share_of_counted(cases_per_incident(*raw_tables(spark, data_dir)), keys)

@@ -11,7 +11,7 @@ from blotter.plans.publishing import publish
 from blotter.queries import reports
 from blotter.sources.report_store import read_report, stored_reports
 from blotter.sources.stores import merged_table
-from tests.support import bag, data_files, final_plan
+from tests.support import bag, data_files, final_plan, incident, outcome, write_tables
 
 
 def merged_rows(spark, cases, district="'North'", crime_type="'Theft'"):
@@ -101,6 +101,27 @@ def test_a_report_measures_each_table_once_and_writes_nothing(spark, data_dir, m
     assert sorted(scans) == ["raw_incidents.parquet", "raw_outcomes.parquet"]
 
 
+def test_nothing_that_was_fetched_is_measured_again(spark, data_dir, monkeypatch):
+    fetches, fetch = [], type(spark.range(0)).toArrow
+
+    def count_fetches(rows):
+        fetches.append(rows)
+        return fetch(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", count_fetches)
+    reports.kpi_outcomes(spark, data_dir)
+    assert len(fetches) == 2
+
+
+def test_a_report_without_outcomes_counts_cases_without_building_them(spark, tmp_path):
+    incidents = [incident("a"), incident("a"), incident("b", crime_type="Theft")]
+    outcomes = [outcome("a", label) for label in ("Fined", "Fined", "Open", None)]
+    data_dir = write_tables(tmp_path, incidents=incidents, outcomes=outcomes)
+    report = reports.kpi_crime_types(spark, data_dir)
+    assert report.collect() == [("Burglary", 3, 75), ("Theft", 1, 25)]
+    assert "Generate" not in final_plan(report)
+
+
 def test_ordinary_ids_shuffle_their_outcomes_once(spark, data_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = final_plan(reports.kpi_outcomes(spark, data_dir))
