@@ -33,6 +33,8 @@ _PAIRS = f"{_QUERY}, vec_id bigint, cell bigint, score double"
 _QUERIES_AT_ONCE = 256
 # A cell uses up no more of a query's budget than this many average cells would.
 _CROWDED = 8
+# Below this size, sending a query to a block costs more than reranking the block does.
+_LEAST_BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class IndexSettings:
     The codebooks are sized for about ``cell_rows`` vectors per cell, up to ``max_centroids`` each,
     and fitted on at most ``training_rows`` vectors. The probe budget is set on at most
     ``calibration_queries`` queries. A task reranks about ``block_rows`` entries for about
-    ``lane_queries`` queries at a time.
+    ``lane_queries`` queries at a time. Blocks are cut smaller where some tasks would otherwise get
+    none, which changes no result.
     """
 
     cell_rows: int = 32
@@ -108,7 +111,9 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     entries = materialize(usable.mapInArrow(quantise, usable.selectExpr("*", "0L AS cell").schema))
     filled, counts = entries.groupBy("cell").count().toArrow().columns
     sizes = np.bincount(filled, counts, codebooks.cells).astype(np.int64)
-    return MultiIndex(entries, Cells(codebooks, sizes, settings.block_rows), settings)
+    task_rows = max(_LEAST_BLOCK_ROWS, rows // shuffle_partitions(vectors))
+    cells = Cells(codebooks, sizes, min(settings.block_rows, task_rows))
+    return MultiIndex(entries, cells, settings)
 
 
 def calibrate(index: MultiIndex, queries: DataFrame, k: int) -> tuple[int, float]:

@@ -9,6 +9,7 @@ import pytest
 from blotter.llm import queries
 from blotter.llm.multi_index import Codebooks
 from blotter.llm.neighbours import IndexSettings, build_index, nearest_neighbours, search
+from blotter.settings import configured
 from tests.llm.corpus import stored_rows
 from tests.support import bag
 
@@ -47,6 +48,19 @@ def test_with_the_whole_budget_the_search_is_exact_even_around_a_hot_vector(spar
     assert sorted(map(tuple, found.collect())) == list(brute_force(rows, 5))
 
 
+def test_a_small_index_has_a_block_for_every_task_and_gives_the_same_answers(spark):
+    points = np.random.default_rng(3).normal(size=(2400, 6))
+    table = vectors(spark, list(enumerate(points.tolist())))
+    blocks, answers = [], []
+    for tasks in ("1", "8"):
+        with configured(spark, {"spark.sql.shuffle.partitions": tasks}):
+            index = build_index(table)
+        blocks.append(len(set(index.cells.first_block)))
+        answers.append(bag(search(index, table.filter("vec_id % 200 = 0"), k=5, budget=300)))
+    assert blocks == [1, 8]
+    assert answers[0] == answers[1]
+
+
 def test_clustered_vectors_need_only_a_small_budget(spark):
     draw = np.random.default_rng(2)
     points = draw.normal(size=(30, 16))[draw.integers(30, size=1500)]
