@@ -10,27 +10,38 @@ Busy places produce such lookalikes by chance. Each link is therefore weighed ag
 lookalikes to expect if place, month and kind of record were independent, and against how common
 copies with its evidence turn out to be. Links are not chained through ids, which unrelated crimes
 may share.
+
+One shuffle brings each group together, and all its comparisons are made there. Only a group too
+large for one task is compared by aggregations and joins, which spread it over many.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.months import month_number
 from blotter.functions.paths import source_month
 from blotter.functions.text import loose_label
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import hot_keys, light_and_heavy, lookup_join, shuffle_join
+from blotter.operators.sizing import shuffle_partitions
 from blotter.schemas import COORDINATES
 from blotter.workspace import keeps_only_result, materialize
 
 MIN_CONFIDENCE = 0.5
 
 _SHOWN = ["crime_month", "reported_by", *COORDINATES, "street", "crime_type"]
-_RECORD = ["place", "time", "type", "detail", "crime_id", "unnamed_filing"]
+_GROUP = ["place", "time", "type"]
+_RECORD = [*_GROUP, "crime_id", "detail", "unnamed_filing"]
+_DESCRIPTION = [*_GROUP, "nature"]
 # The copies of each such kind have a rate of their own.
 _KIND = ["evidence", "same_state", "delay"]
 _CONFIDENCE = "copy_rate / (copy_rate * rivals + lookalikes)"
 _TRIAL_RATES = [2 ** (-step / 2) for step in range(80)]
 
+# Gives each row, under a name, an aggregate over all the rows that share its keys.
+_Annotate = Callable[[DataFrame, list[str], str, Column], DataFrame]
+
 
 @keeps_only_result
 def link_copies(raw_incidents: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -40,26 +51,15 @@ def link_copies(raw_incidents: DataFrame, min_confidence: float = MIN_CONFIDENCE
     whether the remarks or state agree as well. The confidence estimates the chance that the row is
     a copy of exactly that original.
     """
-    records = materialize(_records(raw_incidents))
-    views = _views(records)
-    evidence = F.expr(
-        "CASE WHEN same_state AND has_remarks THEN 'same_remarks'"
-        " WHEN original.unnamed THEN 'no_ids' WHEN crime_id IS NULL THEN 'missing_id'"
-        " WHEN filed > original.filed THEN 'filed_later' END"
-    )
-    # A suspect that was filed together with the original is not its own rival.
-    beside_original = "filed = original.filed AND (crime_id IS NULL) = original.unnamed"
-    rivals = F.expr(f"original.rivals - int({beside_original})")
-    is_original = f"{beside_original} AND crime_id <=> original.crime_id"
+    views = materialize(_judged_views(_described(raw_incidents)))
     suspects = (
-        lookup_join(views, materialize(_originals(views)), ["description"])
-        .withColumns({"evidence": evidence, "rivals": rivals})
-        .filter(f"evidence IS NOT NULL AND NOT ({is_original})")
+        views.filter("suspect IS NOT NULL")
+        .select("suspect.*", "same_state", "traits")
         .groupBy(_RECORD)
         .agg(F.max_by(F.struct("*"), "same_state").alias("closest"))
         .select("closest.*")
     )
-    total = float(records.count())
+    total = float(views.filter("same_state").count())
     weighed = _with_copy_rate(materialize(_with_lookalikes(suspects, views, total)), total)
     links = weighed.select(
         "crime_id",
@@ -74,8 +74,8 @@ def link_copies(raw_incidents: DataFrame, min_confidence: float = MIN_CONFIDENCE
     return links.filter(F.col("confidence") >= min_confidence)
 
 
-def _records(raw_incidents: DataFrame) -> DataFrame:
-    """The first filing of each description under each id, and each month's filing without an id."""
+def _described(raw_incidents: DataFrame) -> DataFrame:
+    """Each row's hashed description and its ``filing``."""
     # Remarks identify a crime better than its state does.
     has_remarks = F.expr("(trim(remarks) != '') IS TRUE")
     detail = F.when(has_remarks, F.col("remarks")).otherwise(F.col("last_outcome_category"))
@@ -92,46 +92,89 @@ def _records(raw_incidents: DataFrame) -> DataFrame:
         }
     )
     filing = F.struct("filed", "source_file", "has_remarks", *_SHOWN)
+    return described.select(*_RECORD, filing.alias("filing"))
+
+
+def _judged_views(described: DataFrame) -> DataFrame:
+    """The `_judged` views of all groups, each compared in the way that suits its size."""
+
+    def compare(rows: DataFrame, annotate: _Annotate) -> DataFrame:
+        return _judged(_views(_records(rows), annotate), annotate)
+
+    def compare_in_place(rows: DataFrame) -> DataFrame:
+        return compare(rows.repartition(shuffle_partitions(rows), *_GROUP), _by_window)
+
+    if (hot := hot_keys(described, _GROUP)) is None:
+        return compare_in_place(described)
+    light, heavy = light_and_heavy(described, _GROUP, hot)
+    return compare_in_place(light).unionByName(compare(heavy, _by_join))
+
+
+def _by_window(rows: DataFrame, keys: list[str], name: str, aggregate: Column) -> DataFrame:
+    return rows.withColumn(name, aggregate.over(Window.partitionBy(keys)))
+
+
+def _by_join(rows: DataFrame, keys: list[str], name: str, aggregate: Column) -> DataFrame:
+    # Inside a struct, null keys match one another.
+    keyed = materialize(rows.withColumn("_key", F.struct(keys)))
+    totals = keyed.groupBy("_key").agg(aggregate.alias(name))
+    return shuffle_join(keyed, totals, ["_key"]).drop("_key")
+
+
+def _records(described: DataFrame) -> DataFrame:
+    """The first filing of each description under each id, and each month's filing without an id."""
     months_late = month_number("filed") - month_number("crime_month")
     return (
         described.groupBy(_RECORD)
-        .agg(F.min(filing).alias("first"))
+        .agg(F.min("filing").alias("first"))
         .select(*_RECORD, "first.*")
         .withColumn("delay", F.least(F.greatest(months_late, F.lit(0)), F.lit(2)))
     )
 
 
-def _views(records: DataFrame) -> DataFrame:
-    """Each record with and without its detail: a ``description`` and three hashed ``traits``.
+def _views(records: DataFrame, annotate: _Annotate) -> DataFrame:
+    """Each record with and without its detail, which then counts towards its ``nature`` or not.
 
     Without it, the filings of one id are one record, so that a mere update isn't taken for a copy.
     """
-    unnamed = F.when(F.isnull("crime_id"), F.struct("detail", "unnamed_filing"))
-    first = F.min_by(F.struct("*"), F.struct("filed", "source_file", "detail")).alias("first")
-    crimes = records.groupBy("place", "time", "type", "crime_id", unnamed).agg(first)
-    viewed = records.selectExpr("*", "true AS same_state").union(
-        materialize(crimes.selectExpr("first.*", "false AS same_state"))
-    )
-    nature = "xxhash64(type, same_state, if(same_state, detail, NULL))"
-    return viewed.selectExpr(
-        "*",
-        f"struct(place, time, {nature} AS nature) AS description",
-        "array(xxhash64('place', place, same_state), xxhash64('time', time, same_state),"
-        f" xxhash64({nature}, crime_id IS NULL, delay)) AS traits",
+    first = F.min(F.struct("filed", "source_file", "detail"))
+    states = "if(crime_id IS NULL OR detail = first.detail, array(true, false), array(true))"
+    return (
+        annotate(records, [*_GROUP, "crime_id"], "first", first)
+        .selectExpr(*records.columns, f"explode({states}) AS same_state")
+        .withColumn("nature", F.expr("xxhash64(type, same_state, if(same_state, detail, NULL))"))
+        .withColumn("unnamed", F.isnull("crime_id"))
     )
 
 
-def _originals(views: DataFrame) -> DataFrame:
-    """For each shared description: its first id, when that was filed, and with how many rivals."""
-    filings = views.groupBy("description", F.isnull("crime_id").alias("unnamed"), "filed").agg(
-        F.count("*").alias("rivals"), F.min(F.struct("crime_id", "source_file")).alias("first")
+def _judged(views: DataFrame, annotate: _Annotate) -> DataFrame:
+    """Each view's three hashed ``traits``, and the rest of it as ``suspect`` if it may be a copy.
+
+    Its ``original`` is its description's first id, when that was filed, and with how many rivals.
+    """
+    views = annotate(views, [*_DESCRIPTION, "unnamed", "filed"], "rivals", F.count("*"))
+    first = F.min(F.struct("unnamed", "filed", "crime_id", "source_file", "rivals"))
+    evidence = F.expr(
+        "CASE WHEN same_state AND has_remarks THEN 'same_remarks'"
+        " WHEN original.unnamed THEN 'no_ids' WHEN unnamed THEN 'missing_id'"
+        " WHEN filed > original.filed THEN 'filed_later' END"
+    )
+    # A suspect that was filed together with the original is not its own rival.
+    beside_original = "filed = original.filed AND unnamed = original.unnamed"
+    rivals = F.expr(f"original.rivals - int({beside_original})")
+    is_original = f"{beside_original} AND crime_id <=> original.crime_id"
+    is_suspect = F.expr(f"evidence IS NOT NULL AND NOT ({is_original})")
+    suspect = F.struct(
+        *_RECORD, *_SHOWN, "source_file", "has_remarks", "delay", "original", "evidence", "rivals"
+    )
+    traits = F.expr(
+        "array(xxhash64('place', place, same_state), xxhash64('time', time, same_state),"
+        " xxhash64(nature, unnamed, delay))"
     )
-    first = F.expr("min(struct(unnamed, filed, first.crime_id, first.source_file, rivals))")
     return (
-        filings.groupBy("description")
-        .agg(first.alias("original"), F.sum("rivals").alias("records"))
-        .filter("records > 1")
-        .drop("records")
+        annotate(views, _DESCRIPTION, "original", first)
+        .withColumns({"evidence": evidence, "rivals": rivals})
+        .select("same_state", traits.alias("traits"), F.when(is_suspect, suspect).alias("suspect"))
     )
 
 

@@ -4,7 +4,7 @@ import io
 import uuid
 import warnings
 import zipfile
-from collections import Counter
+from collections import Counter, namedtuple
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -41,6 +41,8 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+Shuffled = namedtuple("Shuffled", "rows bytes")
+
 
 def day(number):
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=number)
@@ -161,6 +163,25 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(spark, action):
+    """The rows and the bytes that the action's jobs write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = [*map(core.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})]
+    assert stages, "The action ran no job"
+    return Shuffled(
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 def data_files(folder):
     """The Parquet files of a table, relative to its folder."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("part-*.parquet"))

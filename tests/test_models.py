@@ -14,7 +14,7 @@ from blotter.models.linkage import link_copies
 from blotter.models.outcome_chain import final_chances
 from blotter.queries import learning, learning_sql
 from tests import awkward
-from tests.support import bag, frame, incident, outcome, run_sql, write_tables
+from tests.support import STRATEGIES, bag, frame, incident, outcome, run_sql, shuffled, write_tables
 
 
 @pytest.fixture(scope="module", params=["delivered", "larger", "awkward"])
@@ -221,3 +221,30 @@ def test_remarks_link_two_ids_of_one_delivery_and_nothing_else_does(spark, tmp_p
     links = link_copies(frame(spark, tmp_path, "incidents", others + twins + noted))
     (link,) = links.collect()
     assert (link.crime_id, link.original_id, link.evidence) == ("d", "c", "same_remarks")
+
+
+def test_linking_shuffles_the_incidents_only_once(spark, tmp_path):
+    rows = [incident(str(n), longitude=n % 100 / 100, crime_type=str(n % 9)) for n in range(20_000)]
+    incidents = frame(spark, tmp_path, "incidents", rows)
+    assert len(rows) <= shuffled(spark, lambda: link_copies(incidents)).rows < 1.2 * len(rows)
+
+
+def test_groups_too_large_for_one_task_give_the_same_links(spark, tmp_path, configure):
+    draw = random.Random(0)
+
+    def filing(longitude):
+        return incident(
+            draw.choice([None, "reused", str(draw.random())]),
+            longitude=longitude,
+            crime_month=f"2021-0{1 + round(longitude * 100) % 7}",
+            last_outcome_category=draw.choice([None, "Open", "Fined"]),
+            remarks=draw.choice([None, None, f"Seen at {longitude}"]),
+            source_file=f"feed/2021-0{draw.randint(7, 9)}/{draw.choice('ab')}.csv",
+        )
+
+    rows = [filing(0.0 if n % 4 == 0 else n % 301 / 100) for n in range(1200)]
+    incidents = frame(spark, tmp_path, "incidents", rows)
+    links = link_copies(incidents, min_confidence=0)
+    assert links.filter("longitude = 0").count() and links.filter("longitude > 0").count()
+    configure(STRATEGIES["salted"])
+    assert bag(link_copies(incidents, min_confidence=0)) == bag(links)
