@@ -31,7 +31,8 @@ FILE_SCHEMA = pa.schema(
     [*list(LISTING_SCHEMA)[:2], ("chunk", pa.int32()), ("file_bytes", pa.binary())]
 )
 
-_BATCH_BYTES = 16 << 20
+# Each Python worker holds several copies of the batches that it takes and gives.
+BATCH_BYTES = 4 << 20
 _BYTES_PER_ROW = 512
 
 # A record with its line end. A quote opens quoted text only at the start of a field.
@@ -131,7 +132,7 @@ def batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]
     for row in rows:
         held.append({name: row.get(name) for name in schema.names})
         size += _BYTES_PER_ROW + sum(len(v) for v in held[-1].values() if isinstance(v, bytes))
-        if size >= _BATCH_BYTES:
+        if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
     if held:

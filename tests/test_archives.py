@@ -147,3 +147,29 @@ def test_repeated_deliveries(spark, data_dir):
             expected.append((archive_id, path, *firsts[content], len(content)))
         firsts.setdefault(content, (archive_id, path))
     assert bag(deliveries.repeated_deliveries(spark, data_dir)) == bag(expected)
+
+
+def test_a_worker_takes_only_a_few_archives_at_a_time(spark, tmp_path, salted, monkeypatch):
+    def report_sizes(_, batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"chunk": batch.num_rows}], zip_tasks.MEMBER_SCHEMA)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(zip_tasks, "unzip_values", report_sizes)
+    archive = zipped({"a.csv": bytes(1 << 20)}, zipfile.ZIP_STORED)
+    archives = frame(spark, tmp_path, "archives", archive_rows(*24 * [archive]))
+    sizes = [row.chunk for row in unzip(archives).collect()]
+    assert sum(sizes) == 24 and max(sizes) <= 5
+
+
+def test_a_worker_hands_members_on_in_small_batches():
+    archive = zipped({f"{number}.csv": bytes(1 << 20) for number in range(24)})
+    batch = pa.RecordBatch.from_pylist([archive_rows(archive)[0] | {"problem": None}])
+    sizes = [members.num_rows for members in zip_tasks.unzip_values(1 << 30, [batch])]
+    assert sum(sizes) == 24 and max(sizes) <= 5
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "12345"})
+    unzip(frame(spark, tmp_path, "archives", []))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "12345"
