@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
+from blotter.functions.ids import pack_id, unpack_id
 from blotter.operators.copies import expand_copies
-from blotter.operators.joins import hot_keys, salted_join, split_join
+from blotter.operators.joins import hot_keys, light_and_heavy, salted_join, split_join
 from blotter.operators.staging import stage, stage_and_find_hot_ids
 from blotter.schemas import CASE_COLUMNS, INCIDENT_COLUMNS, MISSING_TEXT, OUTCOME_COLUMNS
 
@@ -22,19 +23,19 @@ _CRIME = ["crime_id"]
 
 def join_outcomes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each incident row, with all its columns, beside each distinct outcome type of its id."""
-    return _paired(incidents, outcomes, hot_keys(incidents, _CRIME))
+    hot = hot_keys(incidents, _CRIME)
+    crimes = split_join(incidents, _outcome_types(outcomes), _CRIME, "left", hot)
+    return crimes.select(*incidents.columns, _each_type())
 
 
 def distinct_cases(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per case. Outcomes without an incident give none."""
-    distinct = incidents.select(INCIDENT_COLUMNS).distinct()
-    return _paired(distinct, outcomes, hot_keys(incidents, _CRIME))
+    return _paired(incidents, outcomes, hot_keys(incidents, _CRIME))
 
 
 def tallied_cases(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per case. Each incident's first case has all its ``joined_rows``, the others 0."""
-    distinct = incidents.groupBy(INCIDENT_COLUMNS).agg(F.count("*").alias("incident_rows"))
-    crimes = _with_outcomes(distinct, outcomes, hot_keys(incidents, _CRIME))
+    crimes = _with_outcomes(incidents, outcomes, hot_keys(incidents, _CRIME))
     cases = crimes.select("*", F.posexplode_outer("types").alias("number", "outcome_type"))
     tally = "if(number > 0, 0, incident_rows * coalesce(outcome_rows, 1)) AS joined_rows"
     return cases.selectExpr(*CASE_COLUMNS, tally)
@@ -101,21 +102,48 @@ def cases_per_incident(raw_incidents: DataFrame, raw_outcomes: DataFrame) -> Dat
 def _staged_sides(
     raw_incidents: DataFrame, raw_outcomes: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The distinct staged incidents, the staged outcomes and the hot ids."""
+    """The staged incidents, the staged outcomes and the hot ids."""
     staging = [partial(stage_and_find_hot_ids, raw_incidents), partial(stage, raw_outcomes)]
     (incidents, hot), outcomes = run_together(raw_incidents.sparkSession, staging)
-    return incidents.select(INCIDENT_COLUMNS).distinct(), outcomes, hot
+    return incidents, outcomes, hot
 
 
 def _paired(incidents: DataFrame, outcomes: DataFrame, hot: DataFrame | None) -> DataFrame:
-    each_type = F.explode_outer("types").alias("outcome_type")
-    return _with_outcomes(incidents, outcomes, hot).select(*incidents.columns, each_type)
+    return _with_outcomes(incidents, outcomes, hot).select(*INCIDENT_COLUMNS, _each_type())
+
+
+def _each_type() -> Column:
+    return F.explode_outer("types").alias("outcome_type")
 
 
 def _with_outcomes(incidents: DataFrame, outcomes: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Add each id's outcome ``types``. The shuffle that gathers them also serves the join."""
+    """Each distinct incident with its number of ``incident_rows`` and its id's outcome ``types``.
+
+    The rows of hot ids are counted where they are read, and then dealt into lanes.
+    """
+    incidents, outcomes = incidents.select(INCIDENT_COLUMNS), outcomes.select(OUTCOME_COLUMNS)
+    if hot is None:
+        return _gathered_by_id(incidents, outcomes)
+    light, heavy = light_and_heavy(incidents, _CRIME, hot)
+    light_outcomes, heavy_outcomes = light_and_heavy(outcomes, _CRIME, hot)
+    spread = salted_join(_counted(heavy), _outcome_types(heavy_outcomes), _CRIME, "left", hot)
+    return _gathered_by_id(light, light_outcomes).unionByName(spread)
+
+
+def _gathered_by_id(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One shuffle of each side, by packed id, both removes its repeats and serves the join."""
+    packed = {"crime_id": pack_id("crime_id")}
+    distinct = _counted(incidents.withColumns(packed).repartition("crime_id"))
+    crimes = distinct.join(_outcome_types(outcomes.withColumns(packed)), _CRIME, "left")
+    return crimes.withColumn("crime_id", unpack_id("crime_id"))
+
+
+def _counted(incidents: DataFrame) -> DataFrame:
+    return incidents.groupBy(INCIDENT_COLUMNS).agg(F.count("*").alias("incident_rows"))
+
+
+def _outcome_types(outcomes: DataFrame) -> DataFrame:
     types = F.collect_set("outcome_type")
-    crimes = outcomes.groupBy(_CRIME).agg(
+    return outcomes.groupBy(_CRIME).agg(
         types.alias("types"), F.size(types).alias("type_count"), F.count("*").alias("outcome_rows")
     )
-    return split_join(incidents, crimes, _CRIME, "left", hot)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter import workspace
+from blotter.functions.ids import pack_id, unpack_id
 from blotter.operators.joins import lookup_join
 
 # Escaping may triple a value's length, and a file name has at most 255 bytes.
@@ -39,6 +40,7 @@ class PartitionedTable:
     A text that can't name a folder is filed under its checksum, and is itself kept in the files.
     A table that ``starts_empty`` has no rows until its first write has finished; reading any other
     before then is an error. The files are ordered by ``sort_by``, so that lookups can skip pages.
+    The texts in ``id_column`` are packed while they are shuffled, and stored as they were given.
     """
 
     spark: SparkSession
@@ -47,6 +49,7 @@ class PartitionedTable:
     partition_by: str | None = None
     starts_empty: bool = False
     sort_by: str | None = None
+    id_column: str | None = field(default=None, kw_only=True)
 
     def is_written(self) -> bool:
         return workspace.is_complete(self.spark, self.path)
@@ -67,7 +70,12 @@ class PartitionedTable:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Large partitions are split over several tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        if not (name := self.id_column):
+            return rows.hint("rebalance", self.partition_by)
+        packed = rows.withColumn(name, pack_id(name))
+        return packed.hint("rebalance", self.partition_by).withColumn(name, unpack_id(name))
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The rows as files hold them, with a stand-in for each value that can't name a folder."""

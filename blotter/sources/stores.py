@@ -46,7 +46,8 @@ class Layout:
 
 def staged_table(spark: SparkSession, path: str, kind: str) -> PartitionedTable:
     """Cleaned incidents or outcomes, partitioned by the month of their delivery."""
-    return PartitionedTable(spark, path, f"{_STAGED_SCHEMAS[kind]}, {_ORIGIN}", "source_month")
+    schema = f"{_STAGED_SCHEMAS[kind]}, {_ORIGIN}"
+    return PartitionedTable(spark, path, schema, "source_month", id_column="crime_id")
 
 
 def read_staged(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -67,4 +68,6 @@ def audit_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def merged_table(spark: SparkSession, path: str) -> RevisedTable:
     """One row per case, partitioned by district and revised by crime."""
-    return RevisedTable(spark, path, MERGED_SCHEMA, "districtName", keys=("crimeId",))
+    return RevisedTable(
+        spark, path, MERGED_SCHEMA, "districtName", keys=("crimeId",), id_column="crimeId"
+    )

@@ -1,6 +1,7 @@
 """Staging, pairing and sampling, on rows small enough to check by eye."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -10,7 +11,8 @@ from blotter.operators.merge import joined_rows, merge
 from blotter.operators.profiling import stage_counts
 from blotter.operators.staging import stage
 from blotter.queries import profiling, profiling_sql
-from tests.support import bag, final_plan, frame, incident, outcome, run_sql
+from blotter.sources.stores import merged_table, staged_table
+from tests.support import bag, final_plan, frame, incident, outcome, run_sql, shuffled
 
 
 @pytest.fixture
@@ -43,6 +45,32 @@ def test_each_distinct_outcome_is_a_case_and_an_untyped_one_falls_back(staged):
     assert joined_rows(*tables).count() == 9
 
 
+def test_the_merge_shuffles_each_side_once(staged, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = [str(number) for number in range(2000)]
+    merged = merge(*staged([*map(incident, ids)], [*map(outcome, ids)]))
+    assert shuffled(merged.sparkSession, merged.collect).rows == 2 * len(ids)
+
+
+def test_hex_ids_are_shuffled_in_fewer_bytes_than_they_have_digits(spark, tmp_path, output):
+    draw = random.Random(0)
+    outcomes = [outcome(draw.randbytes(32).hex()) for _ in range(5000)]
+    rows = frame(spark, tmp_path, "outcomes", outcomes).selectExpr("*", "'2021-02' source_month")
+    table = staged_table(spark, output, "outcome")
+    assert shuffled(spark, lambda: table.overwrite(rows)).bytes < 48 * len(outcomes)
+    assert bag(table.read().select("crime_id")) == bag(rows.select("crime_id"))
+
+
+def test_ids_of_any_spelling_stay_apart_and_unchanged(spark, staged, output, strategy):
+    ids = ["0a", "0A", "a", "000a", "0a ", "", "61", "\n", "\x01\n", "\x00", "é", "0g", "ab" * 32]
+    incidents = [incident(crime_id) for crime_id in ids + 30 * ["0a"]]
+    outcomes = [outcome(crime_id, str(number)) for number, crime_id in enumerate(ids)]
+    table = merged_table(spark, output)
+    table.overwrite(merge(*staged(incidents, outcomes)))
+    expected = [(crime_id, str(number)) for number, crime_id in enumerate(ids)]
+    assert bag(table.read().select("crimeId", "lastOutcome")) == bag(expected)
+
+
 def test_joined_rows_are_counted_without_being_built(staged):
     tables = staged(100_000 * [incident("a")], 100_000 * [outcome("a")])
     assert tuple(stage_counts(*tables).first()) == (100_000, 100_000, 10**10, 1)
