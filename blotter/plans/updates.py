@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.concurrency import run_together
 from blotter.functions.paths import source_month
-from blotter.operators.joins import Lookup, lookup_join
+from blotter.operators.joins import KeyFilter, lookup_join
 from blotter.operators.merge import merge
 from blotter.operators.reissues import VERSION, newest_versions
 from blotter.operators.staging import stage
@@ -54,10 +54,10 @@ def apply_late_outcomes(late_outcomes: DataFrame, output: str) -> DataFrame:
 
     late = stage(late_outcomes.select(*OUTCOME_COLUMNS, "source_file"))
     late = materialize(late.withColumn("source_month", source_month("source_file")))
-    touched = Lookup(materialize(late.select("crime_id").distinct()), ["crime_id"])
-    incidents = touched.join(read_staged(spark, layout.staged(INCIDENT), INCIDENT), "left_semi")
-    earlier = materialize(touched.join(staged.read(), "left_semi").select(late.columns))
-    before = touched.join(merged.read().withColumn("crime_id", F.col("crimeId")), "left_semi")
+    touched = KeyFilter(materialize(late.select("crime_id").distinct()))
+    incidents = touched.matching(read_staged(spark, layout.staged(INCIDENT), INCIDENT))
+    earlier = materialize(touched.matching(staged.read()).select(late.columns))
+    before = touched.matching(merged.read().withColumn("crime_id", F.col("crimeId")))
     after = materialize(merge(materialize(incidents.select(INCIDENT_COLUMNS)), earlier.union(late)))
     changes = materialize(_copy_changes(before.drop("crime_id"), after))
 

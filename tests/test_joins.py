@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import settings
-from blotter.operators.joins import hot_keys, lanes_table, lookup_join, salted_join, with_lanes
+from blotter.operators.joins import (
+    KeyFilter,
+    hot_keys,
+    lanes_table,
+    lookup_join,
+    salted_join,
+    with_lanes,
+)
 from blotter.operators.merge import distinct_cases
 from blotter.workspace import store
 from tests.support import bag, final_plan, frame, incident, outcome
@@ -27,6 +34,12 @@ def test_lookup_join_equals_a_plain_join(rows, partners, strategy, how):
     assert bag(lookup_join(rows, partners, ["key"], how)) == bag(rows.join(partners, "key", how))
 
 
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_a_key_filter_equals_a_semi_join_even_if_crowded_or_empty(rows, partners, strategy, kept):
+    keys = partners.select("key").distinct().filter(kept)
+    assert bag(KeyFilter(keys).matching(rows)) == bag(rows.join(keys, "key", "left_semi"))
+
+
 def test_a_wrong_guess_at_the_hot_keys_does_no_harm(rows, partners):
     light = rows.filter("key BETWEEN 1 AND 20").selectExpr("xxhash64(key) key_hash", "key count")
     hot = lanes_table(light.withColumn("count", F.col("count") * 50))

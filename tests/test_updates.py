@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from blotter import workspace
+from blotter import settings, workspace
 from blotter.operators.merge import merge
 from blotter.operators.staging import stage
 from blotter.plans.merging import write_staged
@@ -12,7 +12,7 @@ from blotter.plans.updates import apply_late_outcomes, apply_reissues
 from blotter.sources.partitioned import PartitionedTable, UnfinishedTable
 from blotter.sources.revisions import RevisedTable
 from blotter.sources.stores import Layout, merged_table, read_staged
-from tests.support import bag, data_files, day, frame, incident, outcome
+from tests.support import bag, data_files, day, frame, incident, outcome, shuffled
 
 JANUARY, NEIGHBOUR, MARCH, MAY = (
     f"feed/{name}.csv" for name in ("2021-01/a", "2021-01/b", "2021-03/a", "2021-05/a")
@@ -95,6 +95,19 @@ def test_late_outcomes_give_the_table_of_a_rebuild_and_apply_once(spark, tmp_pat
     assert not any("_revisions" in file for file in table.read().inputFiles())
 
 
+def test_late_outcomes_do_not_shuffle_the_crimes_they_leave_alone(spark, tmp_path, configure):
+    ids, output = [str(number) for number in range(20_000)], str(tmp_path / "output")
+    incidents = frame(spark, tmp_path, "incidents", [*map(incident, ids)])
+    outcomes = frame(spark, tmp_path, "outcomes", [*map(outcome, ids)])
+    Run(spark, output).from_tables(incidents, outcomes, until="merge")
+    rows = [outcome(i, "Fined", source_file="feed/2021-09/outcomes.csv") for i in ids[::100]]
+    late = frame(spark, tmp_path, "outcomes", rows)
+    configure({settings.BROADCAST_ROWS.key: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled(spark, lambda: apply_late_outcomes(late, output)).rows < len(ids) / 2
+    merged = merged_table(spark, Layout(output).merged).read()
+    assert bag(merged) == bag(merge(incidents, outcomes.union(late)))
+
+
 def test_an_update_cut_short_while_swapping_partitions_is_recovered(spark, output, monkeypatch):
     def rows(*values):
         return spark.createDataFrame(values, table.schema)
