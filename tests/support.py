@@ -5,12 +5,14 @@ import uuid
 import warnings
 import zipfile
 from collections import Counter, namedtuple
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from blotter import settings
 from blotter.sources import tables
@@ -174,7 +176,7 @@ def shuffled(spark, action):
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = [*map(core.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})]
+    stages = {s.stageId(): s for job in jobs for s in _stages_of(job, core.statusStore())}.values()
     assert stages, "The action ran no job"
     return Shuffled(
         sum(stage.shuffleWriteRecords() for stage in stages),
@@ -188,6 +190,17 @@ def data_files(folder):
     return {str(path) for path in paths if not str(path).startswith("_")}
 
 
+def _stages_of(job, store):
+    """The job's stages. A long session may have forgotten skipped ones, which wrote nothing."""
+    stages = []
+    for number in job.stageIds:
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
+    completed = sum(stage.status().name() == "COMPLETE" for stage in stages)
+    assert completed >= store.job(job.jobId).numCompletedStages(), "A stage that ran is unknown"
+    return stages
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "nan" if value != value else float(f"{value:.9g}")
